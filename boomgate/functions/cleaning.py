@@ -7,7 +7,7 @@ spelling that terminals normally send, which spares most rows the stripping and
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boomgate.functions.text import null_if_empty, strip
+from boomgate.functions.text import matches, null_if_empty, strip
 
 # Words that identify a vehicle type, and the type each stands for. The first one found wins.
 VEHICLE_KEYWORDS = {
@@ -22,8 +22,9 @@ VEHICLE_KEYWORDS = {
 }
 VEHICLE_TYPES = tuple(dict.fromkeys(VEHICLE_KEYWORDS.values()))
 
-# Spellings of "yes" in the flag fields. Everything else means "no".
+# Spellings of "yes" and "no" in the flag fields. Unclear text is read as "no".
 YES_WORDS = ("sí", "si", "yes", "true", "1", "verdadero")
+NO_WORDS = ("no", "false", "0", "falso")
 
 # Allowed plate length, in code points.
 MIN_PLATE_LENGTH = 4
@@ -39,31 +40,31 @@ SHORT_PLATE = "placa_muy_corta"
 LONG_PLATE = "placa_muy_larga"
 MALFORMED_PLATE = "placa_formato_inválido"
 
-# Patterns end in \z because $ would accept a trailing line feed. There is no year 0000.
-_DATE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
-_TIME = r"^(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
-_DIGITS = r"^\d+\z"
-_STANDARD_PLATE = r"^[A-Z]{3}-\d[-\dA-Z]{0,15}\z"
+# There is no year 0000.
+_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
+_TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
+_STANDARD_PLATE = r"[A-Z]{3}-\d[-\dA-Z]{0,15}"
 
 
 def parse_date(text: Column) -> Column:
     """The date of a year-month-day text naming a real day, else null. Padding is not accepted."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.when(matches(text, _DATE), text.try_cast("date"))
 
 
 def parse_hour(text: Column) -> Column:
     """The hour of an hour:minute:second text, else null. Padding is not accepted."""
-    return F.when(text.rlike(_TIME), F.substring_index(text, ":", 1).try_cast("int"))
+    return F.when(matches(text, _TIME), F.substring_index(text, ":", 1).try_cast("int"))
 
 
-def parse_timestamp(date: Column, time: Column) -> Column:
-    """The wall-clock time that a date and a time text spell, padded or not, else null."""
+def join_timestamp(date: Column, time: Column) -> Column:
+    """The wall-clock time of two texts that ``parse_date`` and ``parse_hour`` have accepted."""
+    return F.concat(date, F.lit(" "), time).try_cast("timestamp_ntz")
 
-    def exact(day: Column, clock: Column) -> Column:
-        spelled = F.concat(day, F.lit(" "), clock)
-        return F.when(day.rlike(_DATE) & clock.rlike(_TIME), spelled.try_cast("timestamp_ntz"))
 
-    return F.coalesce(exact(date, time), exact(strip(date), strip(time)))
+def parse_timestamp(date: Column, time: Column) -> Column:
+    """The wall-clock time that a date and a time text spell, padded or not, else null."""
+    spelled = F.concat(strip(date), F.lit(" "), strip(time))
+    return F.when(matches(spelled, f"{_DATE} {_TIME}"), spelled.try_cast("timestamp_ntz"))
 
 
 def timestamp_error(date: Column, time: Column, parsed: Column) -> Column:
@@ -98,7 +99,7 @@ def plate_error(plate: Column) -> Column:
     """The first plate rule broken: present, long enough, short enough, has a letter and a digit."""
     normal = F.upper(strip(plate))
     return (
-        F.when(plate.rlike(_STANDARD_PLATE), None)
+        F.when(matches(plate, _STANDARD_PLATE), None)
         .when(plate.isNull() | (normal == ""), MISSING_PLATE)
         .when(F.length(normal) < MIN_PLATE_LENGTH, SHORT_PLATE)
         .when(F.length(normal) > MAX_PLATE_LENGTH, LONG_PLATE)
@@ -111,6 +112,11 @@ def parse_flag(raw: Column) -> Column:
     return F.when(raw.isNull() | (raw == "no"), False).otherwise((raw == "sí") | F.lower(strip(raw)).isin(*YES_WORDS))
 
 
+def is_unclear_flag(raw: Column) -> Column:
+    """True for a text that spells neither "yes" nor "no". A missing value is not unclear."""
+    return raw.isNotNull() & ~raw.isin("sí", "no") & ~F.lower(strip(raw)).isin(*YES_WORDS, *NO_WORDS)
+
+
 def parse_integer(raw: Column) -> Column:
     """The value of a text made only of ASCII digits that fits an int, else null."""
-    return F.when(raw.rlike(_DIGITS), raw.try_cast("int"))
+    return F.when(matches(raw, r"\d+"), raw.try_cast("int"))

@@ -15,6 +15,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text fits a regular expression. Ending one in $ would let a final line feed pass."""
+    return text.rlike(rf"^(?:{pattern})\z")
+
+
 def null_if_empty(text: Column) -> Column:
     """Turn empty text into null."""
     return F.nullif(text, F.lit(""))

@@ -1,37 +1,14 @@
 """Exporting reports for analysis outside the warehouse."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from boomgate.reports import calendar, capacity, plates, quality, vehicles
+from boomgate.reports import calendar
+from boomgate.reports.registry import STANDARD_PACK
 from boomgate.session import run_concurrently
 from boomgate.storage.warehouse import Warehouse
 
-# The analysts' standard reports: the function that builds each, and the layer it reads.
-REPORT_PACK: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-    "validity_share": (quality.validity_share, "silver"),
-    "error_breakdown": (quality.error_breakdown, "silver"),
-    "sticker_log_validity": (quality.sticker_log_validity, "silver"),
-    "latest_anomalies": (quality.latest_anomalies, "silver"),
-    "top_plates": (plates.top_plates, "silver"),
-    "unusual_hours": (plates.unusual_hours, "silver"),
-    "access_bar_distribution": (vehicles.access_bar_distribution, "silver"),
-    "vehicle_summary_report": (vehicles.vehicle_summary_report, "summary"),
-    "capacity_offenders": (vehicles.capacity_offenders, "summary"),
-    "top_critical_hours": (capacity.top_critical_hours, "hourly"),
-    "peak_hours": (capacity.peak_hours, "hourly"),
-    "critical_hours_report": (capacity.critical_hours_report, "hourly"),
-    "critical_hours_recommendation": (capacity.critical_hours_recommendation, "hourly"),
-    "expansion_by_period": (capacity.expansion_by_period, "daily"),
-    "weekday_occupancy": (calendar.weekday_occupancy, "daily"),
-    "holiday_vs_normal": (calendar.holiday_vs_normal, "daily"),
-    "vacation_vs_term": (calendar.vacation_vs_term, "daily"),
-    "yearly_trend": (calendar.yearly_trend, "daily"),
-    "daily_consolidated_report": (calendar.daily_consolidated_report, "daily"),
-}
-
 
 def export_report_pack(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
     """Write each standard report to ``folder/NAME``, replacing its last export, and return readers of them.
@@ -41,12 +18,12 @@ def export_report_pack(warehouse: Warehouse, folder: str) -> dict[str, DataFrame
     spark, layers = warehouse.spark, warehouse.layers()
 
     def export(name: str) -> DataFrame:
-        build, layer = REPORT_PACK[name]
-        report = build(getattr(layers, layer))
-        report.write.parquet(f"{folder}/{name}", "overwrite")
-        return spark.read.schema(report.schema).parquet(f"{folder}/{name}")
+        report = STANDARD_PACK[name]
+        rows = report.build(*(getattr(layers, table) for table in report.tables))
+        rows.write.parquet(f"{folder}/{name}", "overwrite")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    return run_concurrently(spark, {name: partial(export, name) for name in REPORT_PACK})
+    return run_concurrently(spark, {name: partial(export, name) for name in STANDARD_PACK})
 
 
 def export_executive_summary(daily: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Load: silver into the four gold tables, from scratch or by upserts."""
+"""Load: silver into the four gold tables, from scratch or for the months that changed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from boomgate.operators import gold, merge
 from boomgate.session import run_concurrently
 from boomgate.storage.scratch import materialize
 from boomgate.storage.table import Table
-from boomgate.storage.warehouse import Warehouse
+from boomgate.storage.warehouse import BY_MONTH, Warehouse
 
 
 def load(warehouse: Warehouse) -> StageResult:
@@ -20,38 +20,56 @@ def load(warehouse: Warehouse) -> StageResult:
         raise FileNotFoundError(f"No silver table at {warehouse.silver.path}")
     spark, silver = warehouse.spark, warehouse.silver.read()
     warehouse.stale_gold_months.set(None)
-
-    def replace_all(contents: dict[Table, DataFrame]) -> dict[str, int]:
-        return run_concurrently(spark, {table.spec.name: partial(table.replace, rows) for table, rows in contents.items()})
-
-    rows = replace_all({warehouse.hourly: gold.hourly_access(silver), warehouse.summary: gold.vehicle_summary(silver)})
-    hourly = warehouse.hourly.read()
-    rows |= replace_all(
-        {warehouse.daily: gold.daily_occupancy(hourly), warehouse.bands: gold.time_band_patterns(hourly)}
+    counted = run_concurrently(
+        spark,
+        {
+            "hours": lambda: warehouse.hourly.replace(gold.hourly_access(silver)),
+            "vehicle days": lambda: warehouse.vehicle_days.replace(gold.vehicle_days(silver, BY_MONTH.column)),
+            "accesses": silver.count,
+        },
     )
+    writes = {table.spec.name: partial(table.replace, fresh) for table, fresh in _rollups(warehouse).items()}
+    rows = {warehouse.hourly.spec.name: counted["hours"], **run_concurrently(spark, writes)}
     warehouse.stale_gold_months.set([])
-    return StageResult(SUCCESS, processed=silver.count(), inserted=sum(rows.values()), failed=0, details=rows)
+    return StageResult(SUCCESS, processed=counted["accesses"], inserted=sum(rows.values()), failed=0, details=rows)
 
 
 def load_stale_months(warehouse: Warehouse) -> StageResult:
-    """Bring gold up to date with the silver months that changed. If those aren't known, rebuild it.
-
-    Only the vehicle summary, whose distinct days span all time, scans the other months too.
-    """
+    """Bring gold up to date, reading only the silver months that changed. If those aren't known, rebuild it."""
     months = warehouse.stale_gold_months.get()
     if months is None:
         return load(warehouse)
     if not months:
         return StageResult(SUCCESS, processed=0, inserted=0, failed=0)
-    silver = warehouse.silver.read(months)
-    changes = {warehouse.hourly: synchronize(warehouse.hourly, gold.hourly_access(silver), months)}
-    hourly = warehouse.hourly.read()
-    changes[warehouse.daily] = synchronize(warehouse.daily, gold.daily_occupancy(hourly), months)
-    changes[warehouse.bands] = synchronize(warehouse.bands, gold.time_band_patterns(hourly))
-    changes[warehouse.summary] = synchronize(warehouse.summary, gold.vehicle_summary(warehouse.silver.read()))
+    spark, silver, days = warehouse.spark, warehouse.silver.read(months), warehouse.vehicle_days
+
+    def changed_rows(table: Table, fresh: DataFrame, scope: Sequence[int] | None = None) -> int:
+        return synchronize(table, fresh, scope).count()
+
+    days.recover()
+    other_months = days.read().where(~F.col(BY_MONTH.column).isin(*months))
+    counted = run_concurrently(
+        spark,
+        {
+            "hours": lambda: changed_rows(warehouse.hourly, gold.hourly_access(silver), months),
+            "vehicle days": lambda: days.rewrite(other_months.unionByName(gold.vehicle_days(silver, BY_MONTH.column))),
+            "accesses": silver.count,
+        },
+    )
+    writes = {table.spec.name: partial(changed_rows, table, fresh) for table, fresh in _rollups(warehouse).items()}
+    rows = {warehouse.hourly.spec.name: counted["hours"], **run_concurrently(spark, writes)}
     warehouse.stale_gold_months.set([])
-    rows = {table.spec.name: changed.count() for table, changed in changes.items()}
-    return StageResult(SUCCESS, processed=silver.count(), inserted=sum(rows.values()), failed=0, details=rows)
+    return StageResult(SUCCESS, processed=counted["accesses"], inserted=sum(rows.values()), failed=0, details=rows)
+
+
+def _rollups(warehouse: Warehouse) -> dict[Table, DataFrame]:
+    """The gold tables that follow from stored aggregates, and their up-to-date rows."""
+    hourly = warehouse.hourly.read()
+    return {
+        warehouse.daily: gold.daily_occupancy(hourly),
+        warehouse.summary: gold.summarize_vehicle_days(warehouse.vehicle_days.read()),
+        warehouse.bands: gold.time_band_patterns(hourly),
+    }
 
 
 def synchronize(table: Table, fresh: DataFrame, months: Sequence[int] | None = None) -> DataFrame:
@@ -64,14 +82,3 @@ def synchronize(table: Table, fresh: DataFrame, months: Sequence[int] | None = N
     changes = materialize(merge.diff(table.read().where(in_scope), fresh.where(in_scope), table.spec.key))
     table.upsert(changes.drop("old"), delete=F.col("accion") == "deleted")
     return changes
-
-
-def upsert_touched(
-    table: Table, aggregate: Callable[[DataFrame], DataFrame], accesses: DataFrame, arrivals: DataFrame
-) -> None:
-    """Recompute the gold rows in which ``arrivals`` count, from ``accesses``, which include them.
-
-    The new totals replace the stored ones instead of adding to them. That keeps peaks, averages and
-    distinct days right, and doing it twice changes no count.
-    """
-    table.upsert(aggregate(accesses).join(aggregate(arrivals), list(table.spec.key), "left_semi"))

@@ -17,6 +17,8 @@ TRANSFORM = "transform_to_silver"
 LOAD = "load_to_gold"
 VALIDATE = "validate_data"
 
+RETRIES = 2
+
 
 def run_nightly(
     warehouse: Warehouse,
@@ -24,7 +26,7 @@ def run_nightly(
     *,
     execution_date: datetime | None = None,
     incremental: bool = False,
-    retries: int = 2,
+    retries: int = RETRIES,
     retry_delay: float = 0.0,
 ) -> dict[str, StageResult]:
     """Run the four stages, each reading what the one before it stored, and return their results.

@@ -9,13 +9,15 @@ from boomgate.functions.calendar import utc_now, wall_clock
 from boomgate.jobs.stages import NO_DATA, SUCCESS, StageResult
 from boomgate.operators import corrections
 from boomgate.operators.constraints import violations
-from boomgate.operators.silver import clean, mark_duplicates
+from boomgate.operators.frames import null_safe_join
+from boomgate.operators.silver import DUPLICATE, DUPLICATE_KEY, clean, mark_duplicates, repeats_after, to_silver
+from boomgate.operators.skew import salted_join
 from boomgate.reports.quality import validation_summary
 from boomgate.schemas import CLEANED, LINEAGE
 from boomgate.session import run_concurrently
 from boomgate.sources.documents import with_fields
 from boomgate.storage.scratch import Scratch
-from boomgate.storage.table import UPDATED_AT
+from boomgate.storage.table import UPDATED_AT, Table
 from boomgate.storage.warehouse import Warehouse
 
 
@@ -88,19 +90,41 @@ def store_silver(warehouse: Warehouse, records: DataFrame) -> int:
     """Replace silver from raw records that are already in columns. Returns the number of rows."""
     warehouse.loads_in_silver.set(None)
     warehouse.stale_gold_months.set(None)
-    return warehouse.silver.replace(corrections.uncorrected(mark_duplicates(clean(records))))
+    return warehouse.silver.replace(corrections.uncorrected(to_silver(records)))
 
 
 def append_to_silver(warehouse: Warehouse, cleaned: DataFrame) -> int:
-    """Add the cleaned accesses whose ids silver lacks, and mark the older rows that they duplicate."""
+    """Add the cleaned accesses whose ids silver lacks, and mark the older rows that they duplicate.
+
+    A month is rewritten only if one of its stored rows gains a marker. That happens before the new rows
+    are appended, so after a stop at any point the same call finishes the work. Returns the rows added.
+    """
     silver = warehouse.silver
     silver.recover()
+    # Ids grow from load to load, so this range lets Parquet's statistics skip nearly all stored ids.
+    offered_ids = F.col("bronce_id").between(*cleaned.agg(F.min("bronce_id"), F.max("bronce_id")).first())
+    unseen = cleaned.select(*CLEANED).join(silver.read().where(offered_ids), "bronce_id", "left_anti")
     with Scratch(warehouse.spark) as scratch:
-        arrivals = scratch.materialize(cleaned.select(*CLEANED).join(silver.read(), "bronce_id", "left_anti"))
-        if months := silver.partitions_of(arrivals):
-            stamped = arrivals.withColumns(silver.stamps())
-            rewrite_months(warehouse, silver.read(months).unionByName(stamped, allowMissingColumns=True), months)
-        return arrivals.count()
+        arrivals = scratch.materialize(unseen)
+        if not (months := silver.partitions_of(arrivals)):
+            return 0
+        warehouse.stale_gold_months.add(months)
+        repeated = scratch.materialize(repeats_after(silver.read(months), arrivals))
+        _mark_stored(silver, repeated.where("was_unique"))
+        markers = repeated.select(*DUPLICATE_KEY, F.lit(DUPLICATE).alias("duplicate_marker"))
+        marked = salted_join(arrivals, markers, DUPLICATE_KEY, "left", spread_by="bronce_id")
+        return silver.append(corrections.uncorrected(marked))
+
+
+def _mark_stored(silver: Table, originals: DataFrame) -> None:
+    """Mark the stored rows with the given plate, time and id. The id alone won't do: a deletion may have cleared it."""
+    identity = [*DUPLICATE_KEY, "bronce_id"]
+    if months := silver.partitions_of(originals):
+        changes = originals.select(*identity, F.lit(DUPLICATE).alias("marker"), wall_clock(utc_now()).alias("now"))
+        rows = null_safe_join(silver.read(months), changes, identity, "left").withColumns(
+            {"duplicate_marker": F.coalesce("marker", "duplicate_marker"), UPDATED_AT: F.coalesce("now", UPDATED_AT)}
+        )
+        silver.rewrite(rows, months)
 
 
 def rewrite_months(warehouse: Warehouse, rows: DataFrame, months: Sequence[int]) -> None:

@@ -66,7 +66,7 @@ def estimate_occupancy(accesses: DataFrame, median_stay_hours: float = 3.0, spre
     )
     # An hour without entries says nothing about capacity: nobody was there to be flagged.
     capacity = _capacity(hours.where("entradas > 0")).first()[0]
-    lacking = hours.withColumn("capacidad_estimada", F.lit(capacity).cast("bigint")).withColumn(
-        "espacios_faltantes", F.expr("IF(eventos_criticos > 0, greatest(vehiculos_estimados - capacidad_estimada, 1), 0)")
-    )
+    excess = F.expr("IF(eventos_criticos > 0, greatest(vehiculos_estimados - capacidad_estimada, 1), 0)")
+    sized = hours.withColumn("capacidad_estimada", F.lit(capacity).cast("bigint"))
+    lacking = sized.withColumn("espacios_faltantes", excess)
     return lacking.withColumn("espacios_adicionales", lacking.agg(F.max("espacios_faltantes")).scalar())

@@ -1,6 +1,6 @@
-"""Small DataFrame idioms that several reports share."""
+"""Small DataFrame idioms that several operators and reports share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,13 @@ def stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on equally named columns, in which null matches null."""
+    renamed = {name: f"_their_{name}" for name in keys}
+    same = " AND ".join(f"`{ours}` <=> `{theirs}`" for ours, theirs in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+
+
 def sum_of_few(column: str) -> Column:
     """The sum over all rows. It runs in one task, so it is for results with a fixed, small number of rows."""
     return F.sum(column).over(Window.partitionBy())

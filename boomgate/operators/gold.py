@@ -48,6 +48,12 @@ def hourly_access(accesses: DataFrame) -> DataFrame:
     )
 
 
+def add_up_hours(subtotals: DataFrame) -> DataFrame:
+    """The hourly table of several batches of accesses, from the ``hourly_access`` rows of each."""
+    counts = [F.sum(name).alias(name) for name in ("total_accesos", "capacidad_sobrepasada_count")]
+    return subtotals.groupBy(*HOURLY_KEY).agg(*counts, *_calendar_flags())
+
+
 def daily_occupancy(hourly: DataFrame) -> DataFrame:
     """Totals by date and vehicle type, the average over hours with traffic, and the earliest peak hour."""
     total = F.sum("total_accesos")
@@ -77,25 +83,40 @@ def time_band_patterns(hourly: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_summary(accesses: DataFrame) -> DataFrame:
-    """Validity, dates and flag counts of every vehicle type, over valid and invalid accesses alike."""
-    total, valid = F.count("*"), F.count_if("is_valid")
+def vehicle_days(accesses: DataFrame, *more_keys: str) -> DataFrame:
+    """Subtotals of the vehicle summary, by type and date. Those of separate batches can be put together."""
     return (
-        accesses.where("tipo_vehiculo IS NOT NULL")
-        .groupBy("tipo_vehiculo")
+        accesses.groupBy("tipo_vehiculo", "fecha", *more_keys)
         .agg(
-            total.alias("total_accesos"),
-            valid.alias("total_accesos_validos"),
-            (total - valid).alias("total_accesos_invalidos"),
-            percent(valid, total).alias("porcentaje_validez"),
-            F.min("fecha").alias("primer_acceso"),
-            F.max("fecha").alias("ultimo_acceso"),
-            F.count_distinct("fecha").alias("dias_con_acceso"),
+            F.count("tipo_vehiculo").alias("total_accesos"),
+            F.count_if("is_valid").alias("total_accesos_validos"),
             *[F.count_if(flag).alias(name) for name, flag in FLAG_COUNTS.items()],
         )
+        # This leaves out the accesses without a type. A filter on the type would derive it a second time.
+        .where("total_accesos > 0")
     )
 
 
+def summarize_vehicle_days(days: DataFrame) -> DataFrame:
+    """The vehicle summary from ``vehicle_days``. A date that several subtotals share counts once."""
+    total, valid = F.sum("total_accesos"), F.sum("total_accesos_validos")
+    return days.groupBy("tipo_vehiculo").agg(
+        total.alias("total_accesos"),
+        valid.alias("total_accesos_validos"),
+        (total - valid).alias("total_accesos_invalidos"),
+        percent(valid, total).alias("porcentaje_validez"),
+        F.min("fecha").alias("primer_acceso"),
+        F.max("fecha").alias("ultimo_acceso"),
+        F.count_distinct("fecha").alias("dias_con_acceso"),
+        *[F.sum(name).alias(name) for name in FLAG_COUNTS],
+    )
+
+
+def vehicle_summary(accesses: DataFrame) -> DataFrame:
+    """Validity, dates and flag counts of every vehicle type, over valid and invalid accesses alike."""
+    return summarize_vehicle_days(vehicle_days(accesses))
+
+
 def daily_barrier_breakdown(accesses: DataFrame) -> DataFrame:
     """For each row of the daily table, a JSON object from barrier number to accesses."""
     entry = F.when(F.isnotnull("barra_acceso"), F.struct("barra_acceso", "count"))

@@ -4,88 +4,145 @@ No row is ever removed. Invalid and repeated accesses stay, labelled, for the qu
 Columns other than the raw fields pass through every step unchanged.
 """
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boomgate.functions import cleaning
 from boomgate.functions.calendar import time_band, weekday_name
 from boomgate.functions.text import null_if_empty
-from boomgate.operators.skew import with_group_totals
+from boomgate.operators.skew import with_repeats
 from boomgate.schemas import FLAG_FIELDS, INTEGER_FIELDS
 
 DUPLICATE = "DUPLICADO"
-DUPLICATE_KEY = ("placa", "ts")
+# The time comes first because it tells rows apart sooner, which makes sorting them much faster.
+DUPLICATE_KEY = ("ts", "placa")
 ERROR_SEPARATOR = " | "
 
+# The error columns, in the order in which validation_errors lists them.
+_ERRORS = ("timestamp_error", "type_error", "plate_error")
+
+
+class _Rules(NamedTuple):
+    """For each group of fields, the projections that clean it. Names with a leading underscore are temporary."""
+
+    times: list[dict[str, Column]]
+    types: list[dict[str, Column]]
+    plates: list[dict[str, Column]]
+    flags_and_integers: list[dict[str, Column]]
+
+
+def _time_rules() -> list[dict[str, Column]]:
+    date, time = F.col("fecha"), F.col("hora")
+    # Nearly all records have a good date and hour as they stand, and need no stripping or second check.
+    regular = F.isnotnull("_date") & F.isnotnull("_hour")
+    return [
+        {"_date": cleaning.parse_date(date), "_hour": cleaning.parse_hour(time)},
+        {"ts": F.when(regular, cleaning.join_timestamp(date, time)).otherwise(cleaning.parse_timestamp(date, time))},
+        {
+            "timestamp_error": F.when(~regular, cleaning.timestamp_error(date, time, F.col("ts"))),
+            "fecha": F.col("_date"),
+            "hora": F.col("_hour"),
+        },
+    ]
+
+
+def _type_rules() -> list[dict[str, Column]]:
+    raw, folded, recognised = F.col("tipo_vehiculo"), F.col("_folded"), F.col("_recognised")
+    return [
+        {"_folded": cleaning.fold_vehicle_text(raw)},
+        {"_recognised": cleaning.recognised_type(folded)},
+        {
+            "type_error": cleaning.vehicle_type_error(raw, folded, recognised),
+            "tipo_vehiculo": F.coalesce(recognised, null_if_empty(folded)),
+        },
+    ]
+
+
+@lru_cache(maxsize=1)
+def _rules(_session: SparkSession) -> _Rules:
+    """Built once per session, since that takes over a thousand calls into the JVM."""
+    flags = {name: cleaning.parse_flag(F.col(name)) for name in FLAG_FIELDS}
+    integers = {name: cleaning.parse_integer(F.col(name)) for name in INTEGER_FIELDS}
+    plates = {"plate_error": cleaning.plate_error(F.col("placa"))}
+    return _Rules(_time_rules(), _type_rules(), [plates], [flags | integers])
+
+
+def _apply(records: DataFrame, projections: list[dict[str, Column]]) -> DataFrame:
+    for columns in projections:
+        records = records.withColumns(columns)
+    return records.drop(*[name for columns in projections for name in columns if name.startswith("_")])
+
 
 def parse_times(records: DataFrame) -> DataFrame:
     """Add ``ts`` and ``timestamp_error``; ``fecha`` and ``hora`` become a date and an hour of day.
 
     Those two are each read from their own field and, unlike ``ts``, don't tolerate padding.
     """
-    date, time = F.col("fecha"), F.col("hora")
-    return records.withColumn("ts", cleaning.parse_timestamp(date, time)).withColumns(
-        {
-            "timestamp_error": cleaning.timestamp_error(date, time, F.col("ts")),
-            "fecha": cleaning.parse_date(date),
-            "hora": cleaning.parse_hour(time),
-        }
-    )
+    return _apply(records, _rules(records.sparkSession).times)
 
 
 def normalize_vehicle_types(records: DataFrame) -> DataFrame:
     """Map ``tipo_vehiculo`` to a recognised type, or keep its folded text and set ``type_error``."""
-    raw, folded, recognised = F.col("tipo_vehiculo"), F.col("_folded"), F.col("_recognised")
-    return (
-        records.withColumn("_folded", cleaning.fold_vehicle_text(raw))
-        .withColumn("_recognised", cleaning.recognised_type(folded))
-        .withColumns(
-            {
-                "type_error": cleaning.vehicle_type_error(raw, folded, recognised),
-                "tipo_vehiculo": F.coalesce(recognised, null_if_empty(folded)),
-            }
-        )
-        .drop("_folded", "_recognised")
-    )
+    return _apply(records, _rules(records.sparkSession).types)
 
 
 def check_plates(records: DataFrame) -> DataFrame:
     """Add ``plate_error``. The plate itself stays as it was read."""
-    return records.withColumn("plate_error", cleaning.plate_error(F.col("placa")))
+    return _apply(records, _rules(records.sparkSession).plates)
 
 
 def type_flags_and_integers(records: DataFrame) -> DataFrame:
     """Turn the yes/no fields into booleans, and barrier and year into integers. None affects validity."""
-    flags = {name: cleaning.parse_flag(F.col(name)) for name in FLAG_FIELDS}
-    integers = {name: cleaning.parse_integer(F.col(name)) for name in INTEGER_FIELDS}
-    return records.withColumns(flags | integers)
+    return _apply(records, _rules(records.sparkSession).flags_and_integers)
 
 
 def clean(records: DataFrame) -> DataFrame:
     """Apply all row rules and add ``is_valid`` and ``validation_errors``. No shuffle; works on streams."""
-    errors = ("timestamp_error", "type_error", "plate_error")
+    errors = ", ".join(_ERRORS)
     checked = check_plates(normalize_vehicle_types(parse_times(records)))
-    # Spark would copy every rule into a later filter on is_valid and so evaluate them all twice.
-    # It can't move a filter below the generator that produces the column.
-    judged = checked.withColumn("is_valid", F.explode(F.array(F.coalesce(*errors).isNull())))
-    listed = F.array_except(F.array(*errors), F.array(F.lit(None)))
-    return type_flags_and_integers(
-        judged.withColumn("validation_errors", F.when(~F.col("is_valid"), listed)).drop(*errors)
+    # Spark would copy the rules into any later filter on these three columns and so evaluate them twice.
+    # It can't move a filter below the generator that produces its columns.
+    judged = checked.selectExpr(
+        "* EXCEPT (fecha, hora)", f"inline(array(struct(fecha, hora, coalesce({errors}) IS NULL AS is_valid)))"
     )
+    listed = F.expr(f"IF(is_valid, NULL, array_except(array({errors}), array(NULL)))")
+    return type_flags_and_integers(judged.withColumn("validation_errors", listed).drop(*_ERRORS))
 
 
-def mark_duplicates(accesses: DataFrame) -> DataFrame:
+def mark_duplicates(accesses: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Set ``duplicate_marker`` on every access that shares its exact plate and time with another."""
-    repeated = {"duplicate_marker": F.when(F.count("*") > 1, DUPLICATE)}
-    return with_group_totals(
-        accesses.drop("duplicate_marker"),
-        DUPLICATE_KEY,
-        repeated,
-        spread_by="bronce_id",
-        having=F.isnotnull("duplicate_marker"),
+    marked = with_repeats(accesses, DUPLICATE_KEY, spread_by="bronce_id", keys_from=keys_from)
+    return marked.withColumn("duplicate_marker", F.when(F.col("repeated"), DUPLICATE)).drop("repeated")
+
+
+def repeats_after(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each plate and time among ``arrivals`` that occurs more than once when they join the ``stored`` rows.
+
+    ``was_unique`` tells whether an unmarked stored row has them, and ``bronce_id`` is that row's id.
+    """
+    old = stored.selectExpr(*DUPLICATE_KEY, "bronce_id", "duplicate_marker IS NULL AS unmarked", "false AS arrived")
+    new = arrivals.selectExpr(*DUPLICATE_KEY, "NULL AS bronce_id", "false AS unmarked", "true AS arrived")
+    return (
+        old.unionByName(new)
+        .groupBy(*DUPLICATE_KEY)
+        .agg(
+            F.expr("count(*) > 1 AND any(arrived)").alias("repeated"),
+            F.bool_or("unmarked").alias("was_unique"),
+            F.max("bronce_id").alias("bronce_id"),
+        )
+        .where("repeated")
+        .drop("repeated")
     )
 
 
+def to_silver(records: DataFrame) -> DataFrame:
+    """``clean`` and ``mark_duplicates`` together. Each record passes through the full rules only once."""
+    return mark_duplicates(clean(records), keys_from=parse_times(records))
+
+
 def enrich(accesses: DataFrame) -> DataFrame:
     """Add the weekday name and the time band."""
     return accesses.withColumns({"dia_semana": weekday_name("fecha"), "franja_horaria": time_band(F.col("hora"))})

@@ -1,59 +1,78 @@
-"""Per-group facts for every row, without ever bringing a whole group into one task.
+"""Per-group facts for every row, without ever bringing a large group into one task.
 
 One plate, file or group of copies can hold a large share of all rows, so a window over the group or a
-plain join on its key would stall on that group. Here each row gets a salt and joins on key and salt.
-The other side is copied only to the salts that its key really has, so ordinary keys cost nothing
-extra and nobody needs to know in advance which keys are hot. Adaptive execution can still broadcast
-the small side once it has measured it, or split the salted pieces further.
+plain join on its key would stall on that group. There are two ways around it here. ``hot_keys`` finds
+the few large groups, so that the caller can treat them apart. The salted functions need no such list:
+each row joins on key and salt, and the other side is copied only to the salts that its key really has.
 
-In both functions null keys equal each other, and ``spread_by`` names a column that varies within a group.
+Throughout, null keys equal each other, and ``spread_by`` names a column that varies within a group.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# One salt for each bit of a bigint.
-SALTS = 64
+from boomgate.operators.frames import null_safe_join, sum_of_few
 
+# One salt for each bit of a bigint. Adaptive execution splits the salted pieces further if it must.
+SALTS = 64
+# With this many, a counter that holds only rare keys stays far below the count of a hot one.
+COUNTERS_PER_HOT_KEY = 4
+# A group is left to a single task if it has less than this share of the rows, or fewer rows than this.
+HOT_ONE_IN = 5_000
+MIN_HOT_ROWS = 10_000
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int = 1) -> DataFrame:
+    """The keys on at least one in ``one_in`` rows and on ``min_rows``, with their ``count`` and the ``total``.
 
-def _join_back(salted: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {name: f"_their_{name}" for name in (*keys, "_salt")}
-    same = " AND ".join(f"`{ours}` <=> `{theirs}`" for ours, theirs in renamed.items())
-    return salted.join(facts.withColumnsRenamed(renamed), F.expr(same), how).drop("_salt", *renamed.values())
+    There can't be more than ``one_in`` of them, so the result is safe to broadcast. A first scan fills a
+    fixed number of hashed counters, as one row of a count-min sketch does. A hot key makes its counter
+    heavy, so a second scan counts only the keys of heavy counters, and is skipped if there are none.
+    The mass of rare keys is never shuffled.
+    """
+    hashed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(COUNTERS_PER_HOT_KEY * one_in)).alias("_counter"))
+    is_heavy = f"count * {one_in} >= total AND count >= {min_rows}"
+    counters = hashed.groupBy("_counter").count().withColumn("total", sum_of_few("count"))
+    suspects = hashed.join(F.broadcast(counters.where(is_heavy).drop("count")), "_counter")
+    return suspects.groupBy(*keys, "total").count().where(is_heavy)
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Mapping[str, Column],
-    *,
-    spread_by: str,
-    having: Column | None = None,
-    how: str = "left",
+def with_repeats(
+    rows: DataFrame, keys: Sequence[str], *, spread_by: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add aggregates of each row's group, like ``aggregate OVER (PARTITION BY keys)``.
+    """Add ``repeated``: whether another row has the same keys. The rows are shuffled once.
 
-    Rows of groups that fail ``having`` get nulls, or are left out if ``how`` is "inner".
+    Rows of a hot key are known to be repeated and scatter over all tasks; a window counts the others.
+    ``keys_from`` may give the keys of the same rows in a form that is cheaper to scan.
     """
+    hot = hot_keys(rows if keys_from is None else keys_from, keys, HOT_ONE_IN, MIN_HOT_ROWS)
+    flagged = null_safe_join(rows, F.broadcast(hot.select(*keys, F.lit(True).alias("_hot"))), keys, "left")
+    copies = F.count("*").over(Window.partitionBy(*keys, F.when(F.col("_hot"), F.col(spread_by))))
+    return flagged.withColumn("repeated", F.coalesce("_hot", copies > 1)).drop("_hot")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], *, spread_by: str
+) -> DataFrame:
+    """Add aggregates of each row's group, like ``aggregate OVER (PARTITION BY keys)``."""
     salted = _salted(rows, spread_by)
     groups = salted.groupBy(*keys).agg(
         *[total.alias(name) for name, total in totals.items()],
         F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts_in_use"),
     )
-    if having is not None:
-        groups = groups.where(having)
     copies = groups.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return _join_back(salted, copies.where("bit_get(_salts_in_use, _salt) = 1").drop("_salts_in_use"), keys, how)
+    copies = copies.where("bit_get(_salts_in_use, _salt) = 1").drop("_salts_in_use")
+    return null_safe_join(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to ``facts``, which has one row per non-null key and any size."""
+    """Join ``rows``, whose keys may be hot, to ``facts``, which has one row per key and any size."""
     salted = _salted(rows, spread_by)
-    copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
-    return _join_back(salted, copies, keys, how)
+    copies = null_safe_join(salted.select(*keys, "_salt").distinct(), facts, keys)
+    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -7,6 +7,22 @@ from boomgate.plans.layer_sql import OVER_RECORDS, band, percent, ratio
 from boomgate.reports import calendar
 
 
+def hourly_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table in calendar order."""
+    return calendar.hourly_listing(inputs.hourly(spark, data_dir))
+
+
+HOURLY_LISTING_SQL = f"{OVER_RECORDS} SELECT * FROM hourly ORDER BY 1, 2, 3, 4"
+
+
+def daily_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the daily table, newest date first."""
+    return calendar.daily_listing(inputs.daily(spark, data_dir))
+
+
+DAILY_LISTING_SQL = f"{OVER_RECORDS} SELECT * EXCLUDE (descanso_oficial, vacacional) FROM daily ORDER BY 1 DESC, 2, 3"
+
+
 def hour_band_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid accesses by hour of day, labelled with five bands."""
     return calendar.hour_band_pattern(inputs.cleaned(spark, data_dir))

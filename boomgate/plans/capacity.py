@@ -19,6 +19,26 @@ SELECT * EXCLUDE (descanso_oficial, vacacional), {alert("capacidad_sobrepasada_c
 FROM hourly ORDER BY 6 DESC, 5 DESC, 1, 2, 3, 4 LIMIT 20"""
 
 
+def top_hours_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most strained hours, marked as critical or fine."""
+    return capacity.top_hours_status(inputs.hourly(spark, data_dir))
+
+
+TOP_HOURS_STATUS_SQL = f"""{OVER_RECORDS}
+SELECT * EXCLUDE (descanso_oficial, vacacional), if(capacidad_sobrepasada_count = 0, ' OK', ' CRÍTICO') AS estado
+FROM hourly ORDER BY 6 DESC, 5 DESC, 1, 2, 3, 4 LIMIT 10"""
+
+
+def critical_only_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten hours with the most over-capacity events."""
+    return capacity.critical_only_top(inputs.hourly(spark, data_dir))
+
+
+CRITICAL_ONLY_TOP_SQL = f"""{OVER_RECORDS}
+SELECT * EXCLUDE (descanso_oficial, vacacional)
+FROM hourly WHERE capacidad_sobrepasada_count > 0 ORDER BY 6 DESC, 5 DESC, 1, 2, 3, 4 LIMIT 10"""
+
+
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen most strained combinations of hour of day and vehicle type."""
     return capacity.peak_hours(inputs.hourly(spark, data_dir))

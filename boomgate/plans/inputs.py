@@ -1,5 +1,6 @@
 """The layers and work folders from which the ready-made queries start."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,13 +8,12 @@ from pyspark.sql import functions as F
 
 from boomgate.functions.calendar import wall_clock
 from boomgate.operators import gold
-from boomgate.operators.silver import clean, errors_as_text, mark_duplicates
+from boomgate.operators.silver import clean, errors_as_text, to_silver
 from boomgate.schemas import RAW_FIELDS, SILVER
-from boomgate.sources import archive
+from boomgate.sources.archive import Archive
 from boomgate.sources.datasets import read_dataset
 from boomgate.sources.documents import parse_documents
 from boomgate.storage.scratch import Scratch
-from boomgate.storage.table import Table
 from boomgate.storage.warehouse import Warehouse
 
 # The incremental queries treat what arrived from this moment on as the new load.
@@ -34,7 +34,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mark_duplicates(cleaned(spark, data_dir))
+    return to_silver(records(spark, data_dir))
 
 
 def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,22 +61,23 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def archive(spark: SparkSession, data_dir: str) -> Archive:
+    return Archive(read_dataset(spark, data_dir, "report_lines"))
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> str:
     """A landing folder with all the CSV files that are archived in the input."""
-    lines, landing = read_dataset(spark, data_dir, "report_lines"), new_folder(spark, "landing")
-    archive.unpack(lines, landing)
+    landing = new_folder(spark, "landing")
+    archive(spark, data_dir).unpack(landing)
     return landing
 
 
-def old_and_new_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The lines of the archived files that arrived before the new load, and of those in it."""
-    lines = archive.with_arrival(read_dataset(spark, data_dir, "report_lines"))
-    return lines.where(~is_new("arrived_at")), lines.where(is_new("arrived_at"))
-
-
-def contents(table: Table) -> DataFrame:
-    """A stored table without its audit and partition columns."""
-    return table.read().select(*table.spec.columns)
+def landing_in_two_deliveries(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """One landing folder: first with the files that arrived before the new load, then with all of them."""
+    files, landing = archive(spark, data_dir), new_folder(spark, "landing")
+    for delivered in (~is_new("arrived_at"), is_new("arrived_at")):
+        files.unpack(landing, files.parts.where(delivered))
+        yield landing
 
 
 def flat_silver(rows: DataFrame, *more: str) -> DataFrame:

@@ -15,7 +15,6 @@ from boomgate.jobs.validate import VALIDATION_REPORT, validate
 from boomgate.plans import inputs
 from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_LINES, OVER_RECORDS, PARSED_DOCUMENTS, layers, percent
 from boomgate.reports.lineage import gold_totals
-from boomgate.sources import archive
 from boomgate.sources.datasets import read_dataset
 from boomgate.storage.warehouse import Warehouse
 
@@ -31,7 +30,7 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nightly job on the delivered CSV files; return the stored daily table."""
     landing, warehouse = inputs.landed_files(spark, data_dir), inputs.new_warehouse(spark)
     raise_on_failure(nightly.run_nightly(warehouse, landing))
-    return inputs.contents(warehouse.daily)
+    return warehouse.daily.contents()
 
 
 MEDALLION_DAILY_RUN_SQL = f"{OVER_LINES} SELECT * FROM daily"
@@ -39,11 +38,10 @@ MEDALLION_DAILY_RUN_SQL = f"{OVER_LINES} SELECT * FROM daily"
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job on the older files, then incrementally on the newer; return the stored daily table."""
-    landing, warehouse = inputs.new_folder(spark, "landing"), inputs.new_warehouse(spark)
-    for delivery in inputs.old_and_new_files(spark, data_dir):
-        archive.unpack(delivery, landing)
+    warehouse = inputs.new_warehouse(spark)
+    for landing in inputs.landing_in_two_deliveries(spark, data_dir):
         raise_on_failure(nightly.run_nightly(warehouse, landing, incremental=True))
-    return inputs.contents(warehouse.daily)
+    return warehouse.daily.contents()
 
 
 MEDALLION_INCREMENTAL_RUN_SQL = MEDALLION_DAILY_RUN_SQL
@@ -61,10 +59,8 @@ BRONZE_EXTRACT_SQL = f"{OVER_LINES} SELECT * FROM bronze"
 
 def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract after the older files land, after the newer ones, and once more; tell which run stored each file."""
-    landing, warehouse = inputs.new_folder(spark, "landing"), inputs.new_warehouse(spark)
-    runs = []
-    for delivery in inputs.old_and_new_files(spark, data_dir):
-        archive.unpack(delivery, landing)
+    warehouse, runs = inputs.new_warehouse(spark), []
+    for landing in inputs.landing_in_two_deliveries(spark, data_dir):
         runs.append(extract(warehouse, landing))
     runs.append(extract(warehouse, landing))
     load_of_run = F.lit([run.details.get("load_id", 0) for run in runs])
@@ -134,7 +130,8 @@ def load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_VALIDATION_SQL = f"""{OVER_DOCUMENTS},
 measured(check_name, observed, expected) AS (VALUES
     ('silver_rows', (SELECT count(*) FROM silver), (SELECT count(*) FROM bronze_documents)),
-    ('hourly_total', (SELECT sum(total_accesos) FROM hourly), (SELECT count(year(fecha) + hora + anio) FROM silver WHERE is_valid)),
+    ('hourly_total', (SELECT sum(total_accesos) FROM hourly),
+     (SELECT count(year(fecha) + hora + anio) FROM silver WHERE is_valid)),
     ('daily_total', (SELECT sum(total_accesos) FROM daily), (SELECT sum(total_accesos) FROM hourly)),
     ('summary_total', (SELECT sum(total_accesos) FROM summary), (SELECT count(tipo_vehiculo) FROM silver)),
     ('valid_percent', (SELECT {percent("count(*) FILTER (is_valid)", "count(*)")} FROM silver), 95),
@@ -170,7 +167,7 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, seed = inputs.new_warehouse(spark), read_dataset(spark, data_dir, "vehicle_catalog")
     initialize(warehouse, seed)
     initialize(warehouse, seed)
-    return inputs.contents(warehouse.catalog).drop("tipo_id")
+    return warehouse.catalog.contents().drop("tipo_id")
 
 
 WAREHOUSE_INIT_SQL = """

@@ -8,7 +8,7 @@ from boomgate.operators.gold import daily_occupancy
 from boomgate.operators.layers import Layers
 from boomgate.operators.silver import clean, mark_duplicates, parse_times
 from boomgate.plans import inputs
-from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_RECORDS, percent
+from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_RECORDS, percent, strip
 from boomgate.reports import lineage, quality, runs
 from boomgate.sources.datasets import read_dataset
 from boomgate.sources.documents import parse_documents
@@ -48,6 +48,19 @@ ERROR_BREAKDOWN_SQL = f"""{OVER_RECORDS}
 SELECT validation_errors, count(*) AS cantidad FROM silver WHERE NOT is_valid GROUP BY ALL"""
 
 
+def unclear_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in the yes/no fields that spell neither."""
+    return quality.unclear_flag_values(inputs.records(spark, data_dir))
+
+
+UNCLEAR_FLAG_VALUES_SQL = f"""
+SELECT bandera, valor, count(*) AS cantidad
+FROM (UNPIVOT access_records ON engomado, bitacora, capacidad_sobrepasada, descanso_oficial, vacacional
+      INTO NAME bandera VALUE valor)
+WHERE lower({strip("valor")}) NOT IN ('sí', 'si', 'yes', 'true', '1', 'verdadero', 'no', 'false', '0', 'falso')
+GROUP BY ALL"""
+
+
 def duplicate_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accesses are marked as duplicates."""
     return quality.duplicate_total(mark_duplicates(parse_times(inputs.records(spark, data_dir))))
@@ -131,12 +144,13 @@ GROUP BY ALL HAVING count(*) > 1"""
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections and deletion requests for unknown rows, and the silver rows that the deletions would orphan."""
     documents, deletions = inputs.documents(spark, data_dir), read_dataset(spark, data_dir, "bronze_deletions")
+    corrections = read_dataset(spark, data_dir, "access_corrections")
     # Each silver row has its own document, so only the requested documents need to be parsed.
     doomed = parse_documents(documents.join(deletions.select("bronce_id").distinct(), "bronce_id"))
     return stacked(
         "referencia",
         {
-            "corrections": orphans(read_dataset(spark, data_dir, "access_corrections"), inputs.records(spark, data_dir)),
+            "corrections": orphans(corrections, inputs.records(spark, data_dir)),
             "deletions": orphans(deletions, documents),
             "silver": doomed.selectExpr("bronce_id", "1L AS filas"),
         },
@@ -157,7 +171,8 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = inputs.documents(spark, data_dir)
     unused = ("bronce_id", "raw_loaded_at", "source_file", "ts", "placa", "foto", "validation_errors")
     silver = materialize(clean(parse_documents(documents)).drop(*unused))
-    return lineage.layer_counts(documents, Layers.derived_from(silver))
+    layers = Layers.derived_from(silver)
+    return lineage.layer_counts(documents, silver, layers.hourly, layers.daily, layers.summary)
 
 
 LAYER_COUNTS_SQL = f"""{OVER_DOCUMENTS}
@@ -169,7 +184,8 @@ FROM (VALUES
     ('ORO - Ocupación Diaria', (SELECT list(fecha) FROM daily), (SELECT count(*) FROM daily)),
     ('ORO - Resumen Tipo Vehículo', (SELECT list(primer_acceso) || list(ultimo_acceso) FROM summary),
      (SELECT count(*) FROM summary))
-) layer(capa, dates, total_registros), LATERAL (SELECT list_min(dates), list_max(dates)) span(fecha_minima, fecha_maxima)"""
+) layer(capa, dates, total_registros),
+LATERAL (SELECT list_min(dates), list_max(dates)) span(fecha_minima, fecha_maxima)"""
 
 
 def lineage_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +214,37 @@ FROM (SELECT raw_loaded_at::DATE AS fecha_carga, count(DISTINCT source_file) AS
       FROM bronze_documents GROUP BY ALL)"""
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records by how long after the access they were loaded."""
+    return lineage.load_delays(parse_times(inputs.records(spark, data_dir)))
+
+
+LOAD_DELAYS_SQL = f"""{OVER_RECORDS},
+delays AS (
+    SELECT (epoch_us(raw_loaded_at) - epoch_us(ts)) / 864e8 AS days,
+           (days >= 0)::INT + (days > 1)::INT + (days > 2)::INT + (days > 7)::INT + (days > 30)::INT AS orden
+    FROM checked WHERE ts IS NOT NULL
+)
+SELECT orden,
+       ['Antes del acceso', 'Hasta 1 día', 'Hasta 2 días', 'Hasta 7 días', 'Hasta 30 días', 'Más de 30 días'][orden + 1]
+           AS retraso,
+       count(*) AS registros, {percent("count(*)", "(SELECT count(*) FROM delays)")} AS porcentaje
+FROM delays GROUP BY 1"""
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier one under another name."""
+    return lineage.resent_files(read_dataset(spark, data_dir, "report_lines"))
+
+
+RESENT_FILES_SQL = """
+SELECT source_file, first_value(source_file) OVER (PARTITION BY texts ORDER BY entregado, source_file) AS original,
+       len(texts) AS lineas, entregado
+FROM (SELECT source_file, list(line_text ORDER BY line_text) AS texts, min(delivered_at) AS entregado
+      FROM report_lines WHERE line_no > 1 GROUP BY 1)
+QUALIFY source_file <> original"""
+
+
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in bronze documents, to spot new, renamed and retyped fields."""
     return lineage.schema_drift(inputs.documents(spark, data_dir))

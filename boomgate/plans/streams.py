@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from boomgate.operators.silver import errors_as_text
 from boomgate.plans import inputs
 from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_LINES, OVER_RECORDS, alert
-from boomgate.sources import archive
-from boomgate.sources.datasets import read_dataset
 from boomgate.storage.warehouse import Warehouse
 from boomgate.streaming import counts, duplicates, ingest
 from boomgate.streaming.replay import StartStreams, in_waves, replay
@@ -22,9 +20,9 @@ def _replayed(rows: DataFrame, start_streams: StartStreams) -> Warehouse:
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV files into bronze in order of arrival; return the stored records."""
     landing, warehouse = inputs.new_folder(spark, "landing"), inputs.new_warehouse(spark)
-    lines = archive.with_arrival(read_dataset(spark, data_dir, "report_lines"))
-    for wave in in_waves(lines, "arrived_at", waves=2):
-        archive.unpack(wave, landing)
+    archive = inputs.archive(spark, data_dir)
+    for wave in in_waves(archive.parts, "arrived_at", waves=2):
+        archive.unpack(landing, wave)
         await_all(ingest.start_bronze_ingest(warehouse, landing))
     return inputs.flat_bronze(warehouse)
 
@@ -44,7 +42,7 @@ STREAM_SILVER_CLEAN_SQL = f"{OVER_DOCUMENTS} SELECT * EXCLUDE (duplicate_marker)
 def stream_hourly_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accesses that were loaded within 48 hours, per hour and type, as a stream."""
     warehouse = _replayed(inputs.records(spark, data_dir), counts.start_hourly_access)
-    return inputs.contents(warehouse.table(counts.LIVE_HOURLY))
+    return warehouse.table(counts.LIVE_HOURLY).contents()
 
 
 STREAM_HOURLY_ACCESS_SQL = f"""{OVER_RECORDS}
@@ -56,7 +54,7 @@ WHERE is_valid AND ts <= raw_loaded_at AND ts >= raw_loaded_at - INTERVAL 2 DAY
 
 def stream_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily gold table current from a stream, however late the records are."""
-    return inputs.contents(_replayed(inputs.records(spark, data_dir), counts.start_daily_occupancy).daily)
+    return _replayed(inputs.records(spark, data_dir), counts.start_daily_occupancy).daily.contents()
 
 
 STREAM_DAILY_OCCUPANCY_SQL = f"{OVER_RECORDS} SELECT * FROM daily"
@@ -65,7 +63,7 @@ STREAM_DAILY_OCCUPANCY_SQL = f"{OVER_RECORDS} SELECT * FROM daily"
 def stream_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and update alerts for over-capacity and busy hours; return the final alert table."""
     warehouse = _replayed(inputs.records(spark, data_dir), counts.start_capacity_alerts)
-    return inputs.contents(warehouse.table(counts.ALERTS))
+    return warehouse.table(counts.ALERTS).contents()
 
 
 STREAM_CAPACITY_ALERTS_SQL = f"""{OVER_RECORDS}
@@ -78,7 +76,7 @@ FROM silver WHERE is_valid GROUP BY 1, 2 HAVING eventos_criticos > 0 OR total_ac
 def stream_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect repeated accesses on a stream, also across loads; return the stored groups."""
     warehouse = _replayed(inputs.records(spark, data_dir), duplicates.start_duplicate_groups)
-    return inputs.contents(warehouse.table(duplicates.DUPLICATE_GROUPS))
+    return warehouse.table(duplicates.DUPLICATE_GROUPS).contents()
 
 
 STREAM_DUPLICATE_GROUPS_SQL = f"""{OVER_RECORDS}

@@ -3,13 +3,11 @@
 Each query stores a starting state in a new warehouse, applies the change and returns the outcome.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boomgate.functions.calendar import utc_now
-from boomgate.jobs import load
+from boomgate.jobs import load, upserts
 from boomgate.jobs.corrections import HISTORY, merge_corrections, write_history
 from boomgate.jobs.deletions import delete_documents
 from boomgate.jobs.quarantine import REJECTED, enforce_constraints
@@ -22,8 +20,7 @@ from boomgate.plans.layer_sql import FIELDS, IS_NEW, OVER_DOCUMENTS, OVER_RECORD
 from boomgate.schemas import RAW_FIELDS, SILVER
 from boomgate.sources.datasets import read_dataset
 from boomgate.storage.scratch import materialize
-from boomgate.storage.table import TableSpec
-from boomgate.storage.warehouse import DAILY, HOURLY, SUMMARY
+from boomgate.storage.warehouse import HOURLY
 
 
 def _with_consistent_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +28,12 @@ def _with_consistent_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.cleaned(spark, data_dir).where("anio = year(fecha)")
 
 
-def _upsert_new_load(spec: TableSpec, aggregate: Callable[[DataFrame], DataFrame], accesses: DataFrame) -> DataFrame:
-    table = inputs.new_warehouse(accesses.sparkSession).table(spec)
-    table.replace(aggregate(accesses.where(~inputs.is_new())))
+def _upsert_new_load(upkeep: upserts.Upkeep, accesses: DataFrame) -> DataFrame:
+    warehouse = inputs.new_warehouse(accesses.sparkSession)
+    upserts.upsert_load(warehouse, upkeep, accesses.where(~inputs.is_new()), load_id=1)
     before = utc_now()
-    load.upsert_touched(table, aggregate, accesses, accesses.where(inputs.is_new()))
-    return table.changes_since(before)
+    upserts.upsert_load(warehouse, upkeep, accesses.where(inputs.is_new()), load_id=2)
+    return warehouse.table(upkeep.table).changes_since(before)
 
 
 def _upsert_sql(table: str, key: str, condition: str) -> str:
@@ -50,7 +47,7 @@ FROM {table} a LEFT JOIN old_{table} o USING ({key}) LEFT JOIN new_{table} n USI
 
 def gold_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the hours that the new load touches into the stored hourly table."""
-    return _upsert_new_load(HOURLY, gold.hourly_access, _with_consistent_year(spark, data_dir))
+    return _upsert_new_load(upserts.HOURS, _with_consistent_year(spark, data_dir))
 
 
 GOLD_HOURLY_UPSERT_SQL = _upsert_sql("hourly", "fecha, hora, tipo_vehiculo, anio", "a.anio = year(a.fecha)")
@@ -58,8 +55,7 @@ GOLD_HOURLY_UPSERT_SQL = _upsert_sql("hourly", "fecha, hora, tipo_vehiculo, anio
 
 def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the days that the new load touches, with averages and peaks over the whole day."""
-    accesses = _with_consistent_year(spark, data_dir)
-    return _upsert_new_load(DAILY, lambda rows: gold.daily_occupancy(gold.hourly_access(rows)), accesses)
+    return _upsert_new_load(upserts.DAYS, _with_consistent_year(spark, data_dir))
 
 
 GOLD_DAILY_UPSERT_SQL = _upsert_sql("daily", "fecha, tipo_vehiculo, anio", "a.anio = year(a.fecha)")
@@ -67,7 +63,7 @@ GOLD_DAILY_UPSERT_SQL = _upsert_sql("daily", "fecha, tipo_vehiculo, anio", "a.an
 
 def gold_vehicle_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the summary of the vehicle types in the new load."""
-    return _upsert_new_load(SUMMARY, gold.vehicle_summary, inputs.cleaned(spark, data_dir))
+    return _upsert_new_load(upserts.VEHICLES, inputs.cleaned(spark, data_dir))
 
 
 GOLD_VEHICLE_SUMMARY_UPSERT_SQL = _upsert_sql("summary", "tipo_vehiculo", "true")

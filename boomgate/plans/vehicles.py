@@ -19,6 +19,26 @@ SELECT *, {ratio("total_accesos", "dias_con_acceso")} AS promedio_por_dia,
 FROM summary"""
 
 
+def vehicle_summary_short(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, validity and over-capacity events of each vehicle type."""
+    return vehicles.vehicle_summary_short(inputs.summary(spark, data_dir))
+
+
+VEHICLE_SUMMARY_SHORT_SQL = f"""{OVER_RECORDS}
+SELECT tipo_vehiculo, total_accesos, porcentaje_validez, capacidad_sobrepasada_events FROM summary"""
+
+
+def problem_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle types that find the lot full most often."""
+    return vehicles.problem_vehicle_types(inputs.summary(spark, data_dir))
+
+
+PROBLEM_VEHICLE_TYPES_SQL = f"""{OVER_RECORDS}
+SELECT tipo_vehiculo, count(*) FILTER (capacidad_sobrepasada) AS capacidad_sobrepasada_events,
+       {percent("capacidad_sobrepasada_events", "count(*)")} AS porcentaje_eventos_criticos
+FROM silver WHERE tipo_vehiculo IS NOT NULL GROUP BY 1 HAVING bool_or(capacidad_sobrepasada)"""
+
+
 def capacity_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle types involved in over-capacity events."""
     return vehicles.capacity_offenders(inputs.summary(spark, data_dir))
@@ -45,7 +65,8 @@ FROM (SELECT tipo_vehiculo, count(*) AS total_accesos, count(*) FILTER (capacida
 
 def access_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by the catalog's general vehicle category."""
-    return vehicles.access_by_category(inputs.cleaned(spark, data_dir), read_dataset(spark, data_dir, "vehicle_catalog"))
+    catalog = read_dataset(spark, data_dir, "vehicle_catalog")
+    return vehicles.access_by_category(inputs.cleaned(spark, data_dir), catalog)
 
 
 ACCESS_BY_CATEGORY_SQL = f"""{OVER_RECORDS}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boomgate.operators.frames import sum_of_few
+from boomgate.operators.skew import hot_keys
 from boomgate.reports.calendar import TOTAL, in_every_subtotal, valid_by_month
 
 # 2**14 HyperLogLog registers: at most 16 kB per sketch and a standard error of 0.8%.
@@ -48,18 +48,6 @@ def occupancy_thresholds(hourly: DataFrame) -> DataFrame:
 
 
 def frequent_plates(silver: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The plates on at least one in ``one_in`` valid accesses.
-
-    A first scan keeps ``2 * one_in`` Misra-Gries counters, which can't miss such a plate. A second counts
-    only those candidates and lumps all other plates together, so neither shuffles more than that many keys.
-    """
-    plates = silver.where("is_valid").select("placa")
-    counters = plates.stat.freqItems(["placa"], 1 / (2 * one_in))
-    candidates = counters.select(F.explode("placa_freqItems").alias("candidate"))
-    return (
-        plates.join(F.broadcast(candidates), F.expr("placa = candidate"), "left")
-        .groupBy(F.col("candidate").alias("placa"))
-        .agg(F.count("*").alias("accesos_estimados"))
-        .withColumn("total_accesos", sum_of_few("accesos_estimados"))
-        .where(f"placa IS NOT NULL AND accesos_estimados * {one_in} >= total_accesos")
-    )
+    """The plates on at least one in ``one_in`` valid accesses, found through a fixed number of counters."""
+    frequent = hot_keys(silver.where("is_valid"), ["placa"], one_in)
+    return frequent.selectExpr("placa", "count AS accesos_estimados", "total AS total_accesos")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boomgate.functions.arithmetic import percent, ratio
 from boomgate.functions.calendar import DAY_BANDS, is_weekend, time_band
+from boomgate.operators.gold import HOURLY_KEY
 
 TOTAL = "TOTAL"
 
@@ -25,6 +26,16 @@ def _per_date_figures() -> list[Column]:
     return [days.alias("dias_unicos"), traffic.alias("total_accesos"), ratio(traffic, days).alias("promedio_por_dia")]
 
 
+def hourly_listing(hourly: DataFrame) -> DataFrame:
+    """The whole hourly table in calendar order."""
+    return hourly.orderBy(*HOURLY_KEY)
+
+
+def daily_listing(daily: DataFrame) -> DataFrame:
+    """The figures of the whole daily table, newest date first."""
+    return daily.drop("descanso_oficial", "vacacional").orderBy(F.desc("fecha"), "tipo_vehiculo", "anio")
+
+
 def hour_band_pattern(silver: DataFrame) -> DataFrame:
     """Valid accesses by hour of day. This report has five bands: its night begins at 18:00."""
     band = time_band(F.hour("ts"), DAY_BANDS[:-1], night="Nocturno")
@@ -36,6 +47,7 @@ def hour_band_pattern(silver: DataFrame) -> DataFrame:
             F.count("*").alias("total_accesos"),
             F.count_distinct(F.to_date("ts")).alias("dias_unicos"),
         )
+        .orderBy("hora")
     )
 
 
@@ -45,6 +57,7 @@ def weekday_occupancy(daily: DataFrame) -> DataFrame:
         daily.groupBy("dia_semana", "tipo_vehiculo", (F.weekday("fecha") + 1).alias("orden"))
         .agg(*_daily_row_figures(F.lit(True)))
         .withColumnRenamed("registros", "dias_unicos")
+        .orderBy("orden", F.desc("total_accesos"))
     )
 
 
@@ -68,14 +81,17 @@ def weekday_vs_weekend(daily: DataFrame) -> DataFrame:
 
 
 def yearly_trend(daily: DataFrame) -> DataFrame:
-    """Traffic by stated year and vehicle type."""
+    """Traffic by stated year and vehicle type, latest year first."""
     events = F.sum("capacidad_sobrepasada_events").alias("eventos_criticos")
-    return daily.groupBy("anio", "tipo_vehiculo").agg(*_per_date_figures(), events)
+    years = daily.groupBy("anio", "tipo_vehiculo").agg(*_per_date_figures(), events)
+    return years.orderBy(F.desc("anio"), F.desc("total_accesos"))
 
 
 def holiday_reduction(daily: DataFrame) -> DataFrame:
     """By how much the mean traffic of a date falls on official holidays."""
-    dates = daily.groupBy("fecha").agg(F.sum("total_accesos").alias("total"), F.bool_or("descanso_oficial").alias("off"))
+    dates = daily.groupBy("fecha").agg(
+        F.sum("total_accesos").alias("total"), F.bool_or("descanso_oficial").alias("off")
+    )
     totals = dates.selectExpr(
         "count_if(off) AS dias_descanso",
         "count_if(NOT off) AS dias_normales",

@@ -26,6 +26,18 @@ def top_critical_hours(hourly: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
+def top_hours_status(hourly: DataFrame, limit: int = 10) -> DataFrame:
+    """The most strained hours, each simply marked as critical or fine."""
+    # Both labels begin with a space.
+    status = F.when(F.col("capacidad_sobrepasada_count") > 0, " CRÍTICO").otherwise(" OK")
+    return top_critical_hours(hourly, limit).select(*_HOURLY_COUNTS, status.alias("estado"))
+
+
+def critical_only_top(hourly: DataFrame, limit: int = 10) -> DataFrame:
+    """The hours with the most over-capacity events, leaving out those that had none."""
+    return top_critical_hours(hourly.where("capacidad_sobrepasada_count > 0"), limit).select(*_HOURLY_COUNTS)
+
+
 def peak_hours(hourly: DataFrame, limit: int = 15) -> DataFrame:
     """The most strained combinations of hour of day and vehicle type, over all dates."""
     return (
@@ -78,6 +90,7 @@ def expansion_by_period(daily: DataFrame) -> DataFrame:
             F.sum("capacidad_sobrepasada_events").alias("eventos_criticos"),
         )
         .withColumn("porcentaje_critico", percent("eventos_criticos", "total_accesos"))
+        .orderBy(F.desc("eventos_criticos"))
     )
 
 

@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomgate.functions.arithmetic import or_zero
-from boomgate.operators.frames import stacked
+from boomgate.functions.arithmetic import or_zero, percent
+from boomgate.operators.frames import stacked, sum_of_few
 from boomgate.operators.layers import Layers
+from boomgate.operators.skew import with_group_totals
 from boomgate.schemas import SOURCE_NAMES
 from boomgate.sources.documents import STRICT_JSON, with_fields
+from boomgate.storage.scratch import materialize
+
+# Classes of load delay: a label and the most hours that it covers, and the labels of the two open ends.
+DELAY_CLASSES = {"Hasta 1 día": 24, "Hasta 2 días": 48, "Hasta 7 días": 7 * 24, "Hasta 30 días": 30 * 24}
+LOADED_EARLY = "Antes del acceso"
+LOADED_VERY_LATE = "Más de 30 días"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def layer_counts(bronze: DataFrame, layers: Layers) -> DataFrame:
+def layer_counts(
+    bronze: DataFrame, silver: DataFrame, hourly: DataFrame, daily: DataFrame, summary: DataFrame
+) -> DataFrame:
     """Rows and date range of each layer: the first thing to look at after a load."""
 
     def extent(layer: DataFrame, first: str = "fecha", last: str = "fecha") -> DataFrame:
@@ -24,10 +33,10 @@ def layer_counts(bronze: DataFrame, layers: Layers) -> DataFrame:
         "capa",
         {
             "BRONCE - Datos Raw": extent(bronze),
-            "PLATA - Datos Limpios": extent(layers.silver),
-            "ORO - Accesos por Hora": extent(layers.hourly),
-            "ORO - Ocupación Diaria": extent(layers.daily),
-            "ORO - Resumen Tipo Vehículo": extent(layers.summary, "primer_acceso", "ultimo_acceso"),
+            "PLATA - Datos Limpios": extent(silver),
+            "ORO - Accesos por Hora": extent(hourly),
+            "ORO - Ocupación Diaria": extent(daily),
+            "ORO - Resumen Tipo Vehículo": extent(summary, "primer_acceso", "ultimo_acceso"),
         },
     )
 
@@ -86,6 +95,44 @@ def by_source_file(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(accesses: DataFrame) -> DataFrame:
+    """How long after an access its record was loaded: what a bound on lateness would keep and lose.
+
+    ``accesses`` needs ``ts`` and ``raw_loaded_at``. Each class of delay includes its upper end.
+    """
+    timed = accesses.where("ts IS NOT NULL")
+    within = [F.expr(f"raw_loaded_at <= ts + INTERVAL {hours} HOURS") for hours in DELAY_CLASSES.values()]
+    tests = [F.expr("raw_loaded_at < ts"), *within, F.lit(True)]
+    labels = F.lit([LOADED_EARLY, *DELAY_CLASSES, LOADED_VERY_LATE])
+    return (
+        timed.groupBy(F.coalesce(*[F.when(test, place) for place, test in enumerate(tests)]).alias("orden"))
+        .agg(F.count("*").alias("registros"))
+        .select("orden", F.get(labels, "orden").alias("retraso"), "registros")
+        .withColumn("porcentaje", percent("registros", sum_of_few("registros")))
+        .orderBy("orden")
+    )
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Delivered files whose data lines all came before under another name, so that their accesses count twice.
+
+    Files are compared by their number of data lines and two sums of line hashes. Sums combine in any
+    order, so no file is ever gathered in one place.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "line_text").cast("decimal(28,0)")) for seed in (1, 2)]
+    files = materialize(
+        lines.where("line_no > 1")
+        .groupBy("source_file")
+        .agg(F.count("*").alias("lineas"), F.min("delivered_at").alias("entregado"), F.array(*sums).alias("content"))
+    )
+    original = {"original": F.min(F.struct("entregado", "source_file"))["source_file"]}
+    return (
+        with_group_totals(files, ["lineas", "content"], original, spread_by="source_file")
+        .where("source_file <> original")
+        .select("source_file", "original", "lineas", "entregado")
+    )
+
+
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the readable documents, and when it was first and last loaded."""
     # Read as text, "1" and 1 look alike. Tagging every string literal with an apostrophe tells them apart.

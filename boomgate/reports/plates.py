@@ -9,31 +9,37 @@ from boomgate.functions.cleaning import normalize_plate
 from boomgate.functions.text import strip
 from boomgate.operators.components import connected_components
 from boomgate.operators.ordering import in_sequence
-from boomgate.operators.skew import with_group_totals
+from boomgate.operators.skew import with_group_totals, with_repeats
 from boomgate.storage.scratch import Scratch, materialize
 
 
 def top_plates(silver: DataFrame, limit: int = 10) -> DataFrame:
-    """The plates with the most valid accesses. Each shows the type on its first record, valid or not."""
+    """The plates with the most valid accesses. Each shows the type on its first record, valid or not.
+
+    A first pass only counts. The dearer figures are then worked out for the few leaders alone.
+    """
+    leaders = silver.where("is_valid").groupBy("placa").count().orderBy(F.desc("count"), "placa").limit(limit)
     valid_ts = F.when(F.col("is_valid"), F.col("ts"))
-    ranking = [F.desc("total_accesos"), "placa"]
-    leaders = (
-        silver.groupBy("placa")
+    return (
+        silver.where(F.col("placa").isin([row.placa for row in leaders.collect()]))
+        .groupBy("placa", "tipo_vehiculo", F.to_date(valid_ts).alias("day"))
         .agg(
-            F.count_if("is_valid").alias("total_accesos"),
-            F.count_distinct(F.to_date(valid_ts)).alias("dias_unicos"),
-            F.min(valid_ts).alias("primer_acceso"),
-            F.max(valid_ts).alias("ultimo_acceso"),
-            F.min("bronce_id").alias("bronce_id"),
+            F.count(valid_ts).alias("accesses"),
+            F.min(valid_ts).alias("first"),
+            F.max(valid_ts).alias("last"),
+            F.min("bronce_id").alias("first_id"),
         )
-        .where("total_accesos > 0")
-        .orderBy(*ranking)
+        .groupBy("placa")
+        .agg(
+            F.sum("accesses").alias("total_accesos"),
+            F.count_distinct("day").alias("dias_unicos"),
+            F.min("first").alias("primer_acceso"),
+            F.max("last").alias("ultimo_acceso"),
+            F.min_by("tipo_vehiculo", "first_id").alias("tipo_vehiculo"),
+        )
+        .orderBy(F.desc("total_accesos"), "placa")
         .limit(limit)
     )
-    # Text in the aggregate would force Spark to sort all accesses, so the few types are fetched by id.
-    leaders = materialize(leaders)
-    types = silver.select("bronce_id", "tipo_vehiculo").join(leaders, "bronce_id", "left_semi")
-    return leaders.join(types, "bronce_id", "left").drop("bronce_id").orderBy(*ranking)
 
 
 def unusual_hours(silver: DataFrame, limit: int = 20) -> DataFrame:
@@ -91,14 +97,7 @@ def variant_groups(silver: DataFrame) -> DataFrame:
         readings = scratch.materialize(
             silver.where("is_valid").select("bronce_id", *photo, normalize_plate("placa").alias("placa_norm"))
         )
-        reread = with_group_totals(
-            readings.where(strip("foto") != ""),
-            photo,
-            {"readings": F.count("*")},
-            spread_by="bronce_id",
-            having=F.col("readings") > 1,
-            how="inner",
-        )
+        reread = with_repeats(readings.where(strip("foto") != ""), photo, spread_by="bronce_id").where("repeated")
         spellings = scratch.materialize(reread.select(*photo, "placa_norm").distinct())
         # Linking each spelling to the photo's smallest connects them all without listing every pair.
         links = with_group_totals(spellings, photo, {"smallest": F.min("placa_norm")}, spread_by="placa_norm")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boomgate.functions.arithmetic import or_zero, percent
+from boomgate.functions.cleaning import is_unclear_flag
 from boomgate.operators import constraints
 from boomgate.operators.frames import stacked, sum_of_few
 from boomgate.operators.silver import errors_as_text
+from boomgate.schemas import FLAG_FIELDS
 
 
 def validation_summary(silver: DataFrame) -> DataFrame:
@@ -35,12 +37,31 @@ def validation_summary(silver: DataFrame) -> DataFrame:
 def validity_share(silver: DataFrame) -> DataFrame:
     """Number and percentage of valid and of invalid accesses."""
     counts = silver.groupBy("is_valid").agg(F.count("*").alias("cantidad"))
-    return counts.withColumn("porcentaje", percent("cantidad", sum_of_few("cantidad")))
+    return counts.withColumn("porcentaje", percent("cantidad", sum_of_few("cantidad"))).orderBy(F.desc("is_valid"))
 
 
 def error_breakdown(silver: DataFrame) -> DataFrame:
-    """Invalid accesses counted by their whole list of errors."""
-    return errors_as_text(silver.where("NOT is_valid")).groupBy("validation_errors").agg(F.count("*").alias("cantidad"))
+    """Invalid accesses counted by their whole list of errors, commonest first."""
+    return (
+        errors_as_text(silver.where("NOT is_valid"))
+        .groupBy("validation_errors")
+        .agg(F.count("*").alias("cantidad"))
+        .orderBy(F.desc("cantidad"), "validation_errors")
+    )
+
+
+def unclear_flag_values(records: DataFrame) -> DataFrame:
+    """The texts in the yes/no fields of raw records that spell neither, and that silver reads as "no"."""
+    unclear = [
+        F.when(is_unclear_flag(F.col(flag)), F.struct(F.lit(flag).alias("bandera"), F.col(flag).alias("valor")))
+        for flag in FLAG_FIELDS
+    ]
+    return (
+        records.select(F.inline(F.array(*unclear)))
+        .where("bandera IS NOT NULL")
+        .groupBy("bandera", "valor")
+        .agg(F.count("*").alias("cantidad"))
+    )
 
 
 def duplicate_total(silver: DataFrame) -> DataFrame:
@@ -50,13 +71,17 @@ def duplicate_total(silver: DataFrame) -> DataFrame:
 
 def sticker_log_validity(silver: DataFrame) -> DataFrame:
     """Validity by whether the vehicle had a parking sticker and was entered in the logbook."""
-    return silver.groupBy(
-        F.when(F.col("engomado"), "Con Engomado").otherwise("Sin Engomado").alias("estado_engomado"),
-        F.when(F.col("bitacora"), "Con Bitácora").otherwise("Sin Bitácora").alias("estado_bitacora"),
-    ).agg(
-        F.count("*").alias("cantidad"),
-        F.count_if("is_valid").alias("validos"),
-        percent(F.count_if("is_valid"), F.count("*")).alias("porcentaje_validos"),
+    return (
+        silver.groupBy("engomado", "bitacora")
+        .agg(F.count("*").alias("cantidad"), F.count_if("is_valid").alias("validos"))
+        .select(
+            F.when(F.col("engomado"), "Con Engomado").otherwise("Sin Engomado").alias("estado_engomado"),
+            F.when(F.col("bitacora"), "Con Bitácora").otherwise("Sin Bitácora").alias("estado_bitacora"),
+            "cantidad",
+            "validos",
+            percent("validos", "cantidad").alias("porcentaje_validos"),
+        )
+        .orderBy(F.desc("cantidad"))
     )
 
 

@@ -11,23 +11,40 @@ NO_CATEGORY = "Sin categoría"
 
 
 def vehicle_summary_report(summary: DataFrame) -> DataFrame:
-    """The vehicle summary with each type's daily average and over-capacity percentage."""
-    return summary.withColumns(
-        {
-            "promedio_por_dia": ratio("total_accesos", "dias_con_acceso"),
-            "porcentaje_critico": percent("capacidad_sobrepasada_events", "total_accesos"),
-        }
+    """The vehicle summary, busiest type first, with each type's daily average and over-capacity percentage."""
+    rates = {
+        "promedio_por_dia": ratio("total_accesos", "dias_con_acceso"),
+        "porcentaje_critico": percent("capacidad_sobrepasada_events", "total_accesos"),
+    }
+    return summary.withColumns(rates).orderBy(F.desc("total_accesos"), "tipo_vehiculo")
+
+
+def vehicle_summary_short(summary: DataFrame) -> DataFrame:
+    """Only the traffic, validity and over-capacity events of each vehicle type."""
+    return vehicle_summary_report(summary).select(
+        "tipo_vehiculo", "total_accesos", "porcentaje_validez", "capacidad_sobrepasada_events"
     )
 
 
 def capacity_offenders(summary: DataFrame) -> DataFrame:
     """The vehicle types involved in over-capacity events, and how many of them carry a sticker."""
-    return summary.where("capacidad_sobrepasada_events > 0").select(
-        "tipo_vehiculo",
-        "capacidad_sobrepasada_events",
-        "total_accesos",
-        percent("capacidad_sobrepasada_events", "total_accesos").alias("porcentaje_critico"),
-        percent("accesos_con_engomado", "total_accesos").alias("porcentaje_engomado"),
+    return (
+        summary.where("capacidad_sobrepasada_events > 0")
+        .select(
+            "tipo_vehiculo",
+            "capacidad_sobrepasada_events",
+            "total_accesos",
+            percent("capacidad_sobrepasada_events", "total_accesos").alias("porcentaje_critico"),
+            percent("accesos_con_engomado", "total_accesos").alias("porcentaje_engomado"),
+        )
+        .orderBy(F.desc("capacidad_sobrepasada_events"), "tipo_vehiculo")
+    )
+
+
+def problem_vehicle_types(summary: DataFrame) -> DataFrame:
+    """Which vehicle types find the lot full most often, and on what percentage of their accesses."""
+    return capacity_offenders(summary).selectExpr(
+        "tipo_vehiculo", "capacidad_sobrepasada_events", "porcentaje_critico AS porcentaje_eventos_criticos"
     )
 
 
@@ -80,7 +97,8 @@ def access_bar_distribution(silver: DataFrame) -> DataFrame:
             F.sum(F.hour(valid_ts)).alias("hours"),
         )
     )
-    return barriers.where("total_accesos > 0").select(
+    busiest_first = barriers.where("total_accesos > 0").orderBy(F.desc("total_accesos"), "barra_acceso")
+    return busiest_first.select(
         "barra_acceso",
         "total_accesos",
         "dias_operativo",

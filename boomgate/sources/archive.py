@@ -1,37 +1,55 @@
-"""Deliveries that are archived as a table of numbered lines, and their way back into CSV files."""
+"""Deliveries that are archived as a table of numbered lines, and their way back into CSV files.
+
+Files are handled in parts of a fixed number of lines, so that a huge one never passes through one task.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomgate.operators.skew import with_group_totals
 from boomgate.schemas import SOURCE_NAMES
 from boomgate.sources.deliveries import FILE_KEY
+from boomgate.storage.scratch import materialize
 
 HEADER = ",".join(SOURCE_NAMES.values())
-LINES_PER_PART = 200_000
-
-
-def with_arrival(lines: DataFrame) -> DataFrame:
-    """Add ``arrived_at``: the earliest delivery time of the line's file."""
-    return with_group_totals(lines, ["source_file"], {"arrived_at": F.min("delivered_at")}, spread_by="line_no")
-
-
-def unpack(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived files into a landing folder, in parts so that no file passes through one task."""
-    lines = lines.select("source_file", F.expr(f"line_no DIV {lines_per_part} AS part"), "line_no", "line_text")
-    further_headers = (
-        lines.select(*FILE_KEY)
-        .distinct()
-        .withColumn("first_part", F.min("part").over(Window.partitionBy("source_file")))
-        .where("part > first_part")
-        .select(*FILE_KEY, F.lit(None).alias("line_no"), F.lit(HEADER).alias("line_text"))
-    )
-    (
-        lines.unionByName(further_headers)
-        .repartition(*FILE_KEY)
-        .sortWithinPartitions(*FILE_KEY, F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.mode("append")
-        .partitionBy(*FILE_KEY)
-        .text(landing)
-    )
+LINES_PER_PART = 100_000
+
+
+class Archive:
+    """``parts`` has one row per part of a file, with ``arrived_at``: the file's earliest delivery time."""
+
+    def __init__(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART):
+        self._lines = lines.withColumn("part", F.expr(f"line_no DIV {lines_per_part}"))
+        # The CSV reader takes the first line with a visible character for the header.
+        visible = F.col("line_text").rlike(r"[^\x00-\x20]")
+        whole_file = Window.partitionBy("source_file")
+        self.parts = materialize(
+            self._lines.groupBy(*FILE_KEY)
+            .agg(
+                F.min("delivered_at").alias("delivered_at"),
+                F.min("line_no").alias("first_line"),
+                F.min(F.when(visible, F.col("line_no"))).alias("taken_for_header"),
+            )
+            .select(
+                *FILE_KEY,
+                F.min("delivered_at").over(whole_file).alias("arrived_at"),
+                F.min("first_line").over(whole_file).eqNullSafe(F.col("taken_for_header")).alias("has_header"),
+            )
+        )
+
+    def unpack(self, landing: str, parts: DataFrame | None = None) -> None:
+        """Write all files into a landing folder, or only some rows of ``parts``. Each part gets a header."""
+        lines = self._lines.select(*FILE_KEY, "line_no", "line_text")
+        if parts is None:
+            parts = self.parts
+        else:
+            lines = lines.join(parts, FILE_KEY, "left_semi")
+        headers = parts.where("NOT has_header").select(*FILE_KEY, F.lit(HEADER).alias("line_text"))
+        (
+            lines.unionByName(headers, allowMissingColumns=True)
+            .repartition(*FILE_KEY)
+            .sortWithinPartitions(*FILE_KEY, F.asc_nulls_first("line_no"))
+            .drop("line_no")
+            .write.mode("append")
+            .partitionBy(*FILE_KEY)
+            .text(landing)
+        )

@@ -27,6 +27,11 @@ DATASETS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with the declared schema of the named dataset, which saves the job that would infer it."""
+    return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(path)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read one dataset from the folder that holds them all."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)

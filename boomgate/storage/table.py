@@ -6,6 +6,7 @@ write and emptied after it. A table has one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,10 +30,14 @@ class IncompleteTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An int partition column, and the SQL expression that derives it from a row. It is never null."""
+    """An int partition column, and the SQL expression that derives it from a row. It is never null.
+
+    Each file is ordered by ``sorted_by``, so that filters on those columns can skip most of it.
+    """
 
     column: str
     expression: str
+    sorted_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -79,6 +84,10 @@ class Table:
         rows = self.spark.read.schema(ddl(self.spec.all_columns)).parquet(self.path)
         return rows if partitions is None else rows.where(F.col(self.spec.partitioning.column).isin(*partitions))
 
+    def contents(self) -> DataFrame:
+        """All rows, without the audit and partition columns."""
+        return self.read().select(*self.spec.columns)
+
     def stored_partitions(self) -> list[int]:
         """The partitions that have a folder."""
         prefix = f"{self.spec.partitioning.column}="
@@ -99,18 +108,15 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which must not be read from this table, its whole content. Returns their number."""
-        with self._journalled({"staged": None}):
-            written = self._write(rows, "overwrite", "static")
-            if not written:
-                self._write_empty(0)
-        return written
+        with self._journalled({"was_absent": not self.exists()}):
+            return self._overwrite(rows)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching the stored ones. Returns their number."""
         return self._write(rows, "append", "static")
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[int] | None) -> None:
-        """Make ``rows``, which may be read from this table, the content of the given partitions.
+    def rewrite(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+        """Make ``rows``, which may be read from this table, the content of some partitions or of all.
 
         The rows are staged in full before any stored file is touched, so an interrupted rewrite
         has either changed nothing or can be finished by ``recover``.
@@ -126,10 +132,15 @@ class Table:
         staging.remove()
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted after staging."""
+        """Finish a rewrite that was interrupted after staging, or undo an interrupted first write.
+
+        An interrupted replacement of earlier content can't be recovered; its job must run again.
+        """
         entry = json.loads(self._journal().read_text() or "{}")
-        if entry.get("staged"):
+        if "staged" in entry:
             self._publish(**entry)
+        elif entry.get("was_absent"):
+            self.rewrite(self._no_rows(self.spec.file_columns))
 
     def upsert(self, updates: DataFrame, *, delete: Column | None = None) -> None:
         """Insert or replace rows by the table's key, rewriting only the partitions they fall in.
@@ -174,7 +185,7 @@ class Table:
         rows = self.spark.read.schema(ddl(self.spec.all_columns)).parquet(staged)
         with self._journalled({"staged": staged, "partitions": partitions}):
             if partitions is None:
-                self._write(rows, "overwrite", "static")
+                self._overwrite(rows)
                 return
             self._write(rows, "overwrite", "dynamic")
             # A dynamic overwrite leaves a partition alone if no row is left for it.
@@ -189,14 +200,22 @@ class Table:
             columns.append(f"{partitioning.expression} AS {partitioning.column}")
         return rows.withColumns(missing).selectExpr(*columns)
 
+    def _overwrite(self, rows: DataFrame) -> int:
+        written = self._write(rows, "overwrite", "static")
+        if not written and self.spec.partitioning:
+            self._write_empty(0)
+        return written
+
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> int:
         rows, folders = self._conform(rows), []
         if partitioning := self.spec.partitioning:
             # Rebalancing gives small partitions one file each and splits large ones over many tasks.
             folders = [partitioning.column]
-            rows = rows.hint("rebalance", *folders)
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *partitioning.sorted_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
+        # With a work folder of its own, an append can't commit the task output that a killed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode, folders or None)
         return written.get["rows"]
 

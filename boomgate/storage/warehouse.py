@@ -11,7 +11,7 @@ from boomgate.storage.table import Partitioning, Table, TableSpec
 
 # Duplicates share their timestamp, so every group of them lies within one month. Month 0 holds the
 # accesses without a timestamp. A record's own anio is not used: it may be any number.
-BY_MONTH = Partitioning("ts_month", "coalesce(year(ts) * 100 + month(ts), 0)")
+BY_MONTH = Partitioning("ts_month", "coalesce(year(ts) * 100 + month(ts), 0)", sorted_by=("ts",))
 BY_YEAR = Partitioning("fecha_year", "year(fecha)")
 
 _CALENDAR_FLAGS = {"descanso_oficial": "boolean", "vacacional": "boolean"}
@@ -85,6 +85,13 @@ BANDS = TableSpec(
     key=gold.BAND_KEY,
     created_at="calculated_at",
 )
+VEHICLE_DAY_COLUMNS = {
+    "tipo_vehiculo": "string",
+    "fecha": "date",
+    **dict.fromkeys(("total_accesos", "total_accesos_validos", *gold.FLAG_COUNTS), "bigint"),
+}
+# What each silver month contributes to the vehicle summary, so that a month can be recounted alone.
+VEHICLE_DAYS = TableSpec("vehicle_days", {**VEHICLE_DAY_COLUMNS, BY_MONTH.column: "int"})
 RUN_LOG = TableSpec("run_log", {**schemas.TASK_ATTEMPT, **dict.fromkeys(schemas.RECORD_COUNTS, "bigint")})
 CATALOG = TableSpec("vehicle_types", schemas.CATALOG, key=("tipo_vehiculo",), created_at="created_at")
 UNREADABLE = TableSpec("unreadable_documents", schemas.LINEAGE, key=("bronce_id",))
@@ -112,6 +119,7 @@ class Warehouse:
         self.daily = self.table(DAILY)
         self.summary = self.table(SUMMARY)
         self.bands = self.table(BANDS)
+        self.vehicle_days = self.table(VEHICLE_DAYS)
         self.run_log = self.table(RUN_LOG)
         self.catalog = self.table(CATALOG)
         self.unreadable = self.table(UNREADABLE)
@@ -128,9 +136,13 @@ class Warehouse:
         """Any other table in this warehouse, such as one that a single job owns."""
         return Table(self.spark, self.root, spec)
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of "bronze", "silver", "hourly", "daily", "summary", "bands", "run_log" or "catalog"."""
+        return self.bronze.read() if name == "bronze" else getattr(self, name).contents()
+
     def layers(self) -> Layers:
         """The stored silver and gold tables, as the reports take them."""
-        return Layers(self.silver.read(), *(table.read().select(*table.spec.columns) for table in self.gold))
+        return Layers(self.silver.read(), *(table.contents() for table in self.gold))
 
     def define_views(self) -> None:
         """Name the two analyst views in this session. They follow later changes to their tables."""

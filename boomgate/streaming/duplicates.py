@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boomgate.operators.frames import null_safe_join
 from boomgate.operators.silver import DUPLICATE_KEY, parse_times
 from boomgate.storage.table import Partitioning, TableSpec
 from boomgate.storage.warehouse import BY_MONTH, Warehouse
@@ -56,14 +57,9 @@ def update_groups(warehouse: Warehouse, accesses: DataFrame, batch_id: int) -> N
     folder = warehouse.table(replace(SIGHTINGS, name=f"{SIGHTINGS.name}/batch_id={batch_id}", columns=_GROUP))
     folder.replace(_combine(singles))
     current = folder.read().select(*_GROUP)
-    earlier = (
-        warehouse.table(SIGHTINGS)
-        .read(folder.stored_partitions())
-        .where(F.col("batch_id") < batch_id)
-        .alias("seen")
-        .join(current.alias("now"), F.expr("seen.placa <=> now.placa AND seen.ts <=> now.ts"), "left_semi")
-    )
-    groups = _combine(current.unionByName(earlier.select(*_GROUP)))
+    earlier = warehouse.table(SIGHTINGS).read(folder.stored_partitions()).where(F.col("batch_id") < batch_id)
+    seen_again = null_safe_join(earlier.select(*_GROUP), current, DUPLICATE_KEY, "left_semi")
+    groups = _combine(current.unionByName(seen_again))
     warehouse.table(DUPLICATE_GROUPS).upsert(groups.where("registros > 1"))
 
 
