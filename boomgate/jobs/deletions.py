@@ -21,7 +21,9 @@ def delete_documents(warehouse: Warehouse, requests: DataFrame) -> StageResult:
     bronze.recover()
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.materialize(requests.select("bronce_id").distinct())
-        if months := silver.partitions_of(silver.read().join(ids, "bronce_id", "left_semi")):
+        orphaned = scratch.materialize(silver.read().join(ids, "bronce_id", "left_semi"))
+        if months := silver.partitions_of(orphaned):
+            warehouse.detached.upsert(orphaned)
             touched = F.when(F.col("unlinked"), silver.stamps()[UPDATED_AT]).otherwise(F.col(UPDATED_AT))
             silver.rewrite(unlink(silver.read(months), ids).withColumn(UPDATED_AT, touched), months)
         if loads := bronze.partitions_of(bronze.read().join(ids, "bronce_id", "left_semi")):

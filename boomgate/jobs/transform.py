@@ -26,10 +26,24 @@ def clean_documents(documents: DataFrame) -> DataFrame:
     return clean(with_fields(documents)).select(*(CLEANED | LINEAGE), "readable")
 
 
+def _with_earlier_changes(warehouse: Warehouse, cleaned: DataFrame) -> DataFrame:
+    """Restore what bronze doesn't hold: merged corrections, and the rows whose documents were deleted."""
+    accesses = corrections.uncorrected(cleaned)
+    warehouse.corrections.recover()
+    if warehouse.corrections.exists():
+        accesses = corrections.overlay(accesses, clean(warehouse.corrections.read()))
+    warehouse.detached.recover()
+    if warehouse.detached.exists():
+        detached = warehouse.detached.read()
+        linked = accesses.join(detached, "bronce_id", "left_anti")
+        accesses = linked.unionByName(detached.drop("bronce_id"), allowMissingColumns=True)
+    return accesses
+
+
 def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit: int | None = None) -> StageResult:
     """Replace silver with the cleaned ``documents``, by default the warehouse's own bronze table.
 
-    Corrections merged earlier stay in force. Unreadable documents are listed in a table of their own.
+    Earlier corrections and deletions stay in force. Unreadable documents are listed in a table of their own.
     ``failed`` counts the rows that break a column constraint; they are stored all the same.
     With ``limit``, a trial run takes only that many documents, those with the smallest ids.
     """
@@ -45,10 +59,7 @@ def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit
     with Scratch(warehouse.spark) as scratch:
         # Marking duplicates reads its input twice, and parsing is the dearest step, so it is stored once.
         staged = scratch.materialize(clean_documents(documents))
-        accesses = corrections.uncorrected(staged.where("readable").select(*CLEANED))
-        warehouse.corrections.recover()
-        if warehouse.corrections.exists():
-            accesses = corrections.overlay(accesses, clean(warehouse.corrections.read()))
+        accesses = _with_earlier_changes(warehouse, staged.where("readable").select(*CLEANED))
         written = run_concurrently(
             warehouse.spark,
             {

@@ -47,7 +47,7 @@ def daily_totals(accesses: DataFrame) -> DataFrame:
 
 def fit(days: DataFrame) -> DemandModel:
     """Learn from stored ``daily_totals`` by reweighted least squares. Missing dates are unknown, not zero."""
-    # Age runs from the traffic-weighted middle of the last year's worth of accesses, which a stray date can't move.
+    # Age is measured from the date by which nine tenths of the accesses had come: a stray date can't move it.
     recent = days.selectExpr("percentile(unix_date(fecha), 0.9, total_accesos)").first()[0]
     if recent is None:
         return DemandModel(0.0)

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boomgate.functions.calendar import clock_hour
 from boomgate.storage.scratch import Scratch
 
 # Each predictor as a SQL expression that numbers its values from 0, and how many values it has.
@@ -33,24 +34,33 @@ class OvercapacityModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit(accesses: DataFrame) -> OvercapacityModel:
-    """Learn from valid accesses.
+def _weighted_cells(accesses: DataFrame) -> DataFrame:
+    """The ``weight`` of each combination of predictors and ``label``: 1,344 rows at most.
 
-    One scan counts them by predictors and outcome. Fitting on those weighted cells, 1,344 at most, gives
-    the same model as fitting on the accesses, and the solver's iterations never return to the data.
+    The accesses of one clock hour all find the same lot, so n of them count as only sqrt(n) observations.
+    Otherwise a single event day, or one record sent a million times, would outweigh months of ordinary days.
     """
-    counted = accesses.groupBy(
-        *[F.expr(expression).alias(name) for name, (expression, _) in PREDICTORS.items()],
-        F.col("capacidad_sobrepasada").cast("double").alias("label"),
-    ).count()
+    predictors = [F.expr(expression).alias(name) for name, (expression, _) in PREDICTORS.items()]
+    label = F.col("capacidad_sobrepasada").cast("double").alias("label")
+    return (
+        accesses.groupBy(clock_hour("ts").alias("clock_hour"), *predictors, label)
+        .count()
+        .withColumn("weight", F.col("count") / F.sqrt(F.sum("count").over(Window.partitionBy("clock_hour"))))
+        .groupBy(*PREDICTORS, "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def fit(accesses: DataFrame) -> OvercapacityModel:
+    """Learn from valid accesses. They are scanned once; the solver's iterations see only weighted cells."""
     indicators = [f"double({name} = {value})" for name, (_, size) in PREDICTORS.items() for value in range(size)]
     with Scratch(accesses.sparkSession) as scratch:
-        cells = scratch.materialize(counted)
-        total, events = cells.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
-        if events in (0, total):
-            return OvercapacityModel(float("inf" if events else "-inf"), {})
+        cells = scratch.materialize(_weighted_cells(accesses))
+        total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return OvercapacityModel(float("inf" if highest else "-inf"), {})
         # This penalty is a standard normal prior on each effect, which keeps rare hours from extremes.
-        learner = LogisticRegression(weightCol="count", regParam=1 / total, standardization=False, tol=1e-4)
+        learner = LogisticRegression(weightCol="weight", regParam=1 / total, standardization=False, tol=1e-4)
         fitted = learner.fit(cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(indicators)})"))))
     weights = iter(fitted.coefficients.toArray().tolist())
     effects = {name: [next(weights) for _ in range(size)] for name, (_, size) in PREDICTORS.items()}

@@ -31,7 +31,9 @@ def segment(profiles: DataFrame, segments: int = 5, starts: int = 4) -> DataFram
     points = materialize(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.withColumn("segmento", F.lit(0)).drop("features")
-    learners = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segmento") for seed in range(starts)]
+    # The default block solver fails when there are fewer distinct profiles than segments.
+    settings = {"k": segments, "solver": "row", "maxIter": 50, "tol": 1e-3, "predictionCol": "segmento"}
+    learners = [KMeans(seed=seed, **settings) for seed in range(starts)]
     models = run_concurrently(points.sparkSession, {each.uid: partial(each.fit, points) for each in learners})
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -15,10 +15,11 @@ BY_MONTH = Partitioning("ts_month", "coalesce(year(ts) * 100 + month(ts), 0)", s
 BY_YEAR = Partitioning("fecha_year", "year(fecha)")
 
 _CALENDAR_FLAGS = {"descanso_oficial": "boolean", "vacacional": "boolean"}
+_CORRECTED_BY = {"correction_id": "bigint", "corrected_at": "timestamp_ntz"}
 
 SILVER = TableSpec(
     "silver_access",
-    {**schemas.SILVER, "correction_id": "bigint", "corrected_at": "timestamp_ntz"},
+    {**schemas.SILVER, **_CORRECTED_BY},
     partitioning=BY_MONTH,
     created_at="processed_at",
 )
@@ -96,6 +97,8 @@ RUN_LOG = TableSpec("run_log", {**schemas.TASK_ATTEMPT, **dict.fromkeys(schemas.
 CATALOG = TableSpec("vehicle_types", schemas.CATALOG, key=("tipo_vehiculo",), created_at="created_at")
 UNREADABLE = TableSpec("unreadable_documents", schemas.LINEAGE, key=("bronce_id",))
 CORRECTIONS = TableSpec("corrections_in_force", schemas.CORRECTION, key=("bronce_id",))
+# Silver rows whose documents were deleted, under their former ids. Bronze could not bring them back.
+DETACHED = TableSpec("detached_accesses", {**schemas.CLEANED, **_CORRECTED_BY}, key=("bronce_id",))
 PLATE_SKETCHES = TableSpec(
     "plate_sketches",
     {"month": "date", "tipo_vehiculo": "string", "total_accesos": "bigint", "plates": "binary"},
@@ -124,6 +127,7 @@ class Warehouse:
         self.catalog = self.table(CATALOG)
         self.unreadable = self.table(UNREADABLE)
         self.corrections = self.table(CORRECTIONS)
+        self.detached = self.table(DETACHED)
         # What the incremental jobs have left to do: loads not yet in silver, and months not yet in gold.
         self.loads_in_silver = Bookmark(spark, f"{self.root}/bookmarks/loads_in_silver")
         self.stale_gold_months = Bookmark(spark, f"{self.root}/bookmarks/stale_gold_months")
