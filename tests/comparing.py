@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, and running SQL statements in DuckDB."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -31,3 +32,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of all rows, sorted by them."""
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))

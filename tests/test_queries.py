@@ -1,22 +1,50 @@
-"""Every ready-made query that has a SQL statement returns exactly that statement's rows."""
+"""Every ready-made query runs on ordinary, awkward and empty input, and returns the rows of its SQL statement."""
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from boomgate import plans
+from tests.building import write_datasets
 from tests.comparing import assert_same_rows, run_sql
 
+HELPER_MODULES = ("inputs", "layer_sql")
 
-def queries_with_sql():
+
+def ready_made_queries():
     for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, query in vars(module).items():
-            if statement := getattr(module, f"{name.upper()}_SQL", None):
-                yield pytest.param(query, statement, id=name)
+        if found.name not in HELPER_MODULES:
+            module = importlib.import_module(f"{plans.__name__}.{found.name}")
+            for name, query in vars(module).items():
+                if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_"):
+                    yield pytest.param(query, getattr(module, f"{name.upper()}_SQL", None), id=name)
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dir, tmp_path_factory):
+    return {"ordinary": data_dir, "awkward": awkward_dir, "empty": write_datasets(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, running several at a time. Each has its own session, as view names would clash."""
+
+    def run(query, kind):
+        return query(spark.newSession(), folders[kind]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["query"], case["kind"]): pool.submit(run, case["query"], case["kind"]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+@pytest.mark.parametrize(("query", "statement"), list(ready_made_queries()))
+@pytest.mark.parametrize("kind", ["ordinary", "awkward", "empty"])
+def test_query(results, folders, kind, query, statement):
+    rows = results[query, kind].result()
+    if statement:
+        assert_same_rows(rows, run_sql(statement, folders[kind]))
+    else:
+        assert rows.num_rows > 0 or kind == "empty"
