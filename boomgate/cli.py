@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from boomgate.jobs import nightly
-from boomgate.jobs.corrections import merge_corrections
+from boomgate.jobs.corrections import merge_corrections, write_history
 from boomgate.jobs.deletions import delete_documents
 from boomgate.jobs.export import export_executive_summary, export_report_pack
 from boomgate.jobs.extract import extract
@@ -28,6 +28,7 @@ from boomgate.reports.registry import REPORTS
 from boomgate.session import build_session
 from boomgate.sources.datasets import read_table
 from boomgate.sources.deliveries import require_landing
+from boomgate.storage.sql import run_statement
 from boomgate.storage.warehouse import Warehouse
 from boomgate.streaming import counts, duplicates, ingest
 from boomgate.streaming.runner import await_all
@@ -43,6 +44,11 @@ STREAMS = {
     "alerts": counts.start_capacity_alerts,
     "duplicates": duplicates.start_duplicate_groups,
 }
+OUTPUT_FORMATS = {
+    "parquet": {},
+    "json": {},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
 
 
 def _logged(warehouse: Warehouse, args: Arguments, stages: Mapping[str, Callable[[], StageResult]]) -> Results:
@@ -51,7 +57,7 @@ def _logged(warehouse: Warehouse, args: Arguments, stages: Mapping[str, Callable
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
-        rows.write.parquet(args.output)
+        rows.write.save(args.output, args.format, **OUTPUT_FORMATS[args.format])
     else:
         rows.show(args.rows, truncate=False)
 
@@ -108,6 +114,16 @@ def _correct(warehouse: Warehouse, args: Arguments) -> Results:
     return _logged(warehouse, args, stages)
 
 
+def _history(warehouse: Warehouse, args: Arguments) -> Results:
+    """Store every version of every access, with the interval in which it was in force."""
+    corrections = read_table(warehouse.spark, args.corrections, "access_corrections")
+
+    def store_versions() -> StageResult:
+        return StageResult(SUCCESS, inserted=write_history(warehouse, warehouse.read("records"), corrections))
+
+    return _logged(warehouse, args, {"write_history": store_versions})
+
+
 def _delete(warehouse: Warehouse, args: Arguments) -> Results:
     """Delete the requested bronze documents and clear silver's references to them."""
     requests = read_table(warehouse.spark, args.requests, "bronze_deletions")
@@ -136,7 +152,7 @@ def _report(warehouse: Warehouse, args: Arguments) -> None:
 
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
     """Run a Spark SQL statement over the tables and views."""
-    _deliver(warehouse.sql(args.statement), args)
+    _deliver(run_statement(warehouse, args.statement), args)
 
 
 def _export(warehouse: Warehouse, args: Arguments) -> None:
@@ -180,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate)
 
     command("correct", _correct).add_argument("corrections", help="Parquet table of corrected records")
+    command("history", _history).add_argument("corrections", help="Parquet table of all corrections ever made")
     command("delete", _delete).add_argument("requests", help="Parquet table with a bronce_id column")
     command("quarantine", _quarantine)
     command("catalog", _catalog)
@@ -191,7 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for reading in (report, sql):
         reading.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
-        reading.add_argument("--output", help="write all rows to this new Parquet folder instead of printing")
+        reading.add_argument("--output", help="write all rows to this new folder instead of printing")
+        reading.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet", help="of the --output files")
     command("export", _export).add_argument("folder", help="gets one subfolder per report")
 
     stream = command("stream", _stream)

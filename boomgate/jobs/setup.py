@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boomgate.operators import merge
 from boomgate.operators.constraints import MAX_TYPE_LENGTH
 from boomgate.session import run_concurrently
+from boomgate.storage.sql import define_views
 from boomgate.storage.warehouse import Warehouse
 
 # The catalog of a new warehouse: type, description and general category.
@@ -31,7 +32,7 @@ def initialize(warehouse: Warehouse, seed: DataFrame | None = None) -> int:
     """
     tables = (warehouse.bronze.documents, warehouse.silver, *warehouse.gold, warehouse.run_log, warehouse.catalog)
     run_concurrently(warehouse.spark, {table.spec.name: table.create for table in tables})
-    warehouse.define_views()
+    define_views(warehouse)
     return add_to_catalog(warehouse, standard_catalog(warehouse.spark) if seed is None else seed)
 
 

@@ -63,7 +63,7 @@ def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit
         written = run_concurrently(
             warehouse.spark,
             {
-                "stored": lambda: warehouse.silver.replace(mark_duplicates(accesses)),
+                "stored": lambda: warehouse.silver.replace(mark_duplicates(accesses, by_time=True), arranged=True),
                 "dropped": lambda: warehouse.unreadable.replace(staged.where("NOT readable")),
             },
         )
@@ -101,7 +101,7 @@ def store_silver(warehouse: Warehouse, records: DataFrame) -> int:
     """Replace silver from raw records that are already in columns. Returns the number of rows."""
     warehouse.loads_in_silver.set(None)
     warehouse.stale_gold_months.set(None)
-    return warehouse.silver.replace(corrections.uncorrected(to_silver(records)))
+    return warehouse.silver.replace(corrections.uncorrected(to_silver(records, by_time=True)), arranged=True)
 
 
 def append_to_silver(warehouse: Warehouse, cleaned: DataFrame) -> int:
@@ -143,8 +143,8 @@ def rewrite_months(warehouse: Warehouse, rows: DataFrame, months: Sequence[int])
 
     No group of duplicates spans two months, so the other months need not be read.
     """
-    remarked = mark_duplicates(rows.withColumnRenamed("duplicate_marker", "earlier_marker"))
+    remarked = mark_duplicates(rows.withColumnRenamed("duplicate_marker", "earlier_marker"), by_time=True)
     unchanged = F.expr("duplicate_marker <=> earlier_marker")
     touched = F.when(unchanged, F.col(UPDATED_AT)).otherwise(wall_clock(utc_now()))
     warehouse.stale_gold_months.add(months)
-    warehouse.silver.rewrite(remarked.withColumn(UPDATED_AT, touched), months)
+    warehouse.silver.rewrite(remarked.withColumn(UPDATED_AT, touched), months, arranged=True)

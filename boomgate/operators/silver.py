@@ -7,7 +7,8 @@ Columns other than the raw fields pass through every step unchanged.
 from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomgate.functions import cleaning
@@ -62,8 +63,8 @@ def _type_rules() -> list[dict[str, Column]]:
 
 
 @lru_cache(maxsize=1)
-def _rules(_session: SparkSession) -> _Rules:
-    """Built once per session, since that takes over a thousand calls into the JVM."""
+def _rules(_application: SparkContext) -> _Rules:
+    """Built once per application, since that takes over a thousand calls into the JVM."""
     flags = {name: cleaning.parse_flag(F.col(name)) for name in FLAG_FIELDS}
     integers = {name: cleaning.parse_integer(F.col(name)) for name in INTEGER_FIELDS}
     plates = {"plate_error": cleaning.plate_error(F.col("placa"))}
@@ -81,22 +82,22 @@ def parse_times(records: DataFrame) -> DataFrame:
 
     Those two are each read from their own field and, unlike ``ts``, don't tolerate padding.
     """
-    return _apply(records, _rules(records.sparkSession).times)
+    return _apply(records, _rules(records.sparkSession.sparkContext).times)
 
 
 def normalize_vehicle_types(records: DataFrame) -> DataFrame:
     """Map ``tipo_vehiculo`` to a recognised type, or keep its folded text and set ``type_error``."""
-    return _apply(records, _rules(records.sparkSession).types)
+    return _apply(records, _rules(records.sparkSession.sparkContext).types)
 
 
 def check_plates(records: DataFrame) -> DataFrame:
     """Add ``plate_error``. The plate itself stays as it was read."""
-    return _apply(records, _rules(records.sparkSession).plates)
+    return _apply(records, _rules(records.sparkSession.sparkContext).plates)
 
 
 def type_flags_and_integers(records: DataFrame) -> DataFrame:
     """Turn the yes/no fields into booleans, and barrier and year into integers. None affects validity."""
-    return _apply(records, _rules(records.sparkSession).flags_and_integers)
+    return _apply(records, _rules(records.sparkSession.sparkContext).flags_and_integers)
 
 
 def clean(records: DataFrame) -> DataFrame:
@@ -112,9 +113,12 @@ def clean(records: DataFrame) -> DataFrame:
     return type_flags_and_integers(judged.withColumn("validation_errors", listed).drop(*_ERRORS))
 
 
-def mark_duplicates(accesses: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Set ``duplicate_marker`` on every access that shares its exact plate and time with another."""
-    marked = with_repeats(accesses, DUPLICATE_KEY, spread_by="bronce_id", keys_from=keys_from)
+def mark_duplicates(accesses: DataFrame, *, keys_from: DataFrame | None = None, by_time: bool = False) -> DataFrame:
+    """Set ``duplicate_marker`` on every access that shares its exact plate and time with another.
+
+    With ``by_time``, the same shuffle also arranges the accesses as the silver table stores them.
+    """
+    marked = with_repeats(accesses, DUPLICATE_KEY, spread_by="bronce_id", keys_from=keys_from, ranged=by_time)
     return marked.withColumn("duplicate_marker", F.when(F.col("repeated"), DUPLICATE)).drop("repeated")
 
 
@@ -138,9 +142,9 @@ def repeats_after(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def to_silver(records: DataFrame) -> DataFrame:
+def to_silver(records: DataFrame, *, by_time: bool = False) -> DataFrame:
     """``clean`` and ``mark_duplicates`` together. Each record passes through the full rules only once."""
-    return mark_duplicates(clean(records), keys_from=parse_times(records))
+    return mark_duplicates(clean(records), keys_from=parse_times(records), by_time=by_time)
 
 
 def enrich(accesses: DataFrame) -> DataFrame:

@@ -40,17 +40,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int =
 
 
 def with_repeats(
-    rows: DataFrame, keys: Sequence[str], *, spread_by: str, keys_from: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], *, spread_by: str, keys_from: DataFrame | None = None, ranged: bool = False
 ) -> DataFrame:
     """Add ``repeated``: whether another row has the same keys. The rows are shuffled once.
 
-    Rows of a hot key are known to be repeated and scatter over all tasks; a window counts the others.
-    ``keys_from`` may give the keys of the same rows in a form that is cheaper to scan.
+    Rows of a hot key are known to be repeated and scatter over many tasks; a window counts the others.
+    ``keys_from`` may give the keys of the same rows in a form that is cheaper to scan. With ``ranged``,
+    each task ends up with a range of the keys, ready to be stored in that order.
     """
     hot = hot_keys(rows if keys_from is None else keys_from, keys, HOT_ONE_IN, MIN_HOT_ROWS)
     flagged = null_safe_join(rows, F.broadcast(hot.select(*keys, F.lit(True).alias("_hot"))), keys, "left")
-    copies = F.count("*").over(Window.partitionBy(*keys, F.when(F.col("_hot"), F.col(spread_by))))
-    return flagged.withColumn("repeated", F.coalesce("_hot", copies > 1)).drop("_hot")
+    flagged = flagged.withColumn("_piece", F.when(F.col("_hot"), F.col(spread_by)))
+    if ranged:
+        flagged = flagged.repartitionByRange(*keys, "_piece")
+    copies = F.count("*").over(Window.partitionBy(*keys, "_piece"))
+    return flagged.withColumn("repeated", F.coalesce("_hot", copies > 1)).drop("_hot", "_piece")
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

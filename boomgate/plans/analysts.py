@@ -10,15 +10,16 @@ from boomgate.plans import inputs
 from boomgate.plans.layer_sql import OVER_RECORDS, ratio
 from boomgate.session import run_concurrently
 from boomgate.sources.datasets import read_dataset
+from boomgate.storage.sql import run_statement
 
 # Per catalog type, the traffic and critical hours from both views, beside the size of the other layers.
 OVERVIEW_STATEMENT = """
 WITH traffic AS (
     SELECT tipo_vehiculo, sum(total_accesos) AS total_accesos,
            sum(IF(dia_semana_num IN (0, 6), total_accesos, 0)) AS accesos_fin_de_semana
-    FROM v_resumen_diario_consolidado GROUP BY tipo_vehiculo
+    FROM daily_consolidated GROUP BY tipo_vehiculo
 ), strain AS (
-    SELECT tipo_vehiculo, count(*) AS horas_criticas FROM v_horarios_criticos GROUP BY tipo_vehiculo
+    SELECT tipo_vehiculo, count(*) AS horas_criticas FROM critical_hours GROUP BY tipo_vehiculo
 ), copies AS (
     SELECT tipo_vehiculo, count(duplicate_marker) AS duplicados FROM silver_access GROUP BY tipo_vehiculo
 )
@@ -44,7 +45,7 @@ def adhoc_sql_over_layers(spark: SparkSession, data_dir: str, statement: str = O
         },
     )
     load(warehouse)
-    return warehouse.sql(statement)
+    return run_statement(warehouse, statement)
 
 
 ADHOC_SQL_OVER_LAYERS_SQL = f"""{OVER_RECORDS}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boomgate.operators import gold
 from boomgate.plans import inputs
 from boomgate.plans.layer_sql import OVER_RECORDS
-from boomgate.storage.warehouse import CRITICAL_HOURS_VIEW, DAILY_VIEW
+from boomgate.storage.sql import CRITICAL_HOURS_VIEW, DAILY_VIEW, define_views
 
 
 def gold_hourly_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def daily_consolidated_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily table and read it through its named view, which adds a weekday number."""
     warehouse = inputs.new_warehouse(spark)
     warehouse.daily.replace(inputs.daily(spark, data_dir))
-    warehouse.define_views()
+    define_views(warehouse)
     return spark.table(DAILY_VIEW)
 
 
@@ -71,7 +71,7 @@ def critical_hours_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly table and read its graded over-capacity hours through their named view."""
     warehouse = inputs.new_warehouse(spark)
     warehouse.hourly.replace(inputs.hourly(spark, data_dir))
-    warehouse.define_views()
+    define_views(warehouse)
     return spark.table(CRITICAL_HOURS_VIEW)
 
 

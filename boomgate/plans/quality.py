@@ -216,7 +216,7 @@ FROM (SELECT raw_loaded_at::DATE AS fecha_carga, count(DISTINCT source_file) AS
 
 def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records by how long after the access they were loaded."""
-    return lineage.load_delays(parse_times(inputs.records(spark, data_dir)))
+    return lineage.load_delays(inputs.records(spark, data_dir))
 
 
 LOAD_DELAYS_SQL = f"""{OVER_RECORDS},

@@ -162,8 +162,9 @@ def traffic_rollup(silver: DataFrame) -> DataFrame:
     members = valid.groupingSets([[*cell, "placa"], [*cell, "day"]], *cell, "placa", "day").agg(
         F.count("*").alias("accesses"), F.count_if("capacidad_sobrepasada").alias("events")
     )
+    # A plate is down to one row per month and type. With those in one task, the repeats need no shuffle.
     return (
-        in_every_subtotal(members)
+        in_every_subtotal(members.repartition("placa", "day"))
         .groupBy("periodo", "tipo_vehiculo", "placa", "day")
         .agg(F.sum("accesses").alias("accesses"), F.sum("events").alias("events"))
         .groupBy("periodo", "tipo_vehiculo")

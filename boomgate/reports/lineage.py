@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boomgate.functions.arithmetic import or_zero, percent
 from boomgate.operators.frames import stacked, sum_of_few
 from boomgate.operators.layers import Layers
+from boomgate.operators.silver import parse_times
 from boomgate.operators.skew import with_group_totals
 from boomgate.schemas import SOURCE_NAMES
 from boomgate.sources.documents import STRICT_JSON, with_fields
@@ -95,12 +96,12 @@ def by_source_file(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def load_delays(accesses: DataFrame) -> DataFrame:
+def load_delays(records: DataFrame) -> DataFrame:
     """How long after an access its record was loaded: what a bound on lateness would keep and lose.
 
-    ``accesses`` needs ``ts`` and ``raw_loaded_at``. Each class of delay includes its upper end.
+    Raw records without a readable time are left out. Each class of delay includes its upper end.
     """
-    timed = accesses.where("ts IS NOT NULL")
+    timed = parse_times(records).where("ts IS NOT NULL")
     within = [F.expr(f"raw_loaded_at <= ts + INTERVAL {hours} HOURS") for hours in DELAY_CLASSES.values()]
     tests = [F.expr("raw_loaded_at < ts"), *within, F.lit(True)]
     labels = F.lit([LOADED_EARLY, *DELAY_CLASSES, LOADED_VERY_LATE])

@@ -54,6 +54,8 @@ REPORTS = {
     "bronze_load_check": Report(lineage.loads_by_date, "bronze"),
     "bronze_schema_drift": Report(lineage.schema_drift, "bronze"),
     "lineage_by_source_file": Report(lineage.by_source_file, "bronze", "silver"),
+    "load_delays": Report(lineage.load_delays, "records"),
+    "unclear_flag_values": Report(quality.unclear_flag_values, "records"),
     "validation_summary": Report(quality.validation_summary, "silver"),
     "duplicate_total": Report(quality.duplicate_total, "silver"),
     "calendar_flag_conflicts": Report(quality.calendar_flag_conflicts, "silver"),

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs ship no code of their own, and a class loader per session slows every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from boomgate.functions.cleaning import parse_date, parse_integer
-from boomgate.functions.text import percent_decode, strip
+from boomgate.functions.text import matches, percent_decode, strip
 from boomgate.schemas import RAW, RAW_FIELDS, SOURCE_NAMES, ddl
 from boomgate.storage.files import Location, escape_glob
 
@@ -18,7 +18,7 @@ FILE_KEY = ["source_file", "part"]
 
 # A field is either wholly quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD}){{0,{len(RAW_FIELDS) - 1}}}\z"
+_WELL_FORMED_LINE = f"{_FIELD}(?:,{_FIELD}){{0,{len(RAW_FIELDS) - 1}}}"
 
 # Spark's CSV reader silently repairs stray quotes, so it is first asked only for whole lines: it skips
 # headers and blank lines, and its separator and quote are set to Unicode noncharacters.
@@ -81,15 +81,17 @@ def to_documents(lines: DataFrame) -> DataFrame:
     Short lines are padded with nulls. A line with too many fields or a misplaced quote can't be read
     with confidence: it is flagged ``quarantined`` and ``raw_record`` holds it unchanged.
     """
-    record = F.col("record")
+    line, record = F.col("line"), F.col("record")
+    # Most lines have no quotes, and then it is enough that no comma follows the last field.
+    well_formed = F.when(line.contains('"'), matches(line, _WELL_FORMED_LINE)).otherwise(
+        F.substring_index(line, ",", len(RAW_FIELDS)) == line
+    )
     fields = F.from_csv("line", ddl(RAW), {"escape": '"', "lineSep": "\n"})
     document = F.struct(*[record[field].alias(key) for field, key in SOURCE_NAMES.items()])
-    return lines.withColumn("record", F.when(F.col("line").rlike(_WELL_FORMED_LINE), fields)).select(
+    return lines.withColumn("record", F.when(well_formed, fields)).select(
         *FILE_KEY,
         record.isNull().alias("quarantined"),
         parse_integer(record.anio).alias("anio"),
         parse_date(strip(record.fecha)).alias("fecha"),
-        F.when(record.isNull(), F.col("line"))
-        .otherwise(F.to_json(document, {"ignoreNullFields": "true"}))
-        .alias("raw_record"),
+        F.when(record.isNull(), line).otherwise(F.to_json(document, {"ignoreNullFields": "true"})).alias("raw_record"),
     )

@@ -17,13 +17,13 @@ from boomgate.storage.files import Location
 from boomgate.storage.table import Partitioning, Table, TableSpec
 
 BY_LOAD = Partitioning("load_id", "load_id")
-MANIFEST_COLUMNS = {
-    "source_file": "string",
-    "part": "string",
-    "loaded": "bigint",
-    "quarantined": "bigint",
-    "last_id": "bigint",
-}
+DOCUMENTS = TableSpec("bronze/quarantined=false", BRONZE, partitioning=BY_LOAD, sorted_by=("bronce_id",))
+QUARANTINE = TableSpec("bronze/quarantined=true", BRONZE, partitioning=BY_LOAD)
+MANIFEST = TableSpec(
+    "bronze_files",
+    {"source_file": "string", "part": "string", "loaded": "bigint", "quarantined": "bigint", "last_id": "bigint"},
+    partitioning=BY_LOAD,
+)
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ class BronzeStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._path = f"{root}/bronze"
-        self.documents = Table(spark, root, TableSpec("bronze/quarantined=false", BRONZE, partitioning=BY_LOAD))
-        self._quarantine = Table(spark, root, TableSpec("bronze/quarantined=true", BRONZE, partitioning=BY_LOAD))
-        self._manifest = Table(spark, root, TableSpec("bronze_files", MANIFEST_COLUMNS, partitioning=BY_LOAD))
+        self.documents = Table(spark, root, DOCUMENTS)
+        self._quarantine = Table(spark, root, QUARANTINE)
+        self._manifest = Table(spark, root, MANIFEST)
 
     def read(self) -> DataFrame:
         """The documents of all committed loads."""

@@ -30,25 +30,26 @@ class IncompleteTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An int partition column, and the SQL expression that derives it from a row. It is never null.
-
-    Each file is ordered by ``sorted_by``, so that filters on those columns can skip most of it.
-    """
+    """An int partition column, and the SQL expression that derives it from a row. It is never null."""
 
     column: str
     expression: str
-    sorted_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. With ``created_at`` set, rows carry that audit column and ``updated_at``."""
+    """What a table holds. With ``created_at`` set, rows carry that audit column and ``updated_at``.
+
+    A large table names the columns that it is ``sorted_by``. Its files then cover evenly sized ranges of
+    them, however uneven the partitions are, and a filter on the first of them skips most files.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     partitioning: Partitioning | None = None
     created_at: str | None = None
+    sorted_by: Sequence[str] = ()
 
     @property
     def audit_columns(self) -> tuple[str, ...]:
@@ -106,16 +107,19 @@ class Table:
         if not self.exists():
             self._write_empty(0)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows``, which must not be read from this table, its whole content. Returns their number."""
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> int:
+        """Make ``rows``, which must not be read from this table, its whole content. Returns their number.
+
+        ``arranged`` says that each task already holds a range of the table's order, which saves a shuffle.
+        """
         with self._journalled({"was_absent": not self.exists()}):
-            return self._overwrite(rows)
+            return self._overwrite(self._prepare(rows, arranged))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching the stored ones. Returns their number."""
-        return self._write(rows, "append", "static")
+        return self._write(self._prepare(rows, arranged=False), "append", "static")
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Sequence[int] | None = None, *, arranged: bool = False) -> None:
         """Make ``rows``, which may be read from this table, the content of some partitions or of all.
 
         The rows are staged in full before any stored file is touched, so an interrupted rewrite
@@ -124,7 +128,7 @@ class Table:
         staging = OwnFolder(self.spark, self._journal_folder)
         staged = f"{staging.path}/rows"
         try:
-            self._conform(rows).write.parquet(staged)
+            self._prepare(rows, arranged).write.parquet(staged)
         except Exception:
             staging.remove()
             raise
@@ -140,7 +144,7 @@ class Table:
         if "staged" in entry:
             self._publish(**entry)
         elif entry.get("was_absent"):
-            self.rewrite(self._no_rows(self.spec.file_columns))
+            self.rewrite(self._no_rows(self.spec.all_columns))
 
     def upsert(self, updates: DataFrame, *, delete: Column | None = None) -> None:
         """Insert or replace rows by the table's key, rewriting only the partitions they fall in.
@@ -192,13 +196,18 @@ class Table:
             for emptied in set(partitions) - set(self.partitions_of(rows)):
                 self._write_empty(emptied)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Cast to the declared types, derive the partition, and stamp rows that bring no audit times."""
+    def _prepare(self, rows: DataFrame, arranged: bool) -> DataFrame:
+        """Cast to the declared types, stamp rows that bring no audit times, and group them by partition."""
         missing = {name: stamp for name, stamp in self.stamps().items() if name not in rows.columns}
         columns = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.spec.file_columns.items()]
         if partitioning := self.spec.partitioning:
             columns.append(f"{partitioning.expression} AS {partitioning.column}")
-        return rows.withColumns(missing).selectExpr(*columns)
+        rows = rows.withColumns(missing).selectExpr(*columns)
+        if arranged or not partitioning:
+            return rows
+        if self.spec.sorted_by:
+            return rows.repartitionByRange(partitioning.column, *self.spec.sorted_by)
+        return rows.hint("rebalance", partitioning.column)
 
     def _overwrite(self, rows: DataFrame) -> int:
         written = self._write(rows, "overwrite", "static")
@@ -207,16 +216,15 @@ class Table:
         return written
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> int:
-        rows, folders = self._conform(rows), []
-        if partitioning := self.spec.partitioning:
-            # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-            folders = [partitioning.column]
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *partitioning.sorted_by)
+        folders = None
+        if self.spec.partitioning:
+            folders = [self.spec.partitioning.column]
+            rows = rows.sortWithinPartitions(*folders, *self.spec.sorted_by[:1])
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         # With a work folder of its own, an append can't commit the task output that a killed one left behind.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode, folders or None)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode, folders)
         return written.get["rows"]
 
     def _write_empty(self, partition: int) -> None:

@@ -1,17 +1,18 @@
-"""A warehouse: the layer tables, run log and catalog under one folder, and SQL access to them."""
+"""A warehouse: the layer tables, run log and catalog under one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boomgate import schemas
-from boomgate.operators import gold, views
+from boomgate.operators import gold
 from boomgate.operators.layers import Layers
+from boomgate.sources.documents import parse_documents
 from boomgate.storage.bookmark import Bookmark
 from boomgate.storage.bronze import BronzeStore
 from boomgate.storage.table import Partitioning, Table, TableSpec
 
 # Duplicates share their timestamp, so every group of them lies within one month. Month 0 holds the
 # accesses without a timestamp. A record's own anio is not used: it may be any number.
-BY_MONTH = Partitioning("ts_month", "coalesce(year(ts) * 100 + month(ts), 0)", sorted_by=("ts",))
+BY_MONTH = Partitioning("ts_month", "coalesce(year(ts) * 100 + month(ts), 0)")
 BY_YEAR = Partitioning("fecha_year", "year(fecha)")
 
 _CALENDAR_FLAGS = {"descanso_oficial": "boolean", "vacacional": "boolean"}
@@ -22,6 +23,7 @@ SILVER = TableSpec(
     {**schemas.SILVER, **_CORRECTED_BY},
     partitioning=BY_MONTH,
     created_at="processed_at",
+    sorted_by=("ts", "bronce_id"),
 )
 HOURLY = TableSpec(
     "gold_hourly_access",
@@ -105,10 +107,6 @@ PLATE_SKETCHES = TableSpec(
     key=("month", "tipo_vehiculo"),
 )
 
-BRONZE_VIEW = "bronze_access_raw"
-DAILY_VIEW = "v_resumen_diario_consolidado"
-CRITICAL_HOURS_VIEW = "v_horarios_criticos"
-
 
 class Warehouse:
     """The tables under ``root``. Making this object touches no file."""
@@ -141,28 +139,11 @@ class Warehouse:
         return Table(self.spark, self.root, spec)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of "bronze", "silver", "hourly", "daily", "summary", "bands", "run_log" or "catalog"."""
+        """The rows of the table that an attribute holds, such as "silver", or with "records" bronze's raw fields."""
+        if name == "records":
+            return parse_documents(self.bronze.read())
         return self.bronze.read() if name == "bronze" else getattr(self, name).contents()
 
     def layers(self) -> Layers:
         """The stored silver and gold tables, as the reports take them."""
         return Layers(self.silver.read(), *(table.contents() for table in self.gold))
-
-    def define_views(self) -> None:
-        """Name the two analyst views in this session. They follow later changes to their tables."""
-        self.daily.create()
-        self.hourly.create()
-        folders = {"daily": f"parquet.`{self.daily.path}`", "hourly": f"parquet.`{self.hourly.path}`"}
-        for name, query in ((DAILY_VIEW, views.DAILY_CONSOLIDATED), (CRITICAL_HOURS_VIEW, views.CRITICAL_HOURS)):
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(**folders)}")
-
-    def sql(self, statement: str, parameters: dict | None = None) -> DataFrame:
-        """Run Spark SQL over the current tables and the views, each under its own name.
-
-        ``parameters`` fills ``:name`` markers in the statement.
-        """
-        self.bronze.read().createOrReplaceTempView(BRONZE_VIEW)
-        for table in (self.silver, *self.gold, self.run_log, self.catalog):
-            table.read().createOrReplaceTempView(table.spec.name)
-        self.define_views()
-        return self.spark.sql(statement, parameters)

@@ -4,11 +4,9 @@ State holds one row per clock hour and vehicle type, however many accesses there
 totals and not increments, so repeating one changes no count.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from boomgate.functions import alerts
 from boomgate.functions.calendar import clock_hour, hour_start
@@ -18,7 +16,7 @@ from boomgate.schemas import CLEANED, LINEAGE
 from boomgate.storage.scratch import Scratch
 from boomgate.storage.table import Partitioning, TableSpec
 from boomgate.storage.warehouse import Warehouse
-from boomgate.streaming.runner import read_landing, start
+from boomgate.streaming.runner import read_landing, start, start_totals
 
 ON_TIME_HOURS = 48
 
@@ -52,10 +50,6 @@ def _valid_accesses(warehouse: Warehouse, landing: str) -> DataFrame:
     return clean(read_landing(warehouse.spark, landing, "access_records")).where("is_valid")
 
 
-def _on_change(totals: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
-    return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
-
-
 def start_hourly_access(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
     """Count valid accesses per hour and type if they were loaded 0 to 48 hours after they happened.
 
@@ -79,7 +73,7 @@ def start_hourly_access(warehouse: Warehouse, landing: str, every: str | None =
     )
     untimely = accesses.where(~on_time).select(*UNTIMELY.columns).writeStream.format("parquet")
     return [
-        start(_on_change(totals, warehouse.table(LIVE_HOURLY).upsert), warehouse, "hourly_access", every),
+        start_totals(totals, warehouse.table(LIVE_HOURLY).upsert, warehouse, "hourly_access", every),
         start(untimely.option("path", warehouse.table(UNTIMELY).path), warehouse, "untimely_accesses", every),
     ]
 
@@ -95,7 +89,7 @@ def start_daily_occupancy(warehouse: Warehouse, landing: str, every: str | None
             warehouse.daily.upsert(gold.daily_occupancy(whole_days))
 
     totals = gold.hourly_access(_valid_accesses(warehouse, landing))
-    return [start(_on_change(totals, store), warehouse, "daily_occupancy", every)]
+    return [start_totals(totals, store, warehouse, "daily_occupancy", every)]
 
 
 def start_capacity_alerts(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
@@ -113,4 +107,4 @@ def start_capacity_alerts(warehouse: Warehouse, landing: str, every: str | None
         .withColumn("nivel_alerta", alerts.alert_level(F.col("total_accesos"), F.col("eventos_criticos")))
         .where(F.col("nivel_alerta") != alerts.LOW)
     )
-    return [start(_on_change(alerting, warehouse.table(ALERTS).upsert), warehouse, "capacity_alerts", every)]
+    return [start_totals(alerting, warehouse.table(ALERTS).upsert, warehouse, "capacity_alerts", every)]

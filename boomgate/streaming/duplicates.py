@@ -25,7 +25,9 @@ _GROUP = {
     "primera_carga": "timestamp_ntz",
     "ultima_carga": "timestamp_ntz",
 }
-SIGHTINGS = TableSpec("access_sightings", {**_GROUP, "batch_id": "bigint"}, partitioning=BY_MONTH)
+SIGHTINGS = TableSpec(
+    "access_sightings", {**_GROUP, "batch_id": "bigint"}, partitioning=BY_MONTH, sorted_by=DUPLICATE_KEY
+)
 DUPLICATE_GROUPS = TableSpec(
     "duplicate_groups",
     _GROUP,

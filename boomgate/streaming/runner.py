@@ -4,7 +4,8 @@ Every stream keeps its checkpoint in the warehouse, so starting it again resumes
 repeat the last batch; all sinks in this package give the same table when it does.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,11 @@ from boomgate.schemas import ddl
 from boomgate.sources.datasets import DATASETS
 from boomgate.storage.warehouse import Warehouse
 
+# State that grows only with the calendar needs few partitions, and each one costs a file in every batch.
+SMALL_STATE_PARTITIONS = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def read_landing(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the schema of the named dataset."""
@@ -25,6 +31,22 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
 
 
+def start_totals(
+    totals: DataFrame, store: Callable[[DataFrame], None], warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    """Start an aggregation with a small state, and pass the totals that each batch changes to ``store``."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
+    # A stream copies the session's settings when it starts, so this one needs changing only for that moment.
+    settings = totals.sparkSession.conf
+    with _starting:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
+        try:
+            return start(writer, warehouse, name, every)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -11,10 +11,9 @@ from tests import awkward
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "2g",
-        # Thousands of tiny jobs finish before the optimising compiler or a large heap could pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
-        ),
+        # The tests run thousands of tiny jobs, which gain from a small heap and from reusing generated code.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -37,6 +37,7 @@ def test_stage_by_stage_then_upkeep(run, warehouse, landing, tmp_path):
     write_parquet(tmp_path / "fixes.parquet", "access_corrections", [fix])
     write_parquet(tmp_path / "requests.parquet", "bronze_deletions", [{"bronce_id": second}])
     run("correct", tmp_path / "fixes.parquet")
+    assert json.loads(run("history", tmp_path / "fixes.parquet"))["write_history"]["inserted"] == 4
     run("delete", tmp_path / "requests.parquet")
     assert tuples(warehouse.daily.read(), "tipo_vehiculo", "total_accesos") == [("moto", 1), ("sedan", 1)]
     assert warehouse.bronze.read().count() == 2
@@ -51,8 +52,10 @@ def test_stream_nightly_then_reports(run, spark, landing, tmp_path):
     assert json.loads(run("nightly", landing, "--execution-date", "2024-03-08"))["extract_to_bronce"]["inserted"] == 1
 
     assert "AAA-111-A" in run("report", "top_plates")
-    run("sql", "SELECT total_accesos FROM v_resumen_diario_consolidado", "--output", tmp_path / "answer")
+    run("sql", "SELECT total_accesos FROM daily_consolidated", "--output", tmp_path / "answer")
     assert tuples(spark.read.parquet(str(tmp_path / "answer")), "total_accesos") == [(2,)]
+    run("report", "duplicate_total", "--output", tmp_path / "sheet", "--format", "csv")
+    assert [file.read_text() for file in (tmp_path / "sheet").glob("*.csv")] == ["total_duplicados\n2\n"]
     run("export", tmp_path / "reports")
     assert len(list((tmp_path / "reports").iterdir())) == 20
 

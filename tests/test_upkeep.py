@@ -17,7 +17,7 @@ from boomgate.operators.silver import clean
 from boomgate.plans import upkeep
 from boomgate.plans.layer_sql import OVER_RECORDS
 from boomgate.schemas import CORRECTION
-from boomgate.storage.warehouse import CRITICAL_HOURS_VIEW, DAILY_VIEW
+from boomgate.storage.sql import CRITICAL_HOURS_VIEW, DAILY_VIEW
 from tests.building import access, as_json, documents, frame, records, silver
 from tests.comparing import assert_same_rows, bag, run_sql, tuples
 
