@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -69,12 +70,12 @@ def _init(warehouse: Warehouse, args: Arguments) -> Results:
 
 
 def _nightly(warehouse: Warehouse, args: Arguments) -> Results:
-    """Extract, transform, load and validate."""
+    """Extract, transform, load and validate the newly delivered files."""
     return nightly.run_nightly(
         warehouse,
         args.landing,
         execution_date=args.execution_date,
-        incremental=args.incremental,
+        rebuild=args.rebuild,
         retries=args.retries,
         retry_delay=args.retry_delay,
     )
@@ -152,7 +153,8 @@ def _report(warehouse: Warehouse, args: Arguments) -> None:
 
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
     """Run a Spark SQL statement over the tables and views."""
-    _deliver(run_statement(warehouse, args.statement), args)
+    statement = args.file.read_text(encoding="utf-8") if args.file else args.statement
+    _deliver(run_statement(warehouse, statement), args)
 
 
 def _export(warehouse: Warehouse, args: Arguments) -> None:
@@ -183,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = command("nightly", _nightly)
     whole.add_argument("landing", **landing)
-    whole.add_argument("--incremental", **incremental)
+    whole.add_argument("--rebuild", action="store_true", help="derive silver and gold from all of bronze again")
     whole.add_argument("--execution-date", type=datetime.fromisoformat, help="names the run; repeat it to resume")
     whole.add_argument("--retries", type=int, default=nightly.RETRIES, help="further attempts of a failing stage")
     whole.add_argument("--retry-delay", type=float, default=300, help="seconds between attempts (default: 300)")
@@ -205,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of the reports listed below")
     sql = command("sql", _sql)
-    sql.add_argument("statement")
+    source = sql.add_mutually_exclusive_group(required=True)
+    source.add_argument("statement", nargs="?")
+    source.add_argument("--file", type=Path, help="read the statement from this local UTF-8 file")
     for reading in (report, sql):
         reading.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
         reading.add_argument("--output", help="write all rows to this new folder instead of printing")

@@ -25,21 +25,23 @@ def run_nightly(
     landing: str,
     *,
     execution_date: datetime | None = None,
-    incremental: bool = False,
+    rebuild: bool = False,
     retries: int = RETRIES,
     retry_delay: float = 0.0,
 ) -> dict[str, StageResult]:
     """Run the four stages, each reading what the one before it stored, and return their results.
 
+    Only new files are parsed, and only the months that they touch are recounted. That leaves the same
+    rows as ``rebuild``, which derives silver and gold from all of bronze, as is needed when a rule changes.
+
     Starting a stopped run again is always safe; with the same ``execution_date`` it also skips the stages
-    that had finished. ``incremental`` limits silver and gold work to the new files and the months they
-    touch, and leaves the same rows as a rebuild. Missing input raises before anything is written.
+    that had finished. Missing input raises before anything is written.
     """
     require_landing(warehouse.spark, landing)
     stages = {
         EXTRACT: lambda: extract(warehouse, landing),
-        TRANSFORM: lambda: transform_new_loads(warehouse) if incremental else transform(warehouse),
-        LOAD: lambda: load_stale_months(warehouse) if incremental else load(warehouse),
+        TRANSFORM: lambda: transform(warehouse) if rebuild else transform_new_loads(warehouse),
+        LOAD: lambda: load(warehouse) if rebuild else load_stale_months(warehouse),
         VALIDATE: lambda: validate(warehouse),
     }
     return Run(warehouse.run_log, JOB, execution_date).execute(stages, retries=retries, retry_delay=retry_delay)

@@ -79,6 +79,7 @@ class Run:
         return self._record(task, result, started)
 
     def _record(self, task: str, result: StageResult, started: datetime | None = None) -> StageResult:
+        logger.info("Stage %s ended: %s", task, result)
         ended = started and max(started, utc_now())
         self._last_id += 1
         values = {

@@ -57,7 +57,7 @@ def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit
     warehouse.loads_in_silver.set(None)
     warehouse.stale_gold_months.set(None)
     with Scratch(warehouse.spark) as scratch:
-        # Marking duplicates reads its input twice, and parsing is the dearest step, so it is stored once.
+        # Marking duplicates scans its input several times, and parsing is too dear to repeat.
         staged = scratch.materialize(clean_documents(documents))
         accesses = _with_earlier_changes(warehouse, staged.where("readable").select(*CLEANED))
         written = run_concurrently(

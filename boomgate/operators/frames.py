@@ -14,7 +14,7 @@ def stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on equally named columns, in which null matches null."""
+    """An inner, left, semi or anti join on equally named columns, in which null matches null."""
     renamed = {name: f"_their_{name}" for name in keys}
     same = " AND ".join(f"`{ours}` <=> `{theirs}`" for ours, theirs in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())

@@ -4,8 +4,8 @@ No row is ever removed. Invalid and repeated accesses stay, labelled, for the qu
 Columns other than the raw fields pass through every step unchanged.
 """
 
+from collections.abc import Callable
 from functools import lru_cache
-from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -25,17 +25,11 @@ ERROR_SEPARATOR = " | "
 # The error columns, in the order in which validation_errors lists them.
 _ERRORS = ("timestamp_error", "type_error", "plate_error")
 
+# The columns to derive, one projection after another. Names with a leading underscore are temporary.
+Projections = list[dict[str, Column]]
 
-class _Rules(NamedTuple):
-    """For each group of fields, the projections that clean it. Names with a leading underscore are temporary."""
 
-    times: list[dict[str, Column]]
-    types: list[dict[str, Column]]
-    plates: list[dict[str, Column]]
-    flags_and_integers: list[dict[str, Column]]
-
-
-def _time_rules() -> list[dict[str, Column]]:
+def _time_rules() -> Projections:
     date, time = F.col("fecha"), F.col("hora")
     # Nearly all records have a good date and hour as they stand, and need no stripping or second check.
     regular = F.isnotnull("_date") & F.isnotnull("_hour")
@@ -50,7 +44,7 @@ def _time_rules() -> list[dict[str, Column]]:
     ]
 
 
-def _type_rules() -> list[dict[str, Column]]:
+def _type_rules() -> Projections:
     raw, folded, recognised = F.col("tipo_vehiculo"), F.col("_folded"), F.col("_recognised")
     return [
         {"_folded": cleaning.fold_vehicle_text(raw)},
@@ -62,16 +56,23 @@ def _type_rules() -> list[dict[str, Column]]:
     ]
 
 
-@lru_cache(maxsize=1)
-def _rules(_application: SparkContext) -> _Rules:
-    """Built once per application, since that takes over a thousand calls into the JVM."""
+def _plate_rules() -> Projections:
+    return [{"plate_error": cleaning.plate_error(F.col("placa"))}]
+
+
+def _flag_and_integer_rules() -> Projections:
     flags = {name: cleaning.parse_flag(F.col(name)) for name in FLAG_FIELDS}
-    integers = {name: cleaning.parse_integer(F.col(name)) for name in INTEGER_FIELDS}
-    plates = {"plate_error": cleaning.plate_error(F.col("placa"))}
-    return _Rules(_time_rules(), _type_rules(), [plates], [flags | integers])
+    return [flags | {name: cleaning.parse_integer(F.col(name)) for name in INTEGER_FIELDS}]
+
+
+@lru_cache(maxsize=4)
+def _built(rules: Callable[[], Projections], _application: SparkContext) -> Projections:
+    """The rules are built once per application, since that takes over a thousand calls into the JVM."""
+    return rules()
 
 
-def _apply(records: DataFrame, projections: list[dict[str, Column]]) -> DataFrame:
+def _apply(records: DataFrame, rules: Callable[[], Projections]) -> DataFrame:
+    projections = _built(rules, records.sparkSession.sparkContext)
     for columns in projections:
         records = records.withColumns(columns)
     return records.drop(*[name for columns in projections for name in columns if name.startswith("_")])
@@ -82,22 +83,22 @@ def parse_times(records: DataFrame) -> DataFrame:
 
     Those two are each read from their own field and, unlike ``ts``, don't tolerate padding.
     """
-    return _apply(records, _rules(records.sparkSession.sparkContext).times)
+    return _apply(records, _time_rules)
 
 
 def normalize_vehicle_types(records: DataFrame) -> DataFrame:
     """Map ``tipo_vehiculo`` to a recognised type, or keep its folded text and set ``type_error``."""
-    return _apply(records, _rules(records.sparkSession.sparkContext).types)
+    return _apply(records, _type_rules)
 
 
 def check_plates(records: DataFrame) -> DataFrame:
     """Add ``plate_error``. The plate itself stays as it was read."""
-    return _apply(records, _rules(records.sparkSession.sparkContext).plates)
+    return _apply(records, _plate_rules)
 
 
 def type_flags_and_integers(records: DataFrame) -> DataFrame:
     """Turn the yes/no fields into booleans, and barrier and year into integers. None affects validity."""
-    return _apply(records, _rules(records.sparkSession.sparkContext).flags_and_integers)
+    return _apply(records, _flag_and_integer_rules)
 
 
 def clean(records: DataFrame) -> DataFrame:

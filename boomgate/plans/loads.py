@@ -40,7 +40,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job on the older files, then incrementally on the newer; return the stored daily table."""
     warehouse = inputs.new_warehouse(spark)
     for landing in inputs.landing_in_two_deliveries(spark, data_dir):
-        raise_on_failure(nightly.run_nightly(warehouse, landing, incremental=True))
+        raise_on_failure(nightly.run_nightly(warehouse, landing))
     return warehouse.daily.contents()
 
 
@@ -50,7 +50,7 @@ MEDALLION_INCREMENTAL_RUN_SQL = MEDALLION_DAILY_RUN_SQL
 def bronze_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into bronze; return the stored records."""
     landing, warehouse = inputs.landed_files(spark, data_dir), inputs.new_warehouse(spark)
-    extract(warehouse, landing)
+    _run_logged(warehouse, {nightly.EXTRACT: lambda: extract(warehouse, landing)})
     return inputs.flat_bronze(warehouse)
 
 
@@ -101,7 +101,7 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, load gold from it, and measure the four stored tables."""
     warehouse = inputs.new_warehouse(spark)
     store_silver(warehouse, inputs.records(spark, data_dir))
-    load(warehouse)
+    _run_logged(warehouse, {nightly.LOAD: lambda: load(warehouse)})
     return gold_totals(warehouse.layers())
 
 

@@ -9,7 +9,7 @@ from boomgate.operators.layers import Layers
 from boomgate.operators.silver import parse_times
 from boomgate.operators.skew import with_group_totals
 from boomgate.schemas import SOURCE_NAMES
-from boomgate.sources.documents import STRICT_JSON, with_fields
+from boomgate.sources.documents import with_document
 from boomgate.storage.scratch import materialize
 
 # Classes of load delay: a label and the most hours that it covers, and the labels of the two open ends.
@@ -17,7 +17,7 @@ DELAY_CLASSES = {"Hasta 1 día": 24, "Hasta 2 días": 48, "Hasta 7 días": 7 * 2
 LOADED_EARLY = "Antes del acceso"
 LOADED_VERY_LATE = "Más de 30 días"
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def layer_counts(
@@ -137,14 +137,12 @@ def resent_files(lines: DataFrame) -> DataFrame:
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in the readable documents, and when it was first and last loaded."""
     # Read as text, "1" and 1 look alike. Tagging every string literal with an apostrophe tells them apart.
-    tagged = F.regexp_replace("raw_record", _JSON_STRING, '"\'$1"')
+    tagged = F.regexp_replace("raw_record", _JSON_STRING, "\"'$1")
     entries = (
-        with_fields(bronze)
-        .where("readable")
-        .select("raw_loaded_at", F.from_json(tagged, "map<string,string>", STRICT_JSON).alias("fields"))
-        .withColumn("keys", F.map_keys("fields"))
-        .selectExpr("raw_loaded_at", "fields", "IF(size(array_distinct(keys)) < size(keys), keys, NULL) AS repeating")
-        .select("raw_loaded_at", "repeating", F.posexplode("fields"))
+        with_document(bronze.withColumn("raw_record", tagged), "map<string,string>")
+        .withColumn("keys", F.map_keys("document"))
+        .withColumn("repeating", F.expr("IF(size(array_distinct(keys)) < size(keys), keys, NULL)"))
+        .select("raw_loaded_at", "repeating", F.posexplode("document"))
         # Of a repeated key only the last value counts.
         .where("repeating IS NULL OR NOT array_contains(slice(repeating, pos + 2, size(repeating)), key)")
     )

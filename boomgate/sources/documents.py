@@ -5,38 +5,39 @@ from pyspark.sql import functions as F
 
 from boomgate.schemas import SOURCE_NAMES, ddl
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = f"items array<struct<{ddl(dict.fromkeys(SOURCE_NAMES.values(), 'string'))}>>, fault string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_RAW_FIELDS = f"struct<{ddl(dict.fromkeys(SOURCE_NAMES.values(), 'string'))}>"
 
 
-def with_fields(documents: DataFrame) -> DataFrame:
-    """Add the raw fields of ``raw_record``, and ``readable``: whether it is exactly one JSON object.
+def with_document(rows: DataFrame, data_type: str) -> DataFrame:
+    """Add ``document``: ``raw_record`` read as a struct or map, or null unless it is exactly one JSON object.
 
-    Numbers, booleans and nested values become their JSON text. Bronze's own ``anio`` and ``fecha``
-    are replaced by the document's.
-
-    ``from_json`` stops after the first value and would accept whatever follows it. The document is
-    therefore parsed inside a list that ends with a seal made from its own hash: the seal comes back
-    as the second and last item only if the document ended exactly where its text does.
+    ``from_json`` stops after the first value and would accept whatever follows it. The text is therefore
+    parsed inside a list that ends with a seal made from its own hash: the seal comes back as the second
+    and last item only if the document ended exactly where its text does.
     """
     seal = F.xxhash64("raw_record").cast("string")
     envelope = F.concat(F.lit('{"items":['), "raw_record", F.lit(',{"fecha":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(envelope, _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"})
     sealed = F.expr("_parsed.fault IS NULL AND size(_parsed.items) = 2") & (F.get("_parsed.items", 1).fecha == seal)
     return (
-        documents.withColumn("_parsed", parsed)
+        rows.withColumn("_parsed", F.from_json(envelope, f"items array<{data_type}>, fault string", _STRICT_JSON))
         # Filters can't be pushed below a generator, where each would parse the document again.
-        .withColumn("_document", F.explode_outer(F.when(sealed, F.slice("_parsed.items", 1, 1))))
-        .withColumns(
-            {
-                "readable": F.isnotnull("_document"),
-                **{field: F.expr(f"_document.`{key}`") for field, key in SOURCE_NAMES.items()},
-            }
-        )
-        .drop("_parsed", "_document")
+        .withColumn("document", F.explode_outer(F.when(sealed, F.slice("_parsed.items", 1, 1))))
+        .drop("_parsed")
     )
 
 
+def with_fields(documents: DataFrame) -> DataFrame:
+    """Add the raw fields of ``raw_record``, and ``readable``: whether it is exactly one JSON object.
+
+    Numbers, booleans and nested values become their JSON text. Bronze's own ``anio`` and ``fecha``
+    are replaced by the document's.
+    """
+    fields = {field: F.expr(f"document.`{key}`") for field, key in SOURCE_NAMES.items()}
+    parsed = with_document(documents, _RAW_FIELDS)
+    return parsed.withColumns({"readable": F.isnotnull("document"), **fields}).drop("document")
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """The raw fields and lineage of every readable document."""
     return with_fields(documents).where("readable").drop("readable", "raw_record")

@@ -180,8 +180,10 @@ class Table:
     @contextmanager
     def _journalled(self, entry: dict) -> Iterator[None]:
         """Keep ``entry`` in the journal until the block has ended without an error."""
-        journal = self._journal()
-        journal.write_text(json.dumps(entry))
+        journal, text = self._journal(), json.dumps(entry)
+        # Writing empties the file first, which must not happen to the entry that is being recovered.
+        if journal.read_text() != text:
+            journal.write_text(text)
         yield
         journal.write_text("")
 

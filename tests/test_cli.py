@@ -54,6 +54,8 @@ def test_stream_nightly_then_reports(run, spark, landing, tmp_path):
     assert "AAA-111-A" in run("report", "top_plates")
     run("sql", "SELECT total_accesos FROM daily_consolidated", "--output", tmp_path / "answer")
     assert tuples(spark.read.parquet(str(tmp_path / "answer")), "total_accesos") == [(2,)]
+    (tmp_path / "weekday.sql").write_text("SELECT día_semana FROM oro_ocupacion_diaria;", encoding="utf-8")
+    assert "Thursday" in run("sql", "--file", tmp_path / "weekday.sql")
     run("report", "duplicate_total", "--output", tmp_path / "sheet", "--format", "csv")
     assert [file.read_text() for file in (tmp_path / "sheet").glob("*.csv")] == ["total_duplicados\n2\n"]
     run("export", tmp_path / "reports")

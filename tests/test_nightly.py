@@ -106,23 +106,23 @@ def test_log_ids_continue_after_those_of_other_jobs(warehouse):
 
 def test_incremental_runs_equal_a_rebuild_and_spare_unchanged_files(warehouse, landing):
     deliver(landing / "first.csv", FIRST_NIGHT)
-    run_nightly(warehouse, str(landing), incremental=True)
+    run_nightly(warehouse, str(landing))
     without_new_duplicates = {path for path in data_files(warehouse.silver.path) if "202403" not in path.parent.name}
 
     deliver(landing / "second.csv", SECOND_NIGHT)
-    assert run_nightly(warehouse, str(landing), incremental=True)[TRANSFORM].processed == len(SECOND_NIGHT)
+    assert run_nightly(warehouse, str(landing))[TRANSFORM].processed == len(SECOND_NIGHT)
     assert without_new_duplicates < data_files(warehouse.silver.path)
-    quiet_night = run_nightly(warehouse, str(landing), incremental=True)
+    quiet_night = run_nightly(warehouse, str(landing))
     assert [quiet_night[task].processed for task in (EXTRACT, TRANSFORM, LOAD)] == [0, 0, 0]
 
     incremental = state(warehouse)
-    run_nightly(warehouse, str(landing))
+    run_nightly(warehouse, str(landing), rebuild=True)
     assert incremental == state(warehouse)
 
 
-@pytest.mark.parametrize("incremental", [False, True])
+@pytest.mark.parametrize("rebuild", [False, True])
 def test_a_run_that_is_killed_again_and_again_ends_like_an_unbroken_one(
-    spark, warehouse, landing, tmp_path, monkeypatch, incremental
+    spark, warehouse, landing, tmp_path, monkeypatch, rebuild
 ):
     deliver(landing / "first.csv", FIRST_NIGHT)
     run_nightly(warehouse, str(landing))
@@ -143,7 +143,7 @@ def test_a_run_that_is_killed_again_and_again_ends_like_an_unbroken_one(
     monkeypatch.setattr(Location, "write_text", write_or_die)
     for kills in itertools.count():
         try:
-            results = run_nightly(warehouse, str(landing), execution_date=datetime(2025, 1, 3), incremental=incremental)
+            results = run_nightly(warehouse, str(landing), execution_date=datetime(2025, 1, 3), rebuild=rebuild)
             break
         except Killed:
             continue
