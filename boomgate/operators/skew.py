@@ -13,12 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomgate.operators.frames import null_safe_join, sum_of_few
+from boomgate.operators.frames import null_safe_join
 
 # One salt for each bit of a bigint. Adaptive execution splits the salted pieces further if it must.
 SALTS = 64
-# With this many, a counter that holds only rare keys stays far below the count of a hot one.
-COUNTERS_PER_HOT_KEY = 4
+# With at least this many, a counter that holds only rare keys stays well below the count of a hot one.
+COUNTERS_PER_HOT_KEY = 3
 # A group is left to a single task if it has less than this share of the rows, or fewer rows than this.
 HOT_ONE_IN = 5_000
 MIN_HOT_ROWS = 10_000
@@ -32,10 +32,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int =
     heavy, so a second scan counts only the keys of heavy counters, and is skipped if there are none.
     The mass of rare keys is never shuffled.
     """
-    hashed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(COUNTERS_PER_HOT_KEY * one_in)).alias("_counter"))
+    counter_bits = (COUNTERS_PER_HOT_KEY * one_in).bit_length()
+    hashed = rows.select(*keys, F.shiftright(F.xxhash64(*keys), 64 - counter_bits).alias("_counter"))
+    counters = hashed.groupBy("_counter").count()
     is_heavy = f"count * {one_in} >= total AND count >= {min_rows}"
-    counters = hashed.groupBy("_counter").count().withColumn("total", sum_of_few("count"))
-    suspects = hashed.join(F.broadcast(counters.where(is_heavy).drop("count")), "_counter")
+    heavy = counters.withColumn("total", counters.agg(F.sum("count")).scalar()).where(is_heavy)
+    suspects = hashed.join(F.broadcast(heavy.drop("count")), "_counter")
     return suspects.groupBy(*keys, "total").count().where(is_heavy)
 
 

@@ -1,12 +1,14 @@
 """The layers and work folders from which the ready-made queries start."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boomgate.functions.calendar import wall_clock
+from boomgate.jobs.nightly import JOB
+from boomgate.jobs.stages import Run, StageResult, raise_on_failure
 from boomgate.operators import gold
 from boomgate.operators.silver import clean, errors_as_text, to_silver
 from boomgate.schemas import RAW_FIELDS, SILVER
@@ -61,6 +63,13 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def run_logged(warehouse: Warehouse, stages: dict[str, Callable[[], StageResult]]) -> DataFrame:
+    """Run stages as one logged run, raise if one fails, and return the log entries that they added."""
+    run = Run(warehouse.run_log, JOB)
+    raise_on_failure(run.execute(stages))
+    return run.entries()
+
+
 def archive(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(read_dataset(spark, data_dir, "report_lines"))
 

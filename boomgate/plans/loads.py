@@ -1,7 +1,5 @@
 """The nightly job and its stages, each run on a new warehouse."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +7,13 @@ from boomgate.jobs import nightly
 from boomgate.jobs.extract import extract
 from boomgate.jobs.load import load
 from boomgate.jobs.setup import initialize
-from boomgate.jobs.stages import Run, StageResult, raise_on_failure
+from boomgate.jobs.stages import raise_on_failure
 from boomgate.jobs.transform import store_silver, transform
 from boomgate.jobs.validate import VALIDATION_REPORT, validate
 from boomgate.plans import inputs
 from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_LINES, OVER_RECORDS, PARSED_DOCUMENTS, layers, percent
 from boomgate.reports.lineage import gold_totals
 from boomgate.sources.datasets import read_dataset
-from boomgate.storage.warehouse import Warehouse
-
-
-def _run_logged(warehouse: Warehouse, stages: dict[str, Callable[[], StageResult]]) -> DataFrame:
-    """Run stages as one logged run, and return the log entries that it added."""
-    run = Run(warehouse.run_log, nightly.JOB)
-    raise_on_failure(run.execute(stages))
-    return run.entries()
 
 
 def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +40,7 @@ MEDALLION_INCREMENTAL_RUN_SQL = MEDALLION_DAILY_RUN_SQL
 def bronze_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into bronze; return the stored records."""
     landing, warehouse = inputs.landed_files(spark, data_dir), inputs.new_warehouse(spark)
-    _run_logged(warehouse, {nightly.EXTRACT: lambda: extract(warehouse, landing)})
+    inputs.run_logged(warehouse, {nightly.EXTRACT: lambda: extract(warehouse, landing)})
     return inputs.flat_bronze(warehouse)
 
 
@@ -78,7 +68,7 @@ SELECT source_file, load_run, count(*) AS registros FROM bronze JOIN runs USING
 def silver_transform(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Transform the bronze documents; return the stored silver table."""
     documents, warehouse = inputs.documents(spark, data_dir), inputs.new_warehouse(spark)
-    _run_logged(warehouse, {nightly.TRANSFORM: lambda: transform(warehouse, documents, limit=limit)})
+    inputs.run_logged(warehouse, {nightly.TRANSFORM: lambda: transform(warehouse, documents, limit=limit)})
     return inputs.flat_silver(warehouse.silver.read())
 
 
@@ -101,7 +91,7 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, load gold from it, and measure the four stored tables."""
     warehouse = inputs.new_warehouse(spark)
     store_silver(warehouse, inputs.records(spark, data_dir))
-    _run_logged(warehouse, {nightly.LOAD: lambda: load(warehouse)})
+    inputs.run_logged(warehouse, {nightly.LOAD: lambda: load(warehouse)})
     return gold_totals(warehouse.layers())
 
 
@@ -152,7 +142,7 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
         nightly.TRANSFORM: lambda: transform(warehouse),
         nightly.LOAD: lambda: load(warehouse),
     }
-    return _run_logged(warehouse, stages).select(
+    return inputs.run_logged(warehouse, stages).select(
         "task_id",
         "status",
         "records_processed",

@@ -164,8 +164,8 @@ FROM silver"""
 
 def silver_constraint_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce silver's not-null and length constraints; return the rejected rows and their reasons."""
-    warehouse = inputs.new_warehouse(spark)
-    enforce_constraints(warehouse, materialize(inputs.silver(spark, data_dir).select(*SILVER)))
+    warehouse, silver = inputs.new_warehouse(spark), materialize(inputs.silver(spark, data_dir).select(*SILVER))
+    inputs.run_logged(warehouse, {"enforce_constraints": lambda: enforce_constraints(warehouse, silver)})
     return warehouse.table(REJECTED).read().select("bronce_id", "is_valid", "violations")
 
 

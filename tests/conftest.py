@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any step that passes a wall-clock time through the session's zone.
         "spark.sql.session.timeZone": "America/Mexico_City",
     }
-    session = build_session("local[8]", settings)
+    # Eight threads, and a second attempt for a failed task, as on a cluster.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

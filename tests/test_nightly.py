@@ -4,6 +4,7 @@ import itertools
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from boomgate.jobs import nightly
 from boomgate.jobs.nightly import EXTRACT, LOAD, TRANSFORM, VALIDATE, run_nightly
@@ -11,6 +12,7 @@ from boomgate.jobs.stages import FAILED, NO_DATA, SKIPPED, SUCCESS, Run, StageRe
 from boomgate.jobs.transform import transform
 from boomgate.plans import loads
 from boomgate.plans.layer_sql import OVER_LINES
+from boomgate.sources.deliveries import read_lines, to_documents
 from boomgate.storage.files import Location
 from boomgate.storage.warehouse import Warehouse
 from tests.building import access, as_json, deliver, documents
@@ -83,7 +85,7 @@ def test_a_failing_stage_is_retried_twice_and_the_run_can_be_resumed(warehouse,
     deliver(landing / "first.csv", FIRST_NIGHT)
     night = datetime(2024, 3, 8, 2)
     with monkeypatch.context() as patch:
-        patch.setattr(nightly, "transform", lambda _: 1 / 0)
+        patch.setattr(nightly, "transform_new_loads", lambda _: 1 / 0)
         results = run_nightly(warehouse, str(landing), execution_date=night)
     assert statuses(results) == [SUCCESS, FAILED, SKIPPED, SKIPPED]
     assert statuses(run_nightly(warehouse, str(landing), execution_date=night)) == [SUCCESS] * 4
@@ -151,6 +153,24 @@ def test_a_run_that_is_killed_again_and_again_ends_like_an_unbroken_one(
     assert state(warehouse) == state(unbroken)
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, warehouse, landing):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    def unreliable(rows):
+        return rows.mapInArrow(die_on_first_attempt, rows.schema)
+
+    deliver(landing / "first.csv", FIRST_NIGHT)
+    deliver(landing / "second.csv", SECOND_NIGHT)
+    load = warehouse.bronze.load(unreliable(to_documents(read_lines(spark.read, str(landing)))))
+    result = transform(warehouse, unreliable(warehouse.bronze.read()))
+
+    assert (load.loaded, load.quarantined, result.inserted, result.details["duplicados_detectados"]) == (8, 1, 8, 2)
+    assert len(set(tuples(warehouse.silver.read(), "bronce_id"))) == 8
+
+
 def test_the_trial_limit_comes_before_parsing(spark, warehouse):
     result = transform(warehouse, documents(spark, ["{cut", as_json(access()), "{}", as_json(access())]), limit=3)
 
