@@ -40,11 +40,12 @@ def test_hot_keys_are_exactly_those_above_the_share(wide, rows, one_in):
     assert set(found) == {(key, size, len(rows)) for key, size in sizes.items() if size * one_in >= len(rows)}
 
 
+@pytest.mark.parametrize("ranged", [False, True])
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_repeats_of_a_hot_key_are_marked_and_spread_over_all_tasks(wide, hot_key):
+def test_repeats_of_a_hot_key_are_marked_and_spread_over_all_tasks(wide, hot_key, ranged):
     third = skew.MIN_HOT_ROWS * 2
     key = f"CASE WHEN id < {third} THEN {hot_key} WHEN id < {2 * third} THEN id DIV 2 ELSE id END AS key"
-    marked = skew.with_repeats(wide.range(3 * third).selectExpr("id", key), ["key"], spread_by="id")
+    marked = skew.with_repeats(wide.range(3 * third).selectExpr("id", key), ["key"], spread_by="id", ranged=ranged)
 
     wrong = F.count_if(F.col("repeated") != (F.col("id") < 2 * third))
     tasks = marked.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), wrong).collect()
