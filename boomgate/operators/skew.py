@@ -2,7 +2,7 @@
 
 One plate, file or group of copies can hold a large share of all rows, so a window over the group or a
 plain join on its key would stall on that group. There are two ways around it here. ``hot_keys`` finds
-the few large groups, so that the caller can treat them apart. The salted functions need no such list:
+the few large groups, which ``with_repeats`` then treats apart. The salted functions need no such list:
 each row joins on key and salt, and the other side is copied only to the salts that its key really has.
 
 Throughout, null keys equal each other, and ``spread_by`` names a column that varies within a group.

@@ -8,9 +8,10 @@ import pytest
 
 from boomgate.jobs.extract import extract
 from boomgate.operators import gold
+from boomgate.storage.warehouse import Warehouse
 from boomgate.streaming import counts, duplicates, ingest
 from boomgate.streaming.replay import in_waves
-from boomgate.streaming.runner import await_all
+from boomgate.streaming.runner import SMALL_STATE_PARTITIONS, await_all
 from tests.building import access, as_json, deliver, document_rows, records, silver, write_parquet
 from tests.comparing import assert_same_rows, tuples
 
@@ -115,6 +116,26 @@ def test_an_alert_is_raised_at_once_and_then_escalated(warehouse, landing):
     assert tuples(warehouse.table(counts.ALERTS).read().where("raised_at < updated_at"), "total_accesos") == [(52,)]
 
 
+def test_a_polling_stream_keeps_a_small_state_and_leaves_the_session_as_it_was(spark, landing, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    [query] = counts.start_capacity_alerts(warehouse, str(landing), every="1 second")
+    try:
+        for number in (1, 2):
+            flagged = access(bronce_id=number, capacidad_sobrepasada="sí")
+            write_parquet(tmp_path / "complete", "access_records", [flagged])
+            (tmp_path / "complete").rename(landing / f"{number}.parquet")
+            # The first wait may be answered by a poll that listed the folder before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL_STATE_PARTITIONS
+    finally:
+        query.stop()
+    assert tuples(warehouse.table(counts.ALERTS).read(), "eventos_criticos") == [(2,)]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "50"
+
+
 def test_copies_are_grouped_across_batches(warehouse, landing):
     feed, years_later = Feed(warehouse, landing, duplicates.start_duplicate_groups), datetime(2030, 1, 1)
     groups = warehouse.table(duplicates.DUPLICATE_GROUPS)
