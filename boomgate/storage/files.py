@@ -16,7 +16,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._as_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -26,6 +27,13 @@ class Location:
         """The entries of a folder; none if it doesn't exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def move_to(self, path: str) -> None:
+        """Rename within one file system. The new path must be free; its parent folders are made."""
+        target = self._as_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"Can't move {self.path} to {path}")
+
     def read_text(self) -> str:
         """The content of a small file; empty if it doesn't exist."""
         if not self.exists():
@@ -37,9 +45,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
