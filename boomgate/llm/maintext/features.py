@@ -48,7 +48,7 @@ FEATURES = (
     *(f"words_{band}" for band in range(len(_WORD_LIMITS) + 1)),
     *(f"links_{band}" for band in range(len(_LINK_LIMITS) + 1)),
     *"ends_sentence stock_phrase unmarked article_title in_article beside_article in_main beside_main".split(),
-    *"in_core near_core before_core after_core".split(),
+    *"in_core near_core before_core after_core left_unmarked under_headline small_section section_with_links".split(),
 )
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 _HEADER = BIT["header"] | BIT["named_header"]
@@ -105,6 +105,29 @@ def _closeness(page: Page, unmarked: list[Block]) -> list[int]:
     ]
 
 
+def _sections(page: Page, unmarked: list[Block]) -> list[int]:
+    """Per element: what its section is like. That is the nearest element that holds more than a single paragraph."""
+    blocks, link_blocks, bits = ([0] * len(page.elements) for _ in range(3))
+    for block in page.blocks:
+        blocks[block.element.number] += 1
+        link_blocks[block.element.number] += block.link_share > _LINK_LIMITS[1] or block.element.tag == "button"
+    for element in page.elements[:0:-1]:
+        blocks[element.parent.number] += blocks[element.number]
+        link_blocks[element.parent.number] += link_blocks[element.number]
+    for block in unmarked:
+        section = block.element.box.parent
+        if block.element.box.tag == "h1" and blocks[section.number] - link_blocks[section.number] > 1:
+            bits[section.number] = BIT["under_headline"]
+    for number, element in enumerate(page.elements):
+        inherited = bits[element.parent.number] if element.parent else 0
+        is_section = blocks[number] > 1 or element.tag in ("div", "td")
+        if is_section and not (inherited | bits[number]) & BIT["under_headline"]:
+            inherited = BIT["small_section"] * (blocks[number] < 3)
+            inherited |= BIT["section_with_links"] * (3 * link_blocks[number] >= blocks[number])
+        bits[number] |= inherited
+    return bits
+
+
 def _text_bits(block: Block) -> int:
     bits = BIT["words_0"] << bisect_left(_WORD_LIMITS, max(block.text.count(" ") + 1, len(block.text) // 12))
     bits |= BIT["links_0"] << bisect_left(_LINK_LIMITS, block.link_share)
@@ -119,7 +142,10 @@ def block_features(page: Page) -> list[int]:
     """For each block, an integer with the bits of the ``FEATURES`` that hold."""
     ancestry = _ancestry(page)
     unmarked = [block for block in page.blocks if not ancestry[block.element.number] & _FURNITURE]
-    closeness, landmarks, features = _closeness(page, unmarked), 0, []
+    places = [near | section for near, section in zip(_closeness(page, unmarked), _sections(page, unmarked))]
+    plain, landmarks, features = BIT["unmarked"], 0, []
+    if any(ancestry[block.element.number] & _FURNITURE & ~BIT["form"] for block in page.blocks):
+        plain |= BIT["left_unmarked"]
     for block in unmarked:
         landmarks |= ancestry[block.element.number]
     for block in page.blocks:
@@ -132,5 +158,5 @@ def block_features(page: Page) -> list[int]:
                 bits |= BIT[f"beside_{landmark}"]
         if bits & (BIT["article"] | BIT["main"]) and bits & BIT["headline"] and not bits & _FURNITURE & ~_HEADER:
             bits |= BIT["article_title"]
-        features.append(bits | BIT["unmarked"] * is_unmarked | closeness[block.element.number] | _text_bits(block))
+        features.append(bits | plain * is_unmarked | places[block.element.number] | _text_bits(block))
     return features

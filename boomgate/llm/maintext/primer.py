@@ -4,11 +4,12 @@ They teach the model furniture that a user's own labelled pages may not show, an
 """
 
 import random
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PRIMER_PAGES = 500
+PRIMER_PAGES = 800
 
 # Per part of a page: its semantic tag, and class names that sites give it.
 _PARTS = {
@@ -81,13 +82,15 @@ class _Composer:
             return stock + blurb * self._chance(0.5) + f"<label>{self._words(1, 3)}</label><button>xx</button>"
         return stock * self._chance(0.5) + blurb + self._links() * self._chance(0.3)
 
-    def _furniture(self, part: str, share: float) -> str:
+    def _furniture(self, part: str, share: float, unmarked_share: float = 0) -> str:
         if not self._chance(share):
             return ""
         tag, names = _PARTS[part]
         tag = tag if self._tags and self._chance(0.6 if self._classes or part in ("notice", "advert") else 1) else "div"
         named = self._classes or self._tags and tag in ("div", "section")
         name = self._random.choice(names) if named else ""
+        if self._chance(unmarked_share):
+            tag, name = "div", "box"
         return f'<{tag} class="{name}" data-label="other">{self._filling(part)}</{tag}>'
 
     def _article_block(self) -> str:
@@ -121,14 +124,16 @@ class _Composer:
         return f'<{tag} class="{name}" data-label="main">{title}{body}{ending}</{tag}>'
 
     def page(self) -> str:
-        centre = self._article() * self._chance(0.95) + self._furniture("comments", 0.4)
+        # Around the article, even a careful site gives some of its parts names that say nothing.
+        around = partial(self._furniture, unmarked_share=0.2)
+        centre = self._article() * self._chance(0.95) + around("comments", 0.4)
         if self._chance(0.4):
             centre = f"<main>{centre}</main>" if self._tags else f"<div>{centre}</div>"
-        columns = [centre, self._furniture("sidebar", 0.6), self._furniture("advert", 0.3)]
+        columns = [centre, around("sidebar", 0.6), around("advert", 0.3)]
         self._random.shuffle(columns)
         middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.12) else "".join(columns)
-        above = [self._furniture(*part) for part in (("notice", 0.3), ("header", 0.6), ("menu", 0.8), ("advert", 0.4))]
-        below = [self._furniture(*part) for part in (("form", 0.25), ("footer", 0.85), ("notice", 0.2))]
+        above = [around("notice", 0.3), around("header", 0.6), around("menu", 0.8), around("advert", 0.4)]
+        below = [around("form", 0.25), around("footer", 0.85), around("notice", 0.2)]
         return self._article() if self._chance(0.06) else "".join([*above, middle, *below])
 
 
