@@ -40,9 +40,9 @@ class Rule(NamedTuple):
 class TreeSettings:
     # Deeper segments are not told apart: they share the template ``**``.
     levels: int = 6
-    # A branch keeps its name if its share of good pages is this many standard errors from that of its siblings.
+    # A branch keeps its name if its share of good pages is this many standard errors from the typical sibling's.
     distinct_z: float = 3.0
-    # A parent's purity counts as this many labelled pages of each child.
+    # A parent's purity counts as this many labelled pages of each child. It must be positive.
     smoothing: float = 5.0
 
 
@@ -91,8 +91,15 @@ def path_shape(path: Column, levels: int) -> Column:
     return F.when(F.size(segments) > levels, F.array_append(shaped, "**")).otherwise(shaped)
 
 
-def _smoothed(parent: Column | float, settings: TreeSettings) -> Column:
-    return ((F.col("n_good") + settings.smoothing * parent) / (F.col("n_pages") + settings.smoothing)).alias("purity")
+def _smoothed(settings: TreeSettings) -> Column:
+    """A node's share of good pages, drawn towards that of the rest of its ``parent``, so that no page counts twice."""
+    good, pages, weight = F.col("n_good"), F.col("n_pages"), F.col("parent.n_pages") + settings.smoothing
+    elsewhere = (F.col("parent.purity") * weight - good) / (weight - pages)
+    return (good + settings.smoothing * elsewhere) / (pages + settings.smoothing)
+
+
+def _as_parent(nodes: DataFrame, *key: str) -> DataFrame:
+    return nodes.select(*key, F.struct("purity", "n_pages").alias("parent"))
 
 
 def _counts() -> list[Column]:
@@ -105,15 +112,17 @@ def _segment(level: int) -> Column:
 
 
 def _branches(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each ``segment`` under each ``template``: the ``child`` template that it joins, with that one's figures."""
-    branches = paths.groupBy("host", "template", "segment").agg(*_counts(), F.min("purity").alias("inherited"))
-    family = {"family_good": F.sum("n_good"), "family_pages": F.sum("n_pages")}
+    """For each ``segment`` under each ``template``: its figures, and the ``child`` template that it joins.
+
+    A two-proportion test compares each branch with the median one, which a single huge sibling can't drag along.
+    """
+    branches = paths.groupBy("host", "template", "segment").agg(*_counts(), F.min("parent").alias("parent"))
+    family = {"siblings": F.count("*") - 1, "typical": -F.percentile_approx(-_smoothed(settings), 0.5)}
     branches = with_group_totals(branches, ["host", "template"], family, spread_by="segment")
-    share = F.col("family_good") / F.col("family_pages")
-    variance = F.col("n_pages") * share * (1 - share) * (1 - F.col("n_pages") / F.col("family_pages"))
-    has_siblings = F.col("n_pages") < F.col("family_pages")
-    differs = (F.col("n_good") - F.col("n_pages") * share) ** 2 > settings.distinct_z**2 * variance
-    name = F.when(differs | ~has_siblings, F.col("segment")).otherwise("*")
+    share, typical = F.col("n_good") / F.col("n_pages"), F.col("typical")
+    variance = (share + typical) * (1 - (share + typical) / 2) / F.col("n_pages")
+    differs = (share - typical) ** 2 > settings.distinct_z**2 * variance
+    name = F.when(differs | (F.col("siblings") == 0), F.col("segment")).otherwise("*")
     return branches.withColumn("child", F.concat_ws("/", "template", name)).drop(*family)
 
 
@@ -135,18 +144,20 @@ def fit_template_tree(
     n_good, n_pages, deepest = (figure or 0 for figure in paths.agg(*_counts(), F.max(F.size("shape"))).first())
     prior, levels = (n_good + settings.smoothing) / (n_pages + settings.smoothing), min(deepest, settings.levels)
 
-    hosts = paths.groupBy("host").agg(*_counts()).select("*", _smoothed(prior, settings), F.lit("").alias("template"))
+    purity = (F.col("n_good") + settings.smoothing * prior) / (F.col("n_pages") + settings.smoothing)
+    hosts = paths.groupBy("host").agg(*_counts()).withColumns({"purity": purity, "template": F.lit("")})
     nodes = [hosts.withColumn("level", F.lit(0))]
-    paths = salted_join(paths, hosts.drop("n_good", "n_pages"), ["host"], "inner", spread_by="shape")
+    paths = salted_join(paths, _as_parent(hosts, "host", "template"), ["host"], "inner", spread_by="shape")
     for level in range(1, levels + 1):
         paths = scratch.materialize(paths.withColumn("segment", _segment(level)).where("segment IS NOT NULL"))
         branches = scratch.materialize(_branches(paths, settings))
-        children = branches.groupBy("host", "child").agg(*_counts(), F.min("inherited").alias("inherited"))
-        children = children.select("host", "child", "n_good", "n_pages", _smoothed(F.col("inherited"), settings))
+        children = branches.groupBy("host", "child").agg(*_counts(), F.min("parent").alias("parent"))
+        children = children.withColumn("purity", _smoothed(settings)).drop("parent")
         nodes.append(children.withColumnRenamed("child", "template").withColumn("level", F.lit(level)))
         keys = ["host", "template", "segment"]
-        paths = salted_join(paths.drop("purity"), branches.select(*keys, "child"), keys, "inner", spread_by="shape")
-        paths = salted_join(paths, children.drop("n_good", "n_pages"), ["host", "child"], "inner", spread_by="shape")
+        paths = salted_join(paths.drop("parent"), branches.select(*keys, "child"), keys, "inner", spread_by="shape")
+        parents = _as_parent(children, "host", "child")
+        paths = salted_join(paths, parents, ["host", "child"], "inner", spread_by="shape")
         paths = paths.drop("template").withColumnRenamed("child", "template")
     return TemplateTree(scratch.materialize(reduce(DataFrame.unionByName, nodes)), levels, prior)
 
