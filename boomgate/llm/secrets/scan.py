@@ -23,7 +23,7 @@ _ACCESS = "AKIA[A-Z0-9]{16,}+"
 _HEX = "[0-9a-f]{24,}+"
 _TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 # P-values are rounded up to a logarithmic grid, so their histogram has a bounded size. Rounding up keeps them valid.
-_STEPS_PER_DECADE = 40
+STEPS_PER_DECADE = 40
 _SMALLEST_P = 1e-12
 
 
@@ -57,13 +57,13 @@ def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Col
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _tested(token: Column) -> Column:
+def tested(token: Column) -> Column:
     """A token's ``band`` and ``evidence`` of structure, its p-value in grid steps; null without an encoding."""
 
     def test(encoding: Column) -> Column:
         p = F.greatest(randomness_p(token, encoding["alphabet"]), F.lit(_SMALLEST_P))
         band = F.concat_ws("/", encoding["name"], F.floor(2 * F.log2(F.length(token))))
-        evidence = F.floor(-_STEPS_PER_DECADE * F.log10(p))
+        evidence = F.floor(-STEPS_PER_DECADE * F.log10(p))
         return F.when(encoding.isNotNull(), F.struct(band.alias("band"), evidence.alias("evidence")))
 
     return let(encoding_of(token), test)
@@ -80,10 +80,10 @@ def fit_cutoffs(docs: DataFrame, *, rate: float = FALSE_DISCOVERY_RATE, text: st
     """
     tokens = docs.select(F.explode(F.regexp_extract_all(_whole(text), F.lit(_TOKEN), 0)).alias("token"))
     tokens = tokens.where(encoding_of(F.col("token")).isNotNull()).distinct()
-    histogram = tokens.select(F.inline(F.array(_tested(F.col("token"))))).groupBy("band", "evidence").count()
+    histogram = tokens.select(F.inline(F.array(tested(F.col("token"))))).groupBy("band", "evidence").count()
     band = Window.partitionBy("band")
     share = F.sum("count").over(band.orderBy(F.desc("evidence"))) / F.sum("count").over(band)
-    below_line = F.pow(10.0, -F.col("evidence") / _STEPS_PER_DECADE) <= rate * F.col("share")
+    below_line = F.pow(10.0, -F.col("evidence") / STEPS_PER_DECADE) <= rate * F.col("share")
     return dict(histogram.withColumn("share", share).where(below_line).groupBy("band").agg(F.min("evidence")).collect())
 
 
@@ -104,7 +104,7 @@ def with_secrets(docs: DataFrame, cutoffs: Mapping[str, int] | None = None, *, t
         def uncleared(test: Column) -> Column:
             return F.coalesce(test["evidence"] < F.try_element_at(needed, test["band"]), test.isNotNull())
 
-        return ~token.rlike(f"^(?:{_ACCESS}|{_HEX})$") & let(_tested(token), uncleared)
+        return ~token.rlike(f"^(?:{_ACCESS}|{_HEX})$") & let(tested(token), uncleared)
 
     def long_enough(assignment: Column) -> Column:
         return F.length(F.regexp_extract(assignment, _ASSIGN, 2)) >= _MIN_ASSIGNED_CHARS
