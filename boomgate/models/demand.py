@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,9 @@ FEATURES = (*(f"weekday(fecha) = {day}" for day in range(1, 7)), "descanso_ofici
 HALF_LIFE_DAYS = 365
 # A date whose logarithm misses the fit by this much counts half in the next one: event days fade out.
 TYPICAL_LOG_ERROR = 0.25
-REFITS = 2
+# Refitting ends when no factor changes by more than this share. Needing more fits than the limit is an error.
+TOLERANCE = 0.005
+MAX_FITS = 200
 
 
 @dataclass(frozen=True)
@@ -56,9 +59,12 @@ def fit(days: DataFrame) -> DemandModel:
     examples = days.withColumns({"features": features, "label": F.log1p("total_accesos")})
 
     learner = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-    weight = recency
-    for _ in range(1 + REFITS):
+    weight, previous = recency, np.inf
+    for _ in range(MAX_FITS):
         fitted = learner.fit(examples.withColumn("weight", weight))
         model = DemandModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
-        weight = recency / (1 + ((F.col("label") - model.log_level()) / TYPICAL_LOG_ERROR) ** 2)
-    return model
+        logarithms = np.array([model.intercept, *model.effects])
+        if np.abs(logarithms - previous).max() < TOLERANCE:
+            return model
+        weight, previous = recency / (1 + ((F.col("label") - model.log_level()) / TYPICAL_LOG_ERROR) ** 2), logarithms
+    raise RuntimeError(f"The forecast did not settle in {MAX_FITS} fits.")

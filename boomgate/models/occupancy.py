@@ -5,24 +5,30 @@ follow a log-normal distribution that the caller can set. Capacity is the occupa
 the hours which guards flagged as over capacity from those they didn't.
 """
 
-from math import log
+import json
+from math import ceil, exp, log
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boomgate.functions.arithmetic import percent
 from boomgate.functions.calendar import clock_hour, hour_start
 from boomgate.functions.cleaning import normalize_plate
 from boomgate.functions.text import strip
+from boomgate.operators.frames import sum_of_few
 from boomgate.storage.scratch import materialize
 
-LONGEST_STAY_HOURS = 24
+# Shares are kept to this many decimals, so a stay is followed until the share still parked rounds to zero.
+SHARE_DECIMALS = 6
+EVENT_PERCENTAGES = (50, 90, 99)
 
 
 def still_parked(median_stay_hours: float, spread: float) -> list[float]:
     """The share of an hour's arrivals that is still there at the end of that hour, of the next, and so on."""
     log_stay = NormalDist(log(median_stay_hours), spread)
-    return [1 - log_stay.cdf(log(hours + 0.5)) for hours in range(LONGEST_STAY_HOURS)]
+    longest_stay = exp(log_stay.inv_cdf(1 - 0.5 * 10**-SHARE_DECIMALS))
+    return [1 - log_stay.cdf(log(hours + 0.5)) for hours in range(ceil(longest_stay))]
 
 
 def hourly_entries(accesses: DataFrame) -> DataFrame:
@@ -46,13 +52,35 @@ def _capacity(hours: DataFrame) -> DataFrame:
     return scored.agg(F.max_by("vehiculos_estimados", F.struct("score", "vehiculos_estimados")))
 
 
+def _advice(hours: DataFrame) -> DataFrame:
+    """One row: the spaces that end each share of the events, and the share of misjudged hours."""
+    levels = hours.groupBy("espacios_faltantes").agg(
+        F.sum("eventos_criticos").alias("events"),
+        F.count("*").alias("hours"),
+        F.expr("count_if((vehiculos_estimados > capacidad_estimada) <> (eventos_criticos > 0))").alias("misjudged"),
+    )
+    ended = {"ended": F.sum("events").over(Window.orderBy("espacios_faltantes")), "total": sum_of_few("events")}
+    return levels.withColumns(ended).agg(
+        *[
+            F.expr(f"min(IF(100 * ended >= {share} * total, espacios_faltantes, NULL))").alias(f"espacios_para_{share}")
+            for share in EVENT_PERCENTAGES
+        ],
+        F.max("espacios_faltantes").alias("espacios_adicionales"),
+        percent(F.sum("misjudged"), F.sum("hours")).alias("porcentaje_horas_mal_juzgadas"),
+    )
+
+
 def estimate_occupancy(accesses: DataFrame, median_stay_hours: float = 3.0, spread: float = 0.6) -> DataFrame:
     """One row per clock hour with a vehicle in the lot.
 
     ``espacios_faltantes`` is the hour's excess over ``capacidad_estimada``: 0 without an over-capacity
-    event, else at least 1. ``espacios_adicionales``, its largest value, would have ended all of them.
+    event, else at least 1. The last columns are the same in every row. ``espacios_para_50``, ``_90`` and ``_99``
+    are the further spaces that would have ended that percentage of the events, and ``espacios_adicionales`` all of
+    them. ``porcentaje_horas_mal_juzgadas`` tells how far to trust this: the share of hours with entries in which
+    the estimate and the guards disagree on whether the lot was full.
     """
-    shares = F.lit(still_parked(median_stay_hours, spread))
+    shares = F.from_json(F.lit(json.dumps(still_parked(median_stay_hours, spread))), "array<double>")
+    parked = F.col("entries") * F.col("share").cast(f"decimal({SHARE_DECIMALS + 1}, {SHARE_DECIMALS})")
     hours = materialize(
         hourly_entries(accesses)
         .select("*", F.posexplode(shares).alias("elapsed", "share"))
@@ -60,7 +88,7 @@ def estimate_occupancy(accesses: DataFrame, median_stay_hours: float = 3.0, spre
         .agg(
             F.expr("sum(IF(elapsed = 0, entries, 0))").alias("entradas"),
             F.expr("sum(IF(elapsed = 0, events, 0))").alias("eventos_criticos"),
-            F.expr("bigint(round(sum(entries * CAST(share AS DECIMAL(7, 6)))))").alias("vehiculos_estimados"),
+            F.round(F.sum(parked)).cast("bigint").alias("vehiculos_estimados"),
         )
         .where("entradas > 0 OR vehiculos_estimados > 0")
     )
@@ -69,4 +97,5 @@ def estimate_occupancy(accesses: DataFrame, median_stay_hours: float = 3.0, spre
     excess = F.expr("IF(eventos_criticos > 0, greatest(vehiculos_estimados - capacidad_estimada, 1), 0)")
     sized = hours.withColumn("capacidad_estimada", F.lit(capacity).cast("bigint"))
     lacking = sized.withColumn("espacios_faltantes", excess)
-    return lacking.withColumn("espacios_adicionales", lacking.agg(F.max("espacios_faltantes")).scalar())
+    advice = _advice(lacking.where("entradas > 0"))
+    return lacking.withColumn("advice", advice.select(F.struct("*")).scalar()).select(*lacking.columns, "advice.*")

@@ -1,6 +1,8 @@
 """Sketches against exact figures, and models against held-out accesses."""
 
 from datetime import datetime, timedelta
+from math import log
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -161,7 +163,7 @@ def test_occupancy_adds_up_the_stays_and_finds_the_capacity(spark):
     second_readings = [each | {"placa": "MISREAD-1"} for each in accesses[:5]]
     found = occupancy.estimate_occupancy(silver(spark, [*accesses, *accesses[:9], *second_readings, access(hora="")]))
 
-    shares, parked = occupancy.still_parked(3.0, 0.6), np.zeros(120)
+    shares, parked = occupancy.still_parked(3.0, 0.6), np.zeros(200)
     for hour, size in entries.items():
         parked[hour : hour + len(shares)] += size * np.array(shares)
     parked = [int(value + 0.5) for value in parked]
@@ -174,3 +176,20 @@ def test_occupancy_adds_up_the_stays_and_finds_the_capacity(spark):
     [(spaces, lacking)] = set(tuples(found, "capacidad_estimada", "espacios_adicionales"))
     assert misjudged(spaces) == min(map(misjudged, range(100)))
     assert spaces + lacking == max(parked[hour] for hour in flagged)
+    lacking_per_event = sorted(parked[hour] - spaces for hour in flagged for _ in range(entries[hour]))
+    advice = found.select("espacios_para_50", "espacios_para_99", "porcentaje_horas_mal_juzgadas").first()
+    assert advice == (lacking_per_event[32], lacking_per_event[-1], 100 * misjudged(spaces) / len(entries))
+
+
+@pytest.mark.parametrize("median_stay", [0.2, 3, 24])
+def test_no_vehicle_vanishes_however_long_the_stays(median_stay):
+    shares = occupancy.still_parked(median_stay, 0.6)
+    assert 1 - NormalDist(log(median_stay), 0.6).cdf(log(len(shares) + 0.5)) < 5e-7
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("boomgate.models.demand.MAX_FITS", 2)
+    monkeypatch.setattr("boomgate.models.segments.MAX_ROUNDS", 1)
+    for query in (predictions.daily_demand_forecast, predictions.plate_usage_segments):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            query(spark, data_dir)
