@@ -16,30 +16,32 @@ from pyspark.sql import DataFrame
 
 from boomgate.jobs import nightly
 from boomgate.jobs.corrections import merge_corrections, write_history
-from boomgate.jobs.deletions import delete_documents
+from boomgate.jobs.deletions import delete_documents, withdraw_files
 from boomgate.jobs.export import export_executive_summary, export_report_pack
 from boomgate.jobs.extract import extract
-from boomgate.jobs.load import load, load_stale_months
+from boomgate.jobs.load import load, load_changes
 from boomgate.jobs.quarantine import enforce_constraints
 from boomgate.jobs.setup import catalog_seen_types, initialize
 from boomgate.jobs.stages import FAILED, SUCCESS, Run, StageResult
+from boomgate.jobs.star import load_star
 from boomgate.jobs.transform import transform, transform_new_loads
 from boomgate.jobs.validate import validate
 from boomgate.reports.registry import REPORTS
 from boomgate.session import build_session
 from boomgate.sources.datasets import read_table
-from boomgate.sources.deliveries import require_landing
-from boomgate.storage.sql import run_statement
+from boomgate.sources.deliveries import CSV_PATTERNS, require_landing
+from boomgate.storage.sql import run_script, split_script
 from boomgate.storage.warehouse import Warehouse
 from boomgate.streaming import counts, duplicates, ingest
-from boomgate.streaming.runner import await_all
+from boomgate.streaming.runner import Pace, await_all
 
 Arguments = argparse.Namespace
 Results = Mapping[str, StageResult]
 
 STREAMS = {
     "bronze": ingest.start_bronze_ingest,
-    "silver": ingest.start_silver_clean,
+    "silver": ingest.start_silver_table,
+    "cleaned": ingest.start_silver_clean,
     "hourly": counts.start_hourly_access,
     "daily": counts.start_daily_occupancy,
     "alerts": counts.start_capacity_alerts,
@@ -56,9 +58,9 @@ def _logged(warehouse: Warehouse, args: Arguments, stages: Mapping[str, Callable
     return Run(warehouse.run_log, args.command).execute(stages)
 
 
-def _deliver(rows: DataFrame, args: Arguments) -> None:
+def _deliver(rows: DataFrame, args: Arguments, subfolder: str = "") -> None:
     if args.output:
-        rows.write.save(args.output, args.format, **OUTPUT_FORMATS[args.format])
+        rows.write.save(args.output + subfolder, args.format, **OUTPUT_FORMATS[args.format])
     else:
         rows.show(args.rows, truncate=False)
 
@@ -75,6 +77,7 @@ def _nightly(warehouse: Warehouse, args: Arguments) -> Results:
         warehouse,
         args.landing,
         execution_date=args.execution_date,
+        patterns=args.pattern or CSV_PATTERNS,
         rebuild=args.rebuild,
         retries=args.retries,
         retry_delay=args.retry_delay,
@@ -84,7 +87,8 @@ def _nightly(warehouse: Warehouse, args: Arguments) -> Results:
 def _extract(warehouse: Warehouse, args: Arguments) -> Results:
     """Append newly delivered CSV files to bronze."""
     require_landing(warehouse.spark, args.landing)
-    return _logged(warehouse, args, {nightly.EXTRACT: lambda: extract(warehouse, args.landing)})
+    patterns = args.pattern or CSV_PATTERNS
+    return _logged(warehouse, args, {nightly.EXTRACT: lambda: extract(warehouse, args.landing, patterns)})
 
 
 def _transform(warehouse: Warehouse, args: Arguments) -> Results:
@@ -96,7 +100,7 @@ def _transform(warehouse: Warehouse, args: Arguments) -> Results:
 
 def _load(warehouse: Warehouse, args: Arguments) -> Results:
     """Aggregate silver into the gold tables."""
-    job = load_stale_months if args.incremental else load
+    job = load_changes if args.incremental else load
     return _logged(warehouse, args, {nightly.LOAD: lambda: job(warehouse)})
 
 
@@ -110,7 +114,7 @@ def _correct(warehouse: Warehouse, args: Arguments) -> Results:
     corrections = read_table(warehouse.spark, args.corrections, "access_corrections")
     stages = {
         "merge_corrections": lambda: merge_corrections(warehouse, corrections),
-        nightly.LOAD: lambda: load_stale_months(warehouse),
+        nightly.LOAD: lambda: load_changes(warehouse),
     }
     return _logged(warehouse, args, stages)
 
@@ -131,6 +135,28 @@ def _delete(warehouse: Warehouse, args: Arguments) -> Results:
     return _logged(warehouse, args, {"delete_documents": lambda: delete_documents(warehouse, requests)})
 
 
+def _withdraw(warehouse: Warehouse, args: Arguments) -> Results:
+    """Take wrongly loaded files out of bronze, silver and gold."""
+    files = warehouse.spark.createDataFrame(zip(args.files), "source_file string")
+    return _logged(warehouse, args, {"withdraw_files": lambda: withdraw_files(warehouse, files)})
+
+
+def _compact(warehouse: Warehouse, args: Arguments) -> Results:
+    """Fold silver's amendments into its files, for readers that open the folder directly."""
+
+    def fold_in() -> StageResult:
+        warehouse.silver.compact()
+        return StageResult(SUCCESS)
+
+    return _logged(warehouse, args, {"compact_silver": fold_in})
+
+
+def _star(warehouse: Warehouse, args: Arguments) -> Results:
+    """Publish the fact table and its vehicle and date dimensions."""
+    stages = {"load_star": lambda: load_star(warehouse, warehouse.read("silver"), warehouse.read("catalog"))}
+    return _logged(warehouse, args, stages)
+
+
 def _quarantine(warehouse: Warehouse, args: Arguments) -> Results:
     """Split silver into the rows that keep its constraints and those that don't."""
     stages = {"enforce_constraints": lambda: enforce_constraints(warehouse, warehouse.read("silver"))}
@@ -151,10 +177,13 @@ def _report(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(REPORTS[args.name].run(warehouse), args)
 
 
-def _sql(warehouse: Warehouse, args: Arguments) -> None:
-    """Run a Spark SQL statement over the tables and views."""
-    statement = args.file.read_text(encoding="utf-8") if args.file else args.statement
-    _deliver(run_statement(warehouse, statement), args)
+def _sql(warehouse: Warehouse, args: Arguments) -> Results | None:
+    """Run a query, or a script of them, over the tables and views."""
+    script = args.file.read_text(encoding="utf-8") if args.file else args.statement
+    several = len(split_script(script)) > 1
+    outcomes = run_script(warehouse, script, lambda number, rows: _deliver(rows, args, f"/{number}" * several))
+    failures = {f"statement_{each.number}": StageResult(FAILED, error=each.error) for each in outcomes if each.error}
+    return failures or None
 
 
 def _export(warehouse: Warehouse, args: Arguments) -> None:
@@ -165,7 +194,8 @@ def _export(warehouse: Warehouse, args: Arguments) -> None:
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Run a streaming job, resuming from its checkpoint."""
-    await_all(STREAMS[args.name](warehouse, args.landing, args.every))
+    pace = Pace(args.every, args.files_per_batch, args.state_partitions)
+    await_all(STREAMS[args.name](warehouse, args.landing, pace))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -190,16 +220,22 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--retries", type=int, default=nightly.RETRIES, help="further attempts of a failing stage")
     whole.add_argument("--retry-delay", type=float, default=300, help="seconds between attempts (default: 300)")
 
-    command("extract", _extract).add_argument("landing", **landing)
+    first_stage = command("extract", _extract)
+    first_stage.add_argument("landing", **landing)
+    for loading in (whole, first_stage):
+        loading.add_argument("--pattern", action="append", help=f"names to load (default: {' '.join(CSV_PATTERNS)})")
     scope = command("transform", _transform).add_mutually_exclusive_group()
     scope.add_argument("--incremental", **incremental)
-    scope.add_argument("--limit", type=int, help="trial run: silver will hold only the first LIMIT documents")
+    scope.add_argument("--limit", type=int, help="trial run on the first LIMIT documents, into the folder trial")
     command("load", _load).add_argument("--incremental", **incremental)
     command("validate", _validate)
 
     command("correct", _correct).add_argument("corrections", help="Parquet table of corrected records")
     command("history", _history).add_argument("corrections", help="Parquet table of all corrections ever made")
     command("delete", _delete).add_argument("requests", help="Parquet table with a bronce_id column")
+    command("withdraw", _withdraw).add_argument("files", nargs="+", help="names of loaded files, without a folder")
+    command("compact", _compact)
+    command("star", _star)
     command("quarantine", _quarantine)
     command("catalog", _catalog)
 
@@ -209,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql)
     source = sql.add_mutually_exclusive_group(required=True)
     source.add_argument("statement", nargs="?")
-    source.add_argument("--file", type=Path, help="read the statement from this local UTF-8 file")
+    source.add_argument("--file", type=Path, help="read the statements from this local UTF-8 file")
     for reading in (report, sql):
         reading.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
         reading.add_argument("--output", help="write all rows to this new folder instead of printing")
@@ -220,6 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing", help="folder to watch: CSV files for bronze, Parquet files for the others")
     stream.add_argument("--every", help='poll at an interval such as "1 minute"; by default catch up and stop')
+    stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="a backlog takes several")
+    stream.add_argument("--state-partitions", type=int, default=Pace.state_partitions, help="fixed by the first run")
     return parser
 
 

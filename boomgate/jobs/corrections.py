@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boomgate.jobs.stages import SUCCESS, StageResult
-from boomgate.jobs.transform import rewrite_months
+from boomgate.jobs.transform import revise_silver
 from boomgate.operators.corrections import PRECEDENCE, latest, version_history
 from boomgate.operators.silver import clean
 from boomgate.operators.skew import salted_join
 from boomgate.schemas import CORRECTION
 from boomgate.session import run_concurrently
 from boomgate.storage.scratch import Scratch
-from boomgate.storage.table import UPDATED_AT, TableSpec
-from boomgate.storage.warehouse import BY_MONTH, Warehouse
+from boomgate.storage.table import TableSpec
+from boomgate.storage.warehouse import Warehouse
 
 UNMATCHED_CORRECTIONS = TableSpec("unmatched_corrections", CORRECTION, key=("correction_id",))
 HISTORY = TableSpec(
@@ -36,36 +36,32 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> StageResu
     """Replace each corrected silver row by its latest correction, validated again.
 
     A row that already reflects the same or a later correction is left alone, so corrections may come
-    twice and in any order. Those that match no row are quarantined. Only the months that a row leaves or
-    enters are rewritten; ``load_stale_months`` carries the change on to gold.
+    twice and in any order. Those that match no row are quarantined. Only the plates and times that a row leaves
+    or enters are judged for duplicates again; ``load_changes`` carries the change on to gold.
     """
     silver = warehouse.silver
     silver.recover()
-    stored = silver.read().select("bronce_id", BY_MONTH.column, "processed_at", F.struct(*PRECEDENCE).alias("applied"))
+    stored = silver.located().where("bronce_id IS NOT NULL").select("bronce_id", F.struct("*").alias("stored"))
     with Scratch(warehouse.spark) as scratch:
         matched = scratch.materialize(latest(corrections).join(stored, "bronce_id"))
         known_ids = matched.select("bronce_id")
         unmatched = salted_join(corrections, known_ids, ["bronce_id"], "left_anti", spread_by="correction_id")
         unmatched = scratch.materialize(unmatched.select(*CORRECTION).distinct())
-        # An uncorrected row has nulls in `applied`, and those sort before any correction.
-        newer = matched.where(F.struct(*PRECEDENCE) > F.col("applied"))
-        replacements = clean(newer).drop("applied").withColumn(UPDATED_AT, silver.stamps()[UPDATED_AT])
-        left_and_entered = replacements.select(F.explode(F.array(BY_MONTH.column, F.expr(BY_MONTH.expression))))
+        # An uncorrected row has nulls here, and those sort before any correction.
+        newer = matched.where(F.struct(*PRECEDENCE) > F.struct(*[f"stored.{name}" for name in PRECEDENCE]))
+        replacements = clean(newer).withColumn("processed_at", F.col("stored.processed_at")).drop("stored")
         done = run_concurrently(
             warehouse.spark,
             {
-                "months": lambda: sorted(row[0] for row in left_and_entered.distinct().collect()),
-                "remember": lambda: warehouse.corrections.upsert(newer),
+                "replacements": lambda: scratch.materialize(replacements),
+                "remember": lambda: warehouse.corrections.upsert(newer.drop("stored")),
                 "quarantine": lambda: warehouse.table(UNMATCHED_CORRECTIONS).upsert(unmatched),
                 "processed": corrections.count,
-                "applied": newer.count,
                 "unmatched": unmatched.count,
             },
         )
-        if months := done["months"]:
-            untouched = silver.read(months).join(newer, "bronce_id", "left_anti")
-            rewrite_months(warehouse, untouched.unionByName(replacements, allowMissingColumns=True), months)
-    return StageResult(SUCCESS, processed=done["processed"], inserted=done["applied"], failed=done["unmatched"])
+        applied = revise_silver(warehouse, leaving=newer.select("stored.*"), entering=done["replacements"])
+    return StageResult(SUCCESS, processed=done["processed"], inserted=applied, failed=done["unmatched"])
 
 
 def write_history(warehouse: Warehouse, records: DataFrame, corrections: DataFrame) -> int:

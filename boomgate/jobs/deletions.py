@@ -1,31 +1,59 @@
-"""Deleting bronze documents on request."""
+"""Deleting single bronze documents on request, and withdrawing whole deliveries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boomgate.jobs.load import load_changes
 from boomgate.jobs.stages import SUCCESS, StageResult
-from boomgate.operators.constraints import unlink
+from boomgate.jobs.transform import revise_silver
+from boomgate.operators.skew import salted_join
 from boomgate.storage.scratch import Scratch
-from boomgate.storage.table import UPDATED_AT
+from boomgate.storage.table import TableSpec
 from boomgate.storage.warehouse import Warehouse
 
+WITHDRAWN = TableSpec(
+    "withdrawn_files", {"source_file": "string", "documents": "bigint"}, key=("source_file",), created_at="withdrawn_at"
+)
+
 
 def delete_documents(warehouse: Warehouse, requests: DataFrame) -> StageResult:
     """Remove the documents whose ``bronce_id`` is requested. Their silver rows stay, with a null id.
 
-    Silver goes first, so that it never points at a missing document, wherever the job stops. Only the
-    months and loads that hold a requested id are rewritten; repeated and unknown ids do nothing.
+    Silver goes first, so that it never points at a missing document, wherever the job stops. It gets one amendment
+    per row, and in bronze only the files that hold a requested id are rewritten. Repeated and unknown ids do nothing.
     """
-    silver, bronze = warehouse.silver, warehouse.bronze.documents
-    silver.recover()
-    bronze.recover()
+    silver = warehouse.silver
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.materialize(requests.select("bronce_id").distinct())
-        orphaned = scratch.materialize(silver.read().join(ids, "bronce_id", "left_semi"))
-        if months := silver.partitions_of(orphaned):
-            warehouse.detached.upsert(orphaned)
-            touched = F.when(F.col("unlinked"), silver.stamps()[UPDATED_AT]).otherwise(F.col(UPDATED_AT))
-            silver.rewrite(unlink(silver.read(months), ids).withColumn(UPDATED_AT, touched), months)
-        if loads := bronze.partitions_of(bronze.read().join(ids, "bronce_id", "left_semi")):
-            bronze.rewrite(bronze.read(loads).join(ids, "bronce_id", "left_anti"), loads)
-        return StageResult(SUCCESS, processed=ids.count(), details={"months": months, "loads": loads})
+        with silver.journal.change() as change:
+            orphaned = scratch.materialize(silver.located().where("bronce_id IS NOT NULL").join(ids, "bronce_id"))
+            warehouse.detached.append(orphaned.hint("rebalance"), change=change)
+            cleared = orphaned.withColumns({"bronce_id": F.lit(None), "removed": F.lit(False)})
+            unlinked = silver.amend(cleared, change=change)
+        silver.tidy()
+        warehouse.bronze.documents.remove(ids)
+        return StageResult(SUCCESS, processed=ids.count(), details={"unlinked": unlinked})
+
+
+def withdraw_files(warehouse: Warehouse, files: DataFrame) -> StageResult:
+    """Take each ``source_file`` out of bronze, silver and gold, as if it had never been delivered.
+
+    Rows left without a twin lose their marker. The files are listed in ``withdrawn_files`` and are not loaded again
+    under the same name. Bronze goes last, so a stopped withdrawal is finished by repeating it.
+    """
+    bronze, silver = warehouse.bronze, warehouse.silver
+    bronze.documents.recover()
+    silver.recover()
+    with Scratch(warehouse.spark) as scratch:
+        names = scratch.materialize(files.select("source_file").distinct())
+        lineage = bronze.read().select("source_file", "bronce_id")
+        withdrawn = salted_join(lineage, names, ["source_file"], "left_semi", spread_by="bronce_id")
+        documents = scratch.materialize(withdrawn)
+        ids = documents.select("bronce_id")
+        warehouse.table(WITHDRAWN).upsert(documents.groupBy("source_file").agg(F.count("*").alias("documents")))
+        if silver.exists():
+            revise_silver(warehouse, leaving=scratch.materialize(silver.located().join(ids, "bronce_id")))
+            load_changes(warehouse)
+        warehouse.unreadable.remove(ids)
+        bronze.remove_files(names)
+        return StageResult(SUCCESS, processed=documents.count())

@@ -1,28 +1,55 @@
 """Extract: delivered CSV files into bronze."""
 
+import logging
+from collections.abc import Sequence
+from itertools import batched
+
+from pyspark.sql import DataFrame
+
 from boomgate.jobs.stages import SUCCESS, StageResult
 from boomgate.sources import deliveries
 from boomgate.storage.files import escape_glob
+from boomgate.storage.scratch import Scratch
 from boomgate.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+# A backlog is taken in loads of this many files, until none is left.
+FILES_PER_LOAD = 10_000
+# All ignored files are counted and logged; this many are also named in the stage's result.
+NAMED_IGNORED_FILES = 100
+
 
-def extract(warehouse: Warehouse, landing: str) -> StageResult:
-    """Append the files under ``landing`` that were not loaded before, judged by name.
+def extract(warehouse: Warehouse, landing: str, patterns: Sequence[str] = deliveries.CSV_PATTERNS) -> StageResult:
+    """Append the files under ``landing`` that fit one of the patterns and were not loaded before, judged by name.
 
-    Every well-formed line becomes a document and every other line is quarantined. Nothing is shuffled.
+    Every well-formed line becomes a document and every other line is quarantined. No line is shuffled. The result
+    names what was ignored: files that fit no pattern, and names that start with ``_`` or ``.``, which Spark can't read.
     """
-    spark, bronze = warehouse.spark, warehouse.bronze
+    spark = warehouse.spark
     deliveries.require_landing(spark, landing)
-    paths = [escape_glob(landing)]
-    if bronze.committed_loads():
-        paths = deliveries.unloaded_paths(spark, landing, bronze.files())
-    if not paths:
-        return StageResult(SUCCESS, processed=0, inserted=0, failed=0)
-    load = bronze.load(deliveries.to_documents(deliveries.read_lines(spark.read, paths)))
-    return StageResult(
-        SUCCESS,
-        processed=load.loaded + load.quarantined,
-        inserted=load.loaded,
-        failed=load.quarantined,
-        details={"load_id": load.load_id},
-    )
+    landed = deliveries.landed_files(spark.read, landing, patterns)
+    return load_files(warehouse, landed, deliveries.hidden_entries(spark, landing))
+
+
+def load_files(warehouse: Warehouse, landed: DataFrame, hidden: Sequence[str] = ()) -> StageResult:
+    """Load the wanted rows of ``deliveries.landed_files`` that bronze's manifest lacks. Others aren't opened."""
+    bronze, loads, ignored = warehouse.bronze, [], {"ignored_files": 0, "ignored": []}
+
+    def ignore(paths: Sequence[str]) -> None:
+        for path in paths:
+            logger.warning("Not loading %s, because of its name", path)
+        ignored["ignored_files"] += len(paths)
+        ignored["ignored"] = [*ignored["ignored"], *paths][:NAMED_IGNORED_FILES]
+
+    ignore(hidden)
+    bronze.documents.recover()
+    with Scratch(warehouse.spark) as scratch:
+        new = landed.join(bronze.files(), deliveries.FILE_KEY, "left_anti").select("path", "wanted").hint("rebalance")
+        for files in batched(scratch.materialize(new).toLocalIterator(), FILES_PER_LOAD):
+            ignore([file.path for file in files if not file.wanted])
+            if paths := [escape_glob(file.path) for file in files if file.wanted]:
+                loads.append(bronze.load(deliveries.to_documents(deliveries.read_lines(warehouse.spark, paths))))
+    loaded, quarantined = sum(load.loaded for load in loads), sum(load.quarantined for load in loads)
+    details = {"load_ids": [load.load_id for load in loads if load.loaded or load.quarantined], **ignored}
+    return StageResult(SUCCESS, processed=loaded + quarantined, inserted=loaded, failed=quarantined, details=details)

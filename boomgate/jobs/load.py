@@ -1,4 +1,4 @@
-"""Load: silver into the four gold tables, from scratch or for the months that changed."""
+"""Load: silver into the four gold tables, from scratch or by what has changed since the last load."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -9,76 +9,78 @@ from pyspark.sql import functions as F
 from boomgate.jobs.stages import SUCCESS, StageResult
 from boomgate.operators import gold, merge
 from boomgate.session import run_concurrently
-from boomgate.storage.scratch import materialize
+from boomgate.storage.scratch import Scratch
 from boomgate.storage.table import Table
-from boomgate.storage.warehouse import BY_MONTH, Warehouse
+from boomgate.storage.warehouse import BANDS, DAILY, HOURLY, SUMMARY, Warehouse
+
+# How each gold table follows from tallies.
+FROM_TALLIES = {
+    HOURLY.name: gold.hours_of,
+    DAILY.name: gold.days_of,
+    SUMMARY.name: gold.vehicles_of,
+    BANDS.name: lambda tallies: gold.time_band_patterns(gold.hours_of(tallies)),
+}
+_MONTH = "year(fecha) * 100 + month(fecha)"
 
 
 def load(warehouse: Warehouse) -> StageResult:
-    """Replace all gold tables with aggregates of the stored silver table."""
-    if not warehouse.silver.exists():
-        raise FileNotFoundError(f"No silver table at {warehouse.silver.path}")
-    spark, silver = warehouse.spark, warehouse.silver.read()
-    warehouse.stale_gold_months.set(None)
-    counted = run_concurrently(
-        spark,
-        {
-            "hours": lambda: warehouse.hourly.replace(gold.hourly_access(silver)),
-            "vehicle days": lambda: warehouse.vehicle_days.replace(gold.vehicle_days(silver, BY_MONTH.column)),
-            "accesses": silver.count,
-        },
-    )
-    writes = {table.spec.name: partial(table.replace, fresh) for table, fresh in _rollups(warehouse).items()}
-    rows = {warehouse.hourly.spec.name: counted["hours"], **run_concurrently(spark, writes)}
-    warehouse.stale_gold_months.set([])
-    return StageResult(SUCCESS, processed=counted["accesses"], inserted=sum(rows.values()), failed=0, details=rows)
-
-
-def load_stale_months(warehouse: Warehouse) -> StageResult:
-    """Bring gold up to date, reading only the silver months that changed. If those aren't known, rebuild it."""
-    months = warehouse.stale_gold_months.get()
-    if months is None:
+    """Replace all gold tables with aggregates of the stored silver table, which is scanned once."""
+    silver = warehouse.silver
+    silver.recover()
+    if not silver.exists():
+        raise FileNotFoundError(f"No silver table at {silver.path}")
+    # The tallies are published last, since their presence tells later loads that gold reflects them.
+    with silver.journal.change() as change:
+        staged, fresh = change.new_folder(), gold.tally(silver.read())
+        fresh.write.parquet(staged)
+        tallies = warehouse.spark.read.schema(fresh.schema).parquet(staged)
+        tables = {table.spec.name: table for table in warehouse.gold}
+        writes = {name: partial(table.replace, FROM_TALLIES[name](tallies)) for name, table in tables.items()}
+        rows = run_concurrently(warehouse.spark, writes | {"accesses": partial(_accesses, tallies)})
+        change.put(staged, silver.counted.spec.name)
+        change.retire(silver.uncounted.spec.name)
+    return StageResult(SUCCESS, processed=rows.pop("accesses"), inserted=sum(rows.values()), failed=0, details=rows)
+
+
+def load_changes(warehouse: Warehouse) -> StageResult:
+    """Bring gold up to date from tallies alone, without reading silver. After a rebuild of silver, rebuild gold.
+
+    ``processed`` counts the accesses that entered or left silver, and ``inserted`` the gold rows that changed.
+    """
+    silver = warehouse.silver
+    silver.recover()
+    if not silver.counted.exists():
         return load(warehouse)
-    if not months:
+    if not silver.uncounted.exists():
         return StageResult(SUCCESS, processed=0, inserted=0, failed=0)
-    spark, silver, days = warehouse.spark, warehouse.silver.read(months), warehouse.vehicle_days
-
-    def changed_rows(table: Table, fresh: DataFrame, scope: Sequence[int] | None = None) -> int:
-        return synchronize(table, fresh, scope).count()
-
-    days.recover()
-    other_months = days.read().where(~F.col(BY_MONTH.column).isin(*months))
-    counted = run_concurrently(
-        spark,
-        {
-            "hours": lambda: changed_rows(warehouse.hourly, gold.hourly_access(silver), months),
-            "vehicle days": lambda: days.rewrite(other_months.unionByName(gold.vehicle_days(silver, BY_MONTH.column))),
-            "accesses": silver.count,
-        },
-    )
-    writes = {table.spec.name: partial(changed_rows, table, fresh) for table, fresh in _rollups(warehouse).items()}
-    rows = {warehouse.hourly.spec.name: counted["hours"], **run_concurrently(spark, writes)}
-    warehouse.stale_gold_months.set([])
-    return StageResult(SUCCESS, processed=counted["accesses"], inserted=sum(rows.values()), failed=0, details=rows)
-
-
-def _rollups(warehouse: Warehouse) -> dict[Table, DataFrame]:
-    """The gold tables that follow from stored aggregates, and their up-to-date rows."""
-    hourly = warehouse.hourly.read()
-    return {
-        warehouse.daily: gold.daily_occupancy(hourly),
-        warehouse.summary: gold.summarize_vehicle_days(warehouse.vehicle_days.read()),
-        warehouse.bands: gold.time_band_patterns(hourly),
-    }
-
-
-def synchronize(table: Table, fresh: DataFrame, months: Sequence[int] | None = None) -> DataFrame:
+    changes = silver.uncounted.read()
+    tallies = silver.counted.read().union(changes)
+    months = [row[0] for row in gold.countable(changes).selectExpr(_MONTH).distinct().collect()]
+
+    def changed_rows(table: Table) -> int:
+        with Scratch(warehouse.spark) as scratch:
+            scope = months if "fecha" in table.spec.key else None
+            return synchronize(table, FROM_TALLIES[table.spec.name](tallies), scratch, scope).count()
+
+    writes = {table.spec.name: partial(changed_rows, table) for table in warehouse.gold}
+    rows = run_concurrently(warehouse.spark, writes | {"accesses": partial(_accesses, changes)})
+    with silver.journal.change() as change:
+        silver.counted.append(gold.add_up(changes), change=change)
+        change.retire(silver.uncounted.spec.name)
+    return StageResult(SUCCESS, processed=rows.pop("accesses"), inserted=sum(rows.values()), failed=0, details=rows)
+
+
+def _accesses(tallies: DataFrame) -> int:
+    return tallies.agg(F.zeroifnull(F.sum(F.abs("total_accesos")))).first()[0]
+
+
+def synchronize(table: Table, fresh: DataFrame, scratch: Scratch, months: Sequence[int] | None = None) -> DataFrame:
     """Make a gold table equal ``fresh``, everywhere or in some months, touching only rows that differ.
 
-    Returns the inserts, updates and deletes that it applied, as ``merge.diff`` describes them.
+    Returns the inserts, updates and deletes that it applied, as ``merge.diff`` describes them, kept in ``scratch``.
     """
     table.recover()
-    in_scope = F.lit(True) if months is None else F.expr("year(fecha) * 100 + month(fecha)").isin(*months)
-    changes = materialize(merge.diff(table.read().where(in_scope), fresh.where(in_scope), table.spec.key))
+    in_scope = F.lit(True) if months is None else F.expr(_MONTH).isin(*months)
+    changes = scratch.materialize(merge.diff(table.read().where(in_scope), fresh.where(in_scope), table.spec.key))
     table.upsert(changes.drop("old"), delete=F.col("accion") == "deleted")
     return changes

@@ -1,13 +1,14 @@
 """The nightly job: CSV files to bronze, silver and gold, then validation."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from boomgate.jobs.extract import extract
-from boomgate.jobs.load import load, load_stale_months
+from boomgate.jobs.load import load, load_changes
 from boomgate.jobs.stages import Run, StageResult
 from boomgate.jobs.transform import transform, transform_new_loads
 from boomgate.jobs.validate import validate
-from boomgate.sources.deliveries import require_landing
+from boomgate.sources.deliveries import CSV_PATTERNS, require_landing
 from boomgate.storage.warehouse import Warehouse
 
 # How the job and its stages are named in the run log.
@@ -25,13 +26,14 @@ def run_nightly(
     landing: str,
     *,
     execution_date: datetime | None = None,
+    patterns: Sequence[str] = CSV_PATTERNS,
     rebuild: bool = False,
     retries: int = RETRIES,
     retry_delay: float = 0.0,
 ) -> dict[str, StageResult]:
     """Run the four stages, each reading what the one before it stored, and return their results.
 
-    Only new files are parsed, and only the months that they touch are recounted. That leaves the same
+    Only new files are parsed, and only their accesses are counted into gold. That leaves the same
     rows as ``rebuild``, which derives silver and gold from all of bronze, as is needed when a rule changes.
 
     Starting a stopped run again is always safe; with the same ``execution_date`` it also skips the stages
@@ -39,9 +41,9 @@ def run_nightly(
     """
     require_landing(warehouse.spark, landing)
     stages = {
-        EXTRACT: lambda: extract(warehouse, landing),
+        EXTRACT: lambda: extract(warehouse, landing, patterns),
         TRANSFORM: lambda: transform(warehouse) if rebuild else transform_new_loads(warehouse),
-        LOAD: lambda: load(warehouse) if rebuild else load_stale_months(warehouse),
+        LOAD: lambda: load(warehouse) if rebuild else load_changes(warehouse),
         VALIDATE: lambda: validate(warehouse),
     }
     return Run(warehouse.run_log, JOB, execution_date).execute(stages, retries=retries, retry_delay=retry_delay)

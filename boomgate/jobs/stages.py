@@ -43,6 +43,7 @@ class Run:
         self._identity = {"dag_id": F.lit(job), "execution_date": wall_clock(execution_date or utc_now())}
         self._ours = (F.col("dag_id") == job) & (F.col("execution_date") == self._identity["execution_date"])
         self._last_id, self._finished = 0, []
+        run_log.recover()
         if run_log.exists():
             finished = F.collect_set(F.when(self._ours & (F.col("status") == SUCCESS), F.col("task_id")))
             self._last_id, self._finished = run_log.read().agg(F.zeroifnull(F.max("log_id")), finished).first()
@@ -94,8 +95,7 @@ class Run:
             "records_inserted": result.inserted,
             "records_failed": result.failed,
         }
-        columns = {**self._identity, **{name: F.lit(value) for name, value in values.items()}}
-        self._log.append(self._log.spark.range(1, numPartitions=1).withColumns(columns))
+        self._log.append_row(self._identity | values)
         return result
 
 

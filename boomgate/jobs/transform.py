@@ -1,24 +1,21 @@
 """Transform: bronze documents into the silver table, from scratch or by adding new loads."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from boomgate.functions.calendar import utc_now, wall_clock
 from boomgate.jobs.stages import NO_DATA, SUCCESS, StageResult
-from boomgate.operators import corrections
+from boomgate.operators import corrections, gold
 from boomgate.operators.constraints import violations
-from boomgate.operators.frames import null_safe_join
-from boomgate.operators.silver import DUPLICATE, DUPLICATE_KEY, clean, mark_duplicates, repeats_after, to_silver
-from boomgate.operators.skew import salted_join
+from boomgate.operators.silver import DUPLICATE_KEY, clean, mark_duplicates, regroup, to_silver
+from boomgate.operators.skew import narrowed_to, salted_join
 from boomgate.reports.quality import validation_summary
 from boomgate.schemas import CLEANED, LINEAGE
 from boomgate.session import run_concurrently
 from boomgate.sources.documents import with_fields
 from boomgate.storage.scratch import Scratch
-from boomgate.storage.table import UPDATED_AT, Table
-from boomgate.storage.warehouse import Warehouse
+from boomgate.storage.silver import PLACE
+from boomgate.storage.table import UPDATED_AT
+from boomgate.storage.warehouse import TRIAL, TRIAL_UNREADABLE, Warehouse
 
 
 def clean_documents(documents: DataFrame) -> DataFrame:
@@ -26,6 +23,33 @@ def clean_documents(documents: DataFrame) -> DataFrame:
     return clean(with_fields(documents)).select(*(CLEANED | LINEAGE), "readable")
 
 
+def _stage(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+    """Clean documents once, as parsing is too dear to repeat, and count them on the way."""
+    counts = Observation()
+    observed = clean_documents(documents).observe(
+        counts,
+        F.count("*").alias("processed"),
+        F.count_if(~F.col("readable")).alias("dropped"),
+        F.count_if(F.col("readable") & (violations() != "")).alias("failed"),
+    )
+    return scratch.materialize(observed), counts.get
+
+
+def _result(counts: dict[str, int], inserted: int, summary: dict) -> StageResult:
+    details = {**summary, "documentos_descartados": counts["dropped"]}
+    return StageResult(SUCCESS, counts["processed"], inserted, counts["failed"], details=details)
+
+
+def _record_summary(warehouse: Warehouse, inserted: int) -> dict:
+    """Sum up the whole silver table, and add that to the summaries of earlier runs."""
+    history = warehouse.validation_summaries
+    history.recover()
+    run_no = history.read().count() + 1 if history.exists() else 1
+    summary = validation_summary(warehouse.silver.read()).first().asDict()
+    history.append_row({"run_no": run_no, "registros_nuevos": inserted, **summary})
+    return summary
+
+
 def _with_earlier_changes(warehouse: Warehouse, cleaned: DataFrame) -> DataFrame:
     """Restore what bronze doesn't hold: merged corrections, and the rows whose documents were deleted."""
     accesses = corrections.uncorrected(cleaned)
@@ -44,107 +68,108 @@ def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit
     """Replace silver with the cleaned ``documents``, by default the warehouse's own bronze table.
 
     Earlier corrections and deletions stay in force. Unreadable documents are listed in a table of their own.
-    ``failed`` counts the rows that break a column constraint; they are stored all the same.
-    With ``limit``, a trial run takes only that many documents, those with the smallest ids.
+    ``failed`` counts the documents that break a column constraint; they are stored all the same.
+    With ``limit``, a trial takes that many documents, those with the smallest ids, and writes to trial tables.
     """
-    loads = warehouse.bronze.committed_loads() if documents is None and limit is None else None
+    last_load = warehouse.bronze.last_load() if documents is None else None
     documents = warehouse.bronze.read() if documents is None else documents
+    is_trial = limit is not None
     if documents.isEmpty():
+        if not is_trial:
+            _record_summary(warehouse, 0)
         return StageResult(NO_DATA, processed=0)
-    if limit is not None:
+    silver, unreadable = warehouse.silver, warehouse.unreadable
+    if is_trial:
         documents = documents.orderBy("bronce_id").limit(limit)
+        silver, unreadable = warehouse.table(TRIAL), warehouse.table(TRIAL_UNREADABLE)
+    else:
+        warehouse.last_load_in_silver.set(None)
 
-    warehouse.loads_in_silver.set(None)
-    warehouse.stale_gold_months.set(None)
     with Scratch(warehouse.spark) as scratch:
-        # Marking duplicates scans its input several times, and parsing is too dear to repeat.
-        staged = scratch.materialize(clean_documents(documents))
+        staged, counts = _stage(documents, scratch)
         accesses = _with_earlier_changes(warehouse, staged.where("readable").select(*CLEANED))
-        written = run_concurrently(
-            warehouse.spark,
-            {
-                "stored": lambda: warehouse.silver.replace(mark_duplicates(accesses, by_time=True), arranged=True),
-                "dropped": lambda: warehouse.unreadable.replace(staged.where("NOT readable")),
-            },
-        )
-    warehouse.loads_in_silver.set(loads)
-
-    silver = warehouse.silver.read()
-    measured = run_concurrently(
-        warehouse.spark, {"summary": validation_summary(silver).first, "failed": silver.where(violations() != "").count}
-    )
-    return StageResult(
-        SUCCESS,
-        processed=written["stored"] + written["dropped"],
-        inserted=written["stored"],
-        failed=measured["failed"],
-        details={**measured["summary"].asDict(), "documentos_descartados": written["dropped"]},
-    )
+        writes = {
+            "stored": lambda: silver.replace(mark_duplicates(accesses, by_time=True), arranged=True),
+            "dropped": lambda: unreadable.replace(staged.where("NOT readable")),
+        }
+        inserted = run_concurrently(warehouse.spark, writes)["stored"]
+    if is_trial:
+        return _result(counts, inserted, validation_summary(silver.read()).first().asDict())
+    warehouse.last_load_in_silver.set(last_load)
+    return _result(counts, inserted, _record_summary(warehouse, inserted))
 
 
 def transform_new_loads(warehouse: Warehouse) -> StageResult:
     """Add to silver only the bronze loads it lacks. If it isn't known which those are, rebuild it."""
-    done = warehouse.loads_in_silver.get()
+    done, last_load = warehouse.last_load_in_silver.get(), warehouse.bronze.last_load()
     if done is None:
         return transform(warehouse)
-    loads = sorted(set(warehouse.bronze.committed_loads()) - set(done))
+    counts, inserted = dict.fromkeys(("processed", "dropped", "failed"), 0), 0
+    if done < last_load:
+        counts, inserted = add_documents(warehouse, warehouse.bronze.documents.read(range(done + 1, last_load + 1)))
+        warehouse.last_load_in_silver.set(last_load)
+    return _result(counts, inserted, _record_summary(warehouse, inserted))
+
+
+def add_documents(warehouse: Warehouse, documents: DataFrame) -> tuple[dict[str, int], int]:
+    """Add documents to silver and set the unreadable ones aside. Returns their counts, and the rows added."""
     with Scratch(warehouse.spark) as scratch:
-        staged = scratch.materialize(clean_documents(warehouse.bronze.documents.read(loads)))
-        inserted = append_to_silver(warehouse, staged.where("readable"))
-        warehouse.unreadable.upsert(staged.where("NOT readable"))
-        processed, failed = staged.agg(F.count("*"), F.count_if(F.col("readable") & (violations() != ""))).first()
-    warehouse.loads_in_silver.add(loads)
-    return StageResult(SUCCESS, processed=processed, inserted=inserted, failed=failed)
+        staged, counts = _stage(documents, scratch)
+        if counts["dropped"]:
+            warehouse.unreadable.recover()
+            dropped = staged.where("NOT readable").join(warehouse.unreadable.read(), "bronce_id", "left_anti")
+            warehouse.unreadable.append(dropped.hint("rebalance"))
+            warehouse.unreadable.pack()
+        return counts, append_to_silver(warehouse, staged.where("readable"))
 
 
 def store_silver(warehouse: Warehouse, records: DataFrame) -> int:
     """Replace silver from raw records that are already in columns. Returns the number of rows."""
-    warehouse.loads_in_silver.set(None)
-    warehouse.stale_gold_months.set(None)
+    warehouse.last_load_in_silver.set(None)
     return warehouse.silver.replace(corrections.uncorrected(to_silver(records, by_time=True)), arranged=True)
 
 
 def append_to_silver(warehouse: Warehouse, cleaned: DataFrame) -> int:
     """Add the cleaned accesses whose ids silver lacks, and mark the older rows that they duplicate.
 
-    A month is rewritten only if one of its stored rows gains a marker. That happens before the new rows
-    are appended, so after a stop at any point the same call finishes the work. Returns the rows added.
+    Returns the number of rows added.
     """
     silver = warehouse.silver
-    silver.recover()
+    silver.create()
     # Ids grow from load to load, so this range lets Parquet's statistics skip nearly all stored ids.
     offered_ids = F.col("bronce_id").between(*cleaned.agg(F.min("bronce_id"), F.max("bronce_id")).first())
     unseen = cleaned.select(*CLEANED).join(silver.read().where(offered_ids), "bronce_id", "left_anti")
     with Scratch(warehouse.spark) as scratch:
-        arrivals = scratch.materialize(unseen)
-        if not (months := silver.partitions_of(arrivals)):
-            return 0
-        warehouse.stale_gold_months.add(months)
-        repeated = scratch.materialize(repeats_after(silver.read(months), arrivals))
-        _mark_stored(silver, repeated.where("was_unique"))
-        markers = repeated.select(*DUPLICATE_KEY, F.lit(DUPLICATE).alias("duplicate_marker"))
-        marked = salted_join(arrivals, markers, DUPLICATE_KEY, "left", spread_by="bronce_id")
-        return silver.append(corrections.uncorrected(marked))
-
-
-def _mark_stored(silver: Table, originals: DataFrame) -> None:
-    """Mark the stored rows with the given plate, time and id. The id alone won't do: a deletion may have cleared it."""
-    identity = [*DUPLICATE_KEY, "bronce_id"]
-    if months := silver.partitions_of(originals):
-        changes = originals.select(*identity, F.lit(DUPLICATE).alias("marker"), wall_clock(utc_now()).alias("now"))
-        rows = null_safe_join(silver.read(months), changes, identity, "left").withColumns(
-            {"duplicate_marker": F.coalesce("marker", "duplicate_marker"), UPDATED_AT: F.coalesce("now", UPDATED_AT)}
-        )
-        silver.rewrite(rows, months)
-
-
-def rewrite_months(warehouse: Warehouse, rows: DataFrame, months: Sequence[int]) -> None:
-    """Store the new content of some silver months with their duplicates judged again.
-
-    No group of duplicates spans two months, so the other months need not be read.
+        return revise_silver(warehouse, entering=corrections.uncorrected(scratch.materialize(unseen)))
+
+
+def revise_silver(warehouse: Warehouse, *, leaving: DataFrame | None = None, entering: DataFrame | None = None) -> int:
+    """Take ``located`` rows out of silver and put cleaned ones in, all at once. Returns how many were put in.
+
+    Both should be stored results, as they are scanned several times. Only their plates and times are judged for
+    duplicates again. What is written is the entering rows, an amendment for each row that leaves or changes its
+    marker, and the tallies for gold: no stored file is rewritten, however many months are touched.
     """
-    remarked = mark_duplicates(rows.withColumnRenamed("duplicate_marker", "earlier_marker"), by_time=True)
-    unchanged = F.expr("duplicate_marker <=> earlier_marker")
-    touched = F.when(unchanged, F.col(UPDATED_AT)).otherwise(wall_clock(utc_now()))
-    warehouse.stale_gold_months.add(months)
-    warehouse.silver.rewrite(remarked.withColumn(UPDATED_AT, touched), months, arranged=True)
+    silver = warehouse.silver
+    nothing = silver.located([])
+    leaving, entering = (nothing if rows is None else rows for rows in (leaving, entering))
+    keys = leaving.select(*DUPLICATE_KEY).union(entering.select(*DUPLICATE_KEY))
+    if not (months := silver.partitions_of(keys)):
+        return 0
+    identity = [*PLACE, "bronce_id", UPDATED_AT]
+    neighbours = narrowed_to(silver.located(months), keys).join(leaving.select(*PLACE), PLACE, "left_anti")
+    with Scratch(warehouse.spark) as scratch, silver.journal.change() as change:
+        groups = scratch.materialize(regroup(neighbours, entering, identity))
+        remarked = groups.where("outdated IS NOT NULL").selectExpr("outdated.*", "duplicate_marker", "false AS removed")
+        amended = remarked.union(leaving.select(*identity, "duplicate_marker", F.lit(True)))
+        markers = groups.where("duplicate_marker IS NOT NULL").drop("outdated")
+        marked = salted_join(entering.drop("duplicate_marker"), markers, DUPLICATE_KEY, "left", spread_by="bronce_id")
+        tallies = gold.tally(entering).union(gold.tally(leaving, sign=-1)).hint("rebalance")
+        writes = {
+            "rows": lambda: silver.append(marked, change=change),
+            "amendments": lambda: silver.amend(amended, change=change),
+            "tallies": lambda: silver.uncounted.append(tallies, change=change),
+        }
+        added = run_concurrently(warehouse.spark, writes)["rows"]
+    silver.tidy()
+    return added

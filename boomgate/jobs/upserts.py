@@ -1,42 +1,35 @@
-"""Keeping gold tables current one load at a time, without reading earlier accesses again.
+"""Keeping gold tables current one load at a time, without a silver table.
 
-Each load is reduced to subtotals, which are stored under the load's number. The gold rows that the load
-touches are then recomputed from the subtotals of all loads and replace the stored ones. Peaks, averages
-and distinct days therefore stay right however late a record is, and a repeated load changes no count.
+Each load is reduced to tallies, which are stored under the load's number. The gold rows that the load touches are
+then recomputed from the tallies of all loads and replace the stored ones. Peaks, averages and distinct days
+therefore stay right however late a record is, and repeating the last load changes no count.
 
-This suits feeds that only ever add accesses. Where silver is also corrected, use ``load_stale_months``.
+This suits feeds that only ever add accesses. Where there is a silver table, use ``load_changes``.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from boomgate.jobs.load import FROM_TALLIES
 from boomgate.operators import gold
+from boomgate.session import run_concurrently
 from boomgate.storage.table import TableSpec
-from boomgate.storage.warehouse import DAILY, HOURLY, SUMMARY, VEHICLE_DAY_COLUMNS, Warehouse
+from boomgate.storage.warehouse import Warehouse
 
+LOAD_TALLIES = TableSpec("load_tallies", gold.TALLY_COLUMNS)
 
-class Upkeep(NamedTuple):
-    """A gold table, how accesses become its subtotals, and how subtotals become its rows."""
 
-    table: TableSpec
-    subtotal_columns: dict[str, str]
-    subtotal: Callable[[DataFrame], DataFrame]
-    total: Callable[[DataFrame], DataFrame]
+def upsert_load(warehouse: Warehouse, accesses: DataFrame, load_id: int, *tables: TableSpec) -> None:
+    """Count the cleaned ``accesses`` of one load into the hourly, daily or summary table. Load numbers must grow.
 
-
-HOURS = Upkeep(HOURLY, HOURLY.columns, gold.hourly_access, gold.add_up_hours)
-DAYS = Upkeep(DAILY, HOURLY.columns, gold.hourly_access, lambda hours: gold.daily_occupancy(gold.add_up_hours(hours)))
-VEHICLES = Upkeep(SUMMARY, VEHICLE_DAY_COLUMNS, gold.vehicle_days, gold.summarize_vehicle_days)
-
-
-def upsert_load(warehouse: Warehouse, upkeep: Upkeep, accesses: DataFrame, load_id: int) -> None:
-    """Count the cleaned ``accesses`` of one load into a gold table, leaving the rows they don't touch alone."""
-    all_loads = TableSpec(f"subtotals/{upkeep.table.name}", {**upkeep.subtotal_columns, "load_id": "bigint"})
-    this_load = warehouse.table(TableSpec(f"{all_loads.name}/load_id={load_id}", upkeep.subtotal_columns))
-    this_load.replace(upkeep.subtotal(accesses))
-
-    key = list(upkeep.table.key)
-    touched = warehouse.table(all_loads).read().join(this_load.read().select(key).distinct(), key)
-    warehouse.table(upkeep.table).upsert(upkeep.total(touched))
+    Rows that the accesses don't touch are left alone.
+    """
+    ledger = warehouse.ledger(LOAD_TALLIES, gold.add_up)
+    current = ledger.record(gold.tally(accesses), load_id)
+    upserts = {}
+    for spec in tables:
+        touched = (gold.countable(current) if "fecha" in spec.key else current).select(*spec.key).distinct()
+        fresh = FROM_TALLIES[spec.name](ledger.read().join(touched, list(spec.key)))
+        upserts[spec.name] = partial(warehouse.table(spec).upsert, fresh)
+    run_concurrently(warehouse.spark, upserts)

@@ -50,14 +50,3 @@ def orphans(children: DataFrame, parents: DataFrame) -> DataFrame:
     """Each ``bronce_id`` that has no parent row, with the number of rows that point at it."""
     pointers = children.where("bronce_id IS NOT NULL").groupBy("bronce_id").agg(F.count("*").alias("filas"))
     return pointers.join(parents, "bronce_id", "left_anti")
-
-
-def unlink(children: DataFrame, deleted_ids: DataFrame) -> DataFrame:
-    """ON DELETE SET NULL: clear ``bronce_id`` where it is among the distinct ``deleted_ids``.
-
-    Adds ``unlinked``, true on the rows that changed.
-    """
-    marked = children.join(deleted_ids.select("bronce_id", F.lit(True).alias("unlinked")), "bronce_id", "left")
-    return marked.withColumns(
-        {"bronce_id": F.when(F.isnull("unlinked"), F.col("bronce_id")), "unlinked": F.isnotnull("unlinked")}
-    )

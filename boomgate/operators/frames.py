@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def stacked(label: str, parts: Mapping[str, DataFrame] | Mapping[int, DataFrame]) -> DataFrame:
     """All rows of all parts, each named in a first column ``label``. Columns that a part lacks are null."""
     labelled = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)

@@ -3,6 +3,8 @@
 Only the hourly table and the vehicle summary scan the accesses, and both combine rows before their
 one large shuffle. The others are built from the hourly table, which grows with the calendar and not
 with traffic. ``anio`` is the year that a record states, so a mistyped one makes a row of its own.
+
+Stored gold is built from tallies: counts that can be added and subtracted, from which all four tables follow.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from boomgate.functions.arithmetic import percent, ratio
 from boomgate.functions.calendar import time_band, weekday_name
+from boomgate.schemas import CLEANED
 
 HOURLY_KEY = ("fecha", "hora", "tipo_vehiculo", "anio")
 DAILY_KEY = ("fecha", "tipo_vehiculo", "anio")
@@ -23,6 +26,11 @@ FLAG_COUNTS = {
     "accesos_vacacional": "vacacional",
     "capacidad_sobrepasada_events": "capacidad_sobrepasada",
 }
+BY_BARRIER = "accesos_por_barra_acceso"
+
+_TALLY_KEY = (*HOURLY_KEY, "barra_acceso", "is_valid")
+_TALLY_COUNTS = ("total_accesos", *FLAG_COUNTS)
+TALLY_COLUMNS = {**{name: CLEANED[name] for name in _TALLY_KEY}, **dict.fromkeys(_TALLY_COUNTS, "bigint")}
 
 
 def _calendar_flags() -> list[Column]:
@@ -48,12 +56,6 @@ def hourly_access(accesses: DataFrame) -> DataFrame:
     )
 
 
-def add_up_hours(subtotals: DataFrame) -> DataFrame:
-    """The hourly table of several batches of accesses, from the ``hourly_access`` rows of each."""
-    counts = [F.sum(name).alias(name) for name in ("total_accesos", "capacidad_sobrepasada_count")]
-    return subtotals.groupBy(*HOURLY_KEY).agg(*counts, *_calendar_flags())
-
-
 def daily_occupancy(hourly: DataFrame) -> DataFrame:
     """Totals by date and vehicle type, the average over hours with traffic, and the earliest peak hour."""
     total = F.sum("total_accesos")
@@ -83,10 +85,10 @@ def time_band_patterns(hourly: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_days(accesses: DataFrame, *more_keys: str) -> DataFrame:
+def vehicle_days(accesses: DataFrame) -> DataFrame:
     """Subtotals of the vehicle summary, by type and date. Those of separate batches can be put together."""
     return (
-        accesses.groupBy("tipo_vehiculo", "fecha", *more_keys)
+        accesses.groupBy("tipo_vehiculo", "fecha")
         .agg(
             F.count("tipo_vehiculo").alias("total_accesos"),
             F.count_if("is_valid").alias("total_accesos_validos"),
@@ -117,16 +119,57 @@ def vehicle_summary(accesses: DataFrame) -> DataFrame:
     return summarize_vehicle_days(vehicle_days(accesses))
 
 
-def daily_barrier_breakdown(accesses: DataFrame) -> DataFrame:
-    """For each row of the daily table, a JSON object from barrier number to accesses."""
+def _by_barrier(rows: DataFrame, accesses: Column) -> DataFrame:
     entry = F.when(F.isnotnull("barra_acceso"), F.struct("barra_acceso", "count"))
     return (
-        countable(accesses)
+        countable(rows)
         .groupBy(*DAILY_KEY, "barra_acceso")
-        .count()
+        .agg(accesses.alias("count"))
+        .where("count > 0")
         .groupBy(*DAILY_KEY)
         .agg(
             F.sum("count").alias("total_accesos"),
-            F.to_json(F.map_from_entries(F.sort_array(F.collect_list(entry)))).alias("accesos_por_barra_acceso"),
+            F.to_json(F.map_from_entries(F.sort_array(F.collect_list(entry)))).alias(BY_BARRIER),
         )
     )
+
+
+def daily_barrier_breakdown(accesses: DataFrame) -> DataFrame:
+    """For each row of the daily table, a JSON object from barrier number to accesses."""
+    return _by_barrier(accesses, F.count("*"))
+
+
+def tally(accesses: DataFrame, *, sign: int = 1) -> DataFrame:
+    """Accesses and their flags, counted by hour, type, barrier and validity. A ``sign`` of -1 takes them back."""
+    counts = {"total_accesos": F.count("*")} | {name: F.count_if(flag) for name, flag in FLAG_COUNTS.items()}
+    return accesses.groupBy(*_TALLY_KEY).agg(*[(sign * count).alias(name) for name, count in counts.items()])
+
+
+def _summed(tallies: DataFrame, *key: str) -> DataFrame:
+    return tallies.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _TALLY_COUNTS])
+
+
+def add_up(tallies: DataFrame) -> DataFrame:
+    """The same tallies in one row per key, without those that cancel out."""
+    return _summed(tallies, *_TALLY_KEY).where(" OR ".join(f"{name} <> 0" for name in _TALLY_COUNTS))
+
+
+def hours_of(tallies: DataFrame) -> DataFrame:
+    """``hourly_access`` of the tallied accesses."""
+    hours = _summed(countable(tallies), *HOURLY_KEY).where("total_accesos > 0")
+    flags = [f"accesos_{flag} > 0 AS {flag}" for flag in ("descanso_oficial", "vacacional")]
+    events = "capacidad_sobrepasada_events AS capacidad_sobrepasada_count"
+    return hours.selectExpr(*HOURLY_KEY, "total_accesos", events, *flags)
+
+
+def days_of(tallies: DataFrame) -> DataFrame:
+    """``daily_occupancy`` of the tallied accesses, with their breakdown by barrier."""
+    barriers = _by_barrier(tallies, F.sum("total_accesos")).drop("total_accesos")
+    return daily_occupancy(hours_of(tallies)).join(barriers, list(DAILY_KEY))
+
+
+def vehicles_of(tallies: DataFrame) -> DataFrame:
+    """``vehicle_summary`` of the tallied accesses."""
+    days = _summed(tallies.where("tipo_vehiculo IS NOT NULL"), "tipo_vehiculo", "fecha", "is_valid")
+    valid = F.expr("IF(is_valid, total_accesos, 0)")
+    return summarize_vehicle_days(days.where("total_accesos > 0").withColumn("total_accesos_validos", valid))

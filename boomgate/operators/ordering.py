@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomgate.storage.scratch import materialize
+from boomgate.storage.scratch import Scratch
 
 
-def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_sequence(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """Add ``position`` (from 1), ``group_size`` and ``following``, the next row's first order column.
 
     This is ``row_number``, ``count`` and ``lead`` over a window, except that a huge group is cut into
     evenly sized ranges. Each range is numbered on its own; only one summary row per range meets in a
     task, to work out the offsets. ``keys`` and ``order`` are not null and together identify a row.
+    The result reads a copy of the rows, which is kept in ``scratch`` or else until the application ends.
     """
     # Range bounds come from a sample, so the assignment is stored before it is used twice.
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = (scratch or Scratch(rows.sparkSession)).materialize(ranged)
     group = Window.partitionBy(*keys)
     across = group.orderBy("_range")
     offsets = (

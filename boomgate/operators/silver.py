@@ -4,7 +4,7 @@ No row is ever removed. Invalid and repeated accesses stay, labelled, for the qu
 Columns other than the raw fields pass through every step unchanged.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -119,27 +119,23 @@ def mark_duplicates(accesses: DataFrame, *, keys_from: DataFrame | None = None,
 
     With ``by_time``, the same shuffle also arranges the accesses as the silver table stores them.
     """
-    marked = with_repeats(accesses, DUPLICATE_KEY, spread_by="bronce_id", keys_from=keys_from, ranged=by_time)
+    day = F.to_date("ts") if by_time else None
+    marked = with_repeats(accesses, DUPLICATE_KEY, spread_by="bronce_id", keys_from=keys_from, along=day)
     return marked.withColumn("duplicate_marker", F.when(F.col("repeated"), DUPLICATE)).drop("repeated")
 
 
-def repeats_after(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each plate and time among ``arrivals`` that occurs more than once when they join the ``stored`` rows.
+def regroup(staying: DataFrame, entering: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The ``duplicate_marker`` of each plate and time once ``entering`` rows join those ``staying`` in silver.
 
-    ``was_unique`` tells whether an unmarked stored row has them, and ``bronce_id`` is that row's id.
+    At most one staying row of a group can be wrong: an unmarked one that gains a twin, or a marked one left alone.
+    ``outdated`` holds its ``identity`` columns. Unmarked groups without such a row are left out.
     """
-    old = stored.selectExpr(*DUPLICATE_KEY, "bronce_id", "duplicate_marker IS NULL AS unmarked", "false AS arrived")
-    new = arrivals.selectExpr(*DUPLICATE_KEY, "NULL AS bronce_id", "false AS unmarked", "true AS arrived")
-    return (
-        old.unionByName(new)
-        .groupBy(*DUPLICATE_KEY)
-        .agg(
-            F.expr("count(*) > 1 AND any(arrived)").alias("repeated"),
-            F.bool_or("unmarked").alias("was_unique"),
-            F.max("bronce_id").alias("bronce_id"),
-        )
-        .where("repeated")
-        .drop("repeated")
+    old = staying.select(*DUPLICATE_KEY, F.struct("duplicate_marker", F.struct(*identity).alias("row")).alias("stored"))
+    groups = old.unionByName(entering.select(*DUPLICATE_KEY), allowMissingColumns=True).groupBy(*DUPLICATE_KEY)
+    judged = groups.agg(F.when(F.count("*") > 1, DUPLICATE).alias("duplicate_marker"), F.min("stored").alias("stored"))
+    outdated = "IF(stored.duplicate_marker <=> duplicate_marker, NULL, stored.row) AS outdated"
+    return judged.selectExpr(*DUPLICATE_KEY, "duplicate_marker", outdated).where(
+        "duplicate_marker IS NOT NULL OR outdated IS NOT NULL"
     )
 
 

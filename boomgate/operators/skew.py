@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomgate.operators.frames import null_safe_join
+from boomgate.operators.frames import null_safe_join, sum_of_few
 
 # One salt for each bit of a bigint. Adaptive execution splits the salted pieces further if it must.
 SALTS = 64
@@ -22,6 +22,10 @@ COUNTERS_PER_HOT_KEY = 3
 # A group is left to a single task if it has less than this share of the rows, or fewer rows than this.
 HOT_ONE_IN = 5_000
 MIN_HOT_ROWS = 10_000
+# A small table is cut into fewer ranges than there are tasks, so that it doesn't end up in tiny files.
+MIN_RANGE_ROWS = 10_000
+# The hashes of this many keys make a broadcast of about 100 MB.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int = 1) -> DataFrame:
@@ -41,22 +45,56 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int =
     return suspects.groupBy(*keys, "total").count().where(is_heavy)
 
 
+def _in_ranges(rows: DataFrame, keyed: DataFrame, along: Column, spread: Column) -> DataFrame:
+    """Partition by ``_range``: evenly sized runs of ``along``. The rows of one value are split among them by a hash.
+
+    The bounds come from counting ``keyed``. Spark's own ranges would compute all of ``rows`` again, to sample them.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.greatest(sum_of_few("count") / tasks, F.lit(MIN_RANGE_ROWS))
+    before = F.sum("count").over(Window.orderBy("_along")) - F.col("count")
+    runs = keyed.groupBy(along.alias("_along")).count()
+    runs = runs.select("_along", F.struct("count", before.alias("before"), size.alias("size")).alias("_run"))
+    placed, run = null_safe_join(rows.withColumn("_along", along), F.broadcast(runs), ["_along"]), F.col("_run")
+    position = run["before"] + F.pmod(spread, run["count"])
+    ranged = placed.withColumn("_range", (position / run["size"]).cast("int")).drop("_along", "_run")
+    return ranged.repartitionById(tasks, "_range")
+
+
 def with_repeats(
-    rows: DataFrame, keys: Sequence[str], *, spread_by: str, keys_from: DataFrame | None = None, ranged: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    keys_from: DataFrame | None = None,
+    along: Column | None = None,
 ) -> DataFrame:
-    """Add ``repeated``: whether another row has the same keys. The rows are shuffled once.
+    """Add ``repeated``: whether another row has the same keys. The rows are computed and shuffled once.
 
     Rows of a hot key are known to be repeated and scatter over many tasks; a window counts the others.
-    ``keys_from`` may give the keys of the same rows in a form that is cheaper to scan. With ``ranged``,
-    each task ends up with a range of the keys, ready to be stored in that order.
+    ``keys_from`` may give the keys of the same rows in a form that is cheaper to scan. ``along`` is a function of
+    the keys with a bounded number of values, such as a date. Each task then ends up with a range of it, ready
+    to be stored in that order.
     """
-    hot = hot_keys(rows if keys_from is None else keys_from, keys, HOT_ONE_IN, MIN_HOT_ROWS)
+    keyed, group = rows if keys_from is None else keys_from, [*keys, "_piece"]
+    hot = hot_keys(keyed, keys, HOT_ONE_IN, MIN_HOT_ROWS)
     flagged = null_safe_join(rows, F.broadcast(hot.select(*keys, F.lit(True).alias("_hot"))), keys, "left")
     flagged = flagged.withColumn("_piece", F.when(F.col("_hot"), F.col(spread_by)))
-    if ranged:
-        flagged = flagged.repartitionByRange(*keys, "_piece")
-    copies = F.count("*").over(Window.partitionBy(*keys, "_piece"))
-    return flagged.withColumn("repeated", F.coalesce("_hot", copies > 1)).drop("_hot", "_piece")
+    if along is not None:
+        flagged, group = _in_ranges(flagged, keyed, along, F.xxhash64(*group)), [*group, "_range"]
+    copies = F.count("*").over(Window.partitionBy(*group))
+    return flagged.withColumn("repeated", F.coalesce("_hot", copies > 1)).drop("_hot", "_piece", "_range")
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that agree with a row of ``keys`` in all its columns, found without a shuffle.
+
+    It only saves work for a join or aggregation that follows: with too many keys to broadcast, all rows pass.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    wanted = keys.select(F.xxhash64(*keys.columns).alias("_wanted"))
+    return rows.join(F.broadcast(wanted), F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

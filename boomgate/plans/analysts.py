@@ -1,16 +1,23 @@
 """What analysts get from a loaded warehouse: exported reports and their own SQL."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boomgate.jobs.export import export_executive_summary, export_report_pack
 from boomgate.jobs.load import load
+from boomgate.jobs.stages import FAILED, SUCCESS
 from boomgate.jobs.transform import store_silver
 from boomgate.operators.frames import stacked
 from boomgate.plans import inputs
+from boomgate.plans.facts import CRITICAL_HOURS_VIEW_SQL
 from boomgate.plans.layer_sql import OVER_RECORDS, ratio
 from boomgate.session import run_concurrently
 from boomgate.sources.datasets import read_dataset
-from boomgate.storage.sql import run_statement
+from boomgate.storage.scratch import Scratch
+from boomgate.storage.sql import run_script, run_statement
+
+logger = logging.getLogger(__name__)
 
 # Per catalog type, the traffic and critical hours from both views, beside the size of the other layers.
 OVERVIEW_STATEMENT = """
@@ -59,6 +66,48 @@ JOIN (SELECT tipo_vehiculo, count(duplicate_marker) AS marked FROM silver GROUP
 GROUP BY 1, 2"""
 
 
+# Checks after a load, each giving a label and a count. The fourth statement is a slip, and must be refused.
+CHECK_SCRIPT = """
+-- Run after each load; every result is a label with a count.
+SELECT is_valid, count(*) AS accesos FROM silver_access GROUP BY is_valid;
+SELECT array_join(validation_errors, ' | ') AS errores, count(*) AS accesos
+FROM silver_access WHERE NOT is_valid GROUP BY errores;;
+SELECT 'duplicados; total' AS medida, count(duplicate_marker) AS accesos FROM silver_access;
+INSERT INTO gold_vehicle_summary SELECT * FROM gold_vehicle_summary;
+SELECT tipo_vehiculo, total_accesos FROM gold_vehicle_summary;
+SELECT nivel_ocupacion, count(*) AS horas FROM critical_hours GROUP BY nivel_ocupacion
+"""
+
+
+def sql_script_run(spark: SparkSession, data_dir: str, script: str = CHECK_SCRIPT) -> DataFrame:
+    """Load a warehouse and run a script of two-column checks; return all their rows, and one for each failure."""
+    warehouse, scratch, results = inputs.new_warehouse(spark), Scratch(spark), {}
+    store_silver(warehouse, inputs.records(spark, data_dir))
+    load(warehouse)
+
+    def keep(number: int, rows: DataFrame) -> None:
+        labelled = rows.toDF("label", "count").selectExpr("string(label) AS etiqueta", "bigint(count) AS cantidad")
+        results[number] = scratch.materialize(labelled).selectExpr(f"'{SUCCESS}' AS status", "*")
+
+    failure = spark.sql(f"SELECT '{FAILED}' AS status, string(NULL) AS etiqueta, bigint(NULL) AS cantidad")
+    for outcome in run_script(warehouse, script, keep):
+        if outcome.error:
+            logger.warning("Statement %d failed: %s", outcome.number, outcome.error)
+            results[outcome.number] = failure
+    return stacked("statement_no", results)
+
+
+SQL_SCRIPT_RUN_SQL = f"""{OVER_RECORDS}
+SELECT statement_no, if(statement_no = 4, 'FAILED', 'SUCCESS') AS status, etiqueta, cantidad
+FROM (SELECT 1, is_valid::VARCHAR, count(*) FROM silver GROUP BY 2
+      UNION ALL SELECT 2, validation_errors, count(*) FROM silver WHERE NOT is_valid GROUP BY 2
+      UNION ALL SELECT 3, 'duplicados; total', count(duplicate_marker) FROM silver
+      UNION ALL SELECT 4, NULL, NULL
+      UNION ALL SELECT 5, tipo_vehiculo, total_accesos FROM summary
+      UNION ALL SELECT 6, nivel_ocupacion, count(*) FROM ({CRITICAL_HOURS_VIEW_SQL}) GROUP BY 2
+) results(statement_no, etiqueta, cantidad)"""
+
+
 def report_pack_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse once and export all standard reports; return the rows read back from each."""
     warehouse = inputs.new_warehouse(spark)

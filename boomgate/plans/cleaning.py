@@ -11,7 +11,6 @@ from boomgate.plans import inputs
 from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_RECORDS, band
 from boomgate.schemas import FLAG_FIELDS, INTEGER_FIELDS, RAW_FIELDS
 from boomgate.sources.documents import with_fields
-from boomgate.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ SILVER_ACCESS_SQL = f"{OVER_RECORDS} SELECT * FROM silver"
 
 def bronze_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fields of every readable bronze document. The ids of the others are counted and stored."""
-    parsed = materialize(with_fields(inputs.documents(spark, data_dir)).drop("raw_record"))
+    parsed = with_fields(inputs.documents(spark, data_dir))
     unreadable = inputs.new_warehouse(spark).unreadable
     dropped = unreadable.replace(parsed.where("NOT readable"))
     logger.info("Dropped %d unreadable documents; their ids are in %s", dropped, unreadable.path)

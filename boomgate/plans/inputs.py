@@ -94,6 +94,11 @@ def flat_silver(rows: DataFrame, *more: str) -> DataFrame:
     return errors_as_text(rows).select(*SILVER, *more)
 
 
+def stored_daily(warehouse: Warehouse) -> DataFrame:
+    """The stored daily table without its breakdown by barrier."""
+    return warehouse.daily.contents().drop(gold.BY_BARRIER)
+
+
 def flat_bronze(warehouse: Warehouse) -> DataFrame:
     """The stored bronze table with each document read back into fields."""
     stored = warehouse.bronze.read().withColumnsRenamed({"anio": "meta_anio", "fecha": "meta_fecha"})

@@ -1,26 +1,35 @@
 """The nightly job and its stages, each run on a new warehouse."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boomgate.functions.calendar import wall_clock
 from boomgate.jobs import nightly
 from boomgate.jobs.extract import extract
-from boomgate.jobs.load import load
+from boomgate.jobs.load import load, load_changes
 from boomgate.jobs.setup import initialize
 from boomgate.jobs.stages import raise_on_failure
-from boomgate.jobs.transform import store_silver, transform
+from boomgate.jobs.star import load_star
+from boomgate.jobs.transform import append_to_silver, store_silver, transform, transform_new_loads
 from boomgate.jobs.validate import VALIDATION_REPORT, validate
+from boomgate.operators.silver import clean
+from boomgate.operators.skew import salted_join
 from boomgate.plans import inputs
+from boomgate.plans.facts import DAILY_BAR_BREAKDOWN_SQL
 from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_LINES, OVER_RECORDS, PARSED_DOCUMENTS, layers, percent
 from boomgate.reports.lineage import gold_totals
 from boomgate.sources.datasets import read_dataset
+from boomgate.storage.sql import run_statement
+from boomgate.storage.warehouse import DAILY, DATES, TRIAL, VEHICLES
 
 
 def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nightly job on the delivered CSV files; return the stored daily table."""
     landing, warehouse = inputs.landed_files(spark, data_dir), inputs.new_warehouse(spark)
     raise_on_failure(nightly.run_nightly(warehouse, landing))
-    return warehouse.daily.contents()
+    return inputs.stored_daily(warehouse)
 
 
 MEDALLION_DAILY_RUN_SQL = f"{OVER_LINES} SELECT * FROM daily"
@@ -31,7 +40,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.new_warehouse(spark)
     for landing in inputs.landing_in_two_deliveries(spark, data_dir):
         raise_on_failure(nightly.run_nightly(warehouse, landing))
-    return warehouse.daily.contents()
+    return inputs.stored_daily(warehouse)
 
 
 MEDALLION_INCREMENTAL_RUN_SQL = MEDALLION_DAILY_RUN_SQL
@@ -53,8 +62,8 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for landing in inputs.landing_in_two_deliveries(spark, data_dir):
         runs.append(extract(warehouse, landing))
     runs.append(extract(warehouse, landing))
-    load_of_run = F.lit([run.details.get("load_id", 0) for run in runs])
-    run_number = F.array_position(load_of_run, F.col("load_id")).cast("int").alias("load_run")
+    run_of_load = [number for number, run in enumerate(runs, 1) for _ in run.details["load_ids"]]
+    run_number = F.element_at(F.lit(run_of_load).cast("array<int>"), F.col("load_id")).alias("load_run")
     return warehouse.bronze.read().groupBy("source_file", run_number).agg(F.count("*").alias("registros"))
 
 
@@ -69,7 +78,7 @@ def silver_transform(spark: SparkSession, data_dir: str, limit: int | None = Non
     """Transform the bronze documents; return the stored silver table."""
     documents, warehouse = inputs.documents(spark, data_dir), inputs.new_warehouse(spark)
     inputs.run_logged(warehouse, {nightly.TRANSFORM: lambda: transform(warehouse, documents, limit=limit)})
-    return inputs.flat_silver(warehouse.silver.read())
+    return inputs.flat_silver((warehouse.silver if limit is None else warehouse.table(TRIAL)).read())
 
 
 SILVER_TRANSFORM_SQL = f"{OVER_DOCUMENTS} SELECT * FROM silver"
@@ -87,6 +96,34 @@ taken AS (FROM parsed SEMI JOIN (FROM bronze_documents ORDER BY bronce_id LIMIT
 SELECT * FROM silver"""
 
 
+def nightly_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform on four nights, the last without news, while bronze grows; return the summary stored after each."""
+    documents, warehouse = inputs.documents(spark, data_dir), inputs.new_warehouse(spark)
+    later = F.col("raw_loaded_at") >= wall_clock(inputs.NEW_LOAD_FROM + timedelta(days=1))
+    for arrived in (~inputs.is_new(), inputs.is_new() & ~later, later):
+        warehouse.bronze.adopt(documents.where(arrived))
+        transform_new_loads(warehouse)
+    transform_new_loads(warehouse)
+    return warehouse.validation_summaries.contents()
+
+
+NIGHTLY_VALIDATION_SUMMARY_SQL = f"""{OVER_DOCUMENTS},
+nights AS (SELECT unnest([1, 2, 3, 4]) AS run_no),
+known AS (
+    SELECT run_no, s.*, count(*) OVER (PARTITION BY run_no, placa, ts) > 1 AS repeated
+    FROM silver s JOIN bronze_documents USING (bronce_id)
+    JOIN nights ON run_no > 2 OR raw_loaded_at < DATE '2025-06-30' + run_no
+), summed AS (
+    SELECT run_no, count(is_valid) AS total_registros, count(*) FILTER (is_valid) AS registros_validos,
+           count(*) FILTER (NOT is_valid) AS registros_invalidos,
+           coalesce({percent("registros_validos", "total_registros")}, 0) AS porcentaje_validez,
+           count(*) FILTER (repeated) AS duplicados_detectados, count(DISTINCT tipo_vehiculo) AS tipos_vehiculo_unicos,
+           count(DISTINCT placa) AS placas_unicas, min(fecha)::VARCHAR || ' a ' || max(fecha)::VARCHAR AS rango_fechas
+    FROM nights LEFT JOIN known USING (run_no) GROUP BY run_no
+)
+SELECT *, total_registros - lag(total_registros, 1, 0) OVER (ORDER BY run_no) AS registros_nuevos FROM summed"""
+
+
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, load gold from it, and measure the four stored tables."""
     warehouse = inputs.new_warehouse(spark)
@@ -107,6 +144,44 @@ FROM (SELECT 'gold_hourly_access', count(*), sum(total_accesos), sum(capacidad_s
 ) measured(tabla, filas, accesses, events)"""
 
 
+def gold_daily_barrier_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the older accesses, then the newer ones incrementally; return the daily table as analysts' SQL sees it."""
+    warehouse, records = inputs.new_warehouse(spark), inputs.records(spark, data_dir)
+    store_silver(warehouse, records.where(~inputs.is_new()))
+    load(warehouse)
+    append_to_silver(warehouse, clean(records.where(inputs.is_new())))
+    load_changes(warehouse)
+    return run_statement(warehouse, f"SELECT {', '.join(DAILY.columns)} FROM {DAILY.name}")
+
+
+GOLD_DAILY_BARRIER_LOAD_SQL = f"""{OVER_RECORDS}
+SELECT * FROM daily JOIN ({DAILY_BAR_BREAKDOWN_SQL}) USING (fecha, tipo_vehiculo, anio, total_accesos)"""
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact table and its dimensions; return every stored fact with its vehicle and its date."""
+    warehouse = inputs.new_warehouse(spark)
+    load_star(warehouse, inputs.cleaned(spark, data_dir), read_dataset(spark, data_dir, "vehicle_catalog"))
+    dated = warehouse.facts.contents().join(warehouse.dates.contents(), "fecha")
+    return salted_join(dated, warehouse.vehicles.contents(), ["vehiculo_id"], "inner", spread_by="bronce_id").select(
+        "bronce_id", "hora", "barra_acceso", "capacidad_sobrepasada", *VEHICLES.columns, *DATES.columns
+    )
+
+
+FACTS_WITHOUT_VEHICLE_IDS_SQL = f"""{OVER_RECORDS},
+passes AS (SELECT s.*, placa_norm FROM silver s JOIN checked USING (bronce_id) WHERE is_valid),
+usual AS (
+    SELECT DISTINCT ON (placa_norm) placa_norm, tipo_vehiculo AS tipo_habitual
+    FROM passes GROUP BY 1, 2 ORDER BY placa_norm, count(*) DESC, tipo_vehiculo
+)
+SELECT bronce_id, hour(ts)::INTEGER AS hora, barra_acceso, capacidad_sobrepasada, placa_norm, tipo_habitual,
+       coalesce(categoria_general, 'Sin categoría') AS categoria_general, min(ts) OVER plate AS primer_acceso,
+       max(ts) OVER plate AS ultimo_acceso, ts::DATE AS fecha, dayname(ts) AS dia_semana,
+       bool_or(descanso_oficial) OVER date AS descanso_oficial, bool_or(vacacional) OVER date AS vacacional
+FROM passes JOIN usual USING (placa_norm) LEFT JOIN vehicle_catalog c ON c.tipo_vehiculo = tipo_habitual
+WINDOW plate AS (PARTITION BY placa_norm), date AS (PARTITION BY ts::DATE)"""
+
+
 def load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers from the bronze documents; return the stored validation report."""
     warehouse = inputs.new_warehouse(spark)

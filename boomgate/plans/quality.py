@@ -12,12 +12,12 @@ from boomgate.plans.layer_sql import OVER_DOCUMENTS, OVER_RECORDS, percent, stri
 from boomgate.reports import lineage, quality, runs
 from boomgate.sources.datasets import read_dataset
 from boomgate.sources.documents import parse_documents
-from boomgate.storage.scratch import materialize
+from boomgate.storage.scratch import Scratch, materialize
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the whole cleaning run."""
-    return quality.validation_summary(inputs.silver(spark, data_dir))
+    return quality.validation_summary(inputs.cleaned(spark, data_dir))
 
 
 VALIDATION_SUMMARY_SQL = f"""{OVER_RECORDS}
@@ -63,7 +63,7 @@ GROUP BY ALL"""
 
 def duplicate_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accesses are marked as duplicates."""
-    return quality.duplicate_total(mark_duplicates(parse_times(inputs.records(spark, data_dir))))
+    return quality.duplicate_total(parse_times(inputs.records(spark, data_dir)))
 
 
 DUPLICATE_TOTAL_SQL = f"{OVER_RECORDS} SELECT count(duplicate_marker) AS total_duplicados FROM silver"
@@ -83,7 +83,7 @@ FROM silver GROUP BY 1, 2"""
 
 def latest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty latest invalid or duplicate accesses."""
-    return quality.latest_anomalies(inputs.silver(spark, data_dir))
+    return quality.latest_anomalies(inputs.cleaned(spark, data_dir))
 
 
 LATEST_ANOMALIES_SQL = f"""{OVER_RECORDS}
@@ -170,9 +170,9 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and date range of the bronze documents and of the layers built from them."""
     documents = inputs.documents(spark, data_dir)
     unused = ("bronce_id", "raw_loaded_at", "source_file", "ts", "placa", "foto", "validation_errors")
-    silver = materialize(clean(parse_documents(documents)).drop(*unused))
-    layers = Layers.derived_from(silver)
-    return lineage.layer_counts(documents, silver, layers.hourly, layers.daily, layers.summary)
+    with Scratch(spark) as scratch:
+        layers = Layers.derived_from(scratch.materialize(clean(parse_documents(documents)).drop(*unused)))
+        return materialize(lineage.layer_counts(documents, layers.silver, layers.hourly, layers.daily, layers.summary))
 
 
 LAYER_COUNTS_SQL = f"""{OVER_DOCUMENTS}

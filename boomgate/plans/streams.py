@@ -1,5 +1,7 @@
 """The streaming jobs, fed with the input in two waves and stopped and restarted between them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boomgate.operators.silver import errors_as_text
@@ -11,9 +13,9 @@ from boomgate.streaming.replay import StartStreams, in_waves, replay
 from boomgate.streaming.runner import await_all
 
 
-def _replayed(rows: DataFrame, start_streams: StartStreams) -> Warehouse:
-    warehouse = inputs.new_warehouse(rows.sparkSession)
-    replay(rows, warehouse, inputs.new_folder(rows.sparkSession, "landing"), start_streams)
+def _replayed(rows: DataFrame, start_streams: StartStreams, waves: Iterable[DataFrame] | None = None) -> Warehouse:
+    warehouse, landing = inputs.new_warehouse(rows.sparkSession), inputs.new_folder(rows.sparkSession, "landing")
+    replay(waves or in_waves(rows, "raw_loaded_at", "bronce_id"), warehouse, landing, start_streams)
     return warehouse
 
 
@@ -21,7 +23,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV files into bronze in order of arrival; return the stored records."""
     landing, warehouse = inputs.new_folder(spark, "landing"), inputs.new_warehouse(spark)
     archive = inputs.archive(spark, data_dir)
-    for wave in in_waves(archive.parts, "arrived_at", waves=2):
+    for wave in in_waves(archive.parts, "arrived_at", "source_file"):
         archive.unpack(landing, wave)
         await_all(ingest.start_bronze_ingest(warehouse, landing))
     return inputs.flat_bronze(warehouse)
@@ -39,6 +41,17 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SILVER_CLEAN_SQL = f"{OVER_DOCUMENTS} SELECT * EXCLUDE (duplicate_marker) FROM silver"
 
 
+def stream_silver_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep silver and its duplicate markers current from the older documents, then the newer; return it."""
+    documents = inputs.documents(spark, data_dir)
+    loads = [documents.where(~inputs.is_new()), documents.where(inputs.is_new())]
+    waves = None if any(load.isEmpty() for load in loads) else loads
+    return inputs.flat_silver(_replayed(documents, ingest.start_silver_table, waves).silver.read())
+
+
+STREAM_SILVER_DUPLICATES_SQL = f"{OVER_DOCUMENTS} SELECT * FROM silver"
+
+
 def stream_hourly_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accesses that were loaded within 48 hours, per hour and type, as a stream."""
     warehouse = _replayed(inputs.records(spark, data_dir), counts.start_hourly_access)
@@ -54,7 +67,7 @@ WHERE is_valid AND ts <= raw_loaded_at AND ts >= raw_loaded_at - INTERVAL 2 DAY
 
 def stream_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily gold table current from a stream, however late the records are."""
-    return _replayed(inputs.records(spark, data_dir), counts.start_daily_occupancy).daily.contents()
+    return inputs.stored_daily(_replayed(inputs.records(spark, data_dir), counts.start_daily_occupancy))
 
 
 STREAM_DAILY_OCCUPANCY_SQL = f"{OVER_RECORDS} SELECT * FROM daily"

@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boomgate.functions.calendar import utc_now
-from boomgate.jobs import load, upserts
+from boomgate.jobs import load
 from boomgate.jobs.corrections import HISTORY, merge_corrections, write_history
-from boomgate.jobs.deletions import delete_documents
+from boomgate.jobs.deletions import delete_documents, withdraw_files
 from boomgate.jobs.quarantine import REJECTED, enforce_constraints
 from boomgate.jobs.setup import catalog_seen_types
 from boomgate.jobs.transform import append_to_silver, store_silver, transform
+from boomgate.jobs.upserts import upsert_load
 from boomgate.operators import corrections, gold
 from boomgate.operators.silver import clean
 from boomgate.plans import inputs
-from boomgate.plans.layer_sql import FIELDS, IS_NEW, OVER_DOCUMENTS, OVER_RECORDS, layers
-from boomgate.schemas import RAW_FIELDS, SILVER
+from boomgate.plans.layer_sql import FIELDS, IS_NEW, OVER_DOCUMENTS, OVER_RECORDS, PARSED_DOCUMENTS, layers
+from boomgate.schemas import SILVER
 from boomgate.sources.datasets import read_dataset
-from boomgate.storage.scratch import materialize
-from boomgate.storage.warehouse import HOURLY
+from boomgate.storage.scratch import Scratch
+from boomgate.storage.table import TableSpec
+from boomgate.storage.warehouse import DAILY, HOURLY, SUMMARY
 
 
 def _with_consistent_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +30,12 @@ def _with_consistent_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.cleaned(spark, data_dir).where("anio = year(fecha)")
 
 
-def _upsert_new_load(upkeep: upserts.Upkeep, accesses: DataFrame) -> DataFrame:
+def _upsert_new_load(table: TableSpec, accesses: DataFrame) -> DataFrame:
     warehouse = inputs.new_warehouse(accesses.sparkSession)
-    upserts.upsert_load(warehouse, upkeep, accesses.where(~inputs.is_new()), load_id=1)
+    upsert_load(warehouse, accesses.where(~inputs.is_new()), 1, table)
     before = utc_now()
-    upserts.upsert_load(warehouse, upkeep, accesses.where(inputs.is_new()), load_id=2)
-    return warehouse.table(upkeep.table).changes_since(before)
+    upsert_load(warehouse, accesses.where(inputs.is_new()), 2, table)
+    return warehouse.table(table).changes_since(before)
 
 
 def _upsert_sql(table: str, key: str, condition: str) -> str:
@@ -47,7 +49,7 @@ FROM {table} a LEFT JOIN old_{table} o USING ({key}) LEFT JOIN new_{table} n USI
 
 def gold_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the hours that the new load touches into the stored hourly table."""
-    return _upsert_new_load(upserts.HOURS, _with_consistent_year(spark, data_dir))
+    return _upsert_new_load(HOURLY, _with_consistent_year(spark, data_dir))
 
 
 GOLD_HOURLY_UPSERT_SQL = _upsert_sql("hourly", "fecha, hora, tipo_vehiculo, anio", "a.anio = year(a.fecha)")
@@ -55,7 +57,7 @@ GOLD_HOURLY_UPSERT_SQL = _upsert_sql("hourly", "fecha, hora, tipo_vehiculo, anio
 
 def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the days that the new load touches, with averages and peaks over the whole day."""
-    return _upsert_new_load(upserts.DAYS, _with_consistent_year(spark, data_dir))
+    return _upsert_new_load(DAILY, _with_consistent_year(spark, data_dir)).drop(gold.BY_BARRIER)
 
 
 GOLD_DAILY_UPSERT_SQL = _upsert_sql("daily", "fecha, tipo_vehiculo, anio", "a.anio = year(a.fecha)")
@@ -63,7 +65,7 @@ GOLD_DAILY_UPSERT_SQL = _upsert_sql("daily", "fecha, tipo_vehiculo, anio", "a.an
 
 def gold_vehicle_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the summary of the vehicle types in the new load."""
-    return _upsert_new_load(upserts.VEHICLES, inputs.cleaned(spark, data_dir))
+    return _upsert_new_load(SUMMARY, inputs.cleaned(spark, data_dir))
 
 
 GOLD_VEHICLE_SUMMARY_UPSERT_SQL = _upsert_sql("summary", "tipo_vehiculo", "true")
@@ -118,11 +120,13 @@ WITH {_CORRECTED} SELECT s.*, correction_id FROM corrected_silver s JOIN in_forc
 
 def gold_corrections_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the corrections into the stored hourly table; return the inserts, updates and deletes."""
-    warehouse = inputs.new_warehouse(spark)
-    warehouse.hourly.replace(inputs.hourly(spark, data_dir))
-    in_force = materialize(corrections.latest(read_dataset(spark, data_dir, "access_corrections")))
-    corrected = corrections.overlay(inputs.records(spark, data_dir).select("bronce_id", *RAW_FIELDS), in_force)
-    changes = load.synchronize(warehouse.hourly, gold.hourly_access(clean(corrected)))
+    warehouse, records, scratch = inputs.new_warehouse(spark), inputs.records(spark, data_dir), Scratch(spark)
+    before = scratch.materialize(gold.tally(clean(records)))
+    warehouse.hourly.replace(gold.hours_of(before))
+    in_force = corrections.latest(read_dataset(spark, data_dir, "access_corrections"))
+    corrected = scratch.materialize(in_force.join(records.selectExpr("bronce_id", "struct(*) AS old"), "bronce_id"))
+    after = before.union(gold.tally(clean(corrected.select("old.*")), sign=-1)).union(gold.tally(clean(corrected)))
+    changes = load.synchronize(warehouse.hourly, gold.hours_of(after), scratch)
     return changes.select(*HOURLY.columns, F.col("old.total_accesos").alias("total_anterior"), "accion")
 
 
@@ -162,10 +166,35 @@ SELECT * REPLACE (if(bronce_id IN (SELECT bronce_id FROM bronze_deletions), NULL
 FROM silver"""
 
 
+def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the files that deletion requests call a test load; return the stored days with their duplicates."""
+    warehouse, documents = inputs.new_warehouse(spark), inputs.documents(spark, data_dir)
+    warehouse.bronze.adopt(documents)
+    if transform(warehouse).processed:
+        load.load(warehouse)
+    requests = read_dataset(spark, data_dir, "bronze_deletions").where("motivo = 'carga de prueba'")
+    withdraw_files(warehouse, documents.join(requests.select("bronce_id").distinct(), "bronce_id"))
+    counted = gold.countable(warehouse.silver.read()).groupBy(*gold.DAILY_KEY)
+    marked = counted.agg(F.count("duplicate_marker").alias("duplicados"))
+    return inputs.stored_daily(warehouse).join(marked, list(gold.DAILY_KEY), "left")
+
+
+DELIVERY_WITHDRAWAL_SQL = f"""
+WITH {PARSED_DOCUMENTS},
+tests AS (FROM bronze_documents SEMI JOIN (FROM bronze_deletions WHERE motivo = 'carga de prueba') USING (bronce_id)),
+remaining AS (FROM parsed SEMI JOIN (FROM bronze_documents ANTI JOIN tests USING (source_file)) USING (bronce_id)),
+{layers("remaining")}
+SELECT * FROM daily
+JOIN (SELECT fecha, tipo_vehiculo, anio, count(duplicate_marker) AS duplicados
+      FROM silver WHERE is_valid AND hora IS NOT NULL GROUP BY ALL) USING (fecha, tipo_vehiculo, anio)"""
+
+
 def silver_constraint_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce silver's not-null and length constraints; return the rejected rows and their reasons."""
-    warehouse, silver = inputs.new_warehouse(spark), materialize(inputs.silver(spark, data_dir).select(*SILVER))
-    inputs.run_logged(warehouse, {"enforce_constraints": lambda: enforce_constraints(warehouse, silver)})
+    warehouse = inputs.new_warehouse(spark)
+    with Scratch(spark) as scratch:
+        silver = scratch.materialize(inputs.silver(spark, data_dir).select(*SILVER))
+        inputs.run_logged(warehouse, {"enforce_constraints": lambda: enforce_constraints(warehouse, silver)})
     return warehouse.table(REJECTED).read().select("bronce_id", "is_valid", "violations")
 
 

@@ -21,7 +21,7 @@ def top_plates(silver: DataFrame, limit: int = 10) -> DataFrame:
     leaders = silver.where("is_valid").groupBy("placa").count().orderBy(F.desc("count"), "placa").limit(limit)
     valid_ts = F.when(F.col("is_valid"), F.col("ts"))
     return (
-        silver.where(F.col("placa").isin([row.placa for row in leaders.collect()]))
+        silver.join(F.broadcast(leaders), "placa", "left_semi")
         .groupBy("placa", "tipo_vehiculo", F.to_date(valid_ts).alias("day"))
         .agg(
             F.count(valid_ts).alias("accesses"),
@@ -76,18 +76,19 @@ def sticker_and_top_plate_share(silver: DataFrame) -> DataFrame:
 def return_gaps(silver: DataFrame) -> DataFrame:
     """Seconds between the consecutive visits of each plate. Very short gaps give a shared pass away."""
     visits = silver.where("is_valid").select(normalize_plate("placa").alias("placa_norm"), "ts").distinct()
-    gaps = in_sequence(visits, ["placa_norm"], ["ts"]).withColumn(
-        "gap", seconds_between(F.col("ts"), F.col("following"))
-    )
-    # The median keeps one counter per distinct gap. A plate's gaps add up to the recorded span, so even
-    # the busiest has fewer than sqrt(2 * span) of them: 18,000 in five years.
-    return gaps.groupBy("placa_norm").agg(
-        F.count("*").alias("visitas"),
-        F.max("ts").alias("ultima_visita"),
-        F.min("gap").alias("intervalo_minimo"),
-        F.median("gap").alias("intervalo_mediano"),
-        F.max("gap").alias("intervalo_maximo"),
-    )
+    with Scratch(silver.sparkSession) as scratch:
+        ordered = in_sequence(visits, ["placa_norm"], ["ts"], scratch)
+        gaps = ordered.withColumn("gap", seconds_between(F.col("ts"), F.col("following")))
+        # The median keeps one counter per distinct gap. A plate's gaps add up to the recorded span, so even
+        # the busiest has fewer than sqrt(2 * span) of them: 18,000 in five years.
+        per_plate = gaps.groupBy("placa_norm").agg(
+            F.count("*").alias("visitas"),
+            F.max("ts").alias("ultima_visita"),
+            F.min("gap").alias("intervalo_minimo"),
+            F.median("gap").alias("intervalo_mediano"),
+            F.max("gap").alias("intervalo_maximo"),
+        )
+        return materialize(per_plate)
 
 
 def variant_groups(silver: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from boomgate.functions.arithmetic import or_zero, percent
 from boomgate.functions.cleaning import is_unclear_flag
 from boomgate.operators import constraints
-from boomgate.operators.frames import stacked, sum_of_few
-from boomgate.operators.silver import errors_as_text
+from boomgate.operators.frames import null_safe_join, stacked, sum_of_few
+from boomgate.operators.silver import DUPLICATE, DUPLICATE_KEY, errors_as_text
 from boomgate.schemas import FLAG_FIELDS
 
 
@@ -17,7 +17,6 @@ def validation_summary(silver: DataFrame) -> DataFrame:
     vehicles = silver.groupBy("placa", "tipo_vehiculo").agg(
         F.count("*").alias("rows"),
         F.count_if("is_valid").alias("valid"),
-        F.count("duplicate_marker").alias("marked"),
         F.min("fecha").alias("first"),
         F.max("fecha").alias("last"),
     )
@@ -27,7 +26,7 @@ def validation_summary(silver: DataFrame) -> DataFrame:
         valid.alias("registros_validos"),
         (total - valid).alias("registros_invalidos"),
         or_zero(percent(valid, total)).alias("porcentaje_validez"),
-        or_zero(F.sum("marked")).alias("duplicados_detectados"),
+        duplicate_total(silver).scalar().alias("duplicados_detectados"),
         F.count_distinct("tipo_vehiculo").alias("tipos_vehiculo_unicos"),
         F.count_distinct("placa").alias("placas_unicas"),
         F.concat(F.min("first").cast("string"), F.lit(" a "), F.max("last").cast("string")).alias("rango_fechas"),
@@ -65,8 +64,14 @@ def unclear_flag_values(records: DataFrame) -> DataFrame:
 
 
 def duplicate_total(silver: DataFrame) -> DataFrame:
-    """The number of accesses marked as duplicates."""
-    return silver.agg(F.count("duplicate_marker").alias("total_duplicados"))
+    """The number of accesses marked as duplicates.
+
+    If they carry no markers yet, the repeated plates and times are counted, which is much cheaper than marking.
+    """
+    if "duplicate_marker" in silver.columns:
+        return silver.agg(F.count("duplicate_marker").alias("total_duplicados"))
+    groups = silver.groupBy(*DUPLICATE_KEY).count().where("count > 1")
+    return groups.agg(or_zero(F.sum("count")).alias("total_duplicados"))
 
 
 def sticker_log_validity(silver: DataFrame) -> DataFrame:
@@ -85,8 +90,22 @@ def sticker_log_validity(silver: DataFrame) -> DataFrame:
     )
 
 
+def _of_latest_anomalous_groups(accesses: DataFrame, limit: int) -> DataFrame:
+    """The accesses of the latest few plates and times that have an anomaly, with their markers."""
+    groups = accesses.groupBy(*DUPLICATE_KEY).agg(
+        F.when(F.count("*") > 1, DUPLICATE).alias("duplicate_marker"),
+        F.bool_and("is_valid").alias("all_valid"),
+        F.min("bronce_id").alias("first_id"),
+    )
+    anomalous = groups.where("duplicate_marker IS NOT NULL OR NOT all_valid")
+    latest = anomalous.orderBy(F.desc_nulls_first("ts"), "first_id").limit(limit)
+    return null_safe_join(accesses, F.broadcast(latest), DUPLICATE_KEY)
+
+
 def latest_anomalies(silver: DataFrame, limit: int = 20) -> DataFrame:
     """The latest invalid or duplicate accesses. Those without a timestamp come first."""
+    if "duplicate_marker" not in silver.columns:
+        silver = _of_latest_anomalous_groups(silver, limit)
     return (
         errors_as_text(silver.where("NOT is_valid OR duplicate_marker IS NOT NULL"))
         .select("bronce_id", "ts", "placa", "tipo_vehiculo", "validation_errors", "duplicate_marker")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from boomgate.functions.arithmetic import percent, ratio
 from boomgate.operators.frames import sum_of_few
+from boomgate.schemas import NO_CATEGORY
 from boomgate.storage.scratch import materialize
 
-NO_CATEGORY = "Sin categoría"
-
 
 def vehicle_summary_report(summary: DataFrame) -> DataFrame:
     """The vehicle summary, busiest type first, with each type's daily average and over-capacity percentage."""

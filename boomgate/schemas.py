@@ -45,6 +45,7 @@ CLEANED = {
     "validation_errors": "array<string>",
 }
 SILVER = {**CLEANED, "duplicate_marker": "string"}
+CORRECTED_BY = {"correction_id": "bigint", "corrected_at": "timestamp_ntz"}
 CORRECTION = {"correction_id": "bigint", "bronce_id": "bigint", "corrected_at": "timestamp_ntz", **RAW}
 CATALOG = {
     "tipo_vehiculo": "string",
@@ -53,6 +54,8 @@ CATALOG = {
     "categoria_general": "string",
     "es_activo": "boolean",
 }
+# The category of a type that the catalog lacks, or lists without one.
+NO_CATEGORY = "Sin categoría"
 TASK_ATTEMPT = {
     "log_id": "bigint",
     "dag_id": "string",

@@ -19,25 +19,19 @@ class Archive:
 
     def __init__(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART):
         self._lines = lines.withColumn("part", F.expr(f"line_no DIV {lines_per_part}"))
-        # The CSV reader takes the first line with a visible character for the header.
-        visible = F.col("line_text").rlike(r"[^\x00-\x20]")
         whole_file = Window.partitionBy("source_file")
         self.parts = materialize(
             self._lines.groupBy(*FILE_KEY)
-            .agg(
-                F.min("delivered_at").alias("delivered_at"),
-                F.min("line_no").alias("first_line"),
-                F.min(F.when(visible, F.col("line_no"))).alias("taken_for_header"),
-            )
+            .agg(F.min("delivered_at").alias("delivered_at"))
             .select(
                 *FILE_KEY,
                 F.min("delivered_at").over(whole_file).alias("arrived_at"),
-                F.min("first_line").over(whole_file).eqNullSafe(F.col("taken_for_header")).alias("has_header"),
+                (F.min("part").over(whole_file) == F.col("part")).alias("has_header"),
             )
         )
 
     def unpack(self, landing: str, parts: DataFrame | None = None) -> None:
-        """Write all files into a landing folder, or only some rows of ``parts``. Each part gets a header."""
+        """Write all files into a landing folder, or only some rows of ``parts``. Later parts get a header."""
         lines = self._lines.select(*FILE_KEY, "line_no", "line_text")
         if parts is None:
             parts = self.parts

@@ -5,6 +5,12 @@ folder ``source_file=NAME`` with one file in each of its subfolders ``part=0``,
 Every file begins with a header line. Records never span lines, so Spark can split large files.
 """
 
+from collections.abc import Iterator, Sequence
+from fnmatch import translate
+from posixpath import basename
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,22 +21,13 @@ from boomgate.schemas import RAW, RAW_FIELDS, SOURCE_NAMES, ddl
 from boomgate.storage.files import Location, escape_glob
 
 FILE_KEY = ["source_file", "part"]
+CSV_PATTERNS = ("*.csv", "*.csv.gz", "*.csv.bz2")
 
 # A field is either wholly quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_FORMED_LINE = f"{_FIELD}(?:,{_FIELD}){{0,{len(RAW_FIELDS) - 1}}}"
 
-# Spark's CSV reader silently repairs stray quotes, so it is first asked only for whole lines: it skips
-# headers and blank lines, and its separator and quote are set to Unicode noncharacters.
-_LINE_SCHEMA = "line string, unsplit string"
-_LINE_OPTIONS = {
-    "header": True,
-    "lineSep": "\n",
-    "sep": "\ufdd0",
-    "quote": "\ufdd1",
-    "columnNameOfCorruptRecord": "unsplit",
-    "recursiveFileLookup": True,
-}
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def require_landing(spark: SparkSession, landing: str) -> None:
@@ -57,22 +54,56 @@ def _file_key() -> list[Column]:
     return [name.alias("source_file"), F.when(in_parts, part).otherwise("").alias("part")]
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The data lines of delivered files, with their origin. Pass ``spark.read`` or ``spark.readStream``."""
-    line = F.coalesce("unsplit", "line")
-    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    files = reader.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).csv(paths)
-    return files.select(*_file_key(), without_ending.alias("line"))
+def landed_files(reader: DataFrameReader | DataStreamReader, landing: str, patterns: Sequence[str]) -> DataFrame:
+    """The ``path`` and key of each file, none of which is opened. Pass ``spark.read`` or ``spark.readStream``.
+
+    A plain file is ``wanted`` if its name fits one of the patterns, in any case; a part of a delivery always is.
+    """
+    listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
+    fitting = F.col("source_file").rlike(f"(?i)^(?:{'|'.join(map(translate, patterns))})")
+    files = listing.load(escape_glob(landing)).select("path", *_file_key())
+    return files.withColumn("wanted", fitting | (F.col("part") != ""))
+
+
+def hidden_entries(spark: SparkSession, landing: str) -> list[str]:
+    """The files and folders that Spark doesn't list, as their names start with ``_`` or ``.``; not Hadoop's markers."""
+    folder, level = Location(spark, landing), "*"
+    hidden = [landing] if basename(landing).startswith(("_", ".")) and not folder.glob("*") else []
+    while entries := folder.glob(level):
+        hidden += [f"{landing}/{entry}" for entry in entries if basename(entry).startswith(("_", "."))]
+        level = f"[!_.]*/{level}"
+    return [path for path in hidden if not path.endswith(("/_SUCCESS", ".crc"))]
 
 
-def unloaded_paths(spark: SparkSession, landing: str, loaded_files: DataFrame) -> list[str]:
-    """The landed files that are not among ``loaded_files``, found without opening any of them.
+def _starts_block(block: Column) -> Column:
+    """True on the first row that a task reads from each block of a file.
 
-    Only names are collected: a part of the listing that Spark holds anyway to plan a scan.
+    No built-in function can tell that without a shuffle or a second scan, and the CSV reader's own header option also
+    swallows lines of control characters. Only a hash of the block goes to Python; the lines stay in the JVM.
     """
-    landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(landing))
-    new = landed.select("path", *_file_key()).join(loaded_files, FILE_KEY, "left_anti")
-    return [escape_glob(row.path) for row in new.select("path").collect()]
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(np.concatenate([[values[0] != previous], values[1:] != values[:-1]]))
+            previous = values[-1]
+
+    return differs_from_previous.asNondeterministic()(F.xxhash64(block))
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The data lines of delivered files, with their origin: all but each file's first line and lines of only spaces."""
+    line = F.col("value")
+    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        *_file_key(),
+        without_ending.alias("line"),
+        (_starts_block(block) & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
+    )
+    return lines.where("NOT is_header AND trim(line) <> ''").drop("is_header")
 
 
 def to_documents(lines: DataFrame) -> DataFrame:
@@ -86,7 +117,8 @@ def to_documents(lines: DataFrame) -> DataFrame:
     well_formed = F.when(line.contains('"'), matches(line, _WELL_FORMED_LINE)).otherwise(
         F.substring_index(line, ",", len(RAW_FIELDS)) == line
     )
-    fields = F.from_csv("line", ddl(RAW), {"escape": '"', "lineSep": "\n"})
+    # The parser strips a byte-order mark from the first text that a task gives it, unless a field comes before it.
+    fields = F.from_csv(F.concat(F.lit("0,"), line), f"filler int, {ddl(RAW)}", {"escape": '"', "lineSep": "\n"})
     document = F.struct(*[record[field].alias(key) for field, key in SOURCE_NAMES.items()])
     return lines.withColumn("record", F.when(well_formed, fields)).select(
         *FILE_KEY,

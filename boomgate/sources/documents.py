@@ -1,6 +1,8 @@
 """Bronze JSON documents, read back into the twelve raw text fields."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomgate.schemas import SOURCE_NAMES, ddl
@@ -8,6 +10,14 @@ from boomgate.schemas import SOURCE_NAMES, ddl
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _RAW_FIELDS = f"struct<{ddl(dict.fromkeys(SOURCE_NAMES.values(), 'string'))}>"
 
+# Spark would pass fractions, exponents and -0 through a double. They are parsed as strings with this mark instead.
+_NUMBER_MARK = uuid.uuid4().hex
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?+[0-9]++[.eE])"
+_NEXT_FRACTION = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?:0|-?[1-9][0-9]*+)(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
+
 
 def with_document(rows: DataFrame, data_type: str) -> DataFrame:
     """Add ``document``: ``raw_record`` read as a struct or map, or null unless it is exactly one JSON object.
@@ -27,17 +37,24 @@ def with_document(rows: DataFrame, data_type: str) -> DataFrame:
     )
 
 
+def _unmarked(value: Column) -> Column:
+    restored = F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
 def with_fields(documents: DataFrame) -> DataFrame:
-    """Add the raw fields of ``raw_record``, and ``readable``: whether it is exactly one JSON object.
+    """Replace ``raw_record`` by its raw fields, and add ``readable``: whether it is exactly one JSON object.
 
-    Numbers, booleans and nested values become their JSON text. Bronze's own ``anio`` and ``fecha``
-    are replaced by the document's.
+    Booleans and nested values become their compact JSON text, and numbers stay exactly as they were written.
+    Bronze's own ``anio`` and ``fecha`` are replaced by the document's.
     """
-    fields = {field: F.expr(f"document.`{key}`") for field, key in SOURCE_NAMES.items()}
-    parsed = with_document(documents, _RAW_FIELDS)
-    return parsed.withColumns({"readable": F.isnotnull("document"), **fields}).drop("document")
+    text = F.col("raw_record")
+    marked = F.when(text.rlike(_MAY_HOLD_FRACTION), F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"'))
+    parsed = with_document(documents.withColumn("raw_record", marked.otherwise(text)), _RAW_FIELDS)
+    fields = {field: _unmarked(F.expr(f"document.`{key}`")) for field, key in SOURCE_NAMES.items()}
+    return parsed.withColumns({"readable": F.isnotnull("document"), **fields}).drop("document", "raw_record")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """The raw fields and lineage of every readable document."""
-    return with_fields(documents).where("readable").drop("readable", "raw_record")
+    return with_fields(documents).where("readable").drop("readable")

@@ -1,6 +1,4 @@
-"""A small set of numbers that one job leaves for the next, such as the months that need new totals."""
-
-from collections.abc import Iterable
+"""A number that one job leaves for the next, such as the last load that silver holds."""
 
 from pyspark.sql import SparkSession
 
@@ -14,16 +12,10 @@ class Bookmark:
         self._spark = spark
         self._path = path
 
-    def get(self) -> list[int] | None:
-        """The stored numbers, or None if unknown, in which case the caller must assume the worst."""
-        words = Location(self._spark, self._path).read_text().split()
-        return [int(word) for word in words[:-1]] if words[-1:] == ["end"] else None
-
-    def set(self, numbers: Iterable[int] | None) -> None:
-        words = [] if numbers is None else [*map(str, sorted(set(numbers))), "end"]
-        Location(self._spark, self._path).write_text(" ".join(words))
+    def get(self) -> int | None:
+        """The stored number, or None if unknown, in which case the caller must assume the worst."""
+        text = Location(self._spark, self._path).read_text()
+        return int(text) if text.endswith("\n") else None
 
-    def add(self, numbers: Iterable[int]) -> None:
-        """Extend a known value; an unknown one stays unknown."""
-        if (known := self.get()) is not None:
-            self.set([*known, *numbers])
+    def set(self, number: int | None) -> None:
+        Location(self._spark, self._path).write_text("" if number is None else f"{number}\n")

@@ -1,8 +1,7 @@
 """The bronze layer: an append-only series of numbered loads.
 
-One Spark job writes a load's documents and its quarantined lines. The load counts only once its
-entry in the file manifest is committed, so a load that stops anywhere before that is never read,
-and its files are picked up again by the next one.
+One Spark job stages a load's documents and its quarantined lines. They are published together with the load's
+entries in the file manifest, so a load that stops before that leaves no trace, and the next one takes its files.
 """
 
 from dataclasses import dataclass
@@ -10,19 +9,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from boomgate.functions.arithmetic import or_zero
 from boomgate.functions.calendar import utc_now, wall_clock
 from boomgate.schemas import BRONZE
 from boomgate.storage.files import Location
 from boomgate.storage.table import Partitioning, Table, TableSpec
 
 BY_LOAD = Partitioning("load_id", "load_id")
-DOCUMENTS = TableSpec("bronze/quarantined=false", BRONZE, partitioning=BY_LOAD, sorted_by=("bronce_id",))
-QUARANTINE = TableSpec("bronze/quarantined=true", BRONZE, partitioning=BY_LOAD)
+DOCUMENTS = TableSpec(
+    "bronze/quarantined=false", BRONZE, partitioning=BY_LOAD, sorted_by=("bronce_id",), group="bronze"
+)
+QUARANTINE = TableSpec("bronze/quarantined=true", BRONZE, partitioning=BY_LOAD, group="bronze")
 MANIFEST = TableSpec(
     "bronze_files",
-    {"source_file": "string", "part": "string", "loaded": "bigint", "quarantined": "bigint", "last_id": "bigint"},
-    partitioning=BY_LOAD,
+    {
+        "source_file": "string",
+        "part": "string",
+        **dict.fromkeys(("loaded", "quarantined", "last_id"), "bigint"),
+        "load_id": "int",
+    },
+    group="bronze",
 )
 
 
@@ -36,75 +41,76 @@ class Load:
 
 
 class BronzeStore:
-    """Documents, quarantined lines and the manifest of loaded files, each partitioned by load."""
+    """Documents and quarantined lines, each partitioned by load, and the manifest of loaded files."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._path = f"{root}/bronze"
         self.documents = Table(spark, root, DOCUMENTS)
         self._quarantine = Table(spark, root, QUARANTINE)
         self._manifest = Table(spark, root, MANIFEST)
 
     def read(self) -> DataFrame:
-        """The documents of all committed loads."""
-        return self.documents.read(self.committed_loads())
+        """The documents of all loads."""
+        return self.documents.read()
 
     def quarantined_lines(self) -> DataFrame:
         """The delivered lines that were not well-formed CSV, as they came."""
-        lines = self._quarantine.read(self.committed_loads())
+        lines = self._quarantine.read()
         return lines.select("source_file", F.col("raw_record").alias("line_text"), "raw_loaded_at", "load_id")
 
     def files(self) -> DataFrame:
         """One row per loaded file, or part of a file, with its counts."""
-        return self._manifest.read(self.committed_loads())
+        return self._manifest.read()
 
-    def committed_loads(self) -> list[int]:
-        return sorted(int(name) for name in Location(self.spark, f"{self._manifest.path}/_committed").names())
+    def last_load(self) -> int:
+        """The number of the latest load. They count from 1, without gaps."""
+        return self._highest()[0]
 
     def load(self, documents: DataFrame) -> Load:
         """Store delivered lines, as ``sources.deliveries.to_documents`` gives them, under fresh ids.
 
         Ids grow from load to load and have gaps: each task numbers its own rows without coordination.
         """
-        last_id = self.files().agg(or_zero(F.max("last_id"))).first()[0] if self.committed_loads() else 0
+        last_load, last_id = self._highest()
         lineage = {"bronce_id": F.monotonically_increasing_id() + last_id + 1, "raw_loaded_at": wall_clock(utc_now())}
-        return self._append(documents.withColumns(lineage))
+        return self._append(documents.withColumns(lineage), last_load + 1)
 
     def adopt(self, documents: DataFrame) -> Load:
         """Store the rows of another bronze table, keeping their ids and load times."""
-        return self._append(documents.withColumns({"part": F.lit(""), "quarantined": F.lit(False)}))
-
-    def _append(self, rows: DataFrame) -> Load:
-        load_id = self._claim_load_id()
-        rows = rows.select(*BRONZE, "part", "quarantined", F.lit(load_id).alias("load_id"))
-        rows.write.parquet(self._path, "append", ["quarantined", "load_id"])
-
-        # Counting the stored rows, not the incoming ones, keeps the figures right when tasks are retried.
-        folders = [f"{table.path}/load_id={load_id}" for table in (self.documents, self._quarantine)]
-        folders = [folder for folder in folders if Location(self.spark, folder).exists()]
-        if not folders:
-            return Load(load_id, 0, 0)
-        stored = self.spark.read.schema(rows.schema).option("basePath", self._path).parquet(*folders)
-        totals = Observation()
-        (
-            stored.groupBy("source_file", "part")
-            .agg(
+        rows = documents.withColumns({"part": F.lit(""), "quarantined": F.lit(False)})
+        return self._append(rows, self.last_load() + 1)
+
+    def remove_files(self, names: DataFrame) -> None:
+        """Take out all lines of each ``source_file``. They stay in the manifest, so they aren't loaded again."""
+        with self.documents.journal.change() as change:
+            for table in (self.documents, self._quarantine):
+                table.remove(names.select("source_file"), change=change)
+
+    def _highest(self) -> tuple[int, int]:
+        self._manifest.recover()
+        if not self._manifest.exists():
+            return 0, 0
+        return tuple(self.files().agg(F.max("load_id"), F.max("last_id")).first())
+
+    def _append(self, rows: DataFrame, load_id: int) -> Load:
+        rows, totals = rows.select(*BRONZE, "part", "quarantined"), Observation()
+        with self.documents.journal.change() as change:
+            staged = change.new_folder()
+            rows.write.parquet(staged, partitionBy="quarantined")
+            kinds = [name for name in Location(self.spark, staged).names() if name.startswith("quarantined=")]
+            if not kinds:
+                return Load(load_id - 1, 0, 0)
+            for kind in kinds:
+                change.put(f"{staged}/{kind}", f"bronze/{kind}/load_id={load_id}")
+            # Counting the stored rows, not the incoming ones, keeps the figures right when tasks are retried.
+            files = self.spark.read.schema(rows.schema).parquet(staged).groupBy("source_file", "part")
+            entries = files.agg(
                 F.count_if(~F.col("quarantined")).alias("loaded"),
                 F.count_if("quarantined").alias("quarantined"),
                 F.max("bronce_id").alias("last_id"),
+                F.lit(load_id).alias("load_id"),
             )
-            .observe(totals, F.sum("loaded").alias("loaded"), F.sum("quarantined").alias("quarantined"))
-            .write.parquet(f"{self._manifest.path}/load_id={load_id}")
-        )
-        self._commit(load_id)
+            sums = [F.sum(name).alias(name) for name in ("loaded", "quarantined")]
+            self._manifest.append(entries.observe(totals, *sums), change=change)
+        self._manifest.pack()
         return Load(load_id, **totals.get)
-
-    def _claim_load_id(self) -> int:
-        """A number that no earlier load has used, whether it finished or not."""
-        started = f"{self._manifest.path}/_started"
-        load_id = max(map(int, Location(self.spark, started).names()), default=0) + 1
-        Location(self.spark, f"{started}/{load_id}").write_text("")
-        return load_id
-
-    def _commit(self, load_id: int) -> None:
-        Location(self.spark, f"{self._manifest.path}/_committed/{load_id}").write_text("")

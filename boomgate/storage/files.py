@@ -16,6 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,6 +28,20 @@ class Location:
         """The entries of a folder; none if it doesn't exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a pattern, relative to it. They leave the JVM as one text."""
+        found = self._fs.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}"))
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # The text is "{path,path}". Names may hold commas, but not the folder's whole path.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{self._fs.makeQualified(self._path).toString()}/")[1:]
+
+    def parquet_files(self) -> list[str]:
+        """The data files of a table with at most one level of partitions."""
+        return [*self.glob("*.parquet"), *self.glob("*=*/*.parquet")]
+
     def move_to(self, path: str) -> None:
         """Rename within one file system. The new path must be free; its parent folders are made."""
         target = self._as_path(path)

@@ -1,14 +1,20 @@
 """Analysts' own SQL over a warehouse.
 
 Every table is offered under its stored name and under a Spanish one. Under the latter its columns keep
-their accents, so statements written that way for a relational database need no renaming.
+their accents, so statements written that way for a relational database need no renaming. Only queries are
+run. That guards the warehouse against accidents; it is no substitute for permissions on its folder.
 """
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 from boomgate.operators import views
+from boomgate.storage.table import Table
 from boomgate.storage.warehouse import Warehouse
 
 DAILY_VIEW = "daily_consolidated"
@@ -35,31 +41,104 @@ SPANISH_COLUMNS = {
     "dias_con_acceso": "días_con_acceso",
 }
 
-# A quoted text, a quoted name or a comment, all of which must stay as they are, or else a word.
-_LITERAL_OR_WORD = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(\w+)""", re.DOTALL)
+# A cast to numeric without a precision keeps its decimals elsewhere, but has none in Spark.
+WIDE_DECIMAL = "decimal(38, 10)"
 
+# A quoted text, a quoted name or a comment. These must stay as they are.
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_LITERAL = rf"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|{_COMMENT}"""
+_BARE_DECIMAL = r"(::\s*)(?:numeric|decimal)\b(?!\s*\()|\b(as\s+)(?:numeric|decimal)(?=\s*\))"
+_TOKEN = re.compile(rf"{_LITERAL}|{_BARE_DECIMAL}|(\w+)", re.DOTALL | re.IGNORECASE)
+_STATEMENT = re.compile(rf"(?:{_LITERAL}|[^;])+", re.DOTALL)
+_QUERY_STARTS = {"select", "with", "from", "values", "table"}
 
-def quote_accented_names(statement: str) -> str:
-    """Put backticks around names such as año, which Spark accepts only when quoted."""
-    return _LITERAL_OR_WORD.sub(lambda found: found[0] if (found[1] or "").isascii() else f"`{found[1]}`", statement)
+
+class RefusedStatementError(ValueError):
+    """The statement is not a query, and so could change the warehouse or the session."""
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How one statement of a script ended. Statements count from 1."""
+
+    number: int
+    error: str | None = None
+
+
+def to_spark_dialect(statement: str) -> str:
+    """Put backticks around names such as año, which Spark accepts only when quoted, and widen bare decimal casts."""
+
+    def respell(token: re.Match) -> str:
+        if cast := token[1] or token[2]:
+            return cast + WIDE_DECIMAL
+        return token[0] if (token[3] or "").isascii() else f"`{token[3]}`"
+
+    return _TOKEN.sub(respell, statement)
+
+
+def split_script(script: str) -> list[str]:
+    """The statements between semicolons outside quotes and comments, without those that are empty."""
+    return [text for text in _STATEMENT.findall(script) if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()]
+
+
+def _live_rows(table: Table) -> str:
+    """A subquery for the rows that a table has when it runs. Like ``Table.read``, it fails during a change."""
+    table.create()
+    columns = ", ".join(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.spec.columns.items())
+    guard = f"assert_true(count(*) = 0, 'The last write to {table.spec.name} has not finished')"
+    is_complete = f"(SELECT {guard} FROM text.`{table.journal.path}`) IS NULL"
+    return f"(SELECT {columns} FROM parquet.`{table.path}` WHERE {is_complete})"
 
 
 def define_views(warehouse: Warehouse) -> None:
     """Name the two analyst views in the session. They follow later changes to their tables."""
-    warehouse.daily.create()
-    warehouse.hourly.create()
-    folders = {"daily": f"parquet.`{warehouse.daily.path}`", "hourly": f"parquet.`{warehouse.hourly.path}`"}
+    tables = {"daily": _live_rows(warehouse.daily), "hourly": _live_rows(warehouse.hourly)}
     for name, query in ((DAILY_VIEW, views.DAILY_CONSOLIDATED), (CRITICAL_HOURS_VIEW, views.CRITICAL_HOURS)):
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(**folders)}")
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(**tables)}")
 
 
-def run_statement(warehouse: Warehouse, statement: str, parameters: dict | None = None) -> DataFrame:
-    """Run Spark SQL over the current tables and the views. ``parameters`` fills ``:name`` markers."""
-    spark = warehouse.spark
+def _name_tables(warehouse: Warehouse) -> None:
     warehouse.bronze.read().createOrReplaceTempView("bronze_access_raw")
-    for table in (warehouse.silver, *warehouse.gold, warehouse.run_log, warehouse.catalog):
+    star = (warehouse.facts, warehouse.vehicles, warehouse.dates)
+    others = (warehouse.run_log, warehouse.validation_summaries, warehouse.catalog)
+    for table in (warehouse.silver, *warehouse.gold, *star, *others):
         table.read().createOrReplaceTempView(table.spec.name)
     define_views(warehouse)
     for name, spanish in SPANISH_NAMES.items():
-        spark.table(name).withColumnsRenamed(SPANISH_COLUMNS).createOrReplaceTempView(spanish)
-    return spark.sql(quote_accented_names(statement), parameters)
+        warehouse.spark.table(name).withColumnsRenamed(SPANISH_COLUMNS).createOrReplaceTempView(spanish)
+
+
+def _query(spark: SparkSession, statement: str, parameters: dict | None) -> DataFrame:
+    """In Spark's grammar nothing but a query can stand in parentheses, so anything else fails before it runs."""
+    try:
+        return spark.sql(f"({to_spark_dialect(statement)}\n)", parameters)
+    except ParseException:
+        words = [token[3].lower() for token in _TOKEN.finditer(statement) if token[3]]
+        if words and (words[0] not in _QUERY_STARTS or "insert" in words):
+            raise RefusedStatementError("Only queries are run; this statement could change the warehouse.") from None
+        raise
+
+
+def run_statement(warehouse: Warehouse, statement: str, parameters: dict | None = None) -> DataFrame:
+    """Run one query over the current tables and the views. ``parameters`` fills ``:name`` markers."""
+    if len(statements := split_script(statement)) != 1:
+        raise ValueError(f"Expected one statement, not {len(statements)}; run_script takes several.")
+    _name_tables(warehouse)
+    return _query(warehouse.spark, statements[0], parameters)
+
+
+def run_script(warehouse: Warehouse, script: str, deliver: Callable[[int, DataFrame], None]) -> list[Outcome]:
+    """Run a script's statements in order, and ``deliver`` each result with its number.
+
+    A statement that is refused or fails, also while it is delivered, is reported and doesn't stop the others.
+    """
+    _name_tables(warehouse)
+    outcomes = []
+    for number, statement in enumerate(split_script(script), 1):
+        try:
+            deliver(number, _query(warehouse.spark, statement, None))
+        except (RefusedStatementError, PySparkException, Py4JJavaError) as error:
+            outcomes.append(Outcome(number, str(error).strip()))
+        else:
+            outcomes.append(Outcome(number))
+    return outcomes

@@ -1,16 +1,14 @@
 """A plain Parquet folder with a declared schema, and the ways in which jobs write to it.
 
-Spark's commit protocol hides failed tasks, but an overwrite that stops halfway leaves a folder that
-looks like a smaller table. Each table therefore has a one-line journal that is filled before such a
-write and emptied after it. A table has one writer at a time.
+Each row is written once, to a staging folder, and published by moving its file; see ``journal``. Writes that are
+given the same ``change`` are published together.
 """
 
-import json
-import secrets
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +16,19 @@ from pyspark.sql import functions as F
 from boomgate.functions.calendar import utc_now, wall_clock
 from boomgate.operators import merge
 from boomgate.schemas import ddl
-from boomgate.storage.files import Location, OwnFolder
+from boomgate.storage.files import Location
+from boomgate.storage.journal import Change, Journal
 from boomgate.storage.scratch import Scratch
 
 UPDATED_AT = "updated_at"
+# The file that holds a row, relative to its table.
+FILE = "stored_in"
+# A table that grows by small appends is packed together once it holds this many.
+MAX_APPENDS = 32
 
 
 class IncompleteTableError(RuntimeError):
-    """The table is being written, or its last write never finished."""
+    """The table's files are being moved into place, or that was interrupted."""
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,7 @@ class TableSpec:
 
     A large table names the columns that it is ``sorted_by``. Its files then cover evenly sized ranges of
     them, however uneven the partitions are, and a filter on the first of them skips most files.
+    Tables of one ``group`` share a journal, and so can change together.
     """
 
     name: str
@@ -50,6 +54,7 @@ class TableSpec:
     partitioning: Partitioning | None = None
     created_at: str | None = None
     sorted_by: Sequence[str] = ()
+    group: str | None = None
 
     @property
     def audit_columns(self) -> tuple[str, ...]:
@@ -65,86 +70,86 @@ class TableSpec:
 
 
 class Table:
-    """The table ``spec`` in the folder ``root``."""
+    """The table ``spec`` in the folder ``root``. The rows given to a write may be read from the table itself."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
-        self._journal_folder = f"{root}/journal/{spec.name}"
+        self.journal = Journal(spark, root, spec.group or spec.name)
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all or some partitions. A table that was never written has none."""
-        if self._journal().read_text():
-            raise IncompleteTableError(f"The last write to {self.path} has not finished; run its job again.")
-        if not self.exists():
-            return self._no_rows(self.spec.all_columns)
-        rows = self.spark.read.schema(ddl(self.spec.all_columns)).parquet(self.path)
-        return rows if partitions is None else rows.where(F.col(self.spec.partitioning.column).isin(*partitions))
+        """The rows of all or some partitions; only those are listed. A table that was never written has none."""
+        if partitions is None:
+            return self._scan([self.path])
+        return self._scan([f"{self.path}/{self._folder(partition)}" for partition in partitions])
 
     def contents(self) -> DataFrame:
         """All rows, without the audit and partition columns."""
         return self.read().select(*self.spec.columns)
 
-    def stored_partitions(self) -> list[int]:
-        """The partitions that have a folder."""
-        prefix = f"{self.spec.partitioning.column}="
-        names = Location(self.spark, self.path).names()
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-
     def partitions_of(self, rows: DataFrame) -> list[int] | None:
         """The partitions that ``rows`` belong to, one number each; None for an unpartitioned table."""
         if not self.spec.partitioning:
             return None
         return sorted(row[0] for row in rows.selectExpr(self.spec.partitioning.expression).distinct().collect())
 
+    def recover(self) -> None:
+        """Finish publishing a write that was interrupted after staging."""
+        self.journal.recover()
+
     def create(self) -> None:
         """Store the declared schema if the table is absent."""
         self.recover()
         if not self.exists():
-            self._write_empty(0)
+            with self.journal.change() as change:
+                change.put(self._stage_empty(change, whole=True), self.spec.name)
 
-    def replace(self, rows: DataFrame, *, arranged: bool = False) -> int:
-        """Make ``rows``, which must not be read from this table, its whole content. Returns their number.
+    def replace(self, rows: DataFrame, *, arranged: bool = False, change: Change | None = None) -> int:
+        """Make ``rows`` the whole content. Returns their number.
 
         ``arranged`` says that each task already holds a range of the table's order, which saves a shuffle.
         """
-        with self._journalled({"was_absent": not self.exists()}):
-            return self._overwrite(self._prepare(rows, arranged))
+        with self._within(change) as change:
+            staged, count = self._stage(rows, change, arranged)
+            change.put(staged if count else self._stage_empty(change, whole=True), self.spec.name)
+        return count
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, *, change: Change | None = None) -> int:
         """Add rows without touching the stored ones. Returns their number."""
-        return self._write(self._prepare(rows, arranged=False), "append", "static")
-
-    def rewrite(self, rows: DataFrame, partitions: Sequence[int] | None = None, *, arranged: bool = False) -> None:
-        """Make ``rows``, which may be read from this table, the content of some partitions or of all.
-
-        The rows are staged in full before any stored file is touched, so an interrupted rewrite
-        has either changed nothing or can be finished by ``recover``.
-        """
-        staging = OwnFolder(self.spark, self._journal_folder)
-        staged = f"{staging.path}/rows"
-        try:
-            self._prepare(rows, arranged).write.parquet(staged)
-        except Exception:
-            staging.remove()
-            raise
-        self._publish(staged, partitions)
-        staging.remove()
-
-    def recover(self) -> None:
-        """Finish a rewrite that was interrupted after staging, or undo an interrupted first write.
-
-        An interrupted replacement of earlier content can't be recovered; its job must run again.
-        """
-        entry = json.loads(self._journal().read_text() or "{}")
-        if "staged" in entry:
-            self._publish(**entry)
-        elif entry.get("was_absent"):
-            self.rewrite(self._no_rows(self.spec.all_columns))
+        with self._within(change) as change:
+            staged, count = self._stage(rows, change)
+            for name in Location(self.spark, staged).parquet_files() if count else ():
+                change.put(f"{staged}/{name}", f"{self.spec.name}/{name}")
+        return count
+
+    def append_row(self, values: Mapping[str, object]) -> None:
+        """Add one row to a table that grows by single rows, such as a log."""
+        row = self.spark.range(1, numPartitions=1)
+        self.append(row.withColumns({name: F.lit(value) for name, value in values.items()}))
+        self.pack()
+
+    def rewrite(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+        """Make ``rows`` the content of some partitions, or of all."""
+        if partitions is None:
+            self.replace(rows)
+            return
+        with self.journal.change() as change:
+            staged, _ = self._stage(rows, change)
+            for folder in map(self._folder, partitions):
+                filled = Location(self.spark, f"{staged}/{folder}").exists()
+                change.put(f"{staged}/{folder}" if filled else self._stage_empty(change), f"{self.spec.name}/{folder}")
+
+    def remove(self, values: DataFrame, *, change: Change | None = None) -> None:
+        """Take out the rows that match a one-column table, rewriting only the files that hold any."""
+        with self._within(change) as change:
+            if self.exists():
+                held = self._with_file(self._scan([self.path])).select(FILE, *values.columns).distinct()
+                matches = held.join(values, values.columns, "left_semi")
+                self._rewrite_files(matches, lambda rows: rows.join(matches, matches.columns, "left_anti"), change)
 
     def upsert(self, updates: DataFrame, *, delete: Column | None = None) -> None:
         """Insert or replace rows by the table's key, rewriting only the partitions they fall in.
@@ -164,6 +169,12 @@ class Table:
                 keep = self.spec.audit_columns[:1]
                 self.rewrite(merge.upsert(stored, updates, self.spec.key, keep=keep, delete=delete), partitions)
 
+    def pack(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """If the files stem from more than ``MAX_APPENDS`` writes, store their combined rows in a few."""
+        writes = {basename(name).split("-", 2)[2][:36] for name in Location(self.spark, self.path).parquet_files()}
+        if len(writes) > MAX_APPENDS:
+            self.replace(combine(self.read()).hint("rebalance"))
+
     def stamps(self) -> dict[str, Column]:
         """The audit columns of a row that is written now."""
         return dict.fromkeys(self.spec.audit_columns, wall_clock(utc_now()))
@@ -174,66 +185,51 @@ class Table:
         action = F.when(F.col(self.spec.created_at) >= since, "inserted").when(F.col(UPDATED_AT) >= since, "updated")
         return self.read().select(*self.spec.columns, action.otherwise("kept").alias("accion"))
 
-    def _journal(self) -> Location:
-        return Location(self.spark, f"{self._journal_folder}/unfinished")
-
-    @contextmanager
-    def _journalled(self, entry: dict) -> Iterator[None]:
-        """Keep ``entry`` in the journal until the block has ended without an error."""
-        journal, text = self._journal(), json.dumps(entry)
-        # Writing empties the file first, which must not happen to the entry that is being recovered.
-        if journal.read_text() != text:
-            journal.write_text(text)
-        yield
-        journal.write_text("")
-
-    def _publish(self, staged: str, partitions: Sequence[int] | None) -> None:
-        rows = self.spark.read.schema(ddl(self.spec.all_columns)).parquet(staged)
-        with self._journalled({"staged": staged, "partitions": partitions}):
-            if partitions is None:
-                self._overwrite(rows)
-                return
-            self._write(rows, "overwrite", "dynamic")
-            # A dynamic overwrite leaves a partition alone if no row is left for it.
-            for emptied in set(partitions) - set(self.partitions_of(rows)):
-                self._write_empty(emptied)
-
-    def _prepare(self, rows: DataFrame, arranged: bool) -> DataFrame:
-        """Cast to the declared types, stamp rows that bring no audit times, and group them by partition."""
+    def _folder(self, partition: int | str) -> str:
+        return f"{self.spec.partitioning.column}={partition}"
+
+    def _within(self, change: Change | None) -> AbstractContextManager[Change]:
+        return nullcontext(change) if change else self.journal.change()
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not self.journal.is_clear():
+            raise IncompleteTableError(f"The last write to {self.path} has not finished; run its job again.")
+        paths = [path for path in paths if Location(self.spark, path).exists()]
+        reader = self.spark.read.schema(ddl(self.spec.all_columns))
+        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+
+    def _with_file(self, scan: DataFrame) -> DataFrame:
+        partitioning = self.spec.partitioning
+        folder = [F.concat(F.lit(self._folder("")), F.col(partitioning.column))] if partitioning else []
+        return scan.withColumn(FILE, F.concat_ws("/", *folder, "_metadata.file_name"))
+
+    def _rewrite_files(self, holders: DataFrame, revise: Callable[[DataFrame], DataFrame], change: Change) -> None:
+        """Replace the files that ``holders`` names. Their names are a part of the listing that Spark holds anyway."""
+        if names := [row[0] for row in holders.select(FILE).distinct().collect()]:
+            self.append(revise(self._with_file(self._scan([f"{self.path}/{name}" for name in names]))), change=change)
+            for name in names:
+                change.retire(f"{self.spec.name}/{name}")
+
+    def _stage(self, rows: DataFrame, change: Change, arranged: bool = False) -> tuple[str, int]:
+        """Write rows with the declared types, stamped if they bring no audit times, and grouped by partition."""
         missing = {name: stamp for name, stamp in self.stamps().items() if name not in rows.columns}
         columns = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.spec.file_columns.items()]
-        if partitioning := self.spec.partitioning:
-            columns.append(f"{partitioning.expression} AS {partitioning.column}")
+        folders = [self.spec.partitioning.column] if self.spec.partitioning else []
+        columns += [f"{self.spec.partitioning.expression} AS {name}" for name in folders]
         rows = rows.withColumns(missing).selectExpr(*columns)
-        if arranged or not partitioning:
-            return rows
-        if self.spec.sorted_by:
-            return rows.repartitionByRange(partitioning.column, *self.spec.sorted_by)
-        return rows.hint("rebalance", partitioning.column)
-
-    def _overwrite(self, rows: DataFrame) -> int:
-        written = self._write(rows, "overwrite", "static")
-        if not written and self.spec.partitioning:
-            self._write_empty(0)
-        return written
-
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> int:
-        folders = None
-        if self.spec.partitioning:
-            folders = [self.spec.partitioning.column]
+        if folders:
+            if not arranged:
+                order = self.spec.sorted_by
+                rows = rows.repartitionByRange(*folders, *order) if order else rows.hint("rebalance", *folders)
             rows = rows.sortWithinPartitions(*folders, *self.spec.sorted_by[:1])
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        # With a work folder of its own, an append can't commit the task output that a killed one left behind.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode, folders)
-        return written.get["rows"]
-
-    def _write_empty(self, partition: int) -> None:
-        """Write a file that holds only the schema, so that any Parquet reader can open the folder."""
-        partitioning = self.spec.partitioning
-        folder = f"{self.path}/{partitioning.column}={partition}" if partitioning else self.path
-        self._no_rows(self.spec.file_columns).write.parquet(folder, "overwrite")
-
-    def _no_rows(self, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()])
+        staged, written = change.new_folder(), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(staged, partitionBy=folders or None)
+        return staged, written.get["rows"]
+
+    def _stage_empty(self, change: Change, *, whole: bool = False) -> str:
+        """A partition, or a whole table, with a file that holds only the schema, so that any reader can open it."""
+        staged = change.new_folder()
+        folder = f"{staged}/{self._folder(0)}" if whole and self.spec.partitioning else staged
+        columns = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.spec.file_columns.items()]
+        self.spark.range(0).selectExpr(*columns).write.parquet(folder)
+        return staged

@@ -1,5 +1,8 @@
 """A warehouse: the layer tables, run log and catalog under one folder."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boomgate import schemas
@@ -8,23 +11,14 @@ from boomgate.operators.layers import Layers
 from boomgate.sources.documents import parse_documents
 from boomgate.storage.bookmark import Bookmark
 from boomgate.storage.bronze import BronzeStore
+from boomgate.storage.ledger import Ledger
+from boomgate.storage.silver import SILVER, SilverTable
 from boomgate.storage.table import Partitioning, Table, TableSpec
 
-# Duplicates share their timestamp, so every group of them lies within one month. Month 0 holds the
-# accesses without a timestamp. A record's own anio is not used: it may be any number.
-BY_MONTH = Partitioning("ts_month", "coalesce(year(ts) * 100 + month(ts), 0)")
 BY_YEAR = Partitioning("fecha_year", "year(fecha)")
 
 _CALENDAR_FLAGS = {"descanso_oficial": "boolean", "vacacional": "boolean"}
-_CORRECTED_BY = {"correction_id": "bigint", "corrected_at": "timestamp_ntz"}
 
-SILVER = TableSpec(
-    "silver_access",
-    {**schemas.SILVER, **_CORRECTED_BY},
-    partitioning=BY_MONTH,
-    created_at="processed_at",
-    sorted_by=("ts", "bronce_id"),
-)
 HOURLY = TableSpec(
     "gold_hourly_access",
     {
@@ -53,6 +47,7 @@ DAILY = TableSpec(
         "promedio_accesos_hora": "double",
         "pico_hora": "int",
         "pico_valor": "bigint",
+        gold.BY_BARRIER: "string",
     },
     key=gold.DAILY_KEY,
     partitioning=BY_YEAR,
@@ -88,19 +83,48 @@ BANDS = TableSpec(
     key=gold.BAND_KEY,
     created_at="calculated_at",
 )
-VEHICLE_DAY_COLUMNS = {
-    "tipo_vehiculo": "string",
-    "fecha": "date",
-    **dict.fromkeys(("total_accesos", "total_accesos_validos", *gold.FLAG_COUNTS), "bigint"),
-}
-# What each silver month contributes to the vehicle summary, so that a month can be recounted alone.
-VEHICLE_DAYS = TableSpec("vehicle_days", {**VEHICLE_DAY_COLUMNS, BY_MONTH.column: "int"})
+FACTS = TableSpec(
+    "fact_access",
+    {
+        "bronce_id": "bigint",
+        "vehiculo_id": "bigint",
+        "fecha": "date",
+        "hora": "int",
+        "barra_acceso": "int",
+        "capacidad_sobrepasada": "boolean",
+    },
+    partitioning=BY_YEAR,
+    group="star",
+)
+VEHICLES = TableSpec(
+    "dim_vehicle",
+    {
+        "vehiculo_id": "bigint",
+        **dict.fromkeys(("placa_norm", "tipo_habitual", "categoria_general"), "string"),
+        **dict.fromkeys(("primer_acceso", "ultimo_acceso"), "timestamp_ntz"),
+    },
+    group="star",
+)
+DATES = TableSpec("dim_date", {"fecha": "date", "dia_semana": "string", **_CALENDAR_FLAGS}, group="star")
+VALIDATION_SUMMARIES = TableSpec(
+    "validation_summaries",
+    {
+        "run_no": "int",
+        **dict.fromkeys(("registros_nuevos", "total_registros", "registros_validos", "registros_invalidos"), "bigint"),
+        "porcentaje_validez": "double",
+        **dict.fromkeys(("duplicados_detectados", "tipos_vehiculo_unicos", "placas_unicas"), "bigint"),
+        "rango_fechas": "string",
+    },
+    created_at="summarized_at",
+)
 RUN_LOG = TableSpec("run_log", {**schemas.TASK_ATTEMPT, **dict.fromkeys(schemas.RECORD_COUNTS, "bigint")})
 CATALOG = TableSpec("vehicle_types", schemas.CATALOG, key=("tipo_vehiculo",), created_at="created_at")
 UNREADABLE = TableSpec("unreadable_documents", schemas.LINEAGE, key=("bronce_id",))
+TRIAL = replace(SILVER, name="trial/silver_access")
+TRIAL_UNREADABLE = replace(UNREADABLE, name="trial/unreadable_documents")
 CORRECTIONS = TableSpec("corrections_in_force", schemas.CORRECTION, key=("bronce_id",))
 # Silver rows whose documents were deleted, under their former ids. Bronze could not bring them back.
-DETACHED = TableSpec("detached_accesses", {**schemas.CLEANED, **_CORRECTED_BY}, key=("bronce_id",))
+DETACHED = TableSpec("detached_accesses", {**schemas.CLEANED, **schemas.CORRECTED_BY}, group=SILVER.name)
 PLATE_SKETCHES = TableSpec(
     "plate_sketches",
     {"month": "date", "tipo_vehiculo": "string", "total_accesos": "bigint", "plates": "binary"},
@@ -115,20 +139,21 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = BronzeStore(spark, self.root)
-        self.silver = self.table(SILVER)
+        self.silver = SilverTable(spark, self.root)
         self.hourly = self.table(HOURLY)
         self.daily = self.table(DAILY)
         self.summary = self.table(SUMMARY)
         self.bands = self.table(BANDS)
-        self.vehicle_days = self.table(VEHICLE_DAYS)
+        self.facts = self.table(FACTS)
+        self.vehicles = self.table(VEHICLES)
+        self.dates = self.table(DATES)
+        self.validation_summaries = self.table(VALIDATION_SUMMARIES)
         self.run_log = self.table(RUN_LOG)
         self.catalog = self.table(CATALOG)
         self.unreadable = self.table(UNREADABLE)
         self.corrections = self.table(CORRECTIONS)
         self.detached = self.table(DETACHED)
-        # What the incremental jobs have left to do: loads not yet in silver, and months not yet in gold.
-        self.loads_in_silver = Bookmark(spark, f"{self.root}/bookmarks/loads_in_silver")
-        self.stale_gold_months = Bookmark(spark, f"{self.root}/bookmarks/stale_gold_months")
+        self.last_load_in_silver = Bookmark(spark, f"{self.root}/bookmarks/last_load_in_silver")
 
     @property
     def gold(self) -> tuple[Table, ...]:
@@ -138,6 +163,9 @@ class Warehouse:
         """Any other table in this warehouse, such as one that a single job owns."""
         return Table(self.spark, self.root, spec)
 
+    def ledger(self, spec: TableSpec, combine: Callable[[DataFrame], DataFrame]) -> Ledger:
+        return Ledger(self.spark, self.root, spec, combine)
+
     def read(self, name: str) -> DataFrame:
         """The rows of the table that an attribute holds, such as "silver", or with "records" bronze's raw fields."""
         if name == "records":
@@ -146,4 +174,4 @@ class Warehouse:
 
     def layers(self) -> Layers:
         """The stored silver and gold tables, as the reports take them."""
-        return Layers(self.silver.read(), *(table.contents() for table in self.gold))
+        return Layers(self.silver.read(), *(table.contents().drop(gold.BY_BARRIER) for table in self.gold))

@@ -1,7 +1,7 @@
 """Running counts of accesses, upserted into tables after every batch.
 
-State holds one row per clock hour and vehicle type, however many accesses there are. Batches emit new
-totals and not increments, so repeating one changes no count.
+What they remember has one row per clock hour and kind of access, however many accesses there are. Batches emit
+new totals and not increments, so repeating one changes no count.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boomgate.functions import alerts
 from boomgate.functions.calendar import clock_hour, hour_start
-from boomgate.operators import gold
+from boomgate.jobs.upserts import upsert_load
 from boomgate.operators.silver import clean
 from boomgate.schemas import CLEANED, LINEAGE
-from boomgate.storage.scratch import Scratch
 from boomgate.storage.table import Partitioning, TableSpec
-from boomgate.storage.warehouse import Warehouse
-from boomgate.streaming.runner import read_landing, start, start_totals
+from boomgate.storage.warehouse import DAILY, HOURLY, Warehouse
+from boomgate.streaming.runner import Pace, read_landing, start, start_totals
 
 ON_TIME_HOURS = 48
 
@@ -30,6 +29,7 @@ LIVE_HOURLY = TableSpec(
     partitioning=_BY_YEAR,
     created_at="calculated_at",
 )
+HOURLY_SUBTOTALS = TableSpec("live_hourly_subtotals", LIVE_HOURLY.columns)
 UNTIMELY = TableSpec("untimely_accesses", CLEANED | LINEAGE)
 ALERTS = TableSpec(
     "capacity_alerts",
@@ -46,57 +46,60 @@ ALERTS = TableSpec(
 )
 
 
-def _valid_accesses(warehouse: Warehouse, landing: str) -> DataFrame:
-    return clean(read_landing(warehouse.spark, landing, "access_records")).where("is_valid")
+def _valid_accesses(warehouse: Warehouse, landing: str, pace: Pace) -> DataFrame:
+    return clean(read_landing(warehouse.spark, landing, "access_records", pace)).where("is_valid")
 
 
-def start_hourly_access(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
+def _add_up_hours(subtotals: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("total_accesos", "capacidad_sobrepasada_count")]
+    return subtotals.groupBy(*_HOUR_AND_TYPE).agg(*counts)
+
+
+def start_hourly_access(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Count valid accesses per hour and type if they were loaded 0 to 48 hours after they happened.
 
-    The other valid accesses are set aside. Lateness is judged on the record's own load time and not
-    on the watermark, so batch boundaries don't matter. As long as files land in load order, the watermark
-    drops nothing: it only lets Spark forget the hours that no punctual record can reach any more.
+    The other valid accesses are set aside. Lateness is judged on the record's own load time, so neither batch
+    boundaries nor the order of files matter. No hour is held in memory, and a batch looks only at the stored
+    subtotals of its own span of hours.
     """
-    accesses = _valid_accesses(warehouse, landing)
+    accesses = _valid_accesses(warehouse, landing, pace)
     on_time = F.expr(f"raw_loaded_at BETWEEN ts AND ts + INTERVAL {ON_TIME_HOURS} HOURS")
-    totals = (
-        accesses.where(on_time)
-        # A watermark needs a zoned timestamp. This one is the hour's start, read as UTC.
-        .withColumn("hour", F.timestamp_seconds(clock_hour("ts").cast("bigint") * 3600))
-        .withWatermark("hour", f"{ON_TIME_HOURS + 1} hours")
-        .groupBy("hour", "tipo_vehiculo")
-        .agg(
-            F.count("*").alias("total_accesos"),
-            F.count_if("capacidad_sobrepasada").alias("capacidad_sobrepasada_count"),
-        )
-        .withColumn("inicio", hour_start(F.expr("unix_seconds(hour) DIV 3600")))
+    ledger = warehouse.ledger(HOURLY_SUBTOTALS, _add_up_hours)
+
+    def count_batch(singles: DataFrame, batch_id: int) -> None:
+        touched = ledger.record(_add_up_hours(singles), batch_id).select(*_HOUR_AND_TYPE)
+        in_span = F.col("inicio").between(*touched.selectExpr("string(min(inicio))", "string(max(inicio))").first())
+        subtotals = ledger.read().where(in_span).join(touched, list(_HOUR_AND_TYPE))
+        warehouse.table(LIVE_HOURLY).upsert(_add_up_hours(subtotals))
+
+    punctual = accesses.where(on_time).select(
+        hour_start(clock_hour("ts")).alias("inicio"),
+        "tipo_vehiculo",
+        F.lit(1).alias("total_accesos"),
+        F.col("capacidad_sobrepasada").cast("int").alias("capacidad_sobrepasada_count"),
     )
     untimely = accesses.where(~on_time).select(*UNTIMELY.columns).writeStream.format("parquet")
     return [
-        start_totals(totals, warehouse.table(LIVE_HOURLY).upsert, warehouse, "hourly_access", every),
-        start(untimely.option("path", warehouse.table(UNTIMELY).path), warehouse, "untimely_accesses", every),
+        start(punctual.writeStream.foreachBatch(count_batch), warehouse, "hourly_subtotals", pace),
+        start(untimely.option("path", warehouse.table(UNTIMELY).path), warehouse, "untimely_accesses", pace),
     ]
 
 
-def start_daily_occupancy(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
+def start_daily_occupancy(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Keep the hourly and daily gold tables current, in place of the batch load. No record is too late."""
 
-    def store(changed: DataFrame) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            hours = scratch.materialize(changed)
-            warehouse.hourly.upsert(hours)
-            whole_days = warehouse.hourly.read().join(hours, list(gold.DAILY_KEY), "left_semi")
-            warehouse.daily.upsert(gold.daily_occupancy(whole_days))
+    def count_batch(accesses: DataFrame, batch_id: int) -> None:
+        upsert_load(warehouse, accesses, batch_id, HOURLY, DAILY)
 
-    totals = gold.hourly_access(_valid_accesses(warehouse, landing))
-    return [start_totals(totals, store, warehouse, "daily_occupancy", every)]
+    writer = _valid_accesses(warehouse, landing, pace).drop("foto", "source_file").writeStream
+    return [start(writer.foreachBatch(count_batch), warehouse, "daily_tallies", pace)]
 
 
-def start_capacity_alerts(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
+def start_capacity_alerts(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Raise an alert as soon as an hour is over capacity or busy, and update it as more records come."""
     flagged = F.col("capacidad_sobrepasada")
     alerting = (
-        _valid_accesses(warehouse, landing)
+        _valid_accesses(warehouse, landing, pace)
         .groupBy(clock_hour("ts").alias("hour"), "tipo_vehiculo")
         .agg(
             F.count("*").alias("total_accesos"),
@@ -107,4 +110,4 @@ def start_capacity_alerts(warehouse: Warehouse, landing: str, every: str | None
         .withColumn("nivel_alerta", alerts.alert_level(F.col("total_accesos"), F.col("eventos_criticos")))
         .where(F.col("nivel_alerta") != alerts.LOW)
     )
-    return [start_totals(alerting, warehouse.table(ALERTS).upsert, warehouse, "capacity_alerts", every)]
+    return [start_totals(alerting, warehouse.table(ALERTS).upsert, warehouse, "capacity_alerts", pace)]

@@ -1,21 +1,22 @@
 """Groups of repeated accesses, detected across batches.
 
 A copy can come years after its original, so every plate and time ever seen must be remembered. That
-memory is as long as the data and doesn't belong in a state store. It is a Parquet table, by batch and
-month, of which each batch reads the months that it touches.
+memory is as long as the data and doesn't belong in a state store. It is a Parquet ledger in time order,
+of which each batch reads only the stretches that it touches, and shuffles only its own keys.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boomgate.functions.calendar import wall_clock
 from boomgate.operators.frames import null_safe_join
 from boomgate.operators.silver import DUPLICATE_KEY, parse_times
+from boomgate.operators.skew import narrowed_to
+from boomgate.storage.silver import BY_MONTH
 from boomgate.storage.table import Partitioning, TableSpec
-from boomgate.storage.warehouse import BY_MONTH, Warehouse
-from boomgate.streaming.runner import read_landing, start
+from boomgate.storage.warehouse import Warehouse
+from boomgate.streaming.runner import Pace, read_landing, start
 
 _GROUP = {
     "placa": "string",
@@ -25,9 +26,7 @@ _GROUP = {
     "primera_carga": "timestamp_ntz",
     "ultima_carga": "timestamp_ntz",
 }
-SIGHTINGS = TableSpec(
-    "access_sightings", {**_GROUP, "batch_id": "bigint"}, partitioning=BY_MONTH, sorted_by=DUPLICATE_KEY
-)
+SIGHTINGS = TableSpec("access_sightings", _GROUP, partitioning=BY_MONTH, sorted_by=DUPLICATE_KEY)
 DUPLICATE_GROUPS = TableSpec(
     "duplicate_groups",
     _GROUP,
@@ -46,6 +45,21 @@ def _combine(groups: DataFrame) -> DataFrame:
     )
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree of ORs, which stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[0::2]) | _any_of(conditions[1::2])
+
+
+def sightings_near(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The stored sightings between a batch's first and last time in each of its months. Parquet skips the others."""
+    months = batch.groupBy(F.expr(BY_MONTH.expression)).agg(F.min("ts"), F.max("ts")).collect()
+    stretches = [F.col("ts").between(*map(wall_clock, ends)) if month else F.isnull("ts") for month, *ends in months]
+    stored = warehouse.ledger(SIGHTINGS, _combine).read([month for month, *_ in months])
+    return stored.where(_any_of(stretches)).select(*_GROUP)
+
+
 def update_groups(warehouse: Warehouse, accesses: DataFrame, batch_id: int) -> None:
     """Remember a batch of accesses, and upsert the groups of two or more to which it contributes."""
     singles = accesses.selectExpr(
@@ -55,19 +69,15 @@ def update_groups(warehouse: Warehouse, accesses: DataFrame, batch_id: int) -> N
         "raw_loaded_at AS primera_carga",
         "raw_loaded_at AS ultima_carga",
     )
-    # A repeated batch overwrites its own folder, so its accesses never count twice.
-    folder = warehouse.table(replace(SIGHTINGS, name=f"{SIGHTINGS.name}/batch_id={batch_id}", columns=_GROUP))
-    folder.replace(_combine(singles))
-    current = folder.read().select(*_GROUP)
-    earlier = warehouse.table(SIGHTINGS).read(folder.stored_partitions()).where(F.col("batch_id") < batch_id)
-    seen_again = null_safe_join(earlier.select(*_GROUP), current, DUPLICATE_KEY, "left_semi")
-    groups = _combine(current.unionByName(seen_again))
+    current = warehouse.ledger(SIGHTINGS, _combine).record(_combine(singles), batch_id).select(*DUPLICATE_KEY)
+    nearby = narrowed_to(sightings_near(warehouse, current), current)
+    groups = _combine(null_safe_join(nearby, current, DUPLICATE_KEY, "left_semi"))
     warehouse.table(DUPLICATE_GROUPS).upsert(groups.where("registros > 1"))
 
 
-def start_duplicate_groups(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
+def start_duplicate_groups(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Keep the table of duplicate groups current as raw accesses land."""
-    records = parse_times(read_landing(warehouse.spark, landing, "access_records"))
+    records = parse_times(read_landing(warehouse.spark, landing, "access_records", pace))
     accesses = records.select(*DUPLICATE_KEY, "bronce_id", "raw_loaded_at")
     writer = accesses.writeStream.foreachBatch(lambda batch, batch_id: update_groups(warehouse, batch, batch_id))
-    return [start(writer, warehouse, "duplicate_groups", every)]
+    return [start(writer, warehouse, "duplicate_groups", pace)]

@@ -1,44 +1,64 @@
-"""Bronze and silver, fed continuously. Neither stream keeps state or shuffles its rows."""
+"""Bronze and silver, fed continuously. None of these streams keeps state."""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boomgate.jobs.transform import clean_documents
+from boomgate.jobs.extract import load_files
+from boomgate.jobs.transform import add_documents, clean_documents
 from boomgate.schemas import CLEANED, LINEAGE
 from boomgate.sources import deliveries
 from boomgate.storage.table import TableSpec
 from boomgate.storage.warehouse import Warehouse
-from boomgate.streaming.runner import read_landing, start
+from boomgate.streaming.runner import Pace, file_stream, read_landing, start
+
+logger = logging.getLogger(__name__)
 
 STREAMED_SILVER = TableSpec("streamed_silver", {**CLEANED, **LINEAGE, "readable": "boolean"})
 
 
-def start_bronze_ingest(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
+def start_bronze_ingest(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
     """Load CSV files into bronze as they land, one bronze load per batch.
 
-    Files in bronze's manifest are skipped, which covers a repeated batch as well as the files that the
-    batch extract loaded earlier.
+    What streams is the list of files. Those in bronze's manifest are never opened, which covers a repeated batch as
+    well as the files that the batch extract loaded earlier. Files that are ignored for their name are logged.
+    """
+    spark = warehouse.spark
+    deliveries.require_landing(spark, landing)
+
+    def load_batch(files: DataFrame, _: int) -> None:
+        load_files(warehouse, files, deliveries.hidden_entries(spark, landing))
+
+    landed = deliveries.landed_files(file_stream(spark, pace), landing, deliveries.CSV_PATTERNS)
+    return [start(landed.writeStream.foreachBatch(load_batch), warehouse, "bronze_ingest", pace)]
+
+
+def start_silver_table(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
+    """Keep the warehouse's own silver table current from bronze documents, duplicate markers included.
+
+    It takes the place of the batch transform, and gold can be loaded between its runs. Unreadable documents are listed
+    in their table, and each batch logs their number.
     """
-    deliveries.require_landing(warehouse.spark, landing)
 
-    def load_batch(lines: DataFrame, _: int) -> None:
-        unseen = lines.join(warehouse.bronze.files(), deliveries.FILE_KEY, "left_anti")
-        warehouse.bronze.load(deliveries.to_documents(unseen))
+    def add_batch(documents: DataFrame, batch_id: int) -> None:
+        counts, added = add_documents(warehouse, documents)
+        logger.info("Batch %d added %d accesses and set %d documents aside", batch_id, added, counts["dropped"])
 
-    lines = deliveries.read_lines(warehouse.spark.readStream, landing)
-    return [start(lines.writeStream.foreachBatch(load_batch), warehouse, "bronze_ingest", every)]
+    documents = read_landing(warehouse.spark, landing, "bronze_documents", pace)
+    return [start(documents.writeStream.foreachBatch(add_batch), warehouse, "silver_table", pace)]
 
 
-def start_silver_clean(warehouse: Warehouse, landing: str, every: str | None = None) -> list[StreamingQuery]:
-    """Parse, clean and validate bronze documents as they land. Duplicates are another stream's work.
+def start_silver_clean(warehouse: Warehouse, landing: str, pace: Pace = Pace()) -> list[StreamingQuery]:
+    """Parse, clean and validate bronze documents as they land, without a shuffle and so without duplicate markers.
 
     Each batch reports its number of unreadable documents in the query's progress.
     """
-    cleaned = clean_documents(read_landing(warehouse.spark, landing, "bronze_documents"))
+    cleaned = clean_documents(read_landing(warehouse.spark, landing, "bronze_documents", pace))
     counted = cleaned.observe("documents", F.count_if(~F.col("readable")).alias("unreadable"))
     sink = counted.writeStream.format("parquet").partitionBy("readable")
-    return [start(sink.option("path", warehouse.table(STREAMED_SILVER).path), warehouse, "silver_clean", every)]
+    return [start(sink.option("path", warehouse.table(STREAMED_SILVER).path), warehouse, "silver_clean", pace)]
 
 
 def streamed_silver(warehouse: Warehouse) -> DataFrame:

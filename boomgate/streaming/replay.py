@@ -13,19 +13,25 @@ from boomgate.streaming.runner import await_all
 StartStreams = Callable[[Warehouse, str], Iterable[StreamingQuery]]
 
 
-def in_waves(rows: DataFrame, arrival: str, waves: int) -> Iterator[DataFrame]:
-    """Split all rows into consecutive, equally long periods of a timestamp column that is never null."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+def in_waves(rows: DataFrame, arrival: str, name: str, waves: int = 2) -> Iterator[DataFrame]:
+    """Split all rows into consecutive, equally long periods of a timestamp column that is never null.
+
+    If they all arrived at once, they are split in two between the smallest and the largest hash of their ``name``.
+    """
+    tie_break = F.xxhash64(name)
+    first, last, low, high = rows.agg(F.min(arrival), F.max(arrival), F.min(tie_break), F.max(tie_break)).first()
     if first != last:
-        for wave in range(1, waves):
-            early = F.col(arrival) <= wall_clock(first + (last - first) * wave // waves)
-            yield rows.where(early)
-            rows = rows.where(~early)
+        cuts = [F.col(arrival) <= wall_clock(first + (last - first) * wave // waves) for wave in range(1, waves)]
+    else:
+        cuts = [tie_break <= (low + high) // 2] if low != high else []
+    for early in cuts:
+        yield rows.where(early)
+        rows = rows.where(~early)
     yield rows
 
 
-def replay(rows: DataFrame, warehouse: Warehouse, landing: str, start_streams: StartStreams, waves: int = 2) -> None:
-    """Land ``rows`` in the order in which they were loaded; run the streams to their end after each wave."""
-    for wave in in_waves(rows, "raw_loaded_at", waves):
+def replay(waves: Iterable[DataFrame], warehouse: Warehouse, landing: str, start_streams: StartStreams) -> None:
+    """Land one wave of rows after another, and run the streams to their end after each."""
+    for wave in waves:
         wave.write.parquet(landing, "append")
         await_all(start_streams(warehouse, landing))

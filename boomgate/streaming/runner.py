@@ -5,34 +5,50 @@ repeat the last batch; all sinks in this package give the same table when it doe
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from boomgate.schemas import ddl
 from boomgate.sources.datasets import DATASETS
 from boomgate.storage.warehouse import Warehouse
 
-# State that grows only with the calendar needs few partitions, and each one costs a file in every batch.
-SMALL_STATE_PARTITIONS = 4
+# By default Spark skips files a week older than the newest one. A late delivery keeps its old time when it is moved.
+ANY_FILE_AGE = "3650000d"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
 
-def read_landing(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input. None of this changes its tables."""
+
+    # An interval to poll at, such as "1 minute". Without one, the stream takes what is there and stops.
+    every: str | None = None
+    # A backlog is worked off in batches of this many files.
+    files_per_batch: int = 10_000
+    # State that grows only with the calendar needs few partitions, and each one costs a file in every batch.
+    state_partitions: int = 4
+
+
+def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=pace.files_per_batch)
+
+
+def read_landing(spark: SparkSession, landing: str, dataset: str, pace: Pace) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the schema of the named dataset."""
-    return spark.readStream.schema(ddl(DATASETS[dataset])).parquet(landing)
+    return file_stream(spark, pace).schema(ddl(DATASETS[dataset])).parquet(landing)
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    """Start a stream that polls at an interval such as "1 minute", or with None takes what is there and stops."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> StreamingQuery:
+    writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
 
 
 def start_totals(
-    totals: DataFrame, store: Callable[[DataFrame], None], warehouse: Warehouse, name: str, every: str | None
+    totals: DataFrame, store: Callable[[DataFrame], None], warehouse: Warehouse, name: str, pace: Pace
 ) -> StreamingQuery:
     """Start an aggregation with a small state, and pass the totals that each batch changes to ``store``."""
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
@@ -40,9 +56,9 @@ def start_totals(
     settings = totals.sparkSession.conf
     with _starting:
         usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, pace.state_partitions)
         try:
-            return start(writer, warehouse, name, every)
+            return start(writer, warehouse, name, pace)
         finally:
             settings.set(_SHUFFLE_PARTITIONS, usual)
 

@@ -115,6 +115,7 @@ def write_all(folder: Path) -> str:
         }
         for number in range(150)
     ]
+    reasons = dict.fromkeys(ids[500::249], "carga de prueba") | dict.fromkeys(ids[501:520], "Carga de prueba")
     return write_datasets(
         folder,
         access_records=accesses,
@@ -123,7 +124,10 @@ def write_all(folder: Path) -> str:
         ],
         report_lines=_lines(dice),
         access_corrections=corrections + corrections[:20],
-        bronze_deletions=[{"bronce_id": each, "deleted_at": datetime(2026, 1, 1)} for each in ids[500:750] * 2],
+        bronze_deletions=[
+            {"bronce_id": each, "deleted_at": datetime(2026, 1, 1), "motivo": reasons.get(each)}
+            for each in ids[500:750] * 2
+        ],
         execution_log=[_log_entry(dice, number) for number in range(100)],
         vehicle_catalog=[
             {"tipo_id": 9, "tipo_vehiculo": "sedan", "categoria_general": "Ligero", "es_activo": False},

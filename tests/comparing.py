@@ -1,10 +1,12 @@
 """Comparing results as bags of rows, and running SQL statements in DuckDB."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from boomgate.sources.datasets import DATASETS
@@ -37,3 +39,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Every write gives its files new names."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in files)

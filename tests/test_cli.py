@@ -43,6 +43,10 @@ def test_stage_by_stage_then_upkeep(run, warehouse, landing, tmp_path):
     assert warehouse.bronze.read().count() == 2
     assert json.loads(run("quarantine"))["enforce_constraints"]["failed"] == 1
     assert json.loads(run("catalog"))["add_seen_types"]["inserted"] == 1
+    assert json.loads(run("star"))["load_star"]["details"]["fact_access"] == 2
+    assert json.loads(run("withdraw", "gate.csv"))["withdraw_files"]["processed"] == 2
+    run("compact")
+    assert tuples(warehouse.silver.read(), "bronce_id") == [(None,)]
 
 
 def test_stream_nightly_then_reports(run, spark, landing, tmp_path):
@@ -56,6 +60,8 @@ def test_stream_nightly_then_reports(run, spark, landing, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "answer")), "total_accesos") == [(2,)]
     (tmp_path / "weekday.sql").write_text("SELECT día_semana FROM oro_ocupacion_diaria;", encoding="utf-8")
     assert "Thursday" in run("sql", "--file", tmp_path / "weekday.sql")
+    failures = run("sql", "DROP VIEW run_log; SELECT 1", "--output", tmp_path / "answers", status=1)
+    assert list(json.loads(failures)) == ["statement_1"] and (tmp_path / "answers" / "2").is_dir()
     run("report", "duplicate_total", "--output", tmp_path / "sheet", "--format", "csv")
     assert [file.read_text() for file in (tmp_path / "sheet").glob("*.csv")] == ["total_duplicados\n2\n"]
     run("export", tmp_path / "reports")

@@ -14,7 +14,7 @@ from boomgate.plans import loads
 from boomgate.plans.layer_sql import OVER_LINES
 from boomgate.sources.deliveries import read_lines, to_documents
 from boomgate.storage.files import Location
-from boomgate.storage.warehouse import Warehouse
+from boomgate.storage.warehouse import TRIAL, TRIAL_UNREADABLE, Warehouse
 from tests.building import access, as_json, deliver, documents
 from tests.comparing import assert_same_rows, bag, data_files, run_sql, tuples
 
@@ -109,13 +109,16 @@ def test_log_ids_continue_after_those_of_other_jobs(warehouse):
 def test_incremental_runs_equal_a_rebuild_and_spare_unchanged_files(warehouse, landing):
     deliver(landing / "first.csv", FIRST_NIGHT)
     run_nightly(warehouse, str(landing))
-    without_new_duplicates = {path for path in data_files(warehouse.silver.path) if "202403" not in path.parent.name}
+    earlier_files = data_files(warehouse.silver.path)
 
     deliver(landing / "second.csv", SECOND_NIGHT)
     assert run_nightly(warehouse, str(landing))[TRANSFORM].processed == len(SECOND_NIGHT)
-    assert without_new_duplicates < data_files(warehouse.silver.path)
+    assert earlier_files < data_files(warehouse.silver.path)
     quiet_night = run_nightly(warehouse, str(landing))
     assert [quiet_night[task].processed for task in (EXTRACT, TRANSFORM, LOAD)] == [0, 0, 0]
+    assert quiet_night[TRANSFORM].details["rango_fechas"] == "2024-01-05 a 2025-01-02"
+    figures = ("run_no", "registros_nuevos", "total_registros", "duplicados_detectados")
+    assert tuples(warehouse.validation_summaries.read(), *figures) == [(1, 5, 5, 0), (2, 3, 8, 2), (3, 0, 8, 2)]
 
     incremental = state(warehouse)
     run_nightly(warehouse, str(landing), rebuild=True)
@@ -164,20 +167,24 @@ def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, warehouse, l
 
     deliver(landing / "first.csv", FIRST_NIGHT)
     deliver(landing / "second.csv", SECOND_NIGHT)
-    load = warehouse.bronze.load(unreliable(to_documents(read_lines(spark.read, str(landing)))))
+    load = warehouse.bronze.load(unreliable(to_documents(read_lines(spark, str(landing)))))
     result = transform(warehouse, unreliable(warehouse.bronze.read()))
 
     assert (load.loaded, load.quarantined, result.inserted, result.details["duplicados_detectados"]) == (8, 1, 8, 2)
     assert len(set(tuples(warehouse.silver.read(), "bronce_id"))) == 8
 
 
-def test_the_trial_limit_comes_before_parsing(spark, warehouse):
-    result = transform(warehouse, documents(spark, ["{cut", as_json(access()), "{}", as_json(access())]), limit=3)
+def test_the_trial_limit_comes_before_parsing_and_live_silver_is_left_alone(spark, warehouse):
+    texts = documents(spark, ["{cut", as_json(access()), "{}", as_json(access())])
+    transform(warehouse, texts)
+    live = bag(warehouse.silver.read())
+    result = transform(warehouse, texts, limit=3)
 
     assert (result.processed, result.inserted, result.details["documentos_descartados"]) == (3, 2, 1)
-    stored = tuples(warehouse.silver.read(), "bronce_id", "is_valid", "duplicate_marker")
+    stored = tuples(warehouse.table(TRIAL).read(), "bronce_id", "is_valid", "duplicate_marker")
     assert stored == [(2, True, None), (3, False, None)]
-    assert tuples(warehouse.unreadable.read(), "bronce_id") == [(1,)]
+    assert tuples(warehouse.table(TRIAL_UNREADABLE).read(), "bronce_id") == [(1,)]
+    assert bag(warehouse.silver.read()) == live
 
 
 def test_logged_counts_agree_with_sql(spark, awkward_dir):

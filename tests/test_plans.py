@@ -5,6 +5,7 @@ import re
 import pytest
 
 from boomgate.jobs.transform import store_silver
+from boomgate.operators.silver import to_silver
 from boomgate.plans import calendar, capacity, cleaning, facts, inputs, plates, quality, vehicles
 from boomgate.sources.documents import parse_documents
 from tests.building import access, records
@@ -66,6 +67,16 @@ def test_a_document_is_parsed_once_whatever_is_filtered(spark, awkward_dir, plan
     assert plan_of(rows).count("from_json") == 1
 
 
-def test_reading_some_months_of_silver_prunes_the_others(spark, warehouse, plan_of):
+def test_reading_some_months_of_silver_lists_no_others(spark, warehouse):
     store_silver(warehouse, records(spark, [access(), access("2024-04-01 10:00:00")]))
-    assert re.search(r"PartitionFilters: .*ts_month#\d+ = 202404", plan_of(warehouse.silver.read([202404])))
+    assert [path.split("/")[-2] for path in warehouse.silver.read([202404]).inputFiles()] == ["ts_month=202404"]
+
+
+def test_storing_silver_shuffles_its_rows_once_and_samples_none(spark, awkward_dir, plan_of):
+    plan = plan_of(to_silver(inputs.records(spark, awkward_dir), by_time=True))
+    assert "rangepartitioning" not in plan and len(re.findall(r"\) Exchange\nInput .*foto", plan)) == 1
+
+
+def test_duplicates_are_counted_in_one_scan_without_a_sort(spark, awkward_dir, plan_of):
+    plan = plan_of(quality.duplicate_total(spark, awkward_dir))
+    assert plan.count("ReadSchema") == 1 and "Sort" not in plan

@@ -42,10 +42,12 @@ def test_hot_keys_are_exactly_those_above_the_share(wide, rows, one_in):
 
 @pytest.mark.parametrize("ranged", [False, True])
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_repeats_of_a_hot_key_are_marked_and_spread_over_all_tasks(wide, hot_key, ranged):
+def test_repeats_of_a_hot_key_are_marked_and_spread_over_all_tasks(wide, monkeypatch, hot_key, ranged):
     third = skew.MIN_HOT_ROWS * 2
     key = f"CASE WHEN id < {third} THEN {hot_key} WHEN id < {2 * third} THEN id DIV 2 ELSE id END AS key"
-    marked = skew.with_repeats(wide.range(3 * third).selectExpr("id", key), ["key"], spread_by="id", ranged=ranged)
+    monkeypatch.setattr(skew, "MIN_RANGE_ROWS", 1)
+    along = F.expr("key DIV 1000") if ranged else None
+    marked = skew.with_repeats(wide.range(3 * third).selectExpr("id", key), ["key"], spread_by="id", along=along)
 
     wrong = F.count_if(F.col("repeated") != (F.col("id") < 2 * third))
     tasks = marked.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), wrong).collect()
@@ -54,6 +56,13 @@ def test_repeats_of_a_hot_key_are_marked_and_spread_over_all_tasks(wide, hot_key
     assert max(size for _, size, _ in tasks) < third / 3
 
 
+@pytest.mark.parametrize(("limit", "passing"), [(2, 99), (1, 900)])
+def test_rows_are_narrowed_only_while_the_keys_fit_a_broadcast(wide, rows, monkeypatch, limit, passing):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    keys = frame(wide, {"key": "string"}, [(None,), ("",)])
+    assert skew.narrowed_to(frame(wide, COLUMNS, rows), keys).count() == passing
+
+
 def test_group_totals_equal_a_window(wide, rows):
     sizes = Counter(key for _, key, _ in rows)
     found = skew.with_group_totals(frame(wide, COLUMNS, rows), ["key"], {"size": F.count("*")}, spread_by="id")

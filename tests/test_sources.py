@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from boomgate.jobs.extract import extract
+from boomgate.operators.silver import check_plates
 from boomgate.reports.lineage import schema_drift
 from boomgate.schemas import RAW_FIELDS
 from boomgate.sources import deliveries
@@ -29,8 +30,9 @@ def test_only_one_whole_json_object_is_readable(spark):
         *("{} x", "{}{}", "{},{}", "{}]}", '{},{"fecha":"1"}]}', '{"placa": 01}', '{"placa": "a\nb"}'),
         *('{"other": "\\x"}', '{"other": [1,]}'),
     ]
-    found = tuples(with_fields(documents(spark, readable + unreadable)), "raw_record", "readable")
-    assert dict(found) == dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
+    found = tuples(with_fields(documents(spark, readable + unreadable)), "bronce_id", "readable")
+    verdicts = {text: verdict for text, (_, verdict) in zip(readable + unreadable, found, strict=True)}
+    assert verdicts == dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
 
 
 def test_json_values_become_text(spark):
@@ -46,6 +48,17 @@ def test_json_values_become_text(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_json_numbers_stay_as_they_were_written(spark):
+    numbers = ["12345678.0", "0.0001", "1e400", "-0", "1.50", "-2E-3", "1234567890.123456789012", "1" * 30]
+    cases = {f'{{"foto": "a:1.50,", "x": -7, "placa" : {number}\n}}': number for number in numbers}
+    cases['{"foto": "a:1.50,", "placa": [1.50, {"b": 1e3}, "2.50"]}'] = '[1.50,{"b":1e3},"2.50"]'
+    broken = ['{"placa": 01.5}', '{"placa": 1.5.5}', "{1.5: 2}", '{"placa": --1.5}', '{"placa": 1.}', '{"a": 1.5} 2.5']
+    parsed = parse_documents(documents(spark, [*cases, *broken]))
+
+    assert [row[1:] for row in tuples(parsed, "bronce_id", "foto", "placa")] == [("a:1.50,", n) for n in cases.values()]
+    assert check_plates(parsed).where("bronce_id = 1").first().plate_error == "placa_formato_inválido"
+
+
 def test_schema_drift_tells_json_types_apart(spark):
     texts = [
         '{"a\\u00f1o": "1", "x": "{\\"", "y": [1], "": "true"}',
@@ -94,6 +107,44 @@ def test_ill_formed_lines_are_quarantined_unchanged(warehouse, landing):
     assert tuples(warehouse.bronze.read(), "anio", "fecha") == [(2024, date(2024, 3, 7))]
 
 
+def test_only_the_first_line_and_lines_of_spaces_are_skipped(warehouse, landing):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}2024-03-07"
+    kept, skipped, bad = [marked, "\t", " \t ", "\x00", "\x1f", "\xa0", marked], ["", "   "], ['"']
+    (landing / "blank header.csv").write_text("\n".join(["", *kept, *skipped, *bad]), encoding="utf-8")
+    deliver(landing / "usual.csv", [*kept, *skipped, *bad])
+    result = extract(warehouse, str(landing))
+
+    assert (result.inserted, result.failed) == (2 * len(kept), 2 * len(bad))
+    assert stored_documents(warehouse) == [{"fecha": line} for line in kept] * 2
+    assert tuples(warehouse.bronze.read().select("fecha").distinct(), "fecha") == [(None,)]
+
+
+def test_a_file_that_is_split_among_tasks_loses_only_its_header(spark, landing):
+    session, lines = spark.newSession(), [f"line {number}" for number in range(500)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    deliver(landing / "gate.csv", lines)
+    assert tuples(deliveries.read_lines(session, str(landing)), "line") == sorted(zip(lines))
+
+
+def test_files_that_are_not_loaded_are_named(warehouse, landing):
+    (landing / "north").mkdir()
+    for name in ("gate.CSV", "_x.csv", "north/.y,z.csv", "notes.txt", "_SUCCESS"):
+        deliver(landing / name, [access()])
+    result = extract(warehouse, str(landing))
+
+    assert (result.inserted, result.details["ignored_files"]) == (1, 3)
+    assert [path.rpartition("/")[2] for path in result.details["ignored"]] == ["_x.csv", ".y,z.csv", "notes.txt"]
+    assert extract(warehouse, str(landing), patterns=["*.txt"]).inserted == 1
+
+
+def test_a_backlog_is_taken_in_bounded_loads(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("boomgate.jobs.extract.FILES_PER_LOAD", 2)
+    for number in range(3):
+        deliver(landing / f"{number}.csv", [access()])
+    result = extract(warehouse, str(landing))
+    assert (result.inserted, result.details["load_ids"]) == (3, [1, 2])
+
+
 def test_windows_line_endings_compression_and_subfolders(warehouse, landing):
     text = f"\ufeff{HEADER}\r\n{as_csv(access())}\r\n\r\n".encode()
     (landing / "north").mkdir()
@@ -129,6 +180,6 @@ def test_an_archived_file_survives_being_cut_into_parts(spark, landing):
     rows = [("big.csv", number, datetime(2024, 1, 1), text) for number, text in enumerate([HEADER, *texts], 1)]
     Archive(frame(spark, DATASETS["report_lines"], rows[::-1]), lines_per_part=4).unpack(str(landing))
 
-    lines = deliveries.read_lines(spark.read, str(landing))
+    lines = deliveries.read_lines(spark, str(landing))
     assert lines.select("part").distinct().count() == 8
     assert tuples(lines, "source_file", "line") == sorted(("big.csv", text) for text in texts if text)

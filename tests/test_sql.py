@@ -6,9 +6,19 @@ import pytest
 
 from boomgate.jobs.load import load
 from boomgate.jobs.transform import store_silver
-from boomgate.storage.sql import SPANISH_NAMES, quote_accented_names, run_statement
+from boomgate.storage.files import Location
+from boomgate.storage.sql import (
+    CRITICAL_HOURS_VIEW,
+    SPANISH_NAMES,
+    RefusedStatementError,
+    define_views,
+    run_script,
+    run_statement,
+    split_script,
+    to_spark_dialect,
+)
 from tests.building import access, records
-from tests.comparing import tuples
+from tests.comparing import data_files, tuples
 
 
 @pytest.mark.parametrize(
@@ -20,7 +30,7 @@ from tests.comparing import tuples
     ],
 )
 def test_only_bare_accented_names_are_quoted(statement, quoted):
-    assert quote_accented_names(statement) == (quoted or statement)
+    assert to_spark_dialect(statement) == (quoted or statement)
 
 
 def test_every_name_resolves_in_a_new_warehouse(warehouse):
@@ -37,3 +47,45 @@ def test_a_statement_with_spanish_names_and_a_parameter(spark, warehouse):
         WHERE tipo_vehiculo = :kind GROUP BY ALL;"""
     rows = run_statement(warehouse, statement, {"kind": "sedan"})
     assert tuples(rows, "día", "día_semana_num", "año", "última_hora") == [(date(2024, 3, 7), 4, 2024, 8)]
+
+
+def test_a_bare_numeric_cast_keeps_its_decimals_and_large_values(warehouse):
+    statement = """SELECT round(avg(h)::numeric, 1), CAST(max(h) * 1e12 AS DECIMAL),
+                   min(h / 2)::numeric(3, 0), '::numeric' FROM VALUES (7), (8) AS hours(h)"""
+    assert run_statement(warehouse, statement).first() == (7.5, 8e12, 4, "::numeric")
+
+
+def test_scripts_are_split_outside_quotes_and_comments():
+    script = "-- a; b\nSELECT ';', `;`, \"x;\" /* ; */;; /* empty */ ;\nSELECT 'it''s; fine' -- end;"
+    assert split_script(script) == [script.partition(";;")[0], "\nSELECT 'it''s; fine' -- end;"]
+
+
+def test_a_script_goes_on_after_failures_and_changes_nothing(spark, warehouse):
+    store_silver(warehouse, records(spark, [access()]))
+    load(warehouse)
+    writes = [
+        "INSERT INTO gold_vehicle_summary SELECT * FROM gold_vehicle_summary",
+        "WITH s AS (FROM gold_vehicle_summary SELECT *) INSERT INTO gold_vehicle_summary SELECT * FROM s",
+        "FROM gold_vehicle_summary INSERT INTO gold_vehicle_summary SELECT *",
+        f"INSERT OVERWRITE DIRECTORY '{warehouse.summary.path}' USING parquet SELECT 1",
+        "DROP VIEW silver_access",
+    ]
+    others = ["SELECT nothing", "SELECT raise_error('late')", "SELECT id FROM range(3) ORDER BY id DESC -- falling"]
+    files, results = data_files(warehouse.root), {}
+    outcomes = run_script(warehouse, ";".join(writes + others), lambda n, rows: results.update({n: rows.collect()}))
+
+    assert ["Only queries" in each.error for each in outcomes[:-1]] == [True] * 5 + [False] * 2
+    assert results == {8: [(2,), (1,), (0,)]} and data_files(warehouse.root) == files
+    with pytest.raises(RefusedStatementError):
+        run_statement(warehouse, writes[0])
+
+
+def test_a_view_refuses_a_table_whose_files_are_being_moved(spark, warehouse):
+    store_silver(warehouse, records(spark, [access(capacidad_sobrepasada="sí")]))
+    load(warehouse)
+    define_views(warehouse)
+    Location(spark, warehouse.hourly.journal.path).write_text("[]\n")
+    with pytest.raises(Exception, match="has not finished"):
+        spark.table(CRITICAL_HOURS_VIEW).collect()
+    warehouse.hourly.recover()
+    assert spark.table(CRITICAL_HOURS_VIEW).count() == 1

@@ -1,17 +1,20 @@
 """The streams, stopped after every wave of files and made to repeat their last batch."""
 
+import os
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pytest
 
+from boomgate.cli import STREAMS
 from boomgate.jobs.extract import extract
+from boomgate.jobs.load import load
 from boomgate.operators import gold
 from boomgate.storage.warehouse import Warehouse
 from boomgate.streaming import counts, duplicates, ingest
 from boomgate.streaming.replay import in_waves
-from boomgate.streaming.runner import SMALL_STATE_PARTITIONS, await_all
+from boomgate.streaming.runner import Pace, await_all
 from tests.building import access, as_json, deliver, document_rows, records, silver, write_parquet
 from tests.comparing import assert_same_rows, tuples
 
@@ -86,7 +89,43 @@ def test_hourly_counts_keep_the_lateness_bound_and_forget_closed_hours(warehouse
     stored = tuples(warehouse.table(counts.LIVE_HOURLY).read(), "inicio", "total_accesos")
     assert stored == [(SEVEN, 2), (SEVEN + timedelta(hours=48), 1), (next_month, 1)]
     assert tuples(warehouse.table(counts.UNTIMELY).read(), "bronce_id") == [(1,), (3,)]
-    assert counting.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert not counting.lastProgress.stateOperators
+
+
+def test_punctual_records_count_in_whatever_order_their_files_land(warehouse, landing):
+    feed = Feed(warehouse, landing, counts.start_hourly_access)
+    feed.send([delayed(SEVEN + timedelta(days=30), hours=1)])
+    feed.send([delayed(SEVEN, hours=1), delayed(SEVEN, days=3)])
+    assert tuples(warehouse.table(counts.LIVE_HOURLY).read(), "total_accesos") == [(1,), (1,)]
+    assert tuples(warehouse.table(counts.UNTIMELY).read(), "bronce_id") == [(3,)]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_file_is_taken_however_old_its_modification_time_is(warehouse, landing, name):
+    for number in (1, 2):
+        path = landing / f"{number}.{'csv' if name == 'bronze' else 'parquet'}"
+        if name == "bronze":
+            deliver(path, [access()])
+        elif name in ("silver", "cleaned"):
+            write_parquet(path, "bronze_documents", document_rows([as_json(access())], number))
+        else:
+            write_parquet(path, "access_records", [access(bronce_id=number)])
+        if number == 2:
+            os.utime(path, (1e9, 1e9))
+        queries = Feed(warehouse, landing, STREAMS[name]).run()
+        assert all(any(batch.numInputRows for batch in query.recentProgress) for query in queries)
+
+
+def test_streamed_silver_marks_earlier_rows_and_feeds_gold(warehouse, landing):
+    feed = Feed(warehouse, landing, ingest.start_silver_table)
+    feed.send(document_rows([as_json(access()), "{}"]), "bronze_documents")
+    assert tuples(warehouse.silver.read(), "bronce_id", "duplicate_marker") == [(1, None), (2, None)]
+    feed.send(document_rows(["{cut", as_json(access())], first_id=3), "bronze_documents")
+    feed.repeat_last_batch()
+
+    marked = tuples(warehouse.silver.read(), "bronce_id", "duplicate_marker")
+    assert marked == [(1, "DUPLICADO"), (2, None), (4, "DUPLICADO")]
+    assert tuples(warehouse.unreadable.read(), "bronce_id") == [(3,)] and load(warehouse).processed == 3
 
 
 def test_the_daily_table_equals_a_rebuild_after_every_batch(spark, warehouse, landing):
@@ -120,7 +159,7 @@ def test_a_polling_stream_keeps_a_small_state_and_leaves_the_session_as_it_was(s
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "50")
     warehouse = Warehouse(session, str(tmp_path / "warehouse"))
-    [query] = counts.start_capacity_alerts(warehouse, str(landing), every="1 second")
+    [query] = counts.start_capacity_alerts(warehouse, str(landing), Pace("1 second", state_partitions=3))
     try:
         for number in (1, 2):
             flagged = access(bronce_id=number, capacidad_sobrepasada="sí")
@@ -129,7 +168,7 @@ def test_a_polling_stream_keeps_a_small_state_and_leaves_the_session_as_it_was(s
             # The first wait may be answered by a poll that listed the folder before the file landed.
             query.processAllAvailable()
             query.processAllAvailable()
-        assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL_STATE_PARTITIONS
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     finally:
         query.stop()
     assert tuples(warehouse.table(counts.ALERTS).read(), "eventos_criticos") == [(2,)]
@@ -150,7 +189,25 @@ def test_copies_are_grouped_across_batches(warehouse, landing):
     ]
 
 
-@pytest.mark.parametrize(("hours", "sizes"), [([0, 1, 2, 5, 6], [3, 0, 2]), ([4, 4], [2]), ([], [0])])
+def test_what_a_batch_reads_does_not_grow_with_the_batches_before_it(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("boomgate.storage.ledger.FAN_IN", 3)
+    rows_read, sightings_near = [], duplicates.sightings_near
+
+    def counted(*arguments):
+        rows_read.append((rows := sightings_near(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(duplicates, "sightings_near", counted)
+    for day in range(7):
+        sent = [access(str(SEVEN + timedelta(days=day)), placa=plate) for plate in ("AAA-1", "AAA-1", "BBB-2")]
+        write_parquet(landing / f"{day}.parquet", "access_records", sent)
+    await_all(duplicates.start_duplicate_groups(warehouse, str(landing), Pace(files_per_batch=1)))
+
+    assert rows_read == [2] * 7 and warehouse.table(duplicates.DUPLICATE_GROUPS).read().count() == 7
+    assert len(list(Path(warehouse.root, duplicates.SIGHTINGS.name).iterdir())) == 3
+
+
+@pytest.mark.parametrize(("hours", "sizes"), [([0, 1, 2, 5, 6], [3, 0, 2]), ([4, 4], [1, 1]), ([], [0])])
 def test_waves_hold_every_row_once(spark, hours, sizes):
     rows = records(spark, [delayed(SEVEN, hours=each) for each in hours])
-    assert [wave.count() for wave in in_waves(rows, "raw_loaded_at", 3)] == sizes
+    assert [wave.count() for wave in in_waves(rows, "raw_loaded_at", "bronce_id", 3)] == sizes

@@ -1,18 +1,22 @@
 """Stored tables: keyed changes, and what a reader finds after a write was interrupted."""
 
+import itertools
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from boomgate.functions.calendar import utc_now
+from boomgate.storage import journal
 from boomgate.storage.bookmark import Bookmark
+from boomgate.storage.files import Location
 from boomgate.storage.scratch import Scratch, shared_folder
-from boomgate.storage.table import IncompleteTableError, Partitioning, Table, TableSpec
+from boomgate.storage.table import IncompleteTableError, Partitioning, TableSpec
 from tests.building import frame
-from tests.comparing import data_files, tuples
+from tests.comparing import data_files, rows_in, tuples
 
 COLUMNS = {"key": "int", "value": "string"}
 SPEC = TableSpec("things", COLUMNS, ("key",), Partitioning("tens", "int(coalesce(key DIV 10, 0))"), "created_at")
@@ -63,16 +67,62 @@ def test_an_upsert_can_delete_the_last_row_of_a_partition(spark, table):
     assert tuples(table.read(), "key") == [(None,), (1,), (21,)]
 
 
-def test_a_half_replaced_table_is_never_read(spark, table, poisoned):
+def test_a_failed_replacement_leaves_the_old_table_readable(table, poisoned):
     with pytest.raises(Exception, match="on purpose"):
         table.replace(poisoned)
-    table.recover()
-    with pytest.raises(IncompleteTableError):
-        table.read()
-    table.replace(frame(spark, COLUMNS, STARTING_ROWS))
     assert tuples(table.read(), *COLUMNS) == STARTING_ROWS
 
 
+def test_a_rewrite_publishes_the_very_files_that_it_staged(spark, table, monkeypatch):
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        parquet(writer, path, **options)
+        writes.append({file.name for file in data_files(path)})
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    table.rewrite(table.read([1]).withColumn("value", F.lit("changed")), [1])
+    assert writes == [{file.name for file in data_files(f"{table.path}/tens=1")}]
+
+
+def test_displaced_files_are_kept_unless_this_process_wrote_them(spark, warehouse, table, monkeypatch):
+    table.replace(frame(spark, COLUMNS, STARTING_ROWS))
+    assert data_files(warehouse.root) == data_files(table.path)
+
+    monkeypatch.setattr(journal, "_published", set())
+    table.replace(frame(spark, COLUMNS, []))
+    assert rows_in(data_files(f"{warehouse.root}/retired")) == len(STARTING_ROWS)
+
+
+def test_removing_rows_spares_the_files_without_any(spark, table):
+    table.append(frame(spark, COLUMNS, [(12, "twelve"), (13, "thirteen")]))
+    before = data_files(table.path)
+    table.remove(frame(spark, {"key": "int"}, [(12,), (21,), (99,)]))
+
+    assert tuples(table.read(), "key") == [(None,), (1,), (11,), (13,)]
+    assert rows_in(data_files(table.path) - before) == 1
+
+
+def test_many_small_appends_are_packed(warehouse, monkeypatch):
+    monkeypatch.setattr("boomgate.storage.table.MAX_APPENDS", 3)
+    log = warehouse.table(TableSpec("log", COLUMNS))
+    for number in range(5):
+        log.append_row({"key": number, "value": None})
+    assert len(data_files(log.path)) == 2 and log.read().count() == 5
+
+
+def test_a_ledger_merges_old_batches_and_takes_the_last_one_again(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("boomgate.storage.ledger.FAN_IN", 3)
+    spec = TableSpec("sums", {"total": "bigint"})
+    ledger = warehouse.ledger(spec, lambda rows: rows.selectExpr("sum(total) AS total"))
+    for batch in [*range(10), 9, 10, 11, 12, 12]:
+        ledger.record(spark.range(batch, batch + 1).toDF("total"), batch)
+
+    assert ledger.folders() == [8, 11, 12] and tuples(ledger.read(), "total") == [(12,), (30,), (36,)]
+    with pytest.raises(ValueError, match="comes after"):
+        ledger.record(spark.range(1).toDF("total"), 4)
+
+
 def test_an_upsert_can_be_repeated_after_its_very_first_write_failed(spark, warehouse, poisoned):
     table = warehouse.table(SPEC)
     for _ in range(2):
@@ -88,18 +138,23 @@ def test_a_rewrite_that_fails_while_staging_changes_nothing(table, poisoned):
     assert tuples(table.read(), *COLUMNS) == STARTING_ROWS
 
 
-def test_a_rewrite_that_stops_while_publishing_is_finished_later(spark, warehouse, table, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_rewrite_that_stops_while_publishing_is_finished_later(spark, warehouse, table, monkeypatch, moves_done):
+    moves, move_to = itertools.count(), Location.move_to
+
+    def move_or_stop(location, path):
+        if next(moves) == moves_done:
+            raise InterruptedError
+        move_to(location, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_write", stop)
-        table.upsert(frame(spark, COLUMNS, [(1, "changed")]))
+        patch.setattr(Location, "move_to", move_or_stop)
+        table.upsert(frame(spark, COLUMNS, [(1, "changed"), (11, "too")]))
     with pytest.raises(IncompleteTableError):
         table.read()
 
     warehouse.table(SPEC).recover()
-    assert dict(tuples(table.read(), *COLUMNS)) == dict(STARTING_ROWS) | {1: "changed"}
+    assert dict(tuples(table.read(), *COLUMNS)) == dict(STARTING_ROWS) | {1: "changed", 11: "too"}
 
 
 def test_an_append_ignores_the_output_of_a_killed_one(spark, table):
@@ -111,11 +166,9 @@ def test_an_append_ignores_the_output_of_a_killed_one(spark, table):
 
 def test_a_bookmark_is_unknown_until_wholly_written(spark, tmp_path):
     bookmark = Bookmark(spark, str(tmp_path / "whole"))
-    bookmark.add([1])
     assert bookmark.get() is None
-    bookmark.set([3])
-    bookmark.add([2, 3])
-    assert bookmark.get() == [2, 3]
+    bookmark.set(23)
+    assert bookmark.get() == 23
 
     (tmp_path / "cut").write_text((tmp_path / "whole").read_text()[:-1])
     assert Bookmark(spark, str(tmp_path / "cut")).get() is None

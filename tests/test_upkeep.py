@@ -3,23 +3,26 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from boomgate.jobs import upserts
 from boomgate.jobs.corrections import UNMATCHED_CORRECTIONS, merge_corrections
-from boomgate.jobs.deletions import delete_documents
-from boomgate.jobs.load import load, load_stale_months
+from boomgate.jobs.deletions import WITHDRAWN, delete_documents, withdraw_files
+from boomgate.jobs.load import load, load_changes
 from boomgate.jobs.quarantine import ACCEPTED, REJECTED, enforce_constraints
 from boomgate.jobs.setup import STANDARD_CATALOG, catalog_seen_types, initialize
+from boomgate.jobs.star import load_star
 from boomgate.jobs.transform import append_to_silver, store_silver, transform
+from boomgate.jobs.upserts import upsert_load
 from boomgate.operators import gold
 from boomgate.operators.layers import Layers
 from boomgate.operators.silver import clean
-from boomgate.plans import upkeep
+from boomgate.plans import loads, upkeep
 from boomgate.plans.layer_sql import OVER_RECORDS
 from boomgate.schemas import CORRECTION
-from boomgate.storage.sql import CRITICAL_HOURS_VIEW, DAILY_VIEW
+from boomgate.storage.sql import CRITICAL_HOURS_VIEW, DAILY_VIEW, run_statement
+from boomgate.storage.warehouse import DAILY, HOURLY, SUMMARY
 from tests.building import access, as_json, documents, frame, records, silver
-from tests.comparing import assert_same_rows, bag, run_sql, tuples
+from tests.comparing import assert_same_rows, bag, data_files, rows_in, run_sql, tuples
 
 MARCH, APRIL = "2024-03-07 07:05:09", "2024-04-01 10:00:00"
 
@@ -36,6 +39,17 @@ def ids(spark, *numbers):
     return frame(spark, {"bronce_id": "bigint"}, [(number,) for number in numbers])
 
 
+def daily_with_barriers(accesses):
+    barriers = gold.daily_barrier_breakdown(accesses).drop("total_accesos")
+    return gold.daily_occupancy(gold.hourly_access(accesses)).join(barriers, list(gold.DAILY_KEY))
+
+
+def assert_gold_follows_silver(warehouse):
+    stored = warehouse.layers()
+    assert list(map(bag, stored[1:])) == list(map(bag, Layers.derived_from(stored.silver)[1:]))
+    assert_same_rows(warehouse.daily.contents(), daily_with_barriers(stored.silver))
+
+
 @pytest.fixture
 def loaded(spark, warehouse):
     """A warehouse in which accesses 1 and 2 duplicate each other and 3 stands alone."""
@@ -50,10 +64,9 @@ def test_a_correction_moves_markers_between_uncorrected_rows_and_reaches_gold(sp
     assert markers(loaded) == [(1, None), (2, "DUPLICADO"), (3, "DUPLICADO")]
 
     merge_corrections(loaded, frame(spark, CORRECTION, [correction(2, 1, 1, access(fecha=None))]))
-    load_stale_months(loaded)
-    stored = loaded.layers()
-    assert stored.hourly.where("month(fecha) = 3").isEmpty()
-    assert list(map(bag, stored)) == list(map(bag, Layers.derived_from(stored.silver)))
+    load_changes(loaded)
+    assert loaded.hourly.read().where("month(fecha) = 3").isEmpty()
+    assert_gold_follows_silver(loaded)
 
 
 def test_the_latest_correction_wins_whenever_it_arrives_and_survives_a_rebuild(spark, loaded):
@@ -98,12 +111,79 @@ def test_appending_twice_adds_the_rows_once(spark, warehouse):
     assert dict(markers(warehouse)) == {2: None, **dict.fromkeys([0, 1, 3, 9], "DUPLICADO")}
 
 
+def test_one_change_in_every_month_writes_a_few_rows_and_rewrites_no_file(spark, warehouse, monkeypatch):
+    months = range(1, 13)
+    history = [access(f"2023-{month:02}-01 07:00:00", placa=f"OLD-{n}") for n in range(100) for month in months]
+    store_silver(warehouse, records(spark, history))
+    load(warehouse)
+    tables = (warehouse.silver, warehouse.silver.amendments, warehouse.silver.uncounted)
+
+    def rows_written(change):
+        before = [data_files(table.path) for table in tables]
+        change()
+        assert before[0] <= data_files(warehouse.silver.path)
+        return [rows_in(data_files(table.path) - files) for table, files in zip(tables, before)]
+
+    twins = clean(records(spark, [each | {"bronce_id": -n} for n, each in enumerate(history[:12])]))
+    assert rows_written(lambda: append_to_silver(warehouse, twins)) == [12, 12, 12]
+    fixes = [correction(n, n, 1, history[n - 1] | {"placa": "NEW-1", "barra_acceso": "2"}) for n in months]
+    assert rows_written(lambda: merge_corrections(warehouse, frame(spark, CORRECTION, fixes))) == [12, 24, 24]
+    assert rows_written(lambda: delete_documents(warehouse, ids(spark, *range(13, 25)))) == [0, 12, 0]
+    assert warehouse.silver.read().agg(F.count("duplicate_marker"), F.count("bronce_id")).first() == (0, 1200)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.silver, "located", lambda *_: pytest.fail("Silver was read again."))
+        assert load_changes(warehouse).processed == 36
+    assert_gold_follows_silver(warehouse)
+
+
+def test_too_many_amendments_are_folded_into_the_files(spark, loaded, monkeypatch):
+    delete_documents(loaded, ids(spark, 3))
+    monkeypatch.setattr("boomgate.storage.silver.MAX_AMENDMENTS", 2)
+    merge_corrections(loaded, frame(spark, CORRECTION, [correction(1, 2, 1, access(APRIL))]))
+
+    expected = [(None, "DUPLICADO"), (1, None), (2, "DUPLICADO")]
+    assert not loaded.silver.amendments.exists() and markers(loaded) == expected
+    assert tuples(spark.read.parquet(loaded.silver.path), "bronce_id", "duplicate_marker") == expected
+
+
+def test_a_withdrawn_file_leaves_the_tables_as_if_it_had_never_come(spark, loaded):
+    load(loaded)
+    before = [bag(table.contents()) for table in (loaded.bronze.documents, loaded.silver, *loaded.gold)]
+    texts = [as_json(access(APRIL, vacacional="sí")), as_json(access("2025-01-01 09:00:00", tipo_vehiculo="suv")), "{"]
+    wrong = documents(spark, texts).withColumns({"source_file": F.lit("Gate.csv"), "bronce_id": F.col("bronce_id") + 9})
+    loaded.bronze.adopt(wrong)
+    transform(loaded)
+    load(loaded)
+
+    for _ in range(2):
+        withdraw_files(loaded, wrong)
+        assert [bag(table.contents()) for table in (loaded.bronze.documents, loaded.silver, *loaded.gold)] == before
+    assert tuples(loaded.table(WITHDRAWN).read(), "source_file", "documents") == [("Gate.csv", 3)]
+    assert loaded.unreadable.read().isEmpty()
+
+
+def test_the_star_holds_every_valid_access_and_one_id_per_vehicle(spark, awkward_dir):
+    facts = loads.star_schema_load(spark, awkward_dir)
+    assert_same_rows(facts.drop("vehiculo_id"), run_sql(loads.FACTS_WITHOUT_VEHICLE_IDS_SQL, awkward_dir))
+    vehicles = set(tuples(facts, "vehiculo_id", "placa_norm"))
+    assert len(vehicles) == len(dict(vehicles)) == len(set(dict(vehicles).values()))
+
+
+def test_a_second_star_replaces_the_first_under_the_same_names(spark, warehouse):
+    for accesses in ([access(APRIL, placa="OLD-1")], [access(placa=" aaa-111-a"), access(tipo_vehiculo="moto")]):
+        load_star(warehouse, silver(spark, accesses), warehouse.catalog.read())
+    statement = "SELECT * FROM fact_access FULL JOIN dim_vehicle USING (vehiculo_id) FULL JOIN dim_date USING (fecha)"
+    found = tuples(run_statement(warehouse, statement), "placa_norm", "tipo_habitual", "dia_semana")
+    assert found == [("AAA-111-A", "moto", "Thursday")] * 2
+
+
 @pytest.mark.parametrize(
     ("kept", "rebuild"),
     [
-        (upserts.HOURS, gold.hourly_access),
-        (upserts.DAYS, lambda accesses: gold.daily_occupancy(gold.hourly_access(accesses))),
-        (upserts.VEHICLES, gold.vehicle_summary),
+        (HOURLY, gold.hourly_access),
+        (DAILY, daily_with_barriers),
+        (SUMMARY, gold.vehicle_summary),
     ],
     ids=["hourly", "daily", "summary"],
 )
@@ -111,8 +191,8 @@ def test_upserted_loads_equal_a_rebuild_even_when_repeated(spark, warehouse, kep
     first = [access(MARCH), access(APRIL, tipo_vehiculo="moto")]
     second = [access(MARCH, vacacional="sí"), *[access("2024-03-07 13:00:00")] * 3, access(APRIL, tipo_vehiculo="suv")]
     for load_id, accesses in ((1, first), (2, second), (2, second)):
-        upserts.upsert_load(warehouse, kept, clean(records(spark, accesses)), load_id)
-    assert_same_rows(warehouse.table(kept.table).contents(), rebuild(clean(records(spark, first + second))))
+        upsert_load(warehouse, clean(records(spark, accesses)), load_id, kept)
+    assert_same_rows(warehouse.table(kept).contents(), rebuild(clean(records(spark, first + second))))
 
 
 def test_rows_that_break_constraints_are_set_aside_whole(spark, warehouse):
