@@ -1,8 +1,9 @@
-"""Every ready-made query runs on ordinary, awkward and empty input, and returns the rows of its SQL statement."""
+"""Every ready-made query gives its promised columns and the rows of its SQL, on ordinary, awkward and empty input."""
 
 import importlib
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,9 @@ from tests.building import write_datasets
 from tests.comparing import assert_same_rows, run_sql
 
 HELPER_MODULES = ("inputs", "layer_sql")
+PROMISED_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:]
+)
 
 
 def ready_made_queries():
@@ -32,7 +36,8 @@ def results(request, spark, folders):
     """The selected queries, running several at a time. Each has its own session, as view names would clash."""
 
     def run(query, kind):
-        return query(spark.newSession(), folders[kind]).toArrow()
+        rows = query(spark.newSession(), folders[kind])
+        return ", ".join(map(" ".join, rows.dtypes)), rows.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -43,7 +48,8 @@ def results(request, spark, folders):
 @pytest.mark.parametrize(("query", "statement"), list(ready_made_queries()))
 @pytest.mark.parametrize("kind", ["ordinary", "awkward", "empty"])
 def test_query(results, folders, kind, query, statement):
-    rows = results[query, kind].result()
+    columns, rows = results[query, kind].result()
+    assert columns == PROMISED_COLUMNS.get(query.__name__, columns)
     if statement:
         assert_same_rows(rows, run_sql(statement, folders[kind]))
     else:
