@@ -105,7 +105,7 @@ def train_quality_model(
     """Fit the trees to ``labels`` of ``doc_id`` and ``quality`` (1 is good), on at most ``max_rows`` documents.
 
     The sample is chosen by a hash of the id, so it doesn't depend on the order of rows. Null and contradictory
-    labels are ignored. Unless both good and bad documents remain, the model rejects nothing.
+    labels are ignored. With too few good or bad documents to fill a leaf, the model rejects nothing.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label")).where("label IN (0, 1)")
@@ -113,9 +113,9 @@ def train_quality_model(
     sample = texts.join(F.broadcast(usable.orderBy(F.xxhash64("doc_id")).limit(max_rows)), "doc_id")
     described = annotate(sample, "text", _features, "features array<double>").select("doc_id", "features", "label")
     rows = described.orderBy(F.xxhash64("doc_id"), "features").limit(max_rows).collect()
-    if len({row.label for row in rows}) < 2:
-        return constant_forest(np.inf)
     features, targets = np.array([row.features for row in rows]), np.array([row.label for row in rows])
+    if min(np.sum(targets == 0), np.sum(targets == 1)) < settings.min_leaf_rows:
+        return constant_forest(np.inf)
     return fit_forest(features, targets, [direction for *_, direction in FEATURES], settings)
 
 

@@ -44,7 +44,8 @@ def assert_as_expected(found, docs, items):
 
 
 def test_the_sample_corpus(spark, data_dir):
-    docs, items = sample_rows(data_dir, "documents", "doc_id", "text"), sample_rows(data_dir, "benchmark", "item_id", "text")
+    docs = sample_rows(data_dir, "documents", "doc_id", "text")
+    items = sample_rows(data_dir, "benchmark", "item_id", "text")
     assert_as_expected(queries.benchmark_overlap(spark, data_dir), docs, items)
 
 

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, jumble, lowered, prose, sampl
 
 def shingles(text, width=5):
     words = spaced_words(lowered(text))
-    return frozenset(" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(" ".join(words[start : start + width]) for start in starts)
 
 
 def links(sets, threshold=Fraction(3, 4)):

@@ -11,7 +11,10 @@ from boomgate.llm.licenses.signatures import SIGNATURES
 from tests.llm.corpus import ODD_TEXTS, alphanumeric_words, jumble, sample_texts, write_corpus
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-PIECES = [*"  -\né😀", "MIT ", "License", "license ", "CC-BY", "cc ", "GNU General\nPublic ", "Apache ", "not licensed under "]
+PIECES = [
+    *"  -\né😀",
+    *("MIT ", "License", "license ", "CC-BY", "cc ", "GNU General\nPublic ", "Apache ", "not licensed under "),
+]
 
 
 def labels(text):

@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pytest
@@ -104,7 +104,7 @@ def test_most_held_out_pages_are_extracted_exactly(spark, model):
     sources, exact = [row.html for row in primer_pages(spark, 300, first_seed=10_000).collect()], 0
     for source, text in zip(sources, extract(model, *sources)):
         page = Page(source)
-        exact += text == " ".join(block.text for block, main in zip(page.blocks, main_by_labels(page, []) or []) if main)
+        exact += text == " ".join(block.text for block in compress(page.blocks, main_by_labels(page, []) or []))
     assert exact > 0.9 * len(sources)
 
 

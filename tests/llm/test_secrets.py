@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from boomgate.llm import queries
 from boomgate.llm.secrets import randomness, scan
 from tests.building import frame
-from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, jumble, sample_texts, sha256, write_corpus
 
 PIECES = [
     *"= :\"'é😀\n.",
-    *("token", "PassWord", "api_key", "apikey=", "secret: ", "abcde", "x", "AKIA", "ABCDEFGH", "0123456789ab", "ſecret="),
+    *("token", "PassWord", "api_key", "apikey=", "secret: "),
+    *("abcde", "x", "AKIA", "ABCDEFGH", "0123456789ab", "ſecret="),
 ]
 STRUCTURED = [
     "AbstractSingletonProxyFactoryBean",

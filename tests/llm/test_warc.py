@@ -25,8 +25,8 @@ def segments(name, payload, total=None):
     records = [record_bytes(first | {"WARC-Segment-Number": 1}, parts[0])]
     for number, part in enumerate(parts[1:], 2):
         headers = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name}{number}", "WARC-Segment-Origin-ID": name}
-        length = (total or len(block)) if number == len(parts) else None
-        records.append(record_bytes(headers | {"WARC-Segment-Number": number, "WARC-Segment-Total-Length": length}, part))
+        headers["WARC-Segment-Total-Length"] = (total or len(block)) if number == len(parts) else None
+        records.append(record_bytes(headers | {"WARC-Segment-Number": number}, part))
     return records
 
 
