@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from boomgate.llm.jaccard.fragments import TileLinks, join_segments, pivots, segments
 from boomgate.llm.jaccard.sets import ShingleSets, row_key, shingle_sets
-from boomgate.llm.jaccard.tiles import ranked_sets, seats
+from boomgate.llm.jaccard.tiles import ranked_sets, seats, undecided
 from boomgate.operators.components import connected_components
 from boomgate.operators.skew import salted_join, with_group_totals
-from boomgate.storage.scratch import Scratch
+from boomgate.storage.scratch import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -39,24 +39,30 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+def _ranked(docs: DataFrame, doc_id: str, text: str, similarity: Similarity) -> tuple[ShingleSets, DataFrame]:
+    """The corpus's sets, and the ranked shingles of those that may link."""
+    threshold, lasting = similarity.exact_threshold, Scratch(docs.sparkSession)
+    sets = shingle_sets(docs, doc_id, text, similarity.shingle_words, threshold, lasting)
+    with Scratch(docs.sparkSession) as scratch:
+        return sets, lasting.materialize(ranked_sets(scratch.materialize(sets.contenders), threshold))
+
+
 def _join(
-    docs: DataFrame,
-    doc_id: str,
-    text: str,
+    ranked: DataFrame,
     similarity: Similarity,
     report: Callable[[TileLinks], Iterable[dict]],
     columns: list[str],
-) -> tuple[ShingleSets, DataFrame]:
-    """The corpus's sets, and the integer ``columns`` that ``report`` makes of each tile's links."""
-    threshold, lasting = similarity.exact_threshold, Scratch(docs.sparkSession)
-    sets = shingle_sets(docs, doc_id, text, similarity.shingle_words, threshold, lasting)
-    with Scratch(docs.sparkSession) as scratch:
-        with Scratch(docs.sparkSession) as passing:
-            ranked = scratch.materialize(ranked_sets(passing.materialize(sets.contenders), threshold))
-        seated = seats(ranked, threshold, similarity.block_sets, scratch).join(ranked, "node")
-        cut_sets = segments(seated, pivots(ranked, similarity.fragments))
+    *,
+    first_blocks_only: bool = False,
+) -> tuple[DataFrame, bool]:
+    """The integer ``columns`` that ``report`` makes of each tile's links, and whether those are all the links."""
+    threshold = similarity.exact_threshold
+    with Scratch(ranked.sparkSession) as scratch:
+        seated = seats(ranked, threshold, similarity.block_sets, scratch, first_blocks_only=first_blocks_only)
+        cut_sets = segments(seated.join(ranked, "node"), pivots(ranked, similarity.fragments))
         reports = join_segments(cut_sets, threshold, report, ", ".join(f"{name} array<long>" for name in columns))
-        return sets, lasting.materialize(reports.select(F.inline(F.arrays_zip(*columns))))
+        is_complete = not first_blocks_only or seated.where("piece <> 0").isEmpty()
+        return materialize(reports.select(F.inline(F.arrays_zip(*columns)))), is_complete
 
 
 def _as_pairs(links: TileLinks) -> Iterator[dict]:
@@ -89,7 +95,8 @@ def similar_pairs(
 
     Documents with equal sets appear under their smallest id, the ``representative_id`` of ``duplicate_groups``.
     """
-    sets, links = _join(docs, doc_id, text, similarity, _as_pairs, ["left_node", "right_node", "n_common", "n_either"])
+    sets, ranked = _ranked(docs, doc_id, text, similarity)
+    links, _ = _join(ranked, similarity, _as_pairs, ["left_node", "right_node", "n_common", "n_either"])
     for side, other in (("left", "right"), ("right", "left")):
         names = sets.nodes.selectExpr(f"node AS {side}_node", f"first.doc_id AS {side}_id")
         links = salted_join(links, names, [f"{side}_node"], "inner", spread_by=f"{other}_node")
@@ -102,20 +109,35 @@ def similar_pairs(
     )
 
 
-def _grouped(docs: DataFrame, doc_id: str, text: str, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _grouped(
+    docs: DataFrame, doc_id: str, text: str, similarity: Similarity, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """The documents, and per fingerprint its ``first`` document, its group's ``leader`` and its ``n_links``."""
-    sets, forest = _join(docs, doc_id, text, similarity, _as_forest, ["node", "root", "n_links"])
-    members = connected_components(forest.select("node", "root")).join(sets.nodes.select("node", "first"), "node")
+    (sets, ranked), columns = _ranked(docs, doc_id, text, similarity), ["node", "root", "n_links"]
+    forest, is_complete = _join(ranked, similarity, _as_forest, columns, first_blocks_only=not count_links)
+    components = connected_components(forest.select("node", "root"))
+    if not is_complete:
+        rest = materialize(undecided(ranked, components, similarity.exact_threshold, similarity.block_sets))
+        further, _ = _join(rest, similarity, _as_forest, columns)
+        components = connected_components(components.union(further.select("node", "root")))
+
+    members = components.join(sets.nodes.select("node", "first"), "node")
     led = with_group_totals(members, ["component"], {"leader": F.min("first")}, spread_by="node")
-    degrees = forest.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = sets.nodes.join(led.select("node", "leader"), "node", "left").join(degrees, "node", "left")
-    return sets.documents, nodes.selectExpr(
-        "fingerprint", "first", "coalesce(leader, first) AS leader", "coalesce(n_links, 0) + copies - 1 AS n_links"
-    )
+    nodes, n_links = sets.nodes.join(led.select("node", "leader"), "node", "left"), "bigint(NULL)"
+    if count_links:
+        nodes = nodes.join(forest.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+        n_links = "coalesce(n_links, 0) + copies - 1"
+    leader = "coalesce(leader, first) AS leader"
+    return sets.documents, nodes.selectExpr("fingerprint", "first", leader, f"{n_links} AS n_links")
 
 
 def duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    count_links: bool = True,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """A row for each document, with these columns only:
 
@@ -123,13 +145,15 @@ def duplicate_groups(
     - ``component_id``: the smallest id that links lead to, its own included; null only if all of those are null;
     - ``n_links``: how many other documents it links to directly;
     - ``representative_id``: the smallest id among the documents with the same set.
+
+    Without ``count_links`` the groups are the same, ``n_links`` is null, and large groups of near copies cost far less.
     """
-    documents, nodes = _grouped(docs, doc_id, text, similarity)
+    documents, nodes = _grouped(docs, doc_id, text, similarity, count_links)
     return salted_join(documents, nodes, ["fingerprint"], "left", spread_by="row").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(leader.doc_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        "coalesce(n_links, 0) AS n_links" if count_links else "n_links",
         "coalesce(first.doc_id, doc_id) AS representative_id",
     )
 
@@ -141,7 +165,7 @@ def drop_near_duplicates(
 
     Texts without words link with nothing, so they all stay, except for rows that repeat both id and text.
     """
-    documents, nodes = _grouped(docs, doc_id, text, similarity)
+    documents, nodes = _grouped(docs, doc_id, text, similarity, count_links=False)
     leaders = nodes.where("first = leader").select("leader.doc_id", "leader.row_key")
     staying = leaders.union(documents.where("fingerprint IS NULL").select("doc_id", "row_key"))
     key = F.struct(F.col(doc_id).cast("long").alias("doc_id"), row_key(doc_id, text).alias("row_key"))

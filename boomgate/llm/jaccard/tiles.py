@@ -4,6 +4,10 @@ Similar sets share one of their rarest shingles, their prefix. Listing the pairs
 square every large group, so sets are packed into blocks of bounded size instead, each of sets with a prefix
 shingle in common. A set visits the other blocks that its prefix points to. A tile is one block, the hosts, with
 one lane of its visitors. Every pair that may link lies in exactly one tile.
+
+A crowd of m different near copies has about m * m links, and needs (m / block)**2 tiles to count them. Where only
+the groups matter, a first round lets everyone visit just the first block of each crowd, which connects nearly all
+of it. A second round then compares the few ``undecided`` sets, and never two blocks of the same large group.
 """
 
 from fractions import Fraction
@@ -11,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomgate.operators.skew import HOT_ONE_IN, MIN_HOT_ROWS, hot_keys, with_group_totals
+from boomgate.operators.skew import HOT_ONE_IN, MIN_HOT_ROWS, hot_keys, salted_join, with_group_totals
 from boomgate.storage.scratch import Scratch
 
 # A rank is the binary logarithm of the shingle's frequency, followed by this many bits of its hash.
@@ -38,44 +42,59 @@ def ranked_sets(contenders: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _homes(ranked: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
-    """Each set's prefix and block. Near copies mostly share their anchor, the first of the commonest in it."""
+def _with_prefix(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     needed = f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
-    prefixed = ranked.selectExpr(
-        "node",
-        "n_shingles",
+    return ranked.selectExpr(
+        "* EXCEPT (ranks)",
         "bigint(size(ranks)) AS n_shared",
-        f"greatest(size(ranks), {MIN_WEIGHT}L) AS weight",
         f"slice(ranks, 1, int(size(ranks) - {needed} + 1)) AS prefix",
     )
+
+
+def _prefix_postings(prefixed: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per prefix ``rank``. If it is the first that the set shares with a partner, ``room`` bounds its size."""
+    room = f"(n_shared - place) * {threshold.numerator + threshold.denominator} div {threshold.numerator} - n_shingles"
+    postings = prefixed.select("*", F.posexplode("prefix").alias("place", "rank"))
+    return postings.withColumn("room", F.expr(room)).drop("prefix")
+
+
+def _homes(ranked: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+    """Each set's prefix and block. Near copies mostly share their anchor, the first of the commonest in it.
+
+    Members of a group that is already known to be large get a negative anchor of their own.
+    """
+    prefixed = _with_prefix(ranked, threshold).withColumn("weight", F.greatest("n_shared", F.lit(MIN_WEIGHT)))
     level = F.shiftright(F.element_at("prefix", -1), HASH_BITS)
     anchor = F.array_min(F.filter("prefix", lambda rank: F.shiftright(rank, HASH_BITS) == level))
+    if "large_group" in ranked.columns:
+        anchor = F.coalesce(-F.col("large_group") - 1, anchor)
     crowds = with_group_totals(
         prefixed.withColumn("anchor", anchor), ["anchor"], {"crowd": F.sum("weight")}, spread_by="node"
     )
-    block = f"struct(crowd, anchor, pmod(xxhash64(node), ceil(crowd / {capacity})) AS piece)"
+    # Sets travel to greater blocks, so pieces count downwards to make a crowd's first block the host of all others.
+    block = f"struct(crowd, anchor, -pmod(xxhash64(node), ceil(crowd / {capacity})) AS piece)"
     return crowds.withColumn("block", F.expr(block)).drop("crowd", "anchor")
 
 
-def _visits(homes: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
+def _visits(homes: DataFrame, threshold: Fraction, capacity: int, first_blocks_only: bool) -> DataFrame:
     """Per host block and lane, parties of visitors. Sets of the smaller crowd travel to the larger one."""
-    # If this is the first shingle that a set shares with a partner, the partner can be no larger than this.
-    room = f"(n_shared - place) * {threshold.numerator + threshold.denominator} div {threshold.numerator} - n_shingles"
     index = (
-        homes.select("*", F.posexplode("prefix").alias("place", "rank"))
+        _prefix_postings(homes, threshold)
         .groupBy("block", "rank")
         .agg(
             F.sort_array(F.collect_list("node")).alias("nodes"),
             F.max("weight").alias("weight"),
             F.min("n_shingles").alias("smallest"),
-            F.max(F.expr(room)).alias("room"),
+            F.max("room").alias("room"),
         )
     )
     may_link = """guest.rank = host.rank AND guest.block < host.block
-                  AND guest.smallest <= host.room AND host.smallest <= guest.room"""
+                  AND guest.smallest <= host.room AND host.smallest <= guest.room
+                  AND (host.block.anchor >= 0 OR guest.block.anchor <> host.block.anchor)"""
+    hosts = index.where("block.piece = 0") if first_blocks_only else index
     parties = (
         index.alias("guest")
-        .join(index.alias("host"), F.expr(may_link))
+        .join(hosts.alias("host"), F.expr(may_link))
         .groupBy(F.col("host.block").alias("block"), F.col("guest.block").alias("origin"))
         .agg(
             F.array_distinct(F.flatten(F.collect_set("guest.nodes"))).alias("nodes"),
@@ -87,14 +106,37 @@ def _visits(homes: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
     return parties.select("block", F.floor(ahead / capacity).alias("lane"), "nodes")
 
 
-def seats(ranked: DataFrame, threshold: Fraction, block_sets: int, scratch: Scratch) -> DataFrame:
+def seats(
+    ranked: DataFrame, threshold: Fraction, block_sets: int, scratch: Scratch, *, first_blocks_only: bool = False
+) -> DataFrame:
     """The tiles that each ``node`` takes part in, and whether it ``is_host``. Hosts meet each other in lane 0."""
     capacity = block_sets * MIN_WEIGHT
     homes = scratch.materialize(_homes(ranked, threshold, capacity))
-    visits = scratch.materialize(_visits(homes, threshold, capacity))
+    visits = scratch.materialize(_visits(homes, threshold, capacity, first_blocks_only))
     lanes = visits.groupBy("block").agg(F.max("lane").alias("last_lane"))
     hosts = homes.join(lanes, "block", "left").selectExpr(
         "block", "explode(sequence(0L, coalesce(last_lane, 0L))) AS lane", "node", "true AS is_host"
     )
     guests = visits.selectExpr("block", "lane", "explode(nodes) AS node", "false AS is_host")
     return hosts.union(guests).select("block.anchor", "block.piece", "lane", "node", "is_host")
+
+
+def undecided(ranked: DataFrame, components: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """The ranked sets that could still link to a set of another component, with their ``large_group`` if in one."""
+    sized = with_group_totals(components, ["component"], {"is_large": F.count("*") > block_sets}, spread_by="node")
+    labelled = ranked.join(sized, "node", "left").withColumns(
+        {"large_group": F.when(F.col("is_large"), F.col("component")), "component": F.coalesce("component", "node")}
+    )
+    postings = _prefix_postings(_with_prefix(labelled, threshold), threshold)
+    contested = postings.groupBy("rank").agg(
+        F.expr("min(component) < max(component)").alias("is_contested"),
+        F.expr("IF(min(large_group) = max(large_group), min(large_group), NULL)").alias("only_large_group"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("room").alias("most_room"),
+        F.expr("min(IF(large_group IS NULL, n_shingles, NULL))").alias("smallest_outside"),
+        F.expr("max(IF(large_group IS NULL, room, NULL))").alias("most_room_outside"),
+    )
+    has_rival = """IF(large_group = only_large_group, smallest_outside <= room AND n_shingles <= most_room_outside,
+                      smallest <= room AND n_shingles <= most_room)"""
+    rivals = salted_join(postings, contested.where("is_contested"), ["rank"], "inner", spread_by="node")
+    return labelled.join(rivals.where(has_rival), "node", "left_semi").drop("component", "is_large")

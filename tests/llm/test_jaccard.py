@@ -25,10 +25,10 @@ def links(sets, threshold=Fraction(3, 4)):
             yield one, other, common, either
 
 
-def assert_groups(found, docs, width=5, threshold=Fraction(3, 4)):
-    sets = [shingles(text, width) for _, text in docs]
+def assert_groups(found, docs, columns=4):
+    sets = [shingles(text) for _, text in docs]
     groups, degrees = [{row} for row in range(len(docs))], [0] * len(docs)
-    for one, other, *_ in links(sets, threshold):
+    for one, other, *_ in links(sets):
         degrees[one] += 1
         degrees[other] += 1
         if groups[one] is not groups[other]:
@@ -38,7 +38,7 @@ def assert_groups(found, docs, width=5, threshold=Fraction(3, 4)):
         (doc_id, len(ours), min({docs[row][0] for row in group} - {None}, default=None), degree)
         for (doc_id, _), ours, group, degree in zip(docs, sets, groups, degrees)
     ]
-    assert sorted(repr(row[:4]) for row in found.collect()) == sorted(map(repr, expected))
+    assert sorted(repr(row[:columns]) for row in found.collect()) == sorted(repr(row[:columns]) for row in expected)
 
 
 def edited(dice, text, edits):
@@ -74,6 +74,20 @@ def test_neither_fragments_nor_blocks_nor_hot_shingles_change_the_result(
     assert_groups(duplicate_groups(documents(spark, crowded).repartition(5), similarity), crowded)
 
 
+def test_groups_alone_are_the_same_but_take_far_fewer_tiles(spark, crowded, monkeypatch):
+    dice, seats_taken = random.Random(4), []
+    base = prose(dice, 120)
+    docs = crowded + [(1000 + number, edited(dice, base, 1)) for number in range(300)]
+
+    def counted(*arguments, **options):
+        seats_taken.append((seated := tiles.seats(*arguments, **options)).count())
+        return seated
+
+    monkeypatch.setattr("boomgate.llm.jaccard.join.seats", counted)
+    assert_groups(duplicate_groups(documents(spark, docs), Similarity(block_sets=2), count_links=False), docs, 3)
+    assert len(seats_taken) == 2 and sum(seats_taken) < 300 * 300 / 4 / 4
+
+
 def test_pairs_carry_exact_overlaps_at_another_threshold_and_width(spark):
     texts = jumble(random.Random(2), ["a ", "b ", "c ", "d ", "e "], 200, 25)
     firsts = {shingles(text, 2): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
