@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from boomgate.operators import gold
 from boomgate.operators.silver import to_silver
 from boomgate.schemas import RAW_FIELDS, SOURCE_NAMES, ddl
 from boomgate.sources.archive import HEADER
@@ -71,6 +72,12 @@ def silver(spark: SparkSession, accesses: Iterable[dict]) -> DataFrame:
     return to_silver(records(spark, accesses))
 
 
+def daily_with_barriers(accesses: DataFrame) -> DataFrame:
+    """What the stored daily table should hold, worked out without tallies."""
+    barriers = gold.daily_barrier_breakdown(accesses).drop("total_accesos")
+    return gold.daily_occupancy(gold.hourly_access(accesses)).join(barriers, list(gold.DAILY_KEY))
+
+
 def as_json(record: dict) -> str:
     return json.dumps({key: record[field] for field, key in SOURCE_NAMES.items()})
 

@@ -10,12 +10,11 @@ import pytest
 from boomgate.cli import STREAMS
 from boomgate.jobs.extract import extract
 from boomgate.jobs.load import load
-from boomgate.operators import gold
 from boomgate.storage.warehouse import Warehouse
 from boomgate.streaming import counts, duplicates, ingest
 from boomgate.streaming.replay import in_waves
 from boomgate.streaming.runner import Pace, await_all
-from tests.building import access, as_json, deliver, document_rows, records, silver, write_parquet
+from tests.building import access, as_json, daily_with_barriers, deliver, document_rows, records, silver, write_parquet
 from tests.comparing import assert_same_rows, tuples
 
 SEVEN = datetime(2024, 3, 7, 7)
@@ -134,7 +133,7 @@ def test_the_daily_table_equals_a_rebuild_after_every_batch(spark, warehouse, la
     for wave in ([access(placa=None)], [access("2021-05-03 07:00:00"), access()], years_late):
         feed.send(wave)
         sent += wave
-        expected = gold.daily_occupancy(gold.hourly_access(silver(spark, sent)))
+        expected = daily_with_barriers(silver(spark, sent))
         assert_same_rows(warehouse.daily.contents(), expected)
     feed.repeat_last_batch()
     assert_same_rows(warehouse.daily.contents(), expected)

@@ -21,7 +21,7 @@ from boomgate.plans.layer_sql import OVER_RECORDS
 from boomgate.schemas import CORRECTION
 from boomgate.storage.sql import CRITICAL_HOURS_VIEW, DAILY_VIEW, run_statement
 from boomgate.storage.warehouse import DAILY, HOURLY, SUMMARY
-from tests.building import access, as_json, documents, frame, records, silver
+from tests.building import access, as_json, daily_with_barriers, documents, frame, records, silver
 from tests.comparing import assert_same_rows, bag, data_files, rows_in, run_sql, tuples
 
 MARCH, APRIL = "2024-03-07 07:05:09", "2024-04-01 10:00:00"
@@ -39,11 +39,6 @@ def ids(spark, *numbers):
     return frame(spark, {"bronce_id": "bigint"}, [(number,) for number in numbers])
 
 
-def daily_with_barriers(accesses):
-    barriers = gold.daily_barrier_breakdown(accesses).drop("total_accesos")
-    return gold.daily_occupancy(gold.hourly_access(accesses)).join(barriers, list(gold.DAILY_KEY))
-
-
 def assert_gold_follows_silver(warehouse):
     stored = warehouse.layers()
     assert list(map(bag, stored[1:])) == list(map(bag, Layers.derived_from(stored.silver)[1:]))
