@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import attrgetter
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,21 +26,26 @@ from boomgate.storage.scratch import Scratch
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 50_000
 PACKAGE_ARCHIVE = f"boomgate-{boomgate.__version__}.zip"
+_shipping = Lock()
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that don't have it installed."""
-    if any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    root, content = Path(boomgate.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    path = Scratch(spark).path(PACKAGE_ARCHIVE)
-    Location(spark, path).write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    context = spark.sparkContext
+    with _shipping:
+        if any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
+            return
+        root, content = Path(boomgate.__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(root.rglob("*.py")):
+                archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+        # On a single machine the archive goes straight to where Spark keeps an application's files.
+        is_local = context.master.partition("[")[0] == "local"
+        folder = f"file:{SparkFiles.getRootDirectory()}" if is_local else Scratch(spark).path("code")
+        Location(spark, f"{folder}/{PACKAGE_ARCHIVE}").write_bytes(content.getvalue())
+        context.addPyFile(f"{folder}/{PACKAGE_ARCHIVE}")
 
 
 def utf8(text: Column | str) -> Column:
