@@ -39,12 +39,14 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
-def _ranked(docs: DataFrame, doc_id: str, text: str, similarity: Similarity) -> tuple[ShingleSets, DataFrame]:
-    """The corpus's sets, and the ranked shingles of those that may link."""
-    threshold, lasting = similarity.exact_threshold, Scratch(docs.sparkSession)
-    sets = shingle_sets(docs, doc_id, text, similarity.shingle_words, threshold, lasting)
-    with Scratch(docs.sparkSession) as scratch:
-        return sets, lasting.materialize(ranked_sets(scratch.materialize(sets.contenders), threshold))
+def _ranked(
+    docs: DataFrame, doc_id: str, text: str, similarity: Similarity, scratch: Scratch
+) -> tuple[ShingleSets, DataFrame]:
+    """The corpus's sets, and in ``scratch`` the ranked shingles of those that may link."""
+    threshold = similarity.exact_threshold
+    sets = shingle_sets(docs, doc_id, text, similarity.shingle_words, threshold, Scratch(docs.sparkSession))
+    with Scratch(docs.sparkSession) as passing:
+        return sets, scratch.materialize(ranked_sets(passing.materialize(sets.contenders), threshold))
 
 
 def _join(
@@ -95,8 +97,9 @@ def similar_pairs(
 
     Documents with equal sets appear under their smallest id, the ``representative_id`` of ``duplicate_groups``.
     """
-    sets, ranked = _ranked(docs, doc_id, text, similarity)
-    links, _ = _join(ranked, similarity, _as_pairs, ["left_node", "right_node", "n_common", "n_either"])
+    with Scratch(docs.sparkSession) as scratch:
+        sets, ranked = _ranked(docs, doc_id, text, similarity, scratch)
+        links, _ = _join(ranked, similarity, _as_pairs, ["left_node", "right_node", "n_common", "n_either"])
     for side, other in (("left", "right"), ("right", "left")):
         names = sets.nodes.selectExpr(f"node AS {side}_node", f"first.doc_id AS {side}_id")
         links = salted_join(links, names, [f"{side}_node"], "inner", spread_by=f"{other}_node")
@@ -113,13 +116,15 @@ def _grouped(
     docs: DataFrame, doc_id: str, text: str, similarity: Similarity, count_links: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The documents, and per fingerprint its ``first`` document, its group's ``leader`` and its ``n_links``."""
-    (sets, ranked), columns = _ranked(docs, doc_id, text, similarity), ["node", "root", "n_links"]
-    forest, is_complete = _join(ranked, similarity, _as_forest, columns, first_blocks_only=not count_links)
-    components = connected_components(forest.select("node", "root"))
-    if not is_complete:
-        rest = materialize(undecided(ranked, components, similarity.exact_threshold, similarity.block_sets))
-        further, _ = _join(rest, similarity, _as_forest, columns)
-        components = connected_components(components.union(further.select("node", "root")))
+    columns = ["node", "root", "n_links"]
+    with Scratch(docs.sparkSession) as scratch:
+        sets, ranked = _ranked(docs, doc_id, text, similarity, scratch)
+        forest, is_complete = _join(ranked, similarity, _as_forest, columns, first_blocks_only=not count_links)
+        components = connected_components(forest.select("node", "root"))
+        if not is_complete:
+            rest = undecided(ranked, components, similarity.exact_threshold, similarity.block_sets)
+            further, _ = _join(scratch.materialize(rest), similarity, _as_forest, columns)
+            components = connected_components(components.union(further.select("node", "root")))
 
     members = components.join(sets.nodes.select("node", "first"), "node")
     led = with_group_totals(members, ["component"], {"leader": F.min("first")}, spread_by="node")
