@@ -37,9 +37,9 @@ _PROBES = "n_words long, probes array<struct<shingle long, place long, support l
 
 @dataclass(frozen=True)
 class Containment:
-    # One row per input row: doc_id, text_hash, n_words.
+    # One row per input row: doc_id, text_hash, n_words, and a unique number, row.
     documents: DataFrame
-    # One row per text, passage and window: doc_id, text_hash, passage, start, stop, containment, verbatim.
+    # One row per text, passage and window: doc_id, text_hash, n_words, passage, start, stop, containment, verbatim.
     matches: DataFrame
 
 
@@ -141,6 +141,7 @@ def _verified(candidates: DataFrame) -> DataFrame:
         .selectExpr("*", f"inline(filter({windows}, found -> found.overlap >= needed))")
         .selectExpr(
             *_DOCUMENT,
+            "n_words",
             "passage",
             "start",
             "least(start + length, n_words) AS stop",
@@ -179,7 +180,7 @@ def containment_join(
 
     probe = partial(_probe, longest, known, broadcast_filter(prefixes.select("shingle")))
     probed = annotate(texts.withColumn("text_hash", F.xxhash64("text")), "text", probe, _PROBES)
-    probed = scratch.materialize(probed.drop("text"))
+    probed = scratch.materialize(probed.drop("text").withColumn("row", F.monotonically_increasing_id()))
     probes = probed.select(*_DOCUMENT, "n_words", F.inline("probes")).distinct()
     probes = probes.withColumn("spread", F.xxhash64(*_DOCUMENT, "place"))
     candidates = salted_join(probes, prefixes, ["shingle"], "inner", spread_by="spread")
@@ -187,29 +188,24 @@ def containment_join(
     return Containment(probed.drop("probes"), _verified(within_bounds))
 
 
-def _judged(docs: DataFrame, benchmark: DataFrame, window_words: int, doc_id: str, text: str) -> DataFrame:
+def _hits(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, doc_id: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """All documents, and the figures of those in which a window occurs."""
     passages = materialize(item_passages(benchmark, window_words))
     found = containment_join(docs, passages, doc_id=doc_id, text=text)
     occurrences = materialize(found.matches.where("verbatim").withColumn("spread", F.xxhash64(*_DOCUMENT)))
     hits = salted_join(occurrences, passages, ["passage"], "inner", spread_by="spread")
-    hits = hits.groupBy(*_DOCUMENT).agg(
+    hits = hits.groupBy(*_DOCUMENT, "n_words").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("windows"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = """aggregate(windows, struct(0L AS words, 0L AS reached), (sum, next) -> struct(
         sum.words + greatest(next.stop - greatest(next.start, sum.reached), 0) AS words,
         greatest(sum.reached, next.stop) AS reached)).words"""
-    hits = hits.selectExpr(*_DOCUMENT, "item_ids", f"{covered} AS n_hit")
-    # Repeated rows are counted before the join and repeated after it, so that they can't make its key hot.
-    documents = found.documents.groupBy(*_DOCUMENT, "n_words").count()
-    return null_safe_join(documents, hits, _DOCUMENT, "left").selectExpr(
-        *_DOCUMENT,
-        "count",
-        "n_words",
-        "coalesce(n_hit, 0) AS n_hit",
-        "coalesce(item_ids, array()) AS item_ids",
-        f"coalesce(n_hit * {CONTAMINATED_ONE_IN} >= n_words, false) AS contaminated",
-    )
+    hits = hits.withColumn("n_hit", F.expr(covered))
+    verdict = f"n_hit * {CONTAMINATED_ONE_IN} >= n_words AS contaminated"
+    return found.documents, hits.selectExpr(*_DOCUMENT, "n_hit", "item_ids", verdict)
 
 
 def contamination(
@@ -227,8 +223,14 @@ def contamination(
     - ``item_ids``: the items with such windows, sorted; an item without an id hits words but isn't listed;
     - ``contaminated``: whether one word in twenty, or more, is hit.
     """
-    judged = _judged(docs, benchmark, window_words, doc_id, text)
-    return judged.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count", "text_hash")
+    documents, hits = _hits(docs, benchmark, window_words, doc_id, text)
+    return salted_join(documents, hits, _DOCUMENT, "left", spread_by="row").selectExpr(
+        "doc_id",
+        "n_words",
+        "coalesce(n_hit, 0) AS n_hit",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(contaminated, false) AS contaminated",
+    )
 
 
 def drop_contaminated(
@@ -240,7 +242,8 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows that ``contamination`` doesn't find contaminated, with all their columns."""
-    contaminated = materialize(_judged(docs, benchmark, window_words, doc_id, text).where("contaminated")[_DOCUMENT])
+    _, hits = _hits(docs, benchmark, window_words, doc_id, text)
+    contaminated = materialize(hits.where("contaminated").select(*_DOCUMENT))
     keyed = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(utf8(text)).alias("text_hash"), F.struct("*").alias("document")
     )
