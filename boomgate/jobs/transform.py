@@ -136,9 +136,8 @@ def append_to_silver(warehouse: Warehouse, cleaned: DataFrame) -> int:
     """
     silver = warehouse.silver
     silver.create()
-    # Ids grow from load to load, so this range lets Parquet's statistics skip nearly all stored ids.
-    offered_ids = F.col("bronce_id").between(*cleaned.agg(F.min("bronce_id"), F.max("bronce_id")).first())
-    unseen = cleaned.select(*CLEANED).join(silver.read().where(offered_ids), "bronce_id", "left_anti")
+    stored_ids = silver.ids_between(*cleaned.agg(F.min("bronce_id"), F.max("bronce_id")).first())
+    unseen = cleaned.select(*CLEANED).join(stored_ids, "bronce_id", "left_anti")
     with Scratch(warehouse.spark) as scratch:
         return revise_silver(warehouse, entering=corrections.uncorrected(scratch.materialize(unseen)))
 

@@ -59,7 +59,7 @@ FROM barriers GROUP BY ALL"""
 def daily_consolidated_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily table and read it through its named view, which adds a weekday number."""
     warehouse = inputs.new_warehouse(spark)
-    warehouse.daily.replace(inputs.daily(spark, data_dir))
+    warehouse.daily.replace(gold.days_of(gold.tally(inputs.cleaned(spark, data_dir))))
     define_views(warehouse)
     return spark.table(DAILY_VIEW)
 

@@ -60,6 +60,11 @@ class SilverTable(Table):
         """The current rows with their ``PLACE``, by which they can be amended."""
         return self._amended(self._with_file(super().read(months)))
 
+    def ids_between(self, first: int | None, last: int | None) -> DataFrame:
+        """The stored ``bronce_id`` values in a range. Ids grow from load to load, so Parquet skips nearly all files."""
+        stored = self._with_file(super().read()).where(F.col("bronce_id").between(first, last))
+        return self._amended(stored).select("bronce_id").dropna()
+
     def replace(self, rows: DataFrame, *, arranged: bool = False, change: Change | None = None) -> int:
         with self._within(change) as change:
             for side in (AMENDMENTS, COUNTED, UNCOUNTED):

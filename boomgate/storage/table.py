@@ -145,10 +145,10 @@ class Table:
 
     def remove(self, values: DataFrame, *, change: Change | None = None) -> None:
         """Take out the rows that match a one-column table, rewriting only the files that hold any."""
-        with self._within(change) as change:
+        with self._within(change) as change, Scratch(self.spark) as scratch:
             if self.exists():
                 held = self._with_file(self._scan([self.path])).select(FILE, *values.columns).distinct()
-                matches = held.join(values, values.columns, "left_semi")
+                matches = scratch.materialize(held.join(values, values.columns, "left_semi"))
                 self._rewrite_files(matches, lambda rows: rows.join(matches, matches.columns, "left_anti"), change)
 
     def upsert(self, updates: DataFrame, *, delete: Column | None = None) -> None:
