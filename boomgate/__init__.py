@@ -1,3 +1,3 @@
 """Bronze, silver and gold processing of car-park access records on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
