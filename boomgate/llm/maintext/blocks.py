@@ -62,6 +62,11 @@ class Element:
     def __post_init__(self):
         self.box = self if self.parent is None or self.tag in _BLOCK_TAGS else self.parent.box
 
+    @property
+    def container(self) -> "Element":
+        """The block element around this one; for the root, the root."""
+        return self.parent.box if self.parent else self
+
 
 @dataclass(slots=True)
 class Block:

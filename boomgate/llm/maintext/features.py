@@ -34,7 +34,8 @@ _NAMES = {
     "named_comment": "comment commentlist comments discussion disqus feedback replies reply respond responses",
     "named_extra": "byline meta share sharing social tags",
 }
-_WORD_LIMITS = (1, 3, 6, 12, 25, 50)
+_CONTAINER_TAGS = {"article", "div", "main", "section", "td"}
+_WORD_LIMITS = (1, 3, 6, 12, 25, 50, 100)
 _LINK_LIMITS = (0, 0.3, 0.7)
 _SHORT_BLOCK_CHARS = 300
 _STOCK_PHRASES = re.compile(
@@ -49,9 +50,11 @@ FEATURES = (
     *(f"links_{band}" for band in range(len(_LINK_LIMITS) + 1)),
     *"ends_sentence stock_phrase unmarked article_title in_article beside_article in_main beside_main".split(),
     *"in_core near_core before_core after_core left_unmarked under_headline small_section section_with_links".split(),
+    "directly_in_core",
 )
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 _HEADER = BIT["header"] | BIT["named_header"]
+_CONTENT = BIT["article"] | BIT["main"] | BIT["named_content"]
 # Signs of page furniture. A block under none of them is unmarked.
 _FURNITURE = sum(BIT[name] for name in ("nav", "header", "footer", "aside", "form", *_NAMES)) - BIT["named_content"]
 _TAG_BITS = {tag: BIT[feature] for feature, tags in _TAGS.items() for tag in tags}
@@ -70,7 +73,8 @@ def _prose(block: Block) -> float:
 def _ancestry(page: Page) -> list[int]:
     """Each element's bits with those of its ancestors.
 
-    An element around the headline and most of the text is a wrapper, and no furniture whatever it is called.
+    An element around the headline, or around declared content, and most of the text is a wrapper, and no furniture
+    whatever it is called.
     """
     bits = [_own_bits(element.tag, element.attributes.names) for element in page.elements]
     below, prose = [0] * len(bits), [0.0] * len(bits)
@@ -81,7 +85,10 @@ def _ancestry(page: Page) -> list[int]:
         below[element.parent.number] |= below[element.number] | bits[element.number]
     for element in page.elements[1:]:
         number = element.number
-        if below[number] & (BIT["headline"] | BIT["main"]) and 2 * prose[number] > prose[0]:
+        share, inside = prose[number] / (prose[0] or 1), below[number] | bits[number]
+        holds_headline = inside & (BIT["headline"] | BIT["main"]) and (share > 0.5 or element.tag == "article")
+        holds_content = inside & _CONTENT and share > 0.85 and not inside & BIT["named_comment"]
+        if holds_headline or holds_content:
             bits[number] &= ~_FURNITURE | _HEADER
         bits[number] |= bits[element.parent.number]
     return bits
@@ -91,18 +98,22 @@ def _closeness(page: Page, unmarked: list[Block]) -> list[int]:
     """Per element: inside the core, the container with the most unmarked prose, or inside the core's parent."""
     scores = [0.0] * len(page.elements)
     for block in unmarked:
-        container = block.element.box.parent or block.element.box
-        scores[container.number] += _prose(block) + 100 * (block.element.box.tag == "h1")
+        box = block.element.box
+        scores[box.container.number] += _prose(block) + 200 * (box.tag == "h1")
+        # A box with bare text is a container itself, if its siblings add little.
+        scores[box.number] += 1.5 * _prose(block) * (box.tag in _CONTAINER_TAGS)
     core = page.elements[scores.index(max(scores))]
     closeness = [0] * len(scores)
-    closeness[(core.parent or core).number] = BIT["near_core"]
+    closeness[core.container.number] = BIT["near_core"]
     closeness[core.number] = BIT["in_core"]
     for element in page.elements[1:]:
         closeness[element.number] = closeness[element.number] or closeness[element.parent.number]
-    return [
-        near if near == BIT["in_core"] else near | BIT["after_core" if number > core.number else "before_core"]
-        for number, near in enumerate(closeness)
-    ]
+    for number, element in enumerate(page.elements):
+        if closeness[number] != BIT["in_core"]:
+            closeness[number] |= BIT["after_core" if number > core.number else "before_core"]
+        elif core in (element.box, element.box.container):
+            closeness[number] |= BIT["directly_in_core"]
+    return closeness
 
 
 def _sections(page: Page, unmarked: list[Block]) -> list[int]:
@@ -115,15 +126,15 @@ def _sections(page: Page, unmarked: list[Block]) -> list[int]:
         blocks[element.parent.number] += blocks[element.number]
         link_blocks[element.parent.number] += link_blocks[element.number]
     for block in unmarked:
-        section = block.element.box.parent
+        section = block.element.box.container
         if block.element.box.tag == "h1" and blocks[section.number] - link_blocks[section.number] > 1:
             bits[section.number] = BIT["under_headline"]
     for number, element in enumerate(page.elements):
         inherited = bits[element.parent.number] if element.parent else 0
-        is_section = blocks[number] > 1 or element.tag in ("div", "td")
-        if is_section and not (inherited | bits[number]) & BIT["under_headline"]:
-            inherited = BIT["small_section"] * (blocks[number] < 3)
-            inherited |= BIT["section_with_links"] * (3 * link_blocks[number] >= blocks[number])
+        if blocks[number] > 1 and element.box is element or element.tag in _CONTAINER_TAGS:
+            inherited &= BIT["under_headline"]
+            inherited |= BIT["small_section"] * (blocks[number] < 3 and not bits[number])
+            inherited |= BIT["section_with_links"] * (3 * link_blocks[number] >= blocks[number] and not bits[number])
         bits[number] |= inherited
     return bits
 
@@ -156,7 +167,7 @@ def block_features(page: Page) -> list[int]:
                 bits |= BIT[f"in_{landmark}"] * is_unmarked
             elif landmarks & BIT[landmark]:
                 bits |= BIT[f"beside_{landmark}"]
-        if bits & (BIT["article"] | BIT["main"]) and bits & BIT["headline"] and not bits & _FURNITURE & ~_HEADER:
+        if bits & _CONTENT and bits & BIT["headline"] and not bits & _FURNITURE & ~_HEADER:
             bits |= BIT["article_title"]
         features.append(bits | plain * is_unmarked | places[block.element.number] | _text_bits(block))
     return features

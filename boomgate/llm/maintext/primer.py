@@ -40,6 +40,7 @@ class _Composer:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._tags, self._classes = self._random.choice([(1, 0), (1, 1), (1, 1), (0, 1), (0, 1), (0, 0)])
+        self._paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
@@ -77,7 +78,8 @@ class _Composer:
             teaser = f"<article><h2>{self._words(2, 8)}</h2><p>{self._prose()}</p></article>" if self._tags else blurb
             return f"<h3>{self._words(1, 3)}</h3>" + self._random.choice([blurb, teaser, stock + self._links(8)])
         if part == "comments":
-            return stock * self._chance(0.5) + self._several(self._comment, 1, 6)
+            comment = self._comment if self._chance(0.8) else lambda: f"<p>{self._prose()}</p>"
+            return stock * self._chance(0.5) + self._several(comment, 1, 6)
         if part == "form":
             return stock + blurb * self._chance(0.5) + f"<label>{self._words(1, 3)}</label><button>xx</button>"
         return stock * self._chance(0.5) + blurb + self._links() * self._chance(0.3)
@@ -96,8 +98,8 @@ class _Composer:
     def _article_block(self) -> str:
         if (self._tags or self._classes) and self._chance(0.12):
             return self._furniture(self._random.choice(["advert", "sidebar", "form", "notice", "menu", "extras"]), 1)
-        if self._chance(0.7):
-            return f"<p>{self._prose()}</p>"
+        if self._chance(0.75):
+            return self._paragraph.format(self._prose())
         return self._random.choice(
             [
                 f"<h2>{self._words(1, 8)}</h2>",
@@ -121,12 +123,16 @@ class _Composer:
             body = f"<div>{body}</div>" + f"<div>{self._several(self._article_block, 1, 4)}</div>" * self._chance(0.4)
         ending = self._furniture("extras", 0.3 * marked) + self._furniture("comments", 0.2 * marked)
         name = self._random.choice(["content", "post", "entry-content", "story", "main", ""]) if self._classes else ""
+        if tag == "div" and self._chance(0.2):
+            # No box surrounds this article; an inline element only carries the label.
+            tag, name = "font", ""
         return f'<{tag} class="{name}" data-label="main">{title}{body}{ending}</{tag}>'
 
     def page(self) -> str:
+        has_article = self._chance(0.94) or not (self._tags or self._classes)
         # Around the article, even a careful site gives some of its parts names that say nothing.
-        around = partial(self._furniture, unmarked_share=0.2)
-        centre = self._article() * self._chance(0.95) + around("comments", 0.4)
+        around = partial(self._furniture, unmarked_share=0.2 * has_article)
+        centre = self._article() * has_article + around("comments", 0.4)
         if self._chance(0.4):
             centre = f"<main>{centre}</main>" if self._tags else f"<div>{centre}</div>"
         columns = [centre, around("sidebar", 0.6), around("advert", 0.3)]

@@ -35,6 +35,10 @@ LAYOUTS = {
         <td><h1>Title</h1>{ONE}<br><br>{TWO}<tr><td colspan=2>Copyright 2001</table>""",
     "wrapped in a form": f"""<form><div class="layout-with-sidebar"><nav>{LINKS}</nav><article><h1>Title</h1>
         <p>{ONE}<p>{TWO}</article><div><p>{NOISE}</p></div></div></form>""",
+    "flat": f"""<div>{LINKS}</div><h1>Title</h1><p>{ONE}<p>{TWO}<ul><li><a href=x>One more</a><li><a href=y>Two</a></ul>
+        <div>&copy; 2020 Site</div>""",
+    "longer comments": f"""<div class="k1">{LINKS}</div><div class="k2"><h1>Title</h1><div>{ONE}</div><div>{TWO}</div>
+        </div><div class="k3">{f"<div><p>{NOISE * 2}</p></div>" * 5}</div>""",
     "nothing else": f"<h1>Title</h1><p>{ONE}<p>{TWO}",
 }
 
