@@ -17,7 +17,7 @@ from boomgate.llm.jaccard.join import duplicate_groups
 from boomgate.llm.licenses.scan import with_licenses
 from boomgate.llm.maintext.extraction import train_extractor, with_main_text
 from boomgate.llm.secrets import scan as secrets
-from boomgate.llm.url_filter import ALLOW, BLOCK, Rule, fit_template_tree, with_url_verdicts
+from boomgate.llm.url_filter import ALLOW, BLOCK, Rule, fit_template_tree, label_by_content, with_url_verdicts
 from boomgate.llm.warc.reader import archive_index, read_warc
 from boomgate.llm.warc.writer import write_warc
 from boomgate.storage.scratch import Scratch
@@ -130,15 +130,9 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether to allow or block each page's URL.
-
-    The tree learns from the fetched pages themselves: one is good if its text passes the fixed quality limits and
-    has fewer symbols than half its words.
-    """
+    """Whether to allow or block each page's URL, by the rules or else by what pages under similar URLs are like."""
     pages = table(spark, sf_dir, "pages")
-    texts = pages.select("url", F.regexp_replace(F.col("html").cast("string"), "<[^<>]*+>", " ").alias("text"))
-    good = F.expr("NOT base_failed AND 2 * n_symbols < n_words")
-    tree = fit_template_tree(quality.with_quality(texts).withColumn("good", good))
+    tree = fit_template_tree(label_by_content(pages))
     return with_url_verdicts(pages.select("page_id", "url"), tree, URL_RULES).drop("url")
 
 

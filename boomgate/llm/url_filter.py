@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boomgate.llm.quality import with_quality
 from boomgate.operators.skew import salted_join, with_group_totals
 from boomgate.storage.scratch import Scratch
 
@@ -91,6 +92,16 @@ def path_shape(path: Column, levels: int) -> Column:
     return F.when(F.size(segments) > levels, F.array_append(shaped, "**")).otherwise(shaped)
 
 
+def label_by_content(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
+    """Each fetched page's ``url``, and whether it is ``good``, for crawls that have no labels of their own.
+
+    A page is good if its text passes the fixed quality limits and has fewer symbols than half its words.
+    """
+    text = F.regexp_replace(F.col(html).cast("string"), "<[^<>]*+>", " ")
+    judged = with_quality(pages.select(F.col(url).alias("url"), text.alias("text")))
+    return judged.selectExpr("url", "NOT base_failed AND 2 * n_symbols < n_words AS good")
+
+
 def _smoothed(settings: TreeSettings) -> Column:
     """A node's share of good pages, drawn towards that of the rest of its ``parent``, so that no page counts twice."""
     good, pages, weight = F.col("n_good"), F.col("n_pages"), F.col("parent.n_pages") + settings.smoothing
