@@ -12,9 +12,9 @@ from boomgate.functions.cleaning import normalize_plate
 from boomgate.session import run_concurrently
 from boomgate.storage.scratch import materialize
 
-# A fit ends when no centre moves further than this. One that takes more rounds than the limit is an error.
+# A fit ends when no centre moves further than this. One that takes more iterations than the limit is an error.
 TOLERANCE = 1e-3
-MAX_ROUNDS = 1000
+MAX_ITERATIONS = 1000
 
 
 def usage_profiles(accesses: DataFrame, min_accesses: int = 10) -> DataFrame:
@@ -36,10 +36,10 @@ def segment(profiles: DataFrame, segments: int = 5, starts: int = 4) -> DataFram
     if points.isEmpty():
         return points.withColumn("segmento", F.lit(0)).drop("features")
     # The default block solver fails when there are fewer distinct profiles than segments.
-    settings = {"k": segments, "solver": "row", "maxIter": MAX_ROUNDS, "tol": TOLERANCE, "predictionCol": "segmento"}
-    learners = [KMeans(seed=seed, **settings) for seed in range(starts)]
+    settings = {"k": segments, "solver": "row", "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
+    learners = [KMeans(seed=seed, predictionCol="segmento", **settings) for seed in range(starts)]
     models = run_concurrently(points.sparkSession, {each.uid: partial(each.fit, points) for each in learners})
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    if best.summary.numIter >= MAX_ROUNDS:
-        raise RuntimeError(f"The segments did not settle in {MAX_ROUNDS} rounds.")
+    if best.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The segments did not settle in {MAX_ITERATIONS} iterations.")
     return best.transform(points).drop("features")

@@ -4,6 +4,7 @@ Every stream keeps its checkpoint in the warehouse, so starting it again resumes
 repeat the last batch; all sinks in this package give the same table when it does.
 """
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from threading import Lock
@@ -13,8 +14,11 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from boomgate.schemas import ddl
 from boomgate.sources.datasets import DATASETS
+from boomgate.sources.deliveries import hidden_entries
 from boomgate.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # By default Spark skips files a week older than the newest one. A late delivery keeps its old time when it is moved.
 ANY_FILE_AGE = "3650000d"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -39,6 +43,8 @@ def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 def read_landing(spark: SparkSession, landing: str, dataset: str, pace: Pace) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the schema of the named dataset."""
+    for path in hidden_entries(spark, landing):
+        logger.warning("Not loading %s, because of its name", path)
     return file_stream(spark, pace).schema(ddl(DATASETS[dataset])).parquet(landing)
 
 

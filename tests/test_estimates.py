@@ -189,7 +189,7 @@ def test_no_vehicle_vanishes_however_long_the_stays(median_stay):
 
 def test_a_fit_that_does_not_settle_is_an_error(spark, data_dir, monkeypatch):
     monkeypatch.setattr("boomgate.models.demand.MAX_FITS", 2)
-    monkeypatch.setattr("boomgate.models.segments.MAX_ROUNDS", 1)
+    monkeypatch.setattr("boomgate.models.segments.MAX_ITERATIONS", 1)
     for query in (predictions.daily_demand_forecast, predictions.plate_usage_segments):
         with pytest.raises(RuntimeError, match="did not settle"):
             query(spark, data_dir)
