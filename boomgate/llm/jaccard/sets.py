@@ -66,7 +66,7 @@ def _fingerprints(sets: list[np.ndarray]) -> list[bytes | None]:
     return [xxhash.xxh3_128_digest(one) if len(one) else None for one in sets]
 
 
-def _survey(width: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _census(width: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Number the rows. Yield a row per document, and per batch and hash range a row of packed shingles."""
     first_row = TaskContext.get().partitionId() << 33
     for batch in text_slices(batches, BATCH_BYTES):
@@ -121,13 +121,17 @@ def _wanted_sets(width: int, wanted: Broadcast[BitFilter], batches: Iterator[pa.
 def _documents_and_nodes(texts: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = max(MIN_RANGES, text_bytes // RANGE_BYTES)
+    tasks = min(ranges, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges += -ranges % tasks
     schema = ddl({"row": "long", **_DOCUMENT_COLUMNS, **_RANGE_COLUMNS})
     # Row numbers and batches must be the same for every reader, also after a lost executor, so they are written.
     with Scratch(texts.sparkSession) as passing:
-        survey = passing.materialize(map_batches(texts, partial(_survey, width, ranges), schema))
-        documents = scratch.materialize(survey.where("hash_range IS NULL").select("row", *_DOCUMENT_COLUMNS))
-        packs = survey.where("hash_range IS NOT NULL").select("row", *_RANGE_COLUMNS)
-        counts = map_groups(packs, ["hash_range"], _shared_across_batches, "node array<long>, n_shared array<long>")
+        census = passing.materialize(map_batches(texts, partial(_census, width, ranges), schema))
+        documents = scratch.materialize(census.where("hash_range IS NULL").select("row", *_DOCUMENT_COLUMNS))
+        packs = census.where("hash_range IS NOT NULL").select("row", *_RANGE_COLUMNS)
+        counts = map_groups(
+            packs, ["hash_range"], _shared_across_batches, "node array<long>, n_shared array<long>", tasks=tasks
+        )
         shared = counts.select(F.inline(F.arrays_zip("node", "n_shared")))
         shared = shared.groupBy("node").agg(F.sum("n_shared").alias("n_shared"))
         nodes = (

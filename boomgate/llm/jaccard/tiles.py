@@ -6,8 +6,8 @@ shingle in common. A set visits the other blocks that its prefix points to. A ti
 one lane of its visitors. Every pair that may link lies in exactly one tile.
 
 A crowd of m different near copies has about m * m links, and needs (m / block)**2 tiles to count them. Where only
-the groups matter, a first round lets everyone visit just the first block of each crowd, which connects nearly all
-of it. A second round then compares the few ``undecided`` sets, and never two blocks of the same large group.
+the groups matter, a first pass lets everyone visit just the first block of each crowd, which connects nearly all
+of it. A second pass then compares the few ``undecided`` sets, and never two blocks of the same large group.
 """
 
 from fractions import Fraction

@@ -125,15 +125,22 @@ def gathered(rows: Iterable[dict]) -> Iterator[Columns]:
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[list[tuple]], Iterable[dict]], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[list[tuple]], Iterable[dict]],
+    schema: str,
+    *,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Turn each group, which must be of bounded size, into rows.
 
     ``applyInArrow`` pays for a message per group; this streams a sorted partition, which suits many tiny groups.
+    A few large groups that are numbered from 0 can be dealt to ``tasks`` in turn, which is more even than by hash.
     """
     key = attrgetter(*keys)
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return gathered(row for _, group in groupby(each_row(batches), key) for row in compute(list(group)))
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), over_groups, schema)
+    dealt = rows.repartitionById(tasks, *keys) if tasks else rows.repartition(*keys)
+    return map_batches(dealt.sortWithinPartitions(*keys), over_groups, schema)
