@@ -2,8 +2,9 @@
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from boomgate.llm.bpe.transducers import Decoder, Encoder
 from boomgate.llm.bpe.vocabulary import Vocabulary
-from boomgate.llm.tasks import Columns, annotate, ship_package
+from boomgate.llm.tasks import Columns, annotate, prepare_session
 
 MAX_TOKENIZER_BYTES = 64 << 20
 DECODED_ROWS = 256
 
+_in_worker: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -30,20 +33,21 @@ def _broadcast(spark: SparkSession, path: str) -> Broadcast[str]:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
-def _loaded(tokenizer_json: str) -> tuple[Vocabulary, Encoder]:
-    """One vocabulary per worker process, with an encoder whose word cache outlasts a task."""
-    vocabulary = Vocabulary(tokenizer_json)
-    return vocabulary, Encoder(vocabulary)
+def _loaded(tokenizer: Broadcast[str]) -> tuple[Vocabulary, Encoder]:
+    """A vocabulary and an encoder whose word cache outlasts a task. A worker frees them along with the broadcast."""
+    if tokenizer not in _in_worker:
+        vocabulary = Vocabulary(tokenizer.value)
+        _in_worker[tokenizer] = vocabulary, Encoder(vocabulary)
+    return _in_worker[tokenizer]
 
 
 def _encode(tokenizer: Broadcast[str], texts: list[bytes]) -> Columns:
-    _, encoder = _loaded(tokenizer.value)
+    _, encoder = _loaded(tokenizer)
     return {"token_ids": [encoder.feed(text.decode(errors="replace"), final=True) for text in texts]}
 
 
 def _round_trip(tokenizer: Broadcast[str], readable: bool, texts: list[bytes]) -> Columns:
-    encoded, decoder = _encode(tokenizer, texts), Decoder(_loaded(tokenizer.value)[0], readable=readable)
+    encoded, decoder = _encode(tokenizer, texts), Decoder(_loaded(tokenizer)[0], readable=readable)
     return {**encoded, "decoded": [decoder.feed(ids, final=True) for ids in encoded["token_ids"]]}
 
 
@@ -55,12 +59,12 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, *, text: str = "text")
 
 def with_decoded(rows: DataFrame, tokenizer_file: str, *, ids: str = "token_ids", readable: bool = False) -> DataFrame:
     """Add ``decoded``, as ``Decoder`` defines it. Null ids are skipped, and a null array gives an empty text."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     tokenizer = _broadcast(rows.sparkSession, tokenizer_file)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(_loaded(tokenizer.value)[0], readable=readable)
+        decoder = Decoder(_loaded(tokenizer)[0], readable=readable)
         for batch in batches:
             for start in range(0, len(batch), DECODED_ROWS):
                 lists = batch[start : start + DECODED_ROWS]

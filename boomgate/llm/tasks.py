@@ -25,13 +25,16 @@ from boomgate.storage.scratch import Scratch
 # Work arrays are tens of times larger than their text, so a slice this size keeps them in the processor's cache.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 50_000
+# A batch exists several times over, outside the heap and in the worker. Spark's default size is made for short rows.
+ARROW_BATCH_BYTES = 7 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKAGE_ARCHIVE = f"boomgate-{boomgate.__version__}.zip"
 _shipping = Lock()
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that don't have it installed."""
     context = spark.sparkContext
     with _shipping:
@@ -48,6 +51,13 @@ def ship_package(spark: SparkSession) -> None:
         context.addPyFile(f"{folder}/{PACKAGE_ARCHIVE}")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has chosen a size of its own."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, ARROW_BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
@@ -70,7 +80,7 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def annotate(rows: DataFrame, text: Column | str, compute: Callable[[list[bytes]], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from UTF-8 texts. Other columns stay in the JVM."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -88,7 +98,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns by name."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in compute(batches)), schema)
 
