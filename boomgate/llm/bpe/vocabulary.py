@@ -2,15 +2,15 @@
 
 import json
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
-import regex
 from tokenizers import Tokenizer
 
 # How the byte-level pre-tokenizer splits text when the file gives no pattern of its own.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
 # The pattern of vocabularies that mark word ends. It drops white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -22,7 +22,8 @@ _BYTE_OF_SIGN = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 # All Unicode versions agree on Latin letters and general punctuation. Other text is normalised and split with the
 # tables of the library that defines the file format.
-_VERSION_DEPENDENT = re.compile(r"[^\x00-\u024f\u2010-\u205e]")
+_SETTLED = "".join(map(chr, [*range(0x250), *range(0x2010, 0x205F)]))
+_VERSION_DEPENDENT = re.compile(f"[^{re.escape(_SETTLED)}]")
 _SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
@@ -65,17 +66,28 @@ def _split_pattern(settings: dict) -> str:
     raise ValueError("Only plain byte-level BPE, with or without word-end marks, is supported.")
 
 
+def _for_settled_text(pattern: str) -> re.Pattern:
+    """A split pattern with its Unicode classes spelled out, as Python's own engine needs them."""
+    for category in "LN":
+        members = "".join(sign for sign in _SETTLED if unicodedata.category(sign).startswith(category))
+        pattern = pattern.replace(rf"\p{{{category}}}", members)
+    # Unlike Unicode, Python counts the four information separators as white space.
+    spaces = "".join(sign for sign in _SETTLED if sign.isspace() and sign not in "\x1c\x1d\x1e\x1f")
+    return re.compile(pattern.replace(r"\s", spaces))
+
+
 class Vocabulary:
     """The tables that the transducers work with."""
 
     def __init__(self, tokenizer_json: str):
         settings = json.loads(tokenizer_json)
-        model, self._pattern = settings["model"], regex.compile(_split_pattern(settings))
+        model, pattern = settings["model"], _split_pattern(settings)
+        self._pattern = _for_settled_text(pattern)
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
 
         steps = _steps(settings["normalizer"], "normalizers")
-        harmless = [_SPACE_FOLDING] if self._pattern.pattern == WORD_PATTERN else []
+        harmless = [_SPACE_FOLDING] if pattern == WORD_PATTERN else []
         if any(step["type"] not in ("NFC", "Lowercase") and step not in harmless for step in steps):
             raise ValueError("Only NFC and lower-casing are supported as normalisation.")
         self._lower_cases = {"type": "Lowercase"} in steps
