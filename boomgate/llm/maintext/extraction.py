@@ -11,6 +11,7 @@ from boomgate.llm.maintext.crf import ChainModel, fit_chain
 from boomgate.llm.maintext.features import BIT, FEATURES, block_features
 from boomgate.llm.maintext.primer import primer_pages
 from boomgate.llm.tasks import Columns, annotate
+from boomgate.storage.scratch import Scratch
 
 # Furniture has three states, so that the chain can learn that an article starts once and ends once.
 STATES = BEFORE, MAIN, BETWEEN, AFTER = range(4)
@@ -66,12 +67,14 @@ def train_extractor(
 
     Pages carry their own labels, as ``main_by_labels`` describes; those that don't are passed over.
     """
-    sample = pages.select(F.col(html).cast("string").alias("html")).where(F.length("html") <= max_page_chars)
-    sample = sample.orderBy(F.xxhash64("html")).limit(max_pages)
-    if with_primer:
-        sample = sample.union(primer_pages(pages.sparkSession))
-    examples = annotate(sample, "html", _examples, "blocks array<struct<features long, state int>>")
-    blocks = examples.select("blocks").toArrow()["blocks"].combine_chunks()
+    usable = pages.select(F.col(html).cast("string").alias("html")).where(F.length("html") <= max_page_chars)
+    # Stored first, the sample is a top-k scan. Under the parsing step, Spark would sort the whole table for it.
+    with Scratch(pages.sparkSession) as scratch:
+        sample = scratch.materialize(usable.orderBy(F.xxhash64("html")).limit(max_pages))
+        if with_primer:
+            sample = sample.union(primer_pages(pages.sparkSession))
+        examples = annotate(sample, "html", _examples, "blocks array<struct<features long, state int>>")
+        blocks = examples.select("blocks").toArrow()["blocks"].combine_chunks()
     features, states = (column.to_numpy() for column in blocks.flatten().flatten())
     if not len(states):
         raise ValueError("None of the pages is labelled.")
