@@ -1,12 +1,15 @@
 """A membership filter of bounded size, for thinning rows out before an exact join."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boomgate.storage.scratch import Scratch
+
 # 16 MiB. With more keys than cells the filter gradually lets more strangers through; it never loses a member.
 MAX_CELLS = 1 << 21
 # A key's low bits choose a 64-bit cell, and these fields of six bits each choose a bit in it.
@@ -30,12 +33,38 @@ class BitFilter:
         return places
 
 
+def _size_for(keys: DataFrame) -> int:
+    return min(MAX_CELLS, 1 << keys.count().bit_length())
+
+
+def _bits_of(key: Column) -> Column:
+    places = (F.shiftright(key, field).bitwiseAND(63).cast("int") for field in BIT_FIELDS)
+    bits = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    return reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+
+def _filled_cells(keys: DataFrame, size: int) -> DataFrame:
+    key = F.col("key")
+    return keys.toDF("key").groupBy(key.bitwiseAND(size - 1).alias("cell")).agg(F.bit_or(_bits_of(key)).alias("bits"))
+
+
 def broadcast_filter(keys: DataFrame) -> Broadcast[BitFilter]:
     """The filter of a one-column table of hashes. Executors fill the cells, and at most ``MAX_CELLS`` are collected."""
-    size = min(MAX_CELLS, 1 << keys.count().bit_length())
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in BIT_FIELDS)
-    by_cell = keys.toDF("key").groupBy(F.expr(f"key & {size - 1}").alias("cell"))
-    filled = by_cell.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    cells = np.zeros(size, np.int64)
+    cells = np.zeros(_size_for(keys), np.int64)
+    filled = _filled_cells(keys, len(cells)).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(BitFilter(cells))
+
+
+class FilterTable:
+    """The same filter as a stored table of at most ``MAX_CELLS`` rows, for testing rows that stay in the JVM."""
+
+    def __init__(self, keys: DataFrame, scratch: Scratch):
+        self._size = _size_for(keys)
+        self._cells = scratch.materialize(_filled_cells(keys, self._size).toDF("_cell", "_bits"))
+
+    def with_passes(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add ``passes``, whether the hash ``key`` may be a member. Nothing is shuffled."""
+        joined = rows.join(F.broadcast(self._cells), key.bitwiseAND(self._size - 1) == F.col("_cell"), "left")
+        missing = _bits_of(key).bitwiseAND(F.bitwise_not("_bits"))
+        return joined.withColumn("passes", missing.eqNullSafe(0)).drop("_cell", "_bits")

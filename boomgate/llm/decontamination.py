@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomgate.llm.bitfilter import BitFilter, broadcast_filter
+from boomgate.llm.removal import drop_listed
 from boomgate.llm.tasks import Columns, annotate, map_batches, text_slices, utf8
 from boomgate.llm.words import ALPHANUMERIC_LOWER, Words
-from boomgate.operators.frames import null_safe_join
 from boomgate.operators.skew import salted_join
 from boomgate.storage.scratch import Scratch, materialize
 
@@ -242,9 +242,7 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows that ``contamination`` doesn't find contaminated, with all their columns."""
-    _, hits = _hits(docs, benchmark, window_words, doc_id, text)
-    contaminated = materialize(hits.where("contaminated").select(*_DOCUMENT))
-    keyed = docs.select(
-        F.col(doc_id).alias("doc_id"), F.xxhash64(utf8(text)).alias("text_hash"), F.struct("*").alias("document")
-    )
-    return null_safe_join(keyed, contaminated, _DOCUMENT, "anti").select("document.*")
+    documents, hits = _hits(docs, benchmark, window_words, doc_id, text)
+    key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(utf8(text)).alias("text_hash"))
+    stored_key = F.struct(*_DOCUMENT).alias("key")
+    return drop_listed(docs, key, documents.select(stored_key), hits.where("contaminated").select(stored_key))

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boomgate.llm.jaccard.fragments import TileLinks, join_segments, pivots, segments
 from boomgate.llm.jaccard.sets import ShingleSets, row_key, shingle_sets
 from boomgate.llm.jaccard.tiles import ranked_sets, seats, undecided
+from boomgate.llm.removal import drop_listed
 from boomgate.operators.components import connected_components
 from boomgate.operators.skew import salted_join, with_group_totals
 from boomgate.storage.scratch import Scratch, materialize
@@ -174,10 +175,5 @@ def drop_near_duplicates(
     leaders = nodes.where("first = leader").select("leader.doc_id", "leader.row_key")
     staying = leaders.union(documents.where("fingerprint IS NULL").select("doc_id", "row_key"))
     key = F.struct(F.col(doc_id).cast("long").alias("doc_id"), row_key(doc_id, text).alias("row_key"))
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("document"))
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-        .where("copy = 1")
-        .join(staying.select(F.struct("*").alias("key")), "key", "semi")
-        .select("document.*")
-    )
+    present, staying = (rows.select(F.struct("doc_id", "row_key").alias("key")) for rows in (documents, staying))
+    return drop_listed(docs, key, present, present.distinct().join(staying, "key", "anti"), one_per_key=True)
