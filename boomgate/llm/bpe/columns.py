@@ -26,28 +26,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _broadcast(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Only the machine that submits the job needs the file."""
+def _broadcast(spark: SparkSession, path: str) -> Broadcast[Vocabulary]:
+    """Only the machine that submits the job needs the file, and the memory for parsing it."""
     if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file.")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(Vocabulary(Path(path).read_text(encoding="utf-8")))
 
 
-def _loaded(tokenizer: Broadcast[str]) -> tuple[Vocabulary, Encoder]:
-    """A vocabulary and an encoder whose word cache outlasts a task. A worker frees them along with the broadcast."""
+def _encoder(tokenizer: Broadcast[Vocabulary]) -> Encoder:
+    """An encoder whose word cache outlasts a task. A worker frees it along with the broadcast."""
     if tokenizer not in _in_worker:
-        vocabulary = Vocabulary(tokenizer.value)
-        _in_worker[tokenizer] = vocabulary, Encoder(vocabulary)
+        _in_worker[tokenizer] = Encoder(tokenizer.value)
     return _in_worker[tokenizer]
 
 
-def _encode(tokenizer: Broadcast[str], texts: list[bytes]) -> Columns:
-    _, encoder = _loaded(tokenizer)
+def _encode(tokenizer: Broadcast[Vocabulary], texts: list[bytes]) -> Columns:
+    encoder = _encoder(tokenizer)
     return {"token_ids": [encoder.feed(text.decode(errors="replace"), final=True) for text in texts]}
 
 
-def _round_trip(tokenizer: Broadcast[str], readable: bool, texts: list[bytes]) -> Columns:
-    encoded, decoder = _encode(tokenizer, texts), Decoder(_loaded(tokenizer)[0], readable=readable)
+def _round_trip(tokenizer: Broadcast[Vocabulary], readable: bool, texts: list[bytes]) -> Columns:
+    encoded, decoder = _encode(tokenizer, texts), Decoder(tokenizer.value, readable=readable)
     return {**encoded, "decoded": [decoder.feed(ids, final=True) for ids in encoded["token_ids"]]}
 
 
@@ -64,7 +63,7 @@ def with_decoded(rows: DataFrame, tokenizer_file: str, *, ids: str = "token_ids"
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(_loaded(tokenizer)[0], readable=readable)
+        decoder = Decoder(tokenizer.value, readable=readable)
         for batch in batches:
             for start in range(0, len(batch), DECODED_ROWS):
                 lists = batch[start : start + DECODED_ROWS]

@@ -15,7 +15,7 @@ WINDOW_CHARS = 1 << 16
 SHORT_WORD_CHARS = 40
 # The end of an unfinished long word that is split again with the next window. It is longer than any contraction.
 RESPLIT_CHARS = 4
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 # A full cache starts afresh after this many misses, so that it follows a change of language.
 MISSES_PER_RENEWAL = 10 * CACHED_WORDS
 

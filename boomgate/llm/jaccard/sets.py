@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomgate.llm.bitfilter import BitFilter, broadcast_filter
-from boomgate.llm.tasks import Columns, map_batches, map_groups, slices, text_slices, utf8
+from boomgate.llm.tasks import Columns, full_text_slices, map_batches, map_groups, slices, text_slices, utf8
 from boomgate.llm.words import SPACED_LOWER, Words, is_repeated, starts_run
 from boomgate.schemas import ddl
 from boomgate.storage.scratch import Scratch
@@ -69,7 +69,7 @@ def _fingerprints(sets: list[np.ndarray]) -> list[bytes | None]:
 def _census(width: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Number the rows. Yield a row per document, and per batch and hash range a row of packed shingles."""
     first_row = TaskContext.get().partitionId() << 33
-    for batch in text_slices(batches, BATCH_BYTES):
+    for batch in full_text_slices(batches, BATCH_BYTES):
         sets = _sets(batch["text"], width)
         sizes = [len(one) for one in sets]
         packed = np.concatenate(sets) << np.uint64(16)

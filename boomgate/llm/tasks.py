@@ -1,6 +1,8 @@
 """Running Python on executors: shipping this package, and feeding it texts in slices of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,7 +28,7 @@ from boomgate.storage.scratch import Scratch
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 50_000
 # A batch exists several times over, outside the heap and in the worker. Spark's default size is made for short rows.
-ARROW_BATCH_BYTES = 7 << 20
+ARROW_BATCH_BYTES = 1792 << 10
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKAGE_ARCHIVE = f"boomgate-{boomgate.__version__}.zip"
 _shipping = Lock()
@@ -78,6 +80,13 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def _release_memory() -> None:
+    """Hand back what a task has freed. Workers outlive their tasks, and allocators would stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def annotate(rows: DataFrame, text: Column | str, compute: Callable[[list[bytes]], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from UTF-8 texts. Other columns stay in the JVM."""
     prepare_session(rows.sparkSession)
@@ -89,6 +98,7 @@ def annotate(rows: DataFrame, text: Column | str, compute: Callable[[list[bytes]
         for texts in batches:
             for part in slices(texts):
                 yield _batch(compute(texts[part].to_pylist()), arrow_schema).to_struct_array()
+        _release_memory()
 
     result = annotations(utf8(text))
     return rows.withColumns({name: result[name] for name in fields.names})
@@ -100,7 +110,12 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns by name."""
     prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in compute(batches)), schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -108,6 +123,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
     return (batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))
 
 
+def full_text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``text_slices`` that join small batches too, so that only the last one is left short."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if len(batch) and sum(one.nbytes for one in held) > slice_bytes:
+            *full, rest = text_slices([pa.concat_batches(held)], slice_bytes)
+            held = [rest]
+            yield from full
+    if held:
+        yield from text_slices([pa.concat_batches(held)], slice_bytes)
+
+
 def _values(column: pa.Array) -> list:
     if not pa.types.is_list(column.type):
         return column.to_pylist()
