@@ -123,7 +123,7 @@ def _grouped(
         forest, is_complete = _join(ranked, similarity, _as_forest, columns, first_blocks_only=not count_links)
         components = connected_components(forest.select("node", "root"))
         if not is_complete:
-            rest = undecided(ranked, components, similarity.exact_threshold, similarity.block_sets)
+            rest = undecided(ranked, components, similarity.exact_threshold, similarity.block_sets, scratch)
             further, _ = _join(scratch.materialize(rest), similarity, _as_forest, columns)
             components = connected_components(components.union(further.select("node", "root")))
 

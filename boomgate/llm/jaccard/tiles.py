@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomgate.operators.skew import HOT_ONE_IN, MIN_HOT_ROWS, hot_keys, salted_join, with_group_totals
+from boomgate.operators.skew import HOT_ONE_IN, MIN_HOT_ROWS, hot_keys, narrowed_to, salted_join, with_group_totals
 from boomgate.storage.scratch import Scratch
 
 # A rank is the binary logarithm of the shingle's frequency, followed by this many bits of its hash.
@@ -121,13 +121,19 @@ def seats(
     return hosts.union(guests).select("block.anchor", "block.piece", "lane", "node", "is_host")
 
 
-def undecided(ranked: DataFrame, components: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """The ranked sets that could still link to a set of another component, with their ``large_group`` if in one."""
+def undecided(
+    ranked: DataFrame, components: DataFrame, threshold: Fraction, block_sets: int, scratch: Scratch
+) -> DataFrame:
+    """The ranked sets that could still link to a set of another component, with their ``large_group`` if in one.
+
+    Prefixes alone decide that, so whole sets are fetched only for the few that remain.
+    """
     sized = with_group_totals(components, ["component"], {"is_large": F.count("*") > block_sets}, spread_by="node")
-    labelled = ranked.join(sized, "node", "left").withColumns(
+    prefixed = scratch.materialize(_with_prefix(ranked, threshold).join(sized, "node", "left"))
+    labelled = prefixed.withColumns(
         {"large_group": F.when(F.col("is_large"), F.col("component")), "component": F.coalesce("component", "node")}
     )
-    postings = _prefix_postings(_with_prefix(labelled, threshold), threshold)
+    postings = _prefix_postings(labelled, threshold)
     contested = postings.groupBy("rank").agg(
         F.expr("min(component) < max(component)").alias("is_contested"),
         F.expr("IF(min(large_group) = max(large_group), min(large_group), NULL)").alias("only_large_group"),
@@ -138,5 +144,8 @@ def undecided(ranked: DataFrame, components: DataFrame, threshold: Fraction, blo
     )
     has_rival = """IF(large_group = only_large_group, smallest_outside <= room AND n_shingles <= most_room_outside,
                       smallest <= room AND n_shingles <= most_room)"""
-    rivals = salted_join(postings, contested.where("is_contested"), ["rank"], "inner", spread_by="node")
-    return labelled.join(rivals.where(has_rival), "node", "left_semi").drop("component", "is_large")
+    contested = scratch.materialize(contested.where("is_contested"))
+    postings = narrowed_to(postings, contested.select("rank"))
+    rivals = salted_join(postings, contested, ["rank"], "inner", spread_by="node")
+    remaining = scratch.materialize(rivals.where(has_rival).select("node", "large_group").distinct())
+    return narrowed_to(ranked, remaining.select("node")).join(remaining, "node")
