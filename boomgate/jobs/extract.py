@@ -28,7 +28,7 @@ def extract(warehouse: Warehouse, landing: str, patterns: Sequence[str] = delive
     """
     spark = warehouse.spark
     deliveries.require_landing(spark, landing)
-    landed = deliveries.landed_files(spark.read, landing, patterns)
+    landed = deliveries.landed_files(spark, landing, patterns)
     return load_files(warehouse, landed, deliveries.hidden_entries(spark, landing))
 
 

@@ -5,7 +5,7 @@ folder ``source_file=NAME`` with one file in each of its subfolders ``part=0``,
 Every file begins with a header line. Records never span lines, so Spark can split large files.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fnmatch import translate
 from posixpath import basename
 
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from boomgate.functions.cleaning import parse_date, parse_integer
 from boomgate.functions.text import matches, percent_decode, strip
 from boomgate.schemas import RAW, RAW_FIELDS, SOURCE_NAMES, ddl
+from boomgate.session import read_with
 from boomgate.storage.files import Location, escape_glob
 
 FILE_KEY = ["source_file", "part"]
@@ -28,6 +29,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_FORMED_LINE = f"{_FIELD}(?:,{_FIELD}){{0,{len(RAW_FIELDS) - 1}}}"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+LISTING_TASKS_PER_CORE = 2
 
 
 def require_landing(spark: SparkSession, landing: str) -> None:
@@ -54,14 +56,30 @@ def _file_key() -> list[Column]:
     return [name.alias("source_file"), F.when(in_parts, part).otherwise("").alias("part")]
 
 
-def landed_files(reader: DataFrameReader | DataStreamReader, landing: str, patterns: Sequence[str]) -> DataFrame:
-    """The ``path`` and key of each file, none of which is opened. Pass ``spark.read`` or ``spark.readStream``.
+def _listing_in_bulk(spark: SparkSession) -> dict[str, int]:
+    """By default Spark starts a task for every file or folder that it lists, which costs far more than the listing."""
+    tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
+def landed_files(
+    spark: SparkSession,
+    landing: str,
+    patterns: Sequence[str],
+    reader: Callable[[SparkSession], DataFrameReader | DataStreamReader] = lambda session: session.read,
+) -> DataFrame:
+    """The ``path`` and key of each file, none of which is opened. With a streaming ``reader`` they are a stream.
 
     A plain file is ``wanted`` if its name fits one of the patterns, in any case; a part of a delivery always is.
     """
-    listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
+
+    def listed(session: SparkSession) -> DataFrame:
+        listing = reader(session).format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
+        return listing.load(escape_glob(landing)).select("path", *_file_key())
+
+    # Only names are read, so the sizes of the files call for no more tasks than there are cores.
+    files = read_with(spark, _listing_in_bulk(spark) | {"spark.sql.files.maxPartitionBytes": 2**60}, listed)
     fitting = F.col("source_file").rlike(f"(?i)^(?:{'|'.join(map(translate, patterns))})")
-    files = listing.load(escape_glob(landing)).select("path", *_file_key())
     return files.withColumn("wanted", fitting | (F.col("part") != ""))
 
 
@@ -98,11 +116,15 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     line = F.col("value")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        *_file_key(),
-        without_ending.alias("line"),
-        (_starts_block(block) & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
-    )
+
+    def opened(session: SparkSession) -> DataFrame:
+        return session.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            *_file_key(),
+            without_ending.alias("line"),
+            (_starts_block(block) & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
+        )
+
+    lines = read_with(spark, _listing_in_bulk(spark), opened)
     return lines.where("NOT is_header AND trim(line) <> ''").drop("is_header")
 
 

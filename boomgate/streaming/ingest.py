@@ -1,6 +1,8 @@
 """Bronze and silver, fed continuously. None of these streams keeps state."""
 
 import logging
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +27,15 @@ def start_bronze_ingest(warehouse: Warehouse, landing: str, pace: Pace = Pace())
     What streams is the list of files. Those in bronze's manifest are never opened, which covers a repeated batch as
     well as the files that the batch extract loaded earlier. Files that are ignored for their name are logged.
     """
-    spark = warehouse.spark
+    spark, batches = warehouse.spark, count()
     deliveries.require_landing(spark, landing)
 
     def load_batch(files: DataFrame, _: int) -> None:
-        load_files(warehouse, files, deliveries.hidden_entries(spark, landing))
+        # A stream that only catches up takes the files that are there at its start, so one search covers all batches.
+        search = pace.every or next(batches) == 0
+        load_files(warehouse, files, deliveries.hidden_entries(spark, landing) if search else ())
 
-    landed = deliveries.landed_files(file_stream(spark, pace), landing, deliveries.CSV_PATTERNS)
+    landed = deliveries.landed_files(spark, landing, deliveries.CSV_PATTERNS, partial(file_stream, pace=pace))
     return [start(landed.writeStream.foreachBatch(load_batch), warehouse, "bronze_ingest", pace)]
 
 

@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from boomgate.cli import STREAMS
 from boomgate.jobs.extract import extract
@@ -66,6 +67,49 @@ def test_bronze_gets_each_file_once_from_stream_and_batch(warehouse, landing):
     assert extract(warehouse, str(landing)).inserted == 0
 
 
+def test_the_bronze_stream_starts_no_task_per_file(spark, warehouse, landing):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    for number in range(100):
+        (folder := landing / f"gate {number}").mkdir()
+        deliver(folder / f"{number}.csv", [access()])
+
+    def new_stage():
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = new_stage()
+    await_all(ingest.start_bronze_ingest(warehouse, str(landing)))
+    stages = filter(None, map(tracker.getStageInfo, range(first, new_stage())))
+
+    assert max(stage.numTasks for stage in stages) <= 2 * context.defaultParallelism
+    assert tuples(warehouse.bronze.read(), "source_file") == sorted((f"{number}.csv",) for number in range(100))
+
+
+def test_a_backlog_is_searched_for_hidden_files_once(warehouse, landing, caplog):
+    for name in ("first.csv", "second.csv", "_hidden.csv"):
+        deliver(landing / name, [access()])
+    await_all(ingest.start_bronze_ingest(warehouse, str(landing), Pace(files_per_batch=1)))
+
+    assert tuples(warehouse.bronze.read(), "load_id") == [(1,), (2,)]
+    assert caplog.text.count("_hidden.csv") == 1
+
+
+def test_a_polling_bronze_stream_runs_in_its_session_and_names_later_hidden_files(spark, warehouse, landing, caplog):
+    settings = spark.conf.getAll
+    [query] = ingest.start_bronze_ingest(warehouse, str(landing), Pace("1 second"))
+    try:
+        for number in (1, 2):
+            deliver(landing / f"_{number}.csv", [access()])
+            deliver(complete := landing.parent / "complete", [access()])
+            complete.rename(landing / f"{number}.csv")
+            # The first wait may be answered by a poll that listed the folder before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        assert query.id in [active.id for active in spark.streams.active] and spark.conf.getAll == settings
+    finally:
+        query.stop()
+    assert tuples(warehouse.bronze.read(), "source_file") == [("1.csv",), ("2.csv",)] and "_2.csv" in caplog.text
+
+
 def test_unreadable_documents_are_set_aside_and_counted(warehouse, landing):
     feed = Feed(warehouse, landing, ingest.start_silver_clean)
     feed.send(document_rows([as_json(access()), "{cut"]), "bronze_documents")
