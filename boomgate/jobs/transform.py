@@ -72,7 +72,7 @@ def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit
     With ``limit``, a trial takes that many documents, those with the smallest ids, and writes to trial tables.
     """
     last_load = warehouse.bronze.last_load() if documents is None else None
-    documents = warehouse.bronze.read() if documents is None else documents
+    documents = warehouse.bronze.read_for_parsing() if documents is None else documents
     is_trial = limit is not None
     if documents.isEmpty():
         if not is_trial:
@@ -106,7 +106,7 @@ def transform_new_loads(warehouse: Warehouse) -> StageResult:
         return transform(warehouse)
     counts, inserted = dict.fromkeys(("processed", "dropped", "failed"), 0), 0
     if done < last_load:
-        counts, inserted = add_documents(warehouse, warehouse.bronze.documents.read(range(done + 1, last_load + 1)))
+        counts, inserted = add_documents(warehouse, warehouse.bronze.read_for_parsing(range(done + 1, last_load + 1)))
         warehouse.last_load_in_silver.set(last_load)
     return _result(counts, inserted, _record_summary(warehouse, inserted))
 

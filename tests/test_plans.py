@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from boomgate.jobs.transform import store_silver
+from boomgate.jobs.transform import clean_documents, store_silver
 from boomgate.operators.silver import to_silver
 from boomgate.plans import calendar, capacity, cleaning, facts, inputs, plates, quality, vehicles
 from boomgate.sources.documents import parse_documents
-from tests.building import access, records
+from tests.building import access, as_json, documents, records
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -50,6 +50,20 @@ def test_plans_stay_in_compiled_code_and_pair_no_rows(spark, awkward_dir, plan_o
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < LARGEST_COMPILED_METHOD
 
 
+def test_parsing_and_cleaning_documents_stays_in_compiled_code(spark, awkward_dir, plan_of):
+    plan = plan_of(clean_documents(inputs.documents(spark, awkward_dir)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < LARGEST_COMPILED_METHOD
+
+
+def test_bronze_is_parsed_in_several_tasks_per_core_without_a_shuffle(spark, warehouse, plan_of):
+    files = 3 * spark.sparkContext.defaultParallelism
+    warehouse.bronze.adopt(documents(spark, [as_json(access())] * files).repartitionByRange(files, "bronce_id"))
+    rows = warehouse.read("records")
+
+    assert "Exchange" not in plan_of(rows)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == rows.count() == files
+
+
 def test_the_hourly_table_takes_one_pruned_scan_and_one_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(facts.gold_hourly_access(spark, awkward_dir))
     [columns] = re.findall(r"ReadSchema: (.*)", plan)
