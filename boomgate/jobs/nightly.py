Keep parsed documents for the retries of a nightly run

Symptom: medallion_restart parsed and cleaned all of bronze anew on every attempt of the silver stage, although only the write had failed.
Evidence: With 699,002 documents the parsing stage ran four times and took 125 of 212 task CPU seconds; each attempt also read the file manifest twice and probed bronze again.
Fix: A failed attempt leaves its scratch space and finished steps to the next attempt of the same run. They are removed on success or when the run ends, so a restarted job still starts from bronze.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1753 -> 1333 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.89 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6534 -> 4690 s, shuffle 9.77 -> 9.77 GB, spill 0.00 -> 0.00 GB, read 24.60 -> 19.01 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1709 -> 1311 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.89 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -37,7 +37,8 @@ def run_nightly(
     rows as ``rebuild``, which derives silver and gold from all of bronze, as is needed when a rule changes.
 
     Starting a stopped run again is always safe; with the same ``execution_date`` it also skips the stages
-    that had finished. Missing input raises before anything is written.
+    that had finished. A retry within a run doesn't parse the documents again. Missing input raises before
+    anything is written.
     """
     require_landing(warehouse.spark, landing)
     stages = {
@@ -46,4 +47,5 @@ def run_nightly(
         LOAD: lambda: load(warehouse) if rebuild else load_changes(warehouse),
         VALIDATE: lambda: validate(warehouse),
     }
-    return Run(warehouse.run_log, JOB, execution_date).execute(stages, retries=retries, retry_delay=retry_delay)
+    with warehouse.attempts.retrying():
+        return Run(warehouse.run_log, JOB, execution_date).execute(stages, retries=retries, retry_delay=retry_delay)

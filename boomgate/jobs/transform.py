@@ -71,26 +71,27 @@ def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit
     ``failed`` counts the documents that break a column constraint; they are stored all the same.
     With ``limit``, a trial takes that many documents, those with the smallest ids, and writes to trial tables.
     """
-    last_load = warehouse.bronze.last_load() if documents is None else None
-    documents = warehouse.bronze.read_for_parsing() if documents is None else documents
-    is_trial = limit is not None
-    if documents.isEmpty():
-        if not is_trial:
-            _record_summary(warehouse, 0)
-        return StageResult(NO_DATA, processed=0)
-    silver, unreadable = warehouse.silver, warehouse.unreadable
-    if is_trial:
-        documents = documents.orderBy("bronce_id").limit(limit)
-        silver, unreadable = warehouse.table(TRIAL), warehouse.table(TRIAL_UNREADABLE)
-    else:
-        warehouse.last_load_in_silver.set(None)
-
-    with Scratch(warehouse.spark) as scratch:
-        staged, counts = _stage(documents, scratch)
+    is_trial, last_load = limit is not None, None
+    with warehouse.attempts.scratch() as scratch:
+        if documents is None:
+            last_load = scratch.once("find last load", warehouse.bronze.last_load)
+            documents = scratch.once("list bronze", warehouse.bronze.read_for_parsing)
+        if scratch.once("look for documents", documents.isEmpty):
+            if not is_trial:
+                _record_summary(warehouse, 0)
+            return StageResult(NO_DATA, processed=0)
+        silver, unreadable = warehouse.silver, warehouse.unreadable
+        if is_trial:
+            documents = documents.orderBy("bronce_id").limit(limit)
+            silver, unreadable = warehouse.table(TRIAL), warehouse.table(TRIAL_UNREADABLE)
+        else:
+            warehouse.last_load_in_silver.set(None)
+
+        staged, counts = scratch.once("clean all documents", lambda: _stage(documents, scratch))
         accesses = _with_earlier_changes(warehouse, staged.where("readable").select(*CLEANED))
         writes = {
             "stored": lambda: silver.replace(mark_duplicates(accesses, by_time=True), arranged=True),
-            "dropped": lambda: unreadable.replace(staged.where("NOT readable")),
+            "dropped": lambda: scratch.once("set aside", lambda: unreadable.replace(staged.where("NOT readable"))),
         }
         inserted = run_concurrently(warehouse.spark, writes)["stored"]
     if is_trial:
@@ -101,9 +102,10 @@ def transform(warehouse: Warehouse, documents: DataFrame | None = None, *, limit
 
 def transform_new_loads(warehouse: Warehouse) -> StageResult:
     """Add to silver only the bronze loads it lacks. If it isn't known which those are, rebuild it."""
-    done, last_load = warehouse.last_load_in_silver.get(), warehouse.bronze.last_load()
+    done = warehouse.last_load_in_silver.get()
     if done is None:
         return transform(warehouse)
+    last_load = warehouse.bronze.last_load()
     counts, inserted = dict.fromkeys(("processed", "dropped", "failed"), 0), 0
     if done < last_load:
         counts, inserted = add_documents(warehouse, warehouse.bronze.read_for_parsing(range(done + 1, last_load + 1)))
@@ -113,8 +115,8 @@ def transform_new_loads(warehouse: Warehouse) -> StageResult:
 
 def add_documents(warehouse: Warehouse, documents: DataFrame) -> tuple[dict[str, int], int]:
     """Add documents to silver and set the unreadable ones aside. Returns their counts, and the rows added."""
-    with Scratch(warehouse.spark) as scratch:
-        staged, counts = _stage(documents, scratch)
+    with warehouse.attempts.scratch() as scratch:
+        staged, counts = scratch.once("clean new documents", lambda: _stage(documents, scratch))
         if counts["dropped"]:
             warehouse.unreadable.recover()
             dropped = staged.where("NOT readable").join(warehouse.unreadable.read(), "bronce_id", "left_anti")

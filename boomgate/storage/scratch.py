@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boomgate.storage.files import OwnFolder
 
+T = TypeVar("T")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without."""
@@ -30,11 +35,15 @@ class Scratch:
         self.spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark))
         self._folder.remove_at_exit()
+        self._finished: dict[str, Any] = {}
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._folder.remove()
 
     def path(self, name: str) -> str:
@@ -46,6 +55,47 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def once(self, step: str, compute: Callable[[], T]) -> T:
+        """The result of a named step, which is computed only if it hasn't finished here before."""
+        if step not in self._finished:
+            self._finished[step] = compute()
+        return self._finished[step]
+
+
+class Attempts:
+    """Scratch space for the attempts of a stage, so that a retry need not repeat the steps that had finished."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._retrying = False
+        self._scratch: Scratch | None = None
+
+    @contextmanager
+    def retrying(self) -> Iterator[None]:
+        """Within this block a failed attempt leaves its scratch space to the next, which must have the same input."""
+        self._retrying = True
+        try:
+            yield
+        finally:
+            self._retrying = False
+            self._discard()
+
+    @contextmanager
+    def scratch(self) -> Iterator[Scratch]:
+        """The space of one attempt. It is removed when the attempt succeeds, or when no retry can follow."""
+        self._scratch = self._scratch or Scratch(self._spark)
+        try:
+            yield self._scratch
+            self._discard()
+        finally:
+            if not self._retrying:
+                self._discard()
+
+    def _discard(self) -> None:
+        scratch, self._scratch = self._scratch, None
+        if scratch:
+            scratch.remove()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """``Scratch.materialize`` for a result that must stay readable until the application ends."""

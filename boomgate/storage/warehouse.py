@@ -12,6 +12,7 @@ from boomgate.sources.documents import parse_documents
 from boomgate.storage.bookmark import Bookmark
 from boomgate.storage.bronze import BronzeStore
 from boomgate.storage.ledger import Ledger
+from boomgate.storage.scratch import Attempts
 from boomgate.storage.silver import SILVER, SilverTable
 from boomgate.storage.table import Partitioning, Table, TableSpec
 
@@ -154,6 +155,7 @@ class Warehouse:
         self.corrections = self.table(CORRECTIONS)
         self.detached = self.table(DETACHED)
         self.last_load_in_silver = Bookmark(spark, f"{self.root}/bookmarks/last_load_in_silver")
+        self.attempts = Attempts(spark)
 
     @property
     def gold(self) -> tuple[Table, ...]:

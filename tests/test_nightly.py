@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from boomgate.jobs import nightly
 from boomgate.jobs.nightly import EXTRACT, LOAD, TRANSFORM, VALIDATE, run_nightly
 from boomgate.jobs.stages import FAILED, NO_DATA, SKIPPED, SUCCESS, Run, StageResult
-from boomgate.jobs.transform import transform
+from boomgate.jobs.transform import clean_documents, transform
 from boomgate.plans import loads
 from boomgate.plans.layer_sql import OVER_LINES
 from boomgate.sources.deliveries import read_lines, to_documents
@@ -99,6 +99,55 @@ def test_a_failing_stage_is_retried_twice_and_the_run_can_be_resumed(warehouse,
     ]
 
 
+@pytest.fixture
+def parsed(monkeypatch):
+    """The number of documents in each batch that goes to the parser."""
+    batches = []
+
+    def counting(rows):
+        batches.append(rows.count())
+        return clean_documents(rows)
+
+    monkeypatch.setattr("boomgate.jobs.transform.clean_documents", counting)
+    return batches
+
+
+def fail_at_first(monkeypatch, table, method, times):
+    write, calls = getattr(table, method), itertools.count(1)
+
+    def unreliable(rows, **options):
+        if next(calls) <= times:
+            raise OSError("failed on purpose")
+        return write(rows, **options)
+
+    monkeypatch.setattr(table, method, unreliable)
+
+
+def test_retries_parse_no_document_again(spark, warehouse, landing, tmp_path, monkeypatch, parsed):
+    nights = {"replace": [*FIRST_NIGHT, ",,,", ",,,"], "append": [*SECOND_NIGHT, ",,,"]}
+    for write, lines in nights.items():
+        deliver(landing / f"{write}.csv", lines)
+        fail_at_first(monkeypatch, warehouse.silver, write, times=2)
+        results = run_nightly(warehouse, str(landing))
+        assert statuses(results) == [SUCCESS] * 4 and results[TRANSFORM].processed == parsed[-1]
+    assert parsed == [7, 4]
+    assert warehouse.run_log.read().where(f"status = '{FAILED}'").count() == 4
+
+    unbroken = Warehouse(spark, str(tmp_path / "unbroken"))
+    run_nightly(unbroken, str(landing))
+    assert state(warehouse) == state(unbroken)
+
+
+def test_a_run_that_failed_for_good_leaves_no_parsed_documents_to_the_next(warehouse, landing, monkeypatch, parsed):
+    deliver(landing / "first.csv", FIRST_NIGHT)
+    fail_at_first(monkeypatch, warehouse.silver, "replace", times=3)
+    assert statuses(run_nightly(warehouse, str(landing))) == [SUCCESS, FAILED, SKIPPED, SKIPPED]
+
+    deliver(landing / "second.csv", SECOND_NIGHT)
+    assert run_nightly(warehouse, str(landing))[TRANSFORM].inserted == 8
+    assert parsed == [5, 8]
+
+
 def test_log_ids_continue_after_those_of_other_jobs(warehouse):
     for job in ("one", "another"):
         Run(warehouse.run_log, job, datetime(2024, 3, 8)).execute({"task": lambda: StageResult(SUCCESS)})
