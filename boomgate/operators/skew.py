Count hot keys and day ranges in one scan when storing silver

Symptom: Every attempt to write silver in medallion_restart scanned the plates and times of all accesses twice before it read the rows themselves.
Evidence: The hashed counters for hot keys and the counts per day for the file ranges were separate aggregates: 8 scans of 699,002 rows over the four attempts.
Fix: One aggregate with two grouping sets gives both counts. Its size is bounded by the fixed number of counters plus the number of days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1753 -> 1333 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.89 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6534 -> 4690 s, shuffle 9.77 -> 9.77 GB, spill 0.00 -> 0.00 GB, read 24.60 -> 19.01 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1709 -> 1311 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.89 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -28,32 +28,48 @@ MIN_RANGE_ROWS = 10_000
 MAX_BROADCAST_KEYS = 4_000_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int = 1) -> DataFrame:
+def _counter(keys: Sequence[str], one_in: int) -> Column:
+    counter_bits = (COUNTERS_PER_HOT_KEY * one_in).bit_length()
+    return F.shiftright(F.xxhash64(*keys), 64 - counter_bits).alias("_counter")
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], one_in: int, min_rows: int = 1, *, counters: DataFrame | None = None
+) -> DataFrame:
     """The keys on at least one in ``one_in`` rows and on ``min_rows``, with their ``count`` and the ``total``.
 
     There can't be more than ``one_in`` of them, so the result is safe to broadcast. A first scan fills a
     fixed number of hashed counters, as one row of a count-min sketch does. A hot key makes its counter
     heavy, so a second scan counts only the keys of heavy counters, and is skipped if there are none.
-    The mass of rare keys is never shuffled.
+    The mass of rare keys is never shuffled. A caller that has filled the ``counters`` saves the first scan.
     """
-    counter_bits = (COUNTERS_PER_HOT_KEY * one_in).bit_length()
-    hashed = rows.select(*keys, F.shiftright(F.xxhash64(*keys), 64 - counter_bits).alias("_counter"))
-    counters = hashed.groupBy("_counter").count()
+    hashed = rows.select(*keys, _counter(keys, one_in))
+    if counters is None:
+        counters = hashed.groupBy("_counter").count()
+        counters = counters.withColumn("total", counters.agg(F.sum("count")).scalar())
     is_heavy = f"count * {one_in} >= total AND count >= {min_rows}"
-    heavy = counters.withColumn("total", counters.agg(F.sum("count")).scalar()).where(is_heavy)
-    suspects = hashed.join(F.broadcast(heavy.drop("count")), "_counter")
+    suspects = hashed.join(F.broadcast(counters.where(is_heavy).drop("count")), "_counter")
     return suspects.groupBy(*keys, "total").count().where(is_heavy)
 
 
-def _in_ranges(rows: DataFrame, keyed: DataFrame, along: Column, spread: Column) -> DataFrame:
+def _counters_and_runs(rows: DataFrame, keys: Sequence[str], along: Column) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the ``count`` of each hashed counter and of each value of ``along``, both with the ``total``."""
+    both = rows.select(_counter(keys, HOT_ONE_IN), along.alias("_along"))
+    counts = both.groupingSets([["_counter"], ["_along"]], "_counter", "_along").count()
+    # Even null keys have a counter, so only the counts by ``along`` lack one.
+    is_run = F.isnull("_counter")
+    counts = counts.withColumn("total", F.when(is_run, F.col("count"))).withColumn("total", sum_of_few("total"))
+    return counts.where(~is_run).drop("_along"), counts.where(is_run).drop("_counter")
+
+
+def _in_ranges(rows: DataFrame, runs: DataFrame, along: Column, spread: Column) -> DataFrame:
     """Partition by ``_range``: evenly sized runs of ``along``. The rows of one value are split among them by a hash.
 
-    The bounds come from counting ``keyed``. Spark's own ranges would compute all of ``rows`` again, to sample them.
+    The bounds come from the counted ``runs``. Spark's own ranges would compute all of ``rows`` again, to sample them.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = F.greatest(sum_of_few("count") / tasks, F.lit(MIN_RANGE_ROWS))
+    size = F.greatest(F.col("total") / tasks, F.lit(MIN_RANGE_ROWS))
     before = F.sum("count").over(Window.orderBy("_along")) - F.col("count")
-    runs = keyed.groupBy(along.alias("_along")).count()
     runs = runs.select("_along", F.struct("count", before.alias("before"), size.alias("size")).alias("_run"))
     placed, run = null_safe_join(rows.withColumn("_along", along), F.broadcast(runs), ["_along"]), F.col("_run")
     position = run["before"] + F.pmod(spread, run["count"])
@@ -77,11 +93,12 @@ def with_repeats(
     to be stored in that order.
     """
     keyed, group = rows if keys_from is None else keys_from, [*keys, "_piece"]
-    hot = hot_keys(keyed, keys, HOT_ONE_IN, MIN_HOT_ROWS)
+    counters, runs = (None, None) if along is None else _counters_and_runs(keyed, keys, along)
+    hot = hot_keys(keyed, keys, HOT_ONE_IN, MIN_HOT_ROWS, counters=counters)
     flagged = null_safe_join(rows, F.broadcast(hot.select(*keys, F.lit(True).alias("_hot"))), keys, "left")
     flagged = flagged.withColumn("_piece", F.when(F.col("_hot"), F.col(spread_by)))
     if along is not None:
-        flagged, group = _in_ranges(flagged, keyed, along, F.xxhash64(*group)), [*group, "_range"]
+        flagged, group = _in_ranges(flagged, runs, along, F.xxhash64(*group)), [*group, "_range"]
     copies = F.count("*").over(Window.partitionBy(*group))
     return flagged.withColumn("repeated", F.coalesce("_hot", copies > 1)).drop("_hot", "_piece", "_range")
 

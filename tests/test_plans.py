@@ -91,6 +91,14 @@ def test_storing_silver_shuffles_its_rows_once_and_samples_none(spark, awkward_d
     assert "rangepartitioning" not in plan and len(re.findall(r"\) Exchange\nInput .*foto", plan)) == 1
 
 
+def test_storing_silver_counts_its_keys_and_days_in_one_scan(spark, awkward_dir, plan_of):
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", False)
+    plan = plan_of(to_silver(inputs.records(static, awkward_dir), by_time=True), "simple")
+    # The other two scans are of the rows themselves and, if there are any, of the hot keys.
+    assert plan.count("FileScan") == 3
+
+
 def test_duplicates_are_counted_in_one_scan_without_a_sort(spark, awkward_dir, plan_of):
     plan = plan_of(quality.duplicate_total(spark, awkward_dir))
     assert plan.count("ReadSchema") == 1 and "Sort" not in plan
