@@ -1,13 +1,13 @@
 """Merging the office's corrections into silver, and keeping the history of every access."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from boomgate.jobs.stages import SUCCESS, StageResult
 from boomgate.jobs.transform import revise_silver
 from boomgate.operators.corrections import PRECEDENCE, latest, version_history
-from boomgate.operators.silver import clean
-from boomgate.operators.skew import salted_join
+from boomgate.operators.silver import DUPLICATE_KEY, clean, parse_times
+from boomgate.operators.skew import MAX_BROADCAST_KEYS, salted_join
 from boomgate.schemas import CORRECTION
 from boomgate.session import run_concurrently
 from boomgate.storage.scratch import Scratch
@@ -32,6 +32,23 @@ HISTORY = TableSpec(
 )
 
 
+def _within_reach(accesses: DataFrame, corrections: DataFrame) -> DataFrame:
+    """At least the silver rows that the corrections can change, found in one scan and without a shuffle.
+
+    Those are the corrected rows, the rows at their new plates and times, and their former twins. The last are
+    known only once the corrected rows are found, but they are all marked as duplicates.
+    """
+    of_id, of_key = F.xxhash64(F.col("bronce_id").cast("bigint")), F.xxhash64(*DUPLICATE_KEY)
+    wanted = F.broadcast(parse_times(corrections).select(F.explode(F.array(of_id, of_key))))
+    return accesses.where(of_id.isin(wanted) | of_key.isin(wanted) | F.isnotnull("duplicate_marker"))
+
+
+def _counted(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Compute rows once, and count them on the way."""
+    written = Observation()
+    return scratch.materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> StageResult:
     """Replace each corrected silver row by its latest correction, validated again.
 
@@ -41,27 +58,32 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> StageResu
     """
     silver = warehouse.silver
     silver.recover()
-    stored = silver.located().where("bronce_id IS NOT NULL").select("bronce_id", F.struct("*").alias("stored"))
+    processed = corrections.count()
     with Scratch(warehouse.spark) as scratch:
+        accesses, reachable = silver.located(), None
+        # Each correction has two keys. With too many to broadcast, the joins below take silver as it is.
+        if 2 * processed <= MAX_BROADCAST_KEYS:
+            accesses = reachable = scratch.materialize(_within_reach(accesses, corrections))
+        stored = accesses.where("bronce_id IS NOT NULL").select("bronce_id", F.struct("*").alias("stored"))
         matched = scratch.materialize(latest(corrections).join(stored, "bronce_id"))
         known_ids = matched.select("bronce_id")
         unmatched = salted_join(corrections, known_ids, ["bronce_id"], "left_anti", spread_by="correction_id")
-        unmatched = scratch.materialize(unmatched.select(*CORRECTION).distinct())
+        unmatched, failed = _counted(unmatched.select(*CORRECTION).distinct(), scratch)
         # An uncorrected row has nulls here, and those sort before any correction.
         newer = matched.where(F.struct(*PRECEDENCE) > F.struct(*[f"stored.{name}" for name in PRECEDENCE]))
         replacements = clean(newer).withColumn("processed_at", F.col("stored.processed_at")).drop("stored")
         done = run_concurrently(
             warehouse.spark,
             {
-                "replacements": lambda: scratch.materialize(replacements),
+                "replacements": lambda: _counted(replacements, scratch),
                 "remember": lambda: warehouse.corrections.upsert(newer.drop("stored")),
                 "quarantine": lambda: warehouse.table(UNMATCHED_CORRECTIONS).upsert(unmatched),
-                "processed": corrections.count,
-                "unmatched": unmatched.count,
             },
         )
-        applied = revise_silver(warehouse, leaving=newer.select("stored.*"), entering=done["replacements"])
-    return StageResult(SUCCESS, processed=done["processed"], inserted=applied, failed=done["unmatched"])
+        entering, applied = done["replacements"]
+        if applied:
+            revise_silver(warehouse, leaving=newer.select("stored.*"), entering=entering, among=reachable)
+    return StageResult(SUCCESS, processed=processed, inserted=applied, failed=failed)
 
 
 def write_history(warehouse: Warehouse, records: DataFrame, corrections: DataFrame) -> int:

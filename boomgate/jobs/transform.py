@@ -144,21 +144,30 @@ def append_to_silver(warehouse: Warehouse, cleaned: DataFrame) -> int:
         return revise_silver(warehouse, entering=corrections.uncorrected(scratch.materialize(unseen)))
 
 
-def revise_silver(warehouse: Warehouse, *, leaving: DataFrame | None = None, entering: DataFrame | None = None) -> int:
+def revise_silver(
+    warehouse: Warehouse,
+    *,
+    leaving: DataFrame | None = None,
+    entering: DataFrame | None = None,
+    among: DataFrame | None = None,
+) -> int:
     """Take ``located`` rows out of silver and put cleaned ones in, all at once. Returns how many were put in.
 
     Both should be stored results, as they are scanned several times. Only their plates and times are judged for
     duplicates again. What is written is the entering rows, an amendment for each row that leaves or changes its
     marker, and the tallies for gold: no stored file is rewritten, however many months are touched.
+    Twins are sought in those months, or ``among`` some ``located`` rows that are known to include them all.
     """
     silver = warehouse.silver
     nothing = silver.located([])
     leaving, entering = (nothing if rows is None else rows for rows in (leaving, entering))
     keys = leaving.select(*DUPLICATE_KEY).union(entering.select(*DUPLICATE_KEY))
-    if not (months := silver.partitions_of(keys)):
-        return 0
+    if among is None:
+        if not (months := silver.partitions_of(keys)):
+            return 0
+        among = silver.located(months)
     identity = [*PLACE, "bronce_id", UPDATED_AT]
-    neighbours = narrowed_to(silver.located(months), keys).join(leaving.select(*PLACE), PLACE, "left_anti")
+    neighbours = narrowed_to(among, keys).join(leaving.select(*PLACE), PLACE, "left_anti")
     with Scratch(warehouse.spark) as scratch, silver.journal.change() as change:
         groups = scratch.materialize(regroup(neighbours, entering, identity))
         remarked = groups.where("outdated IS NOT NULL").selectExpr("outdated.*", "duplicate_marker", "false AS removed")

@@ -18,10 +18,10 @@ from boomgate.operators.layers import Layers
 from boomgate.operators.silver import clean
 from boomgate.plans import loads, upkeep
 from boomgate.plans.layer_sql import OVER_RECORDS
-from boomgate.schemas import CORRECTION
+from boomgate.schemas import CORRECTION, SILVER
 from boomgate.storage.sql import CRITICAL_HOURS_VIEW, DAILY_VIEW, run_statement
 from boomgate.storage.warehouse import DAILY, HOURLY, SUMMARY
-from tests.building import access, as_json, daily_with_barriers, documents, frame, records, silver
+from tests.building import access, as_json, daily_with_barriers, documents, frame, numbered, records, silver
 from tests.comparing import assert_same_rows, bag, data_files, rows_in, run_sql, tuples
 
 MARCH, APRIL = "2024-03-07 07:05:09", "2024-04-01 10:00:00"
@@ -78,6 +78,33 @@ def test_the_latest_correction_wins_whenever_it_arrives_and_survives_a_rebuild(s
     assert bag(loaded.silver.contents()) == merged
 
 
+@pytest.mark.parametrize(("broadcast_keys", "scans"), [(14, 1), (13, 2)])
+def test_a_merge_scans_silver_once_while_its_keys_fit_a_broadcast(spark, warehouse, monkeypatch, broadcast_keys, scans):
+    timeless, other = access(hora=None, placa=None), access(APRIL, placa="BBB-222")
+    stored = numbered([timeless, timeless, access(MARCH), access(APRIL), other, other, access(APRIL, placa=None)])
+    stored += [access(MARCH, placa=plate, bronce_id=8) for plate in ("CCC-333", "DDD-444")]
+    stored += [access(MARCH, bronce_id=None)]
+    fixes = {1: access(APRIL), 3: access(APRIL, placa=None), 8: access(fecha=" 2024-06-01 ")}
+    batch = [correction(n, n, 1, fix) for n, fix in fixes.items()] * 2 + [correction(9, None, 1, other)]
+    store_silver(warehouse, records(spark, stored))
+
+    reads, located = [], warehouse.silver.located
+    monkeypatch.setattr("boomgate.jobs.corrections.MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(warehouse.silver, "located", lambda months=None: reads.append(months) or located(months))
+    result = merge_corrections(warehouse, frame(spark, CORRECTION, batch))
+    assert len(reads) - reads.count([]) == scans
+    assert (result.processed, result.inserted, result.failed) == (7, 4, 1)
+
+    expected = silver(spark, [each | fixes.get(each["bronce_id"], {}) for each in stored])
+    assert_same_rows(warehouse.silver.read().select(*SILVER), expected.select(*SILVER))
+
+
+def test_a_merge_without_corrections_leaves_silver_alone(spark, loaded):
+    result = merge_corrections(loaded, frame(spark, CORRECTION, []))
+    assert (result.processed, result.inserted, result.failed) == (0, 0, 0)
+    assert not loaded.silver.amendments.exists() and not loaded.silver.uncounted.exists()
+
+
 def test_deleting_clears_references_and_keeps_the_rows(spark, loaded):
     for _ in range(2):
         delete_documents(loaded, ids(spark, 1, 1, 2, 99))
